@@ -1,0 +1,50 @@
+"""A stored table that a streaming aggregate updates by key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyhouse.operators.versions import latest_per_key
+from tallyhouse.sources.store import TableStore
+
+BATCH = "_batch"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table in which the row from the latest batch counts for each key.
+
+    A batch appends only the rows that it changed, so its cost does not grow with the table. Every
+    `compact_after` batches the superseded rows are merged away.
+    """
+
+    store: TableStore
+    name: str
+    key: Sequence[str]
+    compact_after: int = 32
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current().drop(BATCH)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace one row per key. A batch that is already stored changes nothing."""
+        change_id = f"batch_{batch_id}"
+        if self.store.holds_change(self.name, change_id):
+            # A replayed batch must still run in full, or the aggregate's state would miss it.
+            changed.write.format("noop").mode("append").save()
+            return
+        self.store.append(self.name, changed.withColumn(BATCH, F.lit(batch_id).cast("bigint")), change_id)
+        if len(self.store.live_folders(self.name)) > self.compact_after:
+            self.store.replace(self.name, self._current(), f"compaction_{batch_id}")
+
+    def fed_by(self, aggregate: DataFrame) -> DataStreamWriter:
+        """A writer that upserts what changes in a streaming aggregate. Its progress is saved with the table."""
+        progress = self.store.folder.child(self.name, "_progress")
+        return aggregate.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(self.upsert)
+
+    def _current(self) -> DataFrame:
+        return latest_per_key(self.store.read(self.name), self.key, [BATCH])
