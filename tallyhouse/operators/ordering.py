@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.numbers import add_known
 
 SLICE = "_slice"
@@ -69,7 +69,7 @@ class Ordered:
         `descending` and `nulls_last` give other directions. Rows that tie on all of `order` share a
         slice and take their turns in any sequence, so end the order with a unique key.
         """
-        return cls(df.withColumn(SLICE, _slice_number(df, order, by)), order, by)
+        return cls(_with_slices(df, order, by), order, by)
 
     @property
     def rows(self) -> DataFrame:
@@ -207,40 +207,35 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"k{index}") for index, column in enumerate(columns)])
 
 
-def _slice_number(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> Column:
-    """How many cut points lie at or before the row, or null if none lies inside the row's group."""
-    key = _sort_key([*by, *order])
+def _with_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+    """Add each row's slice, found by binary search; it is null if no cut point lies in the row's group.
+
+    The search is spelled out as one projection per step, which keeps it in generated code. All rows of a
+    group take the same steps until they meet a cut point of that group, so they agree on whether it is cut.
+    """
     row_count = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(row_count / ROWS_PER_SLICE, SLICES_PER_CORE * cores), MAX_SLICES)
-    depth = math.ceil(math.log2(wanted))
-    cuts = _cut_points(df, key, 2**depth, row_count)
-
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(key >= F.element_at(cuts, passed + step), passed + step).otherwise(passed)
-
-    def if_group_is_cut(passed: Column) -> Column:
-        lower, upper = (
-            F.isnotnull(cut) & all_of(F.equal_null(name, cut[f"k{index}"]) for index, name in enumerate(by))
-            for cut in (F.get(cuts, passed - 1), F.get(cuts, passed))
-        )
-        return F.when(lower | upper, passed)
+    depth = math.ceil(math.log2(min(max(row_count / ROWS_PER_SLICE, SLICES_PER_CORE * cores), MAX_SLICES)))
+    searching = df.withColumns({"_key": _sort_key([*by, *order]), "_path": F.lit(0), "_is_cut": F.lit(not by)})
+    cuts = _cut_points(searching.select("_key"), 2**depth, row_count)
 
-    if cuts is None:
-        return F.lit(0)
-    halving_steps = F.lit([2**power for power in reversed(range(depth))])
-    return F.aggregate(halving_steps, F.lit(0), search, if_group_is_cut if by else None)
+    keys_type = ArrayType(searching.schema["_key"].dataType)
+    in_group = " AND ".join(f"_key.k{index} <=> _cut.k{index}" for index in range(len(by))) or "true"
+    step = {"_path": F.expr("2 * _path + IF(_key >= _cut, 1, 0)"), "_is_cut": F.expr(f"_is_cut OR {in_group}")}
+    for level in range(depth):
+        stride = 2 ** (depth - level)
+        middles = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 :: stride])}]"), keys_type, _EXACT_TIMES)
+        searching = searching.withColumn("_cut", F.get(middles, "_path")).withColumns(step)
+    # As a generator's output, the slice stops filters that would else inline all steps into one huge expression.
+    return searching.select(*df.columns, F.expr("explode(array(IF(_is_cut, _path, NULL)))").alias(SLICE))
 
 
-def _cut_points(df: DataFrame, key: Column, slices: int, row_count: int) -> Column | None:
-    """A constant, sorted array of the `slices - 1` keys at which to cut; None for an empty table.
+def _cut_points(keys: DataFrame, slices: int, row_count: int) -> list[str]:
+    """The key at which each slice begins, as JSON, from a sample of bounded size.
 
     Any cut points give the same results. A poor sample only makes the slices uneven.
     """
     sample_size = slices * SAMPLES_PER_SLICE
-    keys = df.sample(min(1.0, sample_size / max(row_count, 1)), seed=0).select(key.alias("key"))
-    sample = keys.orderBy("key").limit(2 * sample_size).select(F.to_json("key", _EXACT_TIMES)).collect()
-    if not sample:
-        return None
-    chosen = ",".join(sample[index * len(sample) // slices][0] for index in range(1, slices))
-    return F.sort_array(F.from_json(F.lit(f"[{chosen}]"), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES))
+    drawn = keys.sample(min(1.0, sample_size / max(row_count, 1)), seed=0).orderBy("_key").limit(2 * sample_size)
+    sample = drawn.select(F.to_json("_key", _EXACT_TIMES)).collect()
+    return [sample[index * len(sample) // slices][0] for index in range(slices)] if sample else []
