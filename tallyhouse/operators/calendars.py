@@ -3,11 +3,13 @@
 A table with one row per day cannot outgrow the calendar: ten thousand years have 3.7 million days.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, named
-from tallyhouse.functions.dates import DAY_NAMES, day_name, is_leap_year, is_weekend, month_name
+from tallyhouse.functions.dates import DAY_NAMES, date_literal, day_name, is_leap_year, is_weekend, month_name
 
 
 def days_between(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -15,6 +17,12 @@ def days_between(df: DataFrame, first: Column, last: Column, name: str) -> DataF
     return df.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias(name))
 
 
+def day_series(spark: SparkSession, first: dt.date, last: dt.date, name: str, step: int = 1) -> DataFrame:
+    """One row for `first` and for every `step`th day after it up to `last`."""
+    offsets = spark.range(0, max((last - first).days, 0) + 1, step)
+    return offsets.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias(name))
+
+
 def missing_days(df: DataFrame, day: str) -> DataFrame:
     """The days between the column's earliest and latest that no row has."""
     seen = df.where(F.isnotnull(day)).select(day).distinct()

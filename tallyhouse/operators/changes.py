@@ -49,10 +49,11 @@ def with_conflict_flag(df: DataFrame, key: Sequence[str], name: str) -> DataFram
     return with_match_flag(df, shared, key, name)
 
 
-def add_column_after(df: DataFrame, anchor: str, name: str, value: Column) -> DataFrame:
-    """Add a column directly after the column `anchor`."""
-    place = df.columns.index(anchor) + 1
-    return df.select(*df.columns[:place], value.alias(name), *df.columns[place:])
+def place_after(df: DataFrame, anchor: str, name: str, value: Column | None = None) -> DataFrame:
+    """Move the column `name` directly after `anchor`. With a `value`, it is added or redefined there."""
+    others = [column for column in df.columns if column != name]
+    place = others.index(anchor) + 1
+    return df.select(*others[:place], name if value is None else value.alias(name), *others[place:])
 
 
 def rename_columns(df: DataFrame, rename: Callable[[str], str]) -> DataFrame:

@@ -18,6 +18,11 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def shape(df: DataFrame) -> DataFrame:
+    """One row with the table's `row_count` and `column_count`."""
+    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+
+
 def key_problems(df: DataFrame, key: str) -> DataFrame:
     """The values that stop a column from being a primary key, as `key_value`, `problem` and `row_count`.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import interval
+from tallyhouse.sources.documents import DOCUMENT, parse_documents
 from tallyhouse.sources.tables import read_table
 
 SHIFTS = {
@@ -20,3 +21,9 @@ def interval_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's wall-clock time shifted by simple and composite intervals, exact to the microsecond."""
     shifted = [(F.col("ts") + interval(*span)).alias(name) for name, span in SHIFTS.items()]
     return read_table(spark, data_dir, "events").select("event_id", "ts", F.to_date("ts").alias("event_date"), *shifted)
+
+
+def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the integer `k` from its JSON properties, and whether those are a complete object."""
+    events = parse_documents(read_table(spark, data_dir, "events"), "struct<k: bigint>", text="props")
+    return events.select("event_id", f"{DOCUMENT}.k", F.isnotnull(DOCUMENT).alias("props_valid"))

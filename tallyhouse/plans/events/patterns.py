@@ -17,6 +17,12 @@ def status_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.withColumnsRenamed({"run_start": "start_ts", "run_end": "end_ts"})
 
 
+def purchase_streaks(spark: SparkSession, data_dir: str, state: str = "purchase") -> DataFrame:
+    """How many times users had exactly one, two, three or more purchases in a row."""
+    runs = status_islands(spark, data_dir).where(F.col("event_type") == state)
+    return runs.groupBy("run_length").agg(F.count("*").alias("streaks"))
+
+
 def long_runs(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
     """The places where three or more events in a row, by id and whatever their user, have the same type."""
     events = read_table(spark, data_dir, "events").select("event_id", "event_type", stored_row_id().alias("copy"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import DAY_AND_TIME, parse_matching
 from tallyhouse.functions.points import parse_point, point_text
-from tallyhouse.operators.changes import add_column_after, with_conflict_flag
+from tallyhouse.operators.changes import place_after, with_conflict_flag
 from tallyhouse.sources.delimited import split_fields
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.store import TableStore
@@ -42,7 +42,7 @@ def screen_accidents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = with_conflict_flag(typed, ["accident_id"], "id_conflict").withColumn("reason", reason)
     accepted = judged.where("reason IS NULL").select(*FIELDS)
     rejected = judged.where("reason IS NOT NULL").select("line", "reason")
-    return add_column_after(accepted, "latlong", "location", parse_point("latlong")), rejected
+    return place_after(accepted, "latlong", "location", parse_point("latlong")), rejected
 
 
 def accident_spatial_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import MONEY_TOTAL, rounded_ratio
-from tallyhouse.operators.aggregates import MONTH_HEADINGS, money_or_zero, spread, sum_or_zero, with_subtotals
+from tallyhouse.operators.aggregates import (
+    MONTH_HEADINGS,
+    money_or_zero,
+    spread,
+    sum_or_zero,
+    summary_rows,
+    with_subtotals,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.leads.pairing import pair_with_leads, weighted_pairs
 from tallyhouse.sources.tables import read_table
@@ -63,5 +70,27 @@ def sale_vs_area_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_name_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads' cities with the shortest and the longest name. Among equally long ones, the first in order."""
+    length = F.length("city")
+    ends = {"shortest": length, "longest": -length}
+    winners = {end: F.min(F.struct(rank, "city"))["city"] for end, rank in ends.items()}
+    rows = {end: {"city": city, "name_length": F.length(city)} for end, city in winners.items()}
+    return summary_rows(_cities(spark, data_dir), "extreme", rows)
+
+
+def city_vowel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct city of the leads, with whether its name starts and whether it ends with a vowel."""
+    return _cities(spark, data_dir).select(
+        "city",
+        F.col("city").rlike(r"(?i)\A[aeiou]").alias("starts_with_vowel"),
+        F.col("city").rlike(r"(?i)[aeiou]\z").alias("ends_with_vowel"),
+    )
+
+
+def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "leads").where(present("city")).select("city").distinct()
+
+
 def _with_month(sales: DataFrame) -> DataFrame:
     return sales.where(present("order_date")).withColumn("month", F.trunc("order_date", "month"))

@@ -72,6 +72,12 @@ def customer_set_comparison(spark: SparkSession, data_dir: str, first: int = 199
     return as_sets.union(excluded.selectExpr("'not_in'", "o_custkey", "order_count"))
 
 
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose key is on no order line."""
+    used = read_table(spark, data_dir, "lineitem").select("l_orderkey")
+    return not_in(read_table(spark, data_dir, "orders"), "o_orderkey", used)
+
+
 def unordered_pair_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read order lines as links between two numbered places and keep the shortest per pair, in either direction."""
     links = read_table(spark, data_dir, "lineitem").selectExpr(

@@ -98,3 +98,13 @@ def update_orders_by_customer(
     customers = lookup(read_table(spark, data_dir, "customer"), chosen, {"c_nationkey": "n_nationkey"}, "left_semi")
     update_orders_of(store, customers, change_id, o_totalprice=F.col("o_totalprice") * 2, o_orderstatus=F.lit("F"))
     return store.read(ORDERS)
+
+
+def delete_orders_by_customer(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, segment: str = "MACHINERY"
+) -> DataFrame:
+    """From a stored copy of the order book, delete the orders of the customers in one market segment."""
+    store = TableStore(spark, store_dir)
+    customers = read_table(spark, data_dir, "customer").where(F.col("c_mktsegment") == segment)
+    kept = lookup(working_copy(store, data_dir, ORDERS), customers, {"o_custkey": "c_custkey"}, "left_anti")
+    return store.replace(ORDERS, kept)

@@ -10,6 +10,7 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import distinct_list
 from tallyhouse.operators.aggregates import MONTH_HEADINGS, spread, sum_or_zero, top_ranks
+from tallyhouse.operators.quality import NOT_AVAILABLE
 from tallyhouse.operators.timeseries import Series
 from tallyhouse.plans.sales.star import LINK, Star, years
 
@@ -94,3 +95,21 @@ def unsold_subcategories(
         .where("sold_products = 0")
         .agg(F.count("*").alias("unsold_count"), distinct_list("subcategory").alias("unsold_list"))
     )
+
+
+def subcategory_units_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = dt.date(2012, 4, 1),
+    last_day: dt.date = dt.date(2013, 3, 31),
+) -> DataFrame:
+    """The order lines and units of each subcategory that was ordered during a period, such as a fiscal year."""
+    totals = Star.open(spark, data_dir, (first_day, last_day)).totals("subcategory")
+    return totals.where(present("subcategory")).select("subcategory", "line_count", "units")
+
+
+def categories_without_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the categories that have a current product which belongs to no product line."""
+    unassigned = Star.open(spark, data_dir).products.where(F.col("product_line") == NOT_AVAILABLE)
+    categories = unassigned.select("category").distinct()
+    return categories.agg(F.count("category").alias("category_count"), distinct_list("category").alias("categories"))

@@ -1,5 +1,7 @@
 """Whether the warehouse's customers come back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,7 @@ from tallyhouse.sources.tables import read_table
 
 def customer_retention_pivot(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
     """By country and gender, the percentage of customers who order in each of the years since their first order."""
-    customers = gold.with_erp_facts(
-        gold.business_customers(silver.clean_customers(read_table(spark, data_dir, "crm_cust_info"))),
-        silver.clean_erp_customers(read_table(spark, data_dir, "erp_cust")),
-        silver.clean_erp_locations(read_table(spark, data_dir, "erp_loc")),
-    )
+    customers = gold.customers_from_bronze(partial(read_table, spark, data_dir))
     lines = gold.business_lines(silver.clean_sales(read_table(spark, data_dir, "crm_sales_details")))
     buyers = periods_with_events(lines, "customer_id", "order_date").join(customers, "customer_id")
     headings = {f"yr{period}": period for period in range(years)}

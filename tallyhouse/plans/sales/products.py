@@ -64,6 +64,12 @@ def top_products_per_category(spark: SparkSession, data_dir: str, year: int = 20
     return best.groupBy("category", "sales_rank", "avg_sales").agg(distinct_list("product_name").alias("product_names"))
 
 
+def product_line_average_price(spark: SparkSession, data_dir: str, year: int = 2012) -> DataFrame:
+    """The average price on each product line's order lines of one year. Unknown products form a null line."""
+    totals = Star.open(spark, data_dir, years(year), categories=False).totals("product_line")
+    return totals.select("product_line", rounded_ratio("price_total", "price_count", 2).alias("avg_price"))
+
+
 def product_name_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names without stray white space at hyphens, their size label, and two searches for 'Red'."""
     tidy = tighten_hyphens("prd_nm")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, numbers, text
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.quality import rule_counts
+from tallyhouse.functions.parsing import leading_number
+from tallyhouse.operators.quality import null_profile, rule_counts
 from tallyhouse.sources.tables import read_table
 
 # The format rules for contact details: the column that each reads and the pattern that it looks for.
@@ -22,6 +23,8 @@ CONTACT_RULES = {
     "name_ends_digit": ("fullname", r"[0-9]\z"),
     "name_vowel_edge": ("fullname", r"(?i)\A[aeiou]|[aeiou]\z"),
 }
+JOB_ORDER = ["TEAM LEAD", "FIELD ENGINEER", "SALESMAN"]
+THOUSANDS_FROM_MIDPOINT = "(salary - 50000) * 0.001"
 
 
 def contact_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,11 @@ def contact_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.toDF("rule_name", "matched", "unmatched", "null_count")
 
 
+def employee_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls and the stand-ins for unknown, 'NA' and 0, in every column of the employee table."""
+    return null_profile(read_table(spark, data_dir, "employees"))
+
+
 def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels, slices, positions and counts from every employee's name, as it is stored."""
     name = F.col("fullname")
@@ -51,9 +59,27 @@ def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employees").select("empid", *named(features))
 
 
+def name_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed, padded, masked and compared forms of every employee's name, and the job's place in a list."""
+    name = F.col("fullname")
+    features = {
+        "lower_name": F.lower(name),
+        "first_three": F.left(F.ltrim(name), F.lit(3)),
+        "last_word": F.substring_index(F.rtrim(name), " ", -1),
+        "dotted_name": F.rpad(name, 15, "."),
+        "masked_name": F.regexp_replace(name, "(?i)[aeiou]", "_"),
+        "underline": F.repeat(F.lit("="), F.length(name)),
+        "consonant_count": text.count_consonants(name),
+        "name_vs_job": text.compare(name, "job"),
+        "job_place": text.place_any_case("job", JOB_ORDER),
+        "number_in_name": leading_number(F.substring_index(name, " ", -1)),
+    }
+    return read_table(spark, data_dir, "employees").select("empid", *named(features))
+
+
 def pay_number_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roundings, divisions, logarithms and angles of x, a salary's distance from 50,000 in thousands."""
-    x = F.expr("(salary - 50000) * 0.001")
+    x = F.expr(THOUSANDS_FROM_MIDPOINT)
     features = {
         "x_sign": F.signum(x).cast("int"),
         "x_ceil": F.ceil(x).cast("bigint"),
@@ -73,6 +99,26 @@ def pay_number_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employees").select("empid", *named(features))
 
 
+def pay_angle_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Powers, logarithms and the remaining angles of the same x, with null wherever one has no finite value."""
+    x = F.expr(THOUSANDS_FROM_MIDPOINT).cast("double")
+    features = {
+        "x_abs": F.abs(x),
+        "x_squared": F.pow(x, 2),
+        "x_exp": numbers.finite(F.exp(x)),
+        "x_log10": F.log10(x),
+        "x_cos": F.cos(x),
+        "x_tan": F.tan(x),
+        "x_cot": numbers.finite(F.cot(x)),
+        "x_asin": numbers.finite(F.asin(x)),
+        "x_atan_degrees": F.degrees(F.atan(x)),
+        "x_as_radians": F.radians(x),
+        "commission_angle": F.atan2("comm", "salary"),
+        "lower_pay": numbers.strict_least("salary", "comm"),
+    }
+    return read_table(spark, data_dir, "employees").select("empid", *named(features))
+
+
 def hire_date_features(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 5, 3)) -> DataFrame:
     """Calendar fields, display text, tenure on a given day and coming dates from every hire date."""
     hired, today = F.col("hiredate"), dates.date_literal(as_of)

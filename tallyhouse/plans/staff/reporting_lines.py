@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import holds, present
 from tallyhouse.operators.aggregates import ordered_list
 from tallyhouse.operators.hierarchy import trace_roots
-from tallyhouse.operators.joins import with_group_measures
+from tallyhouse.operators.joins import lookup_one, with_group_measures
 from tallyhouse.sources.tables import read_table
 
 
@@ -33,3 +33,9 @@ def direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = ordered_list(staff.where(present("mgrid")), ["mgrid"], "fullname", "empid")
     managers = staff.selectExpr("empid AS manager_id", "fullname AS manager_name")
     return managers.join(teams.toDF("manager_id", "report_count", "juniors"), "manager_id")
+
+
+def employee_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee with their manager's name, which is null at the top and for an unknown manager."""
+    staff = read_table(spark, data_dir, "employees").select("empid", "fullname", "mgrid")
+    return lookup_one(staff, staff.withColumnRenamed("fullname", "manager_name"), {"mgrid": "empid"}, "manager_name")

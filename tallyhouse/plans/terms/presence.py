@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import whole_years
+from tallyhouse.operators.aggregates import join_in_order
 from tallyhouse.operators.calendars import date_dimension
-from tallyhouse.operators.intervals import daily_coverage, years_ended_in
+from tallyhouse.operators.intervals import daily_coverage, join_days_in_span, years_ended_in
 from tallyhouse.operators.joins import with_group_measures
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
@@ -24,6 +25,17 @@ def year_end_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def terms_at_quarter_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term with every quarter's last day that it holds, and with a null `quarter_end` if it holds none.
+
+    The days come from the date dimension, so the same join serves any other choice of reporting dates.
+    """
+    terms = read_table(spark, data_dir, "legislator_terms").select("id_bioguide", "term_start", "term_end")
+    calendar = date_dimension(terms.selectExpr("explode(array(term_start, term_end)) AS day"), "day")
+    ends = calendar.where("is_month_end AND month(calendar_date) % 3 = 0").selectExpr("calendar_date AS quarter_end")
+    return join_days_in_span(terms, ends, "term_start", "term_end", "quarter_end", how="left")
+
+
 def members_in_office_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of open terms and of distinct members in office on every calendar day."""
     terms = read_table(spark, data_dir, "legislator_terms")
@@ -34,3 +46,13 @@ def calendar_dimension(spark: SparkSession, data_dir: str, store_dir: str | None
     """Publish `date_dim`: weekday, month-end, leap-year and Friday 13th facts for the years in which terms start."""
     days = date_dimension(read_table(spark, data_dir, "legislator_terms"), "term_start")
     return TableStore(spark, store_dir).publish("date_dim", days)
+
+
+def leap_year_friday_13ths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leap year of the date dimension, the number and the names of its months with a Friday 13th."""
+    return (
+        date_dimension(read_table(spark, data_dir, "legislator_terms"), "term_start")
+        .where("day_of_month = 13 AND day_name = 'Friday' AND is_leap_year")
+        .groupBy("calendar_year")
+        .agg(F.count("*").alias("friday_13ths"), join_in_order("month_name", "calendar_date", ", ").alias("months"))
+    )

@@ -9,6 +9,12 @@ from tallyhouse.operators.cohorts import periods_present, periods_with_events, r
 from tallyhouse.sources.tables import read_table
 
 
+def member_first_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each member first took office and the state that they did it for."""
+    terms = read_table(spark, data_dir, "legislator_terms").where(present("id_bioguide", "term_start"))
+    return terms.groupBy("id_bioguide").agg(F.min("term_start").alias("first_term"), _first_state().alias("first_state"))
+
+
 def retention_by_term_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of members who start a term in each whole year after their first."""
     terms = read_table(spark, data_dir, "legislator_terms")
@@ -32,7 +38,7 @@ def retention_by_entry_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_first_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end retention by the state of each member's first term, wherever they moved later."""
-    return retention(_members(spark, data_dir, first_state=first_state()), ["first_state"])
+    return retention(_members(spark, data_dir, first_state=_first_state()), ["first_state"])
 
 
 def retention_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def retention_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention(_members(spark, data_dir, gender=F.max("gender")).where(present("gender")), ["gender"])
 
 
-def first_state() -> Column:
+def _first_state() -> Column:
     """Aggregate: the state of the earliest term, and the least known one if several start that day."""
     return F.min(F.struct("term_start", F.isnull("state"), "state"))["state"]
 

@@ -55,6 +55,15 @@ def bronze_load(spark: SparkSession, data_dir: str, store_dir: str | None = None
     )
 
 
+def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feed lines that a load would warn about, with the fields that would take a default."""
+    if_any = F.inline(F.when(F.isnotnull(WARNING), F.array(WARNING)))
+    warnings = stack(
+        parse_feed(spark, feed, data_dir).select(F.lit(feed).alias("table_name"), if_any) for feed in BRONZE_SCHEMAS
+    )
+    return warnings.withColumn("defaulted", F.array_join("defaulted", ","))
+
+
 def staged_customer_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load_id: str = "branch_extract"
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Checks that show what is wrong with the bronze tables, and so what the silver layer has to mend."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.joins import with_match_flag
-from tallyhouse.operators.quality import key_problems, null_profile, rule_counts, text_profile, value_domains
+from tallyhouse.operators.quality import key_problems, null_profile, rule_counts, shape, text_profile, value_domains
 from tallyhouse.plans.warehouse import gold, silver
 from tallyhouse.sources.tables import BRONZE_SCHEMAS, read_table
 
@@ -30,6 +32,11 @@ PLAUSIBLE_DATES = (19000101, 20500101)
 AMOUNT_MATCHES = "sls_sales = bigint(sls_quantity) * sls_price"
 
 
+def bronze_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of every bronze table."""
+    return stack(_of_table(name, shape(read_table(spark, data_dir, name))) for name in BRONZE_SCHEMAS)
+
+
 def bronze_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and the repeated key values of every bronze table."""
     return stack(_of_table(name, key_problems(read_table(spark, data_dir, name), key)) for name, key in KEYS.items())
@@ -93,6 +100,12 @@ def sales_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers by the gender in the CRM, the gender in the ERP and the one that the warehouse keeps."""
+    customers = gold.customers_from_bronze(partial(read_table, spark, data_dir))
+    return customers.groupBy("crm_gender", "erp_gender", "gender").agg(F.count("*").alias("customers"))
+
+
 def product_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and the stand-ins for unknown, 'NA' and 0, in every column of the product dimension."""
     versions = silver.clean_products(read_table(spark, data_dir, "crm_prd_info"))

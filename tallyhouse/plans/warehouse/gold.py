@@ -4,7 +4,7 @@ The three are stored tables, not views, so that surrogate keys stay the same fro
 """
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +92,15 @@ def with_erp_facts(customers: DataFrame, erp_customers: DataFrame, erp_locations
     return found.withColumn("gender", F.coalesce(_if_available("crm_gender"), "erp_gender", F.lit(NOT_AVAILABLE)))
 
 
+def customers_from_bronze(bronze: Callable[[str], DataFrame]) -> DataFrame:
+    """The customer dimension's attributes, without its keys, given a function that reads a bronze table."""
+    return with_erp_facts(
+        business_customers(silver.clean_customers(bronze("crm_cust_info"))),
+        silver.clean_erp_customers(bronze("erp_cust")),
+        silver.clean_erp_locations(bronze("erp_loc")),
+    )
+
+
 def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add `category`, `subcategory` and `maintenance`. A repeated category id never multiplies a product."""
     merged = categories.groupBy("id").agg(

@@ -53,6 +53,10 @@ class TableStore:
         self.folder = Folder(spark, root or scratch_folder(spark))
         self._schemas: dict[str, StructType] = {}
 
+    def tables(self) -> list[str]:
+        """The names of the tables that exist."""
+        return [name for name in self.folder.entries() if self.exists(name)]
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written and not dropped since."""
         return bool(self.live_folders(name))
