@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.store import TableStore
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +26,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))

@@ -1,14 +1,42 @@
-"""Every job that SQL can state returns what its plain SQL returns."""
+"""Every job that SQL can state returns what its plain SQL returns: on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import jobs, plain_sql
-from tests.support import assert_matches_sql
+from tallyhouse.sources.tables import SCHEMAS
+from tests.support import assert_matches_sql, physical_plan, write_tables
 
 STATED = {name: job for name, job in jobs().items() if plain_sql(job)}
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
+
+
+def check(spark, job, data_dir: str) -> None:
+    result = job(spark, data_dir)
+    plan = physical_plan(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_matches_sql(result, plain_sql(job), data_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
+    """Starts the selected comparisons a few at a time, since one small job leaves most cores idle."""
+    folders = {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": awkward_dir,
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, [])),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, STATED[case["name"]], folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    job, data_dir = STATED[name], str(data_root / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
+def test_job_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
