@@ -23,11 +23,14 @@ def parse_matching(text: ColumnOrName, pattern: str, data_type: DataType | str)
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
-def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
-    """Convert plain digits to a number, or yyyy-MM-dd to a date or to that day's midnight."""
+def parse_padded(text: ColumnOrName, data_type: DataType) -> Column:
+    """Convert plain digits to a number, or yyyy-MM-dd to a date or to that day's midnight.
+
+    Spaces and carriage returns may stand at both ends; the cast skips them by itself.
+    """
     for family, pattern in _FORMS.items():
         if isinstance(data_type, family):
-            return parse_matching(text, pattern, data_type)
+            return parse_matching(text, rf"[ \r]*{pattern}[ \r]*", data_type)
     raise TypeError(f"Text cannot be parsed as {data_type.simpleString()}.")
 
 

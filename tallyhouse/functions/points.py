@@ -29,4 +29,6 @@ def point_text(point: ColumnOrName) -> Column:
 
 
 def _plain(number: Column) -> Column:
-    return F.call_function("format_number", number, F.lit("0." + "#" * 40))
+    """A cast is much faster than a format, but writes an exponent outside this range."""
+    spelled_out = F.call_function("format_number", number, F.lit("0.0" + "#" * 40))
+    return F.when(F.abs(number).between(1e-3, 1e6), number.cast("string")).otherwise(spelled_out)

@@ -59,6 +59,16 @@ def with_parent(df: DataFrame, node: str, parent: str, how: str = "left", **colu
     return lookup(df, df.select(node, *named(columns)), {parent: node}, how)
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join from a table in which `key` is unique to one in which it repeats.
+
+    Spark cannot split a hot key on the optional side of an outer join. So the children look up their
+    parent, and the parents without any are added.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return childless.unionByName(lookup(children, parents, [key], "inner"), allowMissingColumns=True)
+
+
 def not_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """SQL's `column NOT IN (values)` for a one-column table of any size, which Spark would broadcast.
 

@@ -39,7 +39,10 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function taken apart into the three steps of a sliced order."""
+    """A window function taken apart for a sliced order."""
+
+    in_slice: Callable[[WindowSpec], Column]
+    """The function as if the row's slice were its whole group, given a window over that slice."""
 
     of_slice: Callable[[Column], Column]
     """Aggregates one slice, given the sort key."""
@@ -47,8 +50,8 @@ class Measure:
     carry: Callable[[Column, WindowSpec], Column]
     """Turns those aggregates into the value that a slice receives, given a window over the slices."""
 
-    of_row: Callable[[Column, WindowSpec], Column]
-    """Gives a row's result from the received value, null for an uncut group, and a window over its slice."""
+    combine: Callable[[Column, Column], Column]
+    """Gives the result from the row's `in_slice` value and the received one, which is null for an uncut group."""
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,11 @@ class Ordered:
         """The table with all added measures."""
         return self.sliced.drop(SLICE)
 
+    @property
+    def window(self) -> WindowSpec:
+        """The order inside each slice of `sliced`."""
+        return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
+
     def add(self, **measures: Measure) -> "Ordered":
         """Add one column for each measure. A later call may use them, and needs no new shuffle."""
         place = [*self.by, SLICE]
@@ -90,11 +98,11 @@ class Ordered:
                 *[measure.carry(F.col(f"_{name}"), across).alias(f"_{name}") for name, measure in measures.items()],
             )
         )
-        within = Window.partitionBy(*place).orderBy(*self.order)
+        local = self.sliced.withColumns({name: measure.in_slice(self.window) for name, measure in measures.items()})
         same_place = [F.equal_null(name, f"_for_{name}") for name in place]
         # Only groups that hold a cut point have slices, so `carried` has under 2 * MAX_SLICES rows.
-        measured = self.sliced.join(F.broadcast(carried), same_place, "left").withColumns(
-            {name: measure.of_row(F.col(f"_{name}"), within) for name, measure in measures.items()}
+        measured = local.join(F.broadcast(carried), same_place, "left").withColumns(
+            {name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()}
         )
         return replace(self, sliced=measured.drop(*carried.columns))
 
@@ -117,72 +125,80 @@ def nulls_last(value: ColumnOrName) -> Column:
 def row_number() -> Measure:
     """The row's position in its group, from 1."""
     return Measure(
+        in_slice=lambda window: F.row_number().over(window),
         of_slice=lambda key: F.count("*"),
         carry=lambda rows, slices: F.sum(rows).over(_before(slices)),
-        of_row=lambda earlier, window: F.coalesce(earlier, F.lit(0)) + F.row_number().over(window),
+        combine=add_known,
     )
 
 
 def group_size() -> Measure:
     """The number of rows in the row's group."""
     return Measure(
+        in_slice=lambda window: F.count("*").over(_whole(window)),
         of_slice=lambda key: F.count("*"),
         carry=lambda rows, slices: F.sum(rows).over(_whole(slices)),
-        of_row=lambda size, window: F.coalesce(size, F.count("*").over(_whole(window))),
+        combine=lambda local, carried: F.coalesce(carried, local),
     )
 
 
 def running_sum(value: ColumnOrName) -> Measure:
     """The sum of the non-null values up to and including this row; null while there is none."""
     return Measure(
+        in_slice=lambda window: F.sum(value).over(_so_far(window)),
         of_slice=lambda key: F.sum(value),
         carry=lambda total, slices: F.sum(total).over(_before(slices)),
-        of_row=lambda earlier, window: add_known(earlier, F.sum(value).over(_so_far(window))),
+        combine=add_known,
     )
 
 
 def last_known(value: ColumnOrName) -> Measure:
     """The row's value or, if that is null, the nearest earlier one that is not: a forward fill."""
     return Measure(
+        in_slice=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
         of_slice=lambda key: F.max_by(value, F.when(F.isnotnull(value), key)),
         carry=lambda known, slices: F.last(known, ignorenulls=True).over(_before(slices)),
-        of_row=lambda earlier, window: F.coalesce(F.last(value, ignorenulls=True).over(_so_far(window)), earlier),
+        combine=F.coalesce,
     )
 
 
 def previous(value: ColumnOrName) -> Measure:
     """The value of the row before; null for the group's first row."""
     return Measure(
-        of_slice=lambda key: F.max_by(_boxed(value), key),
-        carry=lambda last, slices: F.lag(last).over(slices),
-        of_row=lambda carried, window: F.coalesce(F.lag(_boxed(value)).over(window), carried)["value"],
+        in_slice=lambda window: F.lag(_boxed(value)).over(window),
+        of_slice=lambda key: F.max_by(value, key),
+        carry=lambda last, slices: F.lag(_boxed(last)).over(slices),
+        combine=lambda local, carried: F.coalesce(local, carried)["value"],
     )
 
 
 def following(value: ColumnOrName) -> Measure:
     """The value of the row after; null for the group's last row."""
     return Measure(
-        of_slice=lambda key: F.min_by(_boxed(value), key),
-        carry=lambda first, slices: F.lead(first).over(slices),
-        of_row=lambda carried, window: F.coalesce(F.lead(_boxed(value)).over(window), carried)["value"],
+        in_slice=lambda window: F.lead(_boxed(value)).over(window),
+        of_slice=lambda key: F.min_by(value, key),
+        carry=lambda first, slices: F.lead(_boxed(first)).over(slices),
+        combine=lambda local, carried: F.coalesce(local, carried)["value"],
     )
 
 
 def first_of_group(value: ColumnOrName) -> Measure:
     """The value of the group's first row, even if it is null."""
     return Measure(
-        of_slice=lambda key: F.min_by(_boxed(value), key),
-        carry=lambda first, slices: F.first(first).over(_whole(slices)),
-        of_row=lambda carried, window: F.coalesce(carried, F.first(_boxed(value)).over(_whole(window)))["value"],
+        in_slice=lambda window: F.first(_boxed(value)).over(_whole(window)),
+        of_slice=lambda key: F.min_by(value, key),
+        carry=lambda first, slices: F.first(_boxed(first)).over(_whole(slices)),
+        combine=lambda local, carried: F.coalesce(carried, local)["value"],
     )
 
 
 def last_of_group(value: ColumnOrName) -> Measure:
     """The value of the group's last row, even if it is null."""
     return Measure(
-        of_slice=lambda key: F.max_by(_boxed(value), key),
-        carry=lambda last, slices: F.last(last).over(_whole(slices)),
-        of_row=lambda carried, window: F.coalesce(carried, F.last(_boxed(value)).over(_whole(window)))["value"],
+        in_slice=lambda window: F.last(_boxed(value)).over(_whole(window)),
+        of_slice=lambda key: F.max_by(value, key),
+        carry=lambda last, slices: F.last(_boxed(last)).over(_whole(slices)),
+        combine=lambda local, carried: F.coalesce(carried, local)["value"],
     )
 
 
@@ -219,7 +235,9 @@ def _with_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]
     searching = df.withColumns({"_key": _sort_key([*by, *order]), "_path": F.lit(0), "_is_cut": F.lit(not by)})
     cuts = _cut_points(searching.select("_key"), 2**depth, row_count)
 
-    keys_type = ArrayType(searching.schema["_key"].dataType)
+    # Parsed cut points are nullable throughout. Unless the key is too, Spark casts it again at every step.
+    keys_type = ArrayType(searching.schema.toNullable()["_key"].dataType)
+    searching = searching.withColumn("_key", F.col("_key").cast(keys_type.elementType))
     in_group = " AND ".join(f"_key.k{index} <=> _cut.k{index}" for index in range(len(by))) or "true"
     step = {"_path": F.expr("2 * _path + IF(_key >= _cut, 1, 0)"), "_is_cut": F.expr(f"_is_cut OR {in_group}")}
     for level in range(depth):

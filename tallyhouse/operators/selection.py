@@ -1,5 +1,6 @@
 """Picking rows and taking them apart."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -67,5 +68,5 @@ def split_items(df: DataFrame, text: str, separator: str = ",") -> DataFrame:
     Items stay as they are, empty ones too, and a null text gives one null item.
     """
     others = [name for name in df.columns if name != text]
-    items = F.posexplode_outer(F.split(text, rf"\Q{separator}\E")).alias("item_no", "item")
+    items = F.posexplode_outer(F.split(text, re.escape(separator))).alias("item_no", "item")
     return df.select(*others, items).withColumn("item_no", F.coalesce("item_no", F.lit(0)) + 1)

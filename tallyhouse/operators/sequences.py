@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, named
 from tallyhouse.operators.aggregates import join_in_order
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import (
@@ -21,27 +22,29 @@ from tallyhouse.sources.scratch import materialize
 
 
 def find_runs(
-    df: DataFrame, state: str, order: Sequence[str], by: Sequence[str] = (), list_steps: bool = False
+    df: DataFrame, state: str, order: Sequence[str], by: Sequence[str] = (), min_length: int = 1, listed: bool = False
 ) -> DataFrame:
     """Collapse each longest stretch of consecutive rows with the same `state`, null included, into one row.
 
-    The result has the columns of `by`, then `run_no` (from 1 in each group), `state`, `run_start` and
-    `run_end` (the least and greatest value of the first `order` column) and `run_length`. With
-    `list_steps`, `run_steps` holds all those values, joined by commas.
+    The result has the columns of `by`, then `run_no` (from 1 in each group, counting shorter runs than
+    `min_length` too), `state`, `run_start` and `run_end` (the least and greatest value of the first `order`
+    column) and `run_length`. If `listed`, `run_steps` holds all those values, joined by commas.
+
+    Each slice is collapsed on its own. Only its first and last piece can belong to a longer run, so no more
+    than two pieces per slice are left to be stitched together.
     """
-    step = order[0]
-    starts_run = ~F.equal_null("_before", F.struct(state))
-    numbered = (
-        Ordered.of(df, order, by).add(_before=previous(F.struct(state))).add(run_no=running_sum(starts_run.cast("int")))
-    )
-    of_piece = [F.min(step).alias("run_start"), F.max(step).alias("run_end"), F.count("*").alias("run_length")]
-    of_run = [F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end")]
-    of_run.append(F.sum("run_length").alias("run_length"))
-    if list_steps:
-        of_piece.append(join_in_order(F.col(step).cast("string"), step, ",").alias("run_steps"))
-        of_run.append(join_in_order("run_steps", SLICE, ",").alias("run_steps"))
-    run = [*by, "run_no", state]
-    return numbered.sliced.groupBy(*run, SLICE).agg(*of_piece).groupBy(*run).agg(*of_run)
+    pieces = _pieces_of_runs(Ordered.of(df, order, by), state, min_length, listed)
+    of_run = {"run_start": F.min("run_start"), "run_end": F.max("run_end"), "run_length": F.sum("run_length")}
+    if listed:
+        of_run["run_steps"] = join_in_order("run_steps", SLICE, ",")
+
+    along = Window.partitionBy(*by).orderBy(SLICE, "_piece")
+    runs_begun = F.when(F.col("_piece") > 1, F.col("_piece") - 1).otherwise(_changes(state, along))
+    at_edges = pieces.where("_at_edge").withColumn("run_no", F.sum(runs_begun).over(along))
+    offsets = at_edges.where("_piece = 1").selectExpr(*by, SLICE, "run_no - 1 AS _runs_before")
+    inner = lookup(pieces.where("NOT _at_edge"), F.broadcast(offsets), [*by, SLICE], match_nulls=True)
+    stitched = at_edges.groupBy(*by, "run_no", state).agg(*named(of_run)).where(F.col("run_length") >= min_length)
+    return inner.selectExpr(*by, "_piece + coalesce(_runs_before, 0) AS run_no", state, *of_run).union(stitched)
 
 
 def find_sandwiches(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +55,7 @@ def find_sandwiches(df: DataFrame, value: str, order: Sequence[str], by: Sequenc
     return matches.select("_first.*", F.col(value).alias("middle"))
 
 
-def rank_rows(df: DataFrame, order: Sequence, row_id: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], row_id: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `row_no`, `rank_with_gaps` and `rank_without_gaps`: ROW_NUMBER, RANK and DENSE_RANK by `order`.
 
     The unique `row_id` settles `row_no` among ties, and lets a large tie span many slices.
@@ -75,3 +78,29 @@ def reverse_within(df: DataFrame, column: str, by: Sequence[str], name: str) ->
     numbered = materialize(Ordered.of(df, [column], by).add(_place=row_number(), _size=group_size()).rows)
     mirrored = numbered.select(*by, F.expr("_size + 1 - _place AS _place"), F.col(column).alias(name))
     return lookup(numbered, mirrored, [*by, "_place"], "inner", match_nulls=True).drop("_place", "_size")
+
+
+def _pieces_of_runs(ordered: Ordered, state: str, min_length: int, listed: bool) -> DataFrame:
+    """The runs inside each slice, numbered in `_piece`. `_at_edge` marks those that may go on in another."""
+    step, window = ordered.order[0], ordered.window
+    at_edge = F.isnotnull(SLICE) & (F.isnull(F.lag(SLICE).over(window)) | F.isnull(F.lead(SLICE).over(window)))
+    pieces = (
+        ordered.sliced.withColumns({"_change": _changes(state, window), "_at_edge": at_edge})
+        .withColumn("_piece", F.sum("_change").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*ordered.by, SLICE, "_piece", state)
+        .agg(
+            F.bool_or("_at_edge").alias("_at_edge"),
+            F.min(step).alias("run_start"),
+            F.max(step).alias("run_end"),
+            F.count("*").alias("run_length"),
+            F.collect_list(step).alias("run_steps"),
+        )
+        .where(F.col("_at_edge") | (F.col("run_length") >= min_length))
+    )
+    steps = F.array_join(F.sort_array("run_steps").cast("array<string>"), ",")
+    return materialize(pieces.withColumn("run_steps", steps) if listed else pieces.drop("run_steps"))
+
+
+def _changes(state: str, window: WindowSpec) -> Column:
+    """1 on the window's first row and wherever `state` differs from the row before, otherwise 0."""
+    return (~F.equal_null(F.lag(F.struct(state)).over(window), F.struct(state))).cast("int")

@@ -27,8 +27,8 @@ def long_runs(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFr
     """The places where three or more events in a row, by id and whatever their user, have the same type."""
     events = read_table(spark, data_dir, "events").select("event_id", "event_type", stored_row_id().alias("copy"))
     return (
-        find_runs(events, "event_type", ["event_id", "event_type", "copy"], list_steps=True)
-        .where(present("event_type") & (F.col("run_length") >= min_length))
+        find_runs(events, "event_type", ["event_id", "event_type", "copy"], min_length=min_length, listed=True)
+        .where(present("event_type"))
         .drop("run_no")
         .withColumnsRenamed({"run_start": "first_event_id", "run_end": "last_event_id", "run_steps": "event_ids"})
     )

@@ -1,11 +1,12 @@
 """Road accident records with their positions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import DAY_AND_TIME, parse_matching
 from tallyhouse.functions.points import parse_point, point_text
-from tallyhouse.operators.changes import place_after, with_conflict_flag
+from tallyhouse.operators.changes import place_after
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.delimited import split_fields
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.store import TableStore
@@ -25,24 +26,28 @@ TYPED_FIELDS = {
 }
 
 
-def screen_accidents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sort feed lines into typed accidents with a unique id and a `location`, and rejects with a `reason`.
+def load_accidents(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Replace `accidents` by the typed lines that have an id of their own, and return it.
 
     Identical lines count once. Different lines that claim one id are all rejected, since nothing says
-    which of them is right.
+    which of them is right. Each rejected line goes to `accidents_rejected` with its `reason`.
     """
-    fields = split_fields(lines.select("line").distinct(), FIELDS)
     complete = F.col("field_count") == len(FIELDS)
-    typed = fields.withColumns({name: F.when(complete, parse_matching(name, *as_)) for name, as_ in TYPED_FIELDS.items()})
-    reason = (
-        F.when(~complete, "wrong number of fields")
-        .when(F.isnull("accident_id"), "bad id")
-        .when(F.col("id_conflict"), "id on several lines")
+    keyed = split_fields(lines.select("line"), FIELDS).select(
+        "line", "field_count", F.when(complete, _typed("accident_id")).alias("accident_id")
     )
-    judged = with_conflict_flag(typed, ["accident_id"], "id_conflict").withColumn("reason", reason)
-    accepted = judged.where("reason IS NULL").select(*FIELDS)
-    rejected = judged.where("reason IS NOT NULL").select("line", "reason")
-    return place_after(accepted, "latlong", "location", parse_point("latlong")), rejected
+    undisputed = (
+        keyed.groupBy("accident_id")
+        .agg(F.min("line").alias("line"), F.max("line").alias("rival"), F.count("accident_id").alias("keyed_lines"))
+        .where("keyed_lines > 0 AND line = rival")
+    )
+    rows = split_fields(undisputed.select("line"), FIELDS).withColumns({name: _typed(name) for name in TYPED_FIELDS})
+    stored = store.replace("accidents", place_after(rows.select(*FIELDS), "latlong", "location", parse_point("latlong")))
+
+    reason = F.when(~complete, "wrong number of fields").when(F.isnull("accident_id"), "bad id")
+    rejected = lookup(keyed, stored, ["accident_id"], "left_anti").distinct()
+    store.replace("accidents_rejected", rejected.select("line", reason.otherwise("id on several lines").alias("reason")))
+    return stored
 
 
 def accident_spatial_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -50,9 +55,8 @@ def accident_spatial_load(spark: SparkSession, data_dir: str, store_dir: str | N
 
     Lines that cannot be keyed go to `accidents_rejected`. The feed writes a point latitude first.
     """
-    accepted, rejected = screen_accidents(read_feed(spark, data_dir, "accidents", header=True))
-    stored = TableStore(spark, store_dir).replace_all({"accidents": accepted, "accidents_rejected": rejected})
-    return stored["accidents"].select(
+    accidents = load_accidents(TableStore(spark, store_dir), read_feed(spark, data_dir, "accidents", header=True))
+    return accidents.select(
         "accident_id",
         "accident_timestamp",
         "accident_severity",
@@ -62,3 +66,7 @@ def accident_spatial_load(spark: SparkSession, data_dir: str, store_dir: str | N
         F.col("location.y").alias("longitude"),
         point_text("location").alias("point_text"),
     )
+
+
+def _typed(name: str) -> Column:
+    return parse_matching(name, *TYPED_FIELDS[name])

@@ -13,5 +13,5 @@ SELECT f[1]::BIGINT AS accident_id,
        f[6] AS accident_severity,
        if(regexp_full_match(f[11], '[0-9]{1,9}'), TRY_CAST(f[11] AS INTEGER), NULL) AS casualty_count,
        f[7] AS latlong, TRY_CAST(p.x AS DOUBLE) AS latitude, TRY_CAST(p.y AS DOUBLE) AS longitude,
-       regexp_replace(printf('POINT(%.12f %.12f)', latitude, longitude), '\.?0+([ )])', '\1', 'g') AS point_text
+       regexp_replace(printf('POINT(%.12f %.12f)', latitude, longitude), '(\.\d+?)0*([ )])', '\1\2', 'g') AS point_text
 FROM points

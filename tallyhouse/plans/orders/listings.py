@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.joins import lookup, not_in
+from tallyhouse.operators.joins import lookup, not_in, with_children
 from tallyhouse.operators.ordering import descending
 from tallyhouse.operators.selection import page, sample_rows, shortest_per_pair
 from tallyhouse.operators.sequences import reverse_within
@@ -30,11 +30,7 @@ def customer_order_outer_join(spark: SparkSession, data_dir: str, year: int = 20
     customers = lookup(read_table(spark, data_dir, "customer"), nations, {"c_nationkey": "n_nationkey"})
     customers = customers.select("c_custkey", "c_name", tier.alias("tier"), "n_name")
     orders = read_table(spark, data_dir, "orders").where(in_years("o_orderdate", year))
-    orders = orders.selectExpr("o_custkey AS c_custkey", "o_orderkey", "o_totalprice")
-    # Spark cannot split a hot key on the optional side of an outer join, so the two cases are joined apart.
-    ordering = lookup(orders, customers, ["c_custkey"], "inner")
-    idle = customers.join(orders.select("c_custkey").distinct(), "c_custkey", "left_anti")
-    return idle.unionByName(ordering, allowMissingColumns=True)
+    return with_children(customers, orders.selectExpr("o_custkey AS c_custkey", "o_orderkey", "o_totalprice"), "c_custkey")
 
 
 def order_line_star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.changes import delete_where, update_where, with_defaults, with_generated_keys
-from tallyhouse.operators.joins import lookup, with_match_flag
+from tallyhouse.operators.joins import lookup, with_children, with_match_flag
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, working_copy
 
@@ -69,7 +69,11 @@ def insert_orders(store: TableStore, orders: DataFrame, lines: DataFrame, draft_
     new_orders = with_defaults(keyed(orders, "o_orderkey"), stored_orders.schema, ORDER_DEFAULTS)
     all_orders = store.append(ORDERS, new_orders, change_id)
     all_lines = store.append(LINES, with_defaults(keyed(lines, "l_orderkey"), stored_lines.schema, {}), change_id)
-    return all_orders.join(keys, "o_orderkey", "left_semi").join(all_lines, F.expr("o_orderkey = l_orderkey"), "left")
+
+    # The new keys are consecutive, so file statistics can skip all older rows.
+    is_new = F.col("o_orderkey").between(*keys.agg(F.min("o_orderkey"), F.max("o_orderkey")).first())
+    new_lines = all_lines.withColumnRenamed("l_orderkey", "o_orderkey").where(is_new)
+    return with_children(all_orders.where(is_new), new_lines, "o_orderkey")
 
 
 def archive_old_orders(

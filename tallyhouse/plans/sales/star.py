@@ -55,7 +55,7 @@ class Star:
                 lines = lines.where(F.col("order_date").between(*map(date_literal, ordered)))
         else:
             lines, key = gold.business_lines(order_lines(spark, ordered, data_dir)), "product_number"
-            products = gold.current_products(silver.clean_products(read_table(spark, data_dir, "crm_prd_info")))
+            products = gold.current_products(silver.newest_products(read_table(spark, data_dir, "crm_prd_info")))
             if categories:
                 tree = silver.clean_categories(read_table(spark, data_dir, "erp_px_cat"))
                 products = gold.with_categories(products, tree)

@@ -75,7 +75,7 @@ def bronze_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines that name a product or a customer which the silver layer does not know."""
-    products = silver.clean_products(read_table(spark, data_dir, "crm_prd_info"))
+    products = silver.newest_products(read_table(spark, data_dir, "crm_prd_info"))
     customers = silver.clean_customers(read_table(spark, data_dir, "crm_cust_info"))
     lines = read_table(spark, data_dir, "crm_sales_details")
     lines = with_match_flag(lines, products, {"sls_prd_key": "prd_key"}, "product_known")
@@ -108,7 +108,7 @@ def customer_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and the stand-ins for unknown, 'NA' and 0, in every column of the product dimension."""
-    versions = silver.clean_products(read_table(spark, data_dir, "crm_prd_info"))
+    versions = silver.newest_products(read_table(spark, data_dir, "crm_prd_info"))
     categories = silver.clean_categories(read_table(spark, data_dir, "erp_px_cat"))
     return null_profile(gold.product_dimension(versions, categories))
 

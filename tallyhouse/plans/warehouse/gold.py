@@ -86,9 +86,12 @@ def with_erp_facts(customers: DataFrame, erp_customers: DataFrame, erp_locations
 
     The ERP lists some customers several times. Those rows are merged first, so no customer multiplies.
     """
-    people = erp_customers.groupBy("cid").agg(F.max("bdate").alias("birthdate"), _best("gen").alias("erp_gender"))
-    places = erp_locations.groupBy("cid").agg(_best("cntry").alias("country"))
-    found = lookup(customers, people.join(places, "cid", "full"), {"customer_number": "cid"})
+    facts = (
+        erp_customers.unionByName(erp_locations, allowMissingColumns=True)
+        .groupBy("cid")
+        .agg(F.max("bdate").alias("birthdate"), _best("gen").alias("erp_gender"), _best("cntry").alias("country"))
+    )
+    found = lookup(customers, facts, {"customer_number": "cid"})
     return found.withColumn("gender", F.coalesce(_if_available("crm_gender"), "erp_gender", F.lit(NOT_AVAILABLE)))
 
 
@@ -165,7 +168,7 @@ def gold_dim_customers(
 def gold_dim_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the product dimension: each product's current version with a dense key and its category."""
     dimension = product_dimension(
-        silver.clean_products(read_table(spark, data_dir, "crm_prd_info")),
+        silver.newest_products(read_table(spark, data_dir, "crm_prd_info")),
         silver.clean_categories(read_table(spark, data_dir, "erp_px_cat")),
     )
     return TableStore(spark, store_dir).publish(DIM_PRODUCTS, dimension)
@@ -178,7 +181,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
 
     def product_keys() -> DataFrame:
-        products = current_products(silver.clean_products(read_table(spark, data_dir, "crm_prd_info")))
+        products = current_products(silver.newest_products(read_table(spark, data_dir, "crm_prd_info")))
         return with_product_key(products.select("product_number", "start_date"))
 
     def customer_keys() -> DataFrame:

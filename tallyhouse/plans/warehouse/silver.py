@@ -18,6 +18,7 @@ from tallyhouse.sources.tables import BRONZE_SCHEMAS, read_table
 
 LOADED_AT = "loaded_at"
 AS_OF = dt.date(2025, 5, 3)
+PRODUCT_SUCCESSION = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost"]
 
 # The source systems' codes and the labels that the warehouse shows for them.
 MARITAL_STATUSES = {"M": "Married", "S": "Single"}
@@ -35,17 +36,23 @@ COUNTRIES = {
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:
-    """Each known customer's newest record, with names trimmed and codes spelled out. Also takes a stream.
+    """Each known customer's newest record, with names trimmed and codes spelled out."""
+    return tidy_customers(newest_customers(bronze))
 
-    Records of the same day are ranked by their raw values, so neither order nor repeats matter.
-    """
-    latest = latest_per_key(bronze.where("cust_id <> 0"), ["cust_id"], ["cust_create_date"])
-    return latest.withColumns(
+
+def newest_customers(bronze: DataFrame) -> DataFrame:
+    """The newest raw record of each id but null and 0. On the same day the greatest raw values win."""
+    return latest_per_key(bronze.where("cust_id <> 0"), ["cust_id"], ["cust_create_date"])
+
+
+def tidy_customers(records: DataFrame) -> DataFrame:
+    """Trim the names and spell out the codes of raw customer records."""
+    return records.withColumns(
         {
             "cust_firstname": F.trim("cust_firstname"),
             "cust_lastname": F.trim("cust_lastname"),
-            "cust_marital_status": decode_any_case(F.trim("cust_marital_status"), MARITAL_STATUSES, NOT_AVAILABLE),
-            "cust_gender": decode_any_case(F.trim("cust_gender"), CRM_GENDERS, NOT_AVAILABLE),
+            "cust_marital_status": _spelled_out("cust_marital_status", MARITAL_STATUSES),
+            "cust_gender": _spelled_out("cust_gender", CRM_GENDERS),
         }
     )
 
@@ -55,17 +62,19 @@ def clean_products(bronze: DataFrame) -> DataFrame:
 
     The source's end dates are unreliable, so a version ends the day before the next of its raw key starts.
     """
-    succession = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line"]
-    return close_versions(bronze.drop("prd_end_date"), ["prd_key"], succession, "prd_end_dt").select(
-        "prd_id",
-        F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
-        F.substr("prd_key", F.lit(7)).alias("prd_key"),
-        "prd_nm",
-        "prd_cost",
-        decode_any_case(F.trim("prd_line"), PRODUCT_LINES, NOT_AVAILABLE).alias("prd_line"),
-        F.to_date("prd_start_dt").alias("prd_start_dt"),
-        "prd_end_dt",
-    )
+    return _tidy_products(close_versions(bronze, ["prd_key"], [*PRODUCT_SUCCESSION, "prd_line"], "prd_end_dt"))
+
+
+def newest_products(bronze: DataFrame) -> DataFrame:
+    """Of `clean_products`, only the version of each raw key that can be current. An aggregate finds it.
+
+    That is the last one. If none of a key's versions has a start they all stay open, and compete by their
+    cleaned values instead.
+    """
+    line = F.when(F.isnull("prd_start_dt"), _spelled_out("prd_line", PRODUCT_LINES)).otherwise(F.col("prd_line"))
+    ranked = bronze.drop("prd_end_date").withColumn("ranked_line", line)
+    newest = latest_per_key(ranked, ["prd_key"], [*PRODUCT_SUCCESSION, "ranked_line"])
+    return _tidy_products(newest.withColumn("prd_end_dt", F.lit(None).cast("date")))
 
 
 def repaired_amount() -> Column:
@@ -87,7 +96,7 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
 def clean_erp_customers(bronze: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Every ERP customer under the CRM's customer number, without birth dates after `as_of`."""
     return bronze.select(
-        F.regexp_replace("cid", "(?i)^NAS", "").alias("cid"),
+        F.expr("IF(lower(left(cid, 3)) = 'nas', substr(cid, 4), cid) AS cid"),
         F.when(F.col("bdate") <= date_literal(as_of), F.col("bdate")).alias("bdate"),
         decode_any_case(without_returns("gen"), ERP_GENDERS, NOT_AVAILABLE).alias("gen"),
     )
@@ -95,7 +104,7 @@ def clean_erp_customers(bronze: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 def clean_erp_locations(bronze: DataFrame) -> DataFrame:
     """Every location under the CRM's customer number. A country without a known spelling loses its spaces."""
-    country = F.coalesce(F.translate("cntry", " \r", ""), F.lit(""))
+    country = F.coalesce(F.replace(without_returns("cntry"), F.lit(" ")), F.lit(""))
     return bronze.select(
         F.replace("cid", F.lit("-")).alias("cid"), decode_any_case(country, COUNTRIES, country).alias("cntry")
     )
@@ -185,5 +194,22 @@ def silver_refresh(
     return stack(account(name, table) for name, table in silver.items())
 
 
+def _tidy_products(versions: DataFrame) -> DataFrame:
+    return versions.select(
+        "prd_id",
+        F.expr("replace(left(prd_key, 5), '-', '_') AS cat_id"),
+        F.expr("substr(prd_key, 7) AS prd_key"),
+        "prd_nm",
+        "prd_cost",
+        _spelled_out("prd_line", PRODUCT_LINES).alias("prd_line"),
+        F.to_date("prd_start_dt").alias("prd_start_dt"),
+        "prd_end_dt",
+    )
+
+
+def _spelled_out(code: str, labels: Mapping[str, str]) -> Column:
+    return decode_any_case(F.trim(code), labels, NOT_AVAILABLE)
+
+
 def _refresh(name: str, store: TableStore, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return load_silver(store, {name: read_table(store.spark, data_dir, name)}, as_of)[name]

@@ -1,12 +1,13 @@
 """Delimited text: lenient loads of unquoted feeds, and exports that lose nothing."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from tallyhouse.functions.parsing import parse_as
+from tallyhouse.functions.parsing import parse_padded
 
 WARNING = "load_warning"
 
@@ -26,7 +27,7 @@ EXPORT_ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
 
 def split_fields(lines: DataFrame, names: list[str], separator: str = ",") -> DataFrame:
     """Add `field_count` and one text column per name. There is no quoting; a missing field is empty."""
-    fields = F.split("line", rf"\Q{separator}\E")
+    fields = F.split("line", re.escape(separator))
     columns = [f"coalesce(get(_fields, {index}), '') AS `{name}`" for index, name in enumerate(names)]
     return lines.withColumn("_fields", fields).selectExpr(*lines.columns, "size(_fields) AS field_count", *columns)
 
@@ -42,7 +43,7 @@ def parse_leniently(lines: DataFrame, schema: str, separator: str = ",") -> Data
     declared = StructType.fromDDL(schema)
     typed = [field for field in declared if not isinstance(field.dataType, StringType)]
     parsed = split_fields(lines, declared.names, separator).withColumns(
-        {field.name: parse_as(F.btrim(field.name, F.lit(" \r")), field.dataType) for field in typed}
+        {field.name: parse_padded(field.name, field.dataType) for field in typed}
     )
     failed = F.concat_ws(",", *[F.when(F.isnull(field.name), field.name) for field in typed])
     defaulted = F.array_remove(F.split(failed, ","), "")

@@ -69,9 +69,9 @@ class TableStore:
         schema = self._schemas.get(paths[-1])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
-    def replace(self, name: str, rows: DataFrame, change_id: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return the table."""
-        self._write(name, "replace", rows, change_id)
+    def replace(self, name: str, rows: DataFrame, change_id: str | None = None, **options: object) -> DataFrame:
+        """Make `rows` the whole table, and return the table. `options` go to the Parquet writer."""
+        self._write(name, "replace", rows, change_id, **options)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], change_id: str | None = None) -> dict[str, DataFrame]:
@@ -115,13 +115,13 @@ class TableStore:
         paths = (self.folder.child(name, version.folder) for version in self._attempts(name))
         return [path for path in paths if path not in live]
 
-    def _write(self, name: str, action: str, rows: DataFrame, change_id: str | None) -> None:
+    def _write(self, name: str, action: str, rows: DataFrame, change_id: str | None, **options: object) -> None:
         if change_id is not None and self.holds_change(name, change_id):
             log.info("%s: already holds change %s", name, change_id)
             return
         path = self.folder.child(name, self._next_folder(name, action, change_id))
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schemas[path] = rows.schema
         log.info("%s: %s finished with %d rows", name, action, written.get["rows"])

@@ -24,8 +24,8 @@ def backfill(store: TableStore, data_dir: str, table: str, batches: int) -> Data
     rows = read_table(spark, data_dir, table)
     landing_dir, files = Folder(spark, data_dir).child(f"{table}.parquet"), len(rows.inputFiles())
     if files < max(batches, 2):
-        landing = f"{table}_arrivals"
-        files = len(store.replace(landing, rows.repartition(batches), "backfill").inputFiles())
+        landing, per_file = f"{table}_arrivals", math.ceil(rows.count() / batches)
+        files = len(store.replace(landing, rows, "backfill", maxRecordsPerFile=per_file).inputFiles())
         (landing_dir,) = store.live_folders(landing)
     return read_arrivals(spark, table, landing_dir, math.ceil(files / batches))
 

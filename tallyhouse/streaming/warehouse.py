@@ -1,44 +1,55 @@
-"""Warehouse tables that follow their bronze feeds, by the same cleaning rules as the nightly load.
-
-No row is ever too late, so there is no watermark and Spark keeps one row of state per key. With many keys,
-set `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
-"""
+"""Warehouse tables that follow their bronze feeds by the rules of the batch load. No row is ever too late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import present
-from tallyhouse.plans.warehouse.silver import clean_customers, clean_sales
+from tallyhouse.operators.versions import latest_per_key
+from tallyhouse.plans.warehouse.silver import clean_sales, newest_customers, tidy_customers
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import backfill, catch_up
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.merging import MergedTable
+
+AS_DELIVERED = "as_delivered"
+
+
+def current_customers(store: TableStore) -> MergedTable:
+    """The cleaned customers. Raw values settle ties with later versions, so `as_delivered` keeps them."""
+
+    def summarize(versions: DataFrame) -> DataFrame:
+        raw = F.struct("cust_firstname", "cust_lastname", "cust_marital_status", "cust_gender")
+        return tidy_customers(newest_customers(versions).withColumn(AS_DELIVERED, raw))
+
+    def merge(customers: DataFrame) -> DataFrame:
+        return latest_per_key(customers, ["cust_id"], ["cust_create_date", "cust_key", AS_DELIVERED])
+
+    return MergedTable(store, "current_customers", summarize, merge)
+
 
+def monthly_sales(store: TableStore) -> MergedTable:
+    """The number of lines, units and sales of each product and month."""
 
-def current_customers(store: TableStore) -> UpsertTable:
-    """The table of cleaned customers."""
-    return UpsertTable(store, "current_customers", ["cust_id"])
+    def summarize(raw_lines: DataFrame) -> DataFrame:
+        lines = clean_sales(raw_lines).where(present("sls_order_dt"))
+        as_totals = lines.withColumns({"order_month": F.trunc("sls_order_dt", "month"), "line_count": F.lit(1)})
+        return merge(as_totals.withColumnsRenamed({"sls_quantity": "units", "sls_sales": "sales"}))
 
+    def merge(totals: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("line_count", "units", "sales")]
+        return totals.groupBy("sls_prd_key", "order_month").agg(*sums)
 
-def monthly_sales(store: TableStore) -> UpsertTable:
-    """The table of totals per product and month."""
-    return UpsertTable(store, "monthly_sales", ["sls_prd_key", "order_month"])
+    return MergedTable(store, "monthly_sales", summarize, merge)
 
 
 def customer_writer(store: TableStore, versions: DataFrame) -> DataStreamWriter:
     """A writer that merges arriving customer versions. An older one never overwrites a newer one."""
-    return current_customers(store).fed_by(clean_customers(versions))
+    return current_customers(store).fed_by(versions)
 
 
 def monthly_sales_writer(store: TableStore, lines: DataFrame) -> DataStreamWriter:
     """A writer that adds arriving raw order lines to the month in which they were ordered."""
-    totals = (
-        clean_sales(lines)
-        .where(present("sls_order_dt"))
-        .groupBy("sls_prd_key", F.trunc("sls_order_dt", "month").alias("order_month"))
-        .agg(F.count("*").alias("line_count"), F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("sales"))
-    )
-    return monthly_sales(store).fed_by(totals)
+    return monthly_sales(store).fed_by(lines)
 
 
 def customer_upsert_stream(
@@ -47,7 +58,7 @@ def customer_upsert_stream(
     """Merge all customer versions into the cleaned customer table, batch by batch, and return that."""
     store = TableStore(spark, store_dir)
     catch_up(customer_writer(store, backfill(store, data_dir, "crm_cust_info", batches)))
-    return current_customers(store).read()
+    return current_customers(store).read().drop(AS_DELIVERED)
 
 
 def monthly_sales_stream(

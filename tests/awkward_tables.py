@@ -88,7 +88,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "orders": keyed(range(0, 160, 2), range(16), ["P", "F", "p"], [NAN, 0.0, -1.5, 9.25, 9.25, 1e9], order_times, ["1-URGENT"]),
         "lineitem": keyed(
-            pick.choices(range(100), k=200), range(6), range(6), [1, 2], [NAN, 1.0, 2.0], *[[1.0]] * 3, "N", "O", order_times
+            pick.choices(range(170), k=200), range(6), range(6), [1, 2], [NAN, 1.0, 2.0], *[[1.0]] * 3, "N", "O", order_times
         ),
         "customer": keyed(range(1, 20), NAMES, range(5), [NAN, 1999.99, 2000.0, 3000.0, 3000.01], ["MACHINERY", "OTHER"]),
         "part": keyed(range(1, 30), NAMES, ["B"], ["big", "Big", "small"], [1], [NAN, 2.5]),

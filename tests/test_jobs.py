@@ -3,13 +3,15 @@
 import json
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.catalog import jobs, plain_sql
 from tallyhouse.plans.imports.people import append_people
+from tallyhouse.plans.warehouse.gold import current_products
+from tallyhouse.plans.warehouse.silver import clean_products, newest_products
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
@@ -144,3 +146,13 @@ def test_reports_on_a_loaded_warehouse_equal_those_on_its_bronze_tables(spark, g
 def test_filters_and_columns_reach_the_file_scan(spark, awkward_dir, name, in_scan):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert in_scan in physical_plan(JOBS[name](spark, awkward_dir))
+
+
+def test_the_shortcut_to_current_products_breaks_ties_like_the_full_history(spark, tmp_path):
+    # Raw, ' t' sorts before 'M'. Spelled out, 'Touring' sorts after 'Mountain'.
+    starts = {"AA-BB-undated": None, "AA-BB-dated": datetime(2020, 1, 1)}
+    rows = [(1, key, "Cap", 5, line, start, None) for key, start in starts.items() for line in (" t", "M")]
+    bronze = read_table(spark, write_tables(tmp_path, crm_prd_info=rows), "crm_prd_info")
+    for versions in (clean_products(bronze), newest_products(bronze)):
+        lines = current_products(versions).select("product_number", "product_line")
+        assert rows_of(lines) == [("dated", "Mountain"), ("undated", "Touring")]

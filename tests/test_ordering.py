@@ -106,7 +106,8 @@ def test_runs_that_span_many_slices(spark):
         steps = [step for step, _ in run]
         expected.append((run_no, state, steps[0], steps[-1], len(steps), ",".join(map(str, steps))))
     df = spark.createDataFrame(rows, "step int, state string")
-    assert_same_rows(find_runs(df, "state", ["step"], list_steps=True), expected)
+    assert_same_rows(find_runs(df, "state", ["step"], listed=True), expected)
+    assert_same_rows(find_runs(df, "state", ["step"], min_length=100), [run[:5] for run in expected if run[4] >= 100])
 
 
 def test_lengths_of_the_runs_of_a_flag(spark):

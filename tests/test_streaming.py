@@ -11,7 +11,7 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import warehouse
 from tallyhouse.streaming.arrivals import catch_up, read_arrivals
 from tallyhouse.streaming.audit import AUDIT_LOG, audit_writer, employee_audit_stream, read_audit_log
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.merging import MergedTable
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, rows_of, write_rows
 
@@ -48,7 +48,7 @@ def test_a_late_older_customer_version_does_not_win(spark, store, tmp_path):
     for number, rows in enumerate([*deliveries, deliveries[0]]):
         write_rows(tmp_path / "landing" / f"{number}.parquet", "crm_cust_info", rows)
         catch_up(warehouse.customer_writer(store, read_arrivals(spark, "crm_cust_info", str(tmp_path / "landing"))))
-    assert rows_of(warehouse.current_customers(store).read()) == [
+    assert rows_of(warehouse.current_customers(store).read().drop(warehouse.AS_DELIVERED)) == [
         (1, "K1", "Ann", "New", "Married", "Female", date(2020, 1, 2)),
         (2, "K2", "Bo", "New", "NA", "NA", date(2001, 1, 1)),
     ]
@@ -74,9 +74,12 @@ def test_totals_count_a_batch_once_if_the_stream_dies_right_after_storing_it(spa
 
 
 def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, store):
-    table = UpsertTable(store, "t", ["key"], compact_after=2)
-    batches = [[(1, "a"), (None, "b")], [(1, None)], [(2, "c"), (None, "d")], [(2, "e")]]
+    def add_up(rows):
+        return rows.groupBy("key").sum("value").toDF("key", "value")
+
+    table = MergedTable(store, "t", summarize=add_up, merge=add_up, compact_after=2)
+    batches = [[(1, 1), (None, 2)], [(1, 4), (3, None)], [(2, 8), (None, 16)], [(2, 32)]]
     for batch_id in (0, 1, 2, 1, 3):
-        table.upsert(spark.createDataFrame(batches[batch_id], "key int, value string"), batch_id)
-    assert rows_of(table.read()) == [(None, "d"), (1, None), (2, "e")]
+        table.upsert(spark.createDataFrame(batches[batch_id], "key int, value long"), batch_id)
+    assert rows_of(table.read()) == [(None, 18), (1, 5), (2, 40), (3, None)]
     assert [Path(path).name.split("-")[1] for path in store.live_folders("t")] == ["replace", "append"]
