@@ -4,19 +4,20 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import textwrap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import Job, jobs
+from tallyhouse.functions.for_sql import register_functions
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import write_export
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import SCHEMAS, read_table
 from tallyhouse.streaming.arrivals import catch_up, read_arrivals
 from tallyhouse.streaming.audit import audit_writer
 from tallyhouse.streaming.warehouse import customer_writer, monthly_sales_writer
+from tallyhouse.views import register_views
 
 # The input tables whose arriving files can be followed, and the writer that each feeds.
 STREAM_WRITERS = {
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if options.command == "list":
         print("\n".join(_describe(job) for job in jobs().values()))
+    elif options.command == "describe":
+        print(_describe(jobs()[options.job], in_full=True))
     elif options.command == "run":
         job = jobs()[options.job]
         try:
@@ -44,30 +47,18 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
         _deliver(job(build_session(options.master), options.data, **parameters), options)
     elif options.command == "sql":
-        spark = build_session(options.master)
-        for folder in options.data:
-            register_views(spark, folder)
-        _deliver(spark.sql(options.query), options)
+        _deliver(_query(build_session(options.master), options), options)
     else:
         _follow(build_session(options.master), options)
 
 
-def register_views(spark: SparkSession, folder: str) -> None:
-    """Let SQL reach the input tables and the stored tables in a folder by their names."""
-    entries = Folder(spark, folder).entries()
-    for name in SCHEMAS:
-        if f"{name}.parquet" in entries:
-            read_table(spark, folder, name).createOrReplaceTempView(name)
-    store = TableStore(spark, folder)
-    for name in store.tables():
-        store.read(name).createOrReplaceTempView(name)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe every job and its parameters")
+    commands.add_parser("list", help="name every job with its parameters and purpose")
+    describe = commands.add_parser("describe", help="explain one job in full")
+    describe.add_argument("job", choices=jobs(), metavar="JOB")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
@@ -80,7 +71,15 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[result], help="run a Spark SQL query")
     sql.add_argument("query")
-    sql.add_argument("--data", required=True, action="append", help="a folder of input or stored tables; repeatable")
+    sql.add_argument("--data", default=[], action="append", help="a folder of input or stored tables; repeatable")
+    sql.add_argument(
+        "--attach",
+        default=[],
+        action="append",
+        nargs=2,
+        metavar=("NAME", "FOLDER"),
+        help="a further folder, whose tables are called NAME_<table>; repeatable",
+    )
 
     follow = commands.add_parser("follow", help="keep a stored table current as files of an input table arrive")
     follow.add_argument("table", choices=STREAM_WRITERS)
@@ -94,10 +93,11 @@ def _defaults(job: Job) -> dict[str, object]:
     return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
 
 
-def _describe(job: Job) -> str:
+def _describe(job: Job, in_full: bool = False) -> str:
     shown = {name: ",".join(value) if isinstance(value, tuple) else value for name, value in _defaults(job).items()}
     parameters = "".join(f" {name}={'' if value is None else value}" for name, value in shown.items())
-    return f"{job.__name__}{parameters}\n    {inspect.getdoc(job).splitlines()[0]}"
+    text = inspect.getdoc(job)
+    return f"{job.__name__}{parameters}\n{textwrap.indent(text if in_full else text.splitlines()[0], '    ')}"
 
 
 def _read_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
@@ -111,6 +111,15 @@ def _read_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return parameters
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    register_functions(spark)
+    for folder in options.data:
+        register_views(spark, folder)
+    for name, folder in options.attach:
+        register_views(spark, folder, prefix=f"{name}_")
+    return spark.sql(options.query)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if not options.output:
         result.show(truncate=False)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import ColumnOrName, holds, present
 from tallyhouse.operators.joins import with_match_flag
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.numbering import number_rows
 
 
 def update_where(df: DataFrame, condition: Column, **assignments: Column) -> DataFrame:

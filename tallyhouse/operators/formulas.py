@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.joins import lookup
 
 FORMULA = r"\A([0-9]+)([-+*/])([0-9]+)\z"
 
@@ -20,7 +19,7 @@ def evaluate_formulas(cells: DataFrame, cell_id: str, value: str, formula: str)
         {"_left_id": left_id.try_cast("bigint"), "_sign": sign, "_right_id": right_id.try_cast("bigint")}
     )
     for side in ("_left", "_right"):
-        resolved = lookup(resolved, cells.select(cell_id, F.col(value).alias(side)), {f"{side}_id": cell_id})
+        resolved = resolved.join(cells.select(cell_id, value).toDF(f"{side}_id", side), f"{side}_id", "left")
     # Multiplying by a decimal 1 widens integers, so that their sum or product cannot overflow.
     left, right = F.expr("_left * 1BD"), F.col("_right")
     results = {"+": left + right, "-": left - right, "*": left * right, "/": ratio(left, right)}

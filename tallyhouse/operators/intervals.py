@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, present
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import broadcast_if_small, materialize
+
+FEW_VERSIONS = 16
 
 
 def join_days_in_span(
@@ -32,23 +35,40 @@ def join_days_in_span(
 
 
 def join_valid_versions(
-    facts: DataFrame, versions: DataFrame, on: Mapping[str, str], day: str, start: str, end: str, bin_days: int = 64
+    facts: DataFrame, versions: DataFrame, on: Mapping[str, str], day: str, start: str, end: str, bin_days: int = 16
 ) -> DataFrame:
     """Pair each fact with every version of its key that is valid on its `day`; other facts stay, with nulls.
 
     `on` maps the key names of `facts` to those of `versions`. A null `end` is open, and a null `start`
-    never valid. A version is listed under the bins of time in which its key has facts, so an open end
-    costs nothing and a fact meets only the versions near its day, however many its key has.
+    never valid.
+
+    A fact simply meets all versions of a key that has few. A key with more has its time cut into bins, the
+    last of which never ends, and a fact meets only the versions that touch its bin.
     """
-    binned = facts.withColumn("_bin", _bin(day, bin_days))
-    place = [*on, "_bin"]
-    ever_valid = versions.where(F.col(start) <= F.coalesce(end, start))
-    in_bin = F.col("_bin").between(_bin(start, bin_days), F.coalesce(_bin(end, bin_days), "_bin"))
-    aliases = {name: f"_of_{name}" for name in place}
-    listed = lookup(binned.select(*place).distinct(), ever_valid, on, "inner").where(in_bin).withColumnsRenamed(aliases)
-    same_place = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
+    keys = list(on.values())
+    ever_valid = materialize(versions.where(present(*keys) & (F.col(start) <= F.coalesce(end, start))))
+    crowded = broadcast_if_small(
+        ever_valid.groupBy(*keys)
+        .agg(F.max(_bin(start, bin_days)).alias("_last_bin"), F.count("*").alias("_versions"))
+        .where(F.col("_versions") > FEW_VERSIONS)
+        .drop("_versions")
+    )
+
+    def bin_of(date: str) -> Column:
+        return F.when(F.isnull("_last_bin"), 0).otherwise(F.least(_bin(date, bin_days), "_last_bin"))
+
+    place = {**{ours: f"_of_{theirs}" for ours, theirs in on.items()}, "_bin": "_of_bin"}
+    listed = (
+        ever_valid.join(crowded, keys, "left")
+        .withColumn("_of_bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
+        .drop("_last_bin")
+        .withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    )
+    binned = facts.join(crowded.toDF(*on, "_last_bin"), list(on), "left")
+    binned = binned.select(*facts.columns, bin_of(day).alias("_bin"))
+    same_place = [F.col(ours) == F.col(theirs) for ours, theirs in place.items()]
     on_day = F.col(day).between(F.col(start), F.coalesce(end, day))
-    return binned.join(listed, [*same_place, on_day], "left").drop("_bin", *aliases.values())
+    return binned.join(listed, [*same_place, on_day], "left").drop("_bin", *place.values())
 
 
 def years_ended_in(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 
 
 def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", match_nulls: bool = False) -> DataFrame:
-    """Join `df` to `table` and keep the table's columns other than its keys.
+    """Join `df` to a `table` that was grouped by its keys, and keep that table's other columns.
 
     `on` lists shared key names, or maps those of `df` to those of `table`. Null keys match nothing
     unless `match_nulls` is set.
@@ -19,7 +19,7 @@ def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", mat
     Spark broadcasts `table` while it is small. Otherwise adaptive execution splits a hot key of `df`
     over many tasks, but only if both sides come straight from a shuffle. A plain join to a table that
     was just grouped by the same key does not qualify. The null-safe comparison partitions differently
-    from any grouping, so this join always does.
+    from any grouping, so this join always does. For a table that is read from files, a plain join is enough.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {theirs: f"_key_{theirs}" for theirs in pairs.values()}
@@ -56,7 +56,7 @@ def with_group_measures(df: DataFrame, by: Sequence[str], **measures: Column) ->
 
 def with_parent(df: DataFrame, node: str, parent: str, how: str = "left", **columns: ColumnOrName) -> DataFrame:
     """Add columns from the row whose unique `node` id is this row's `parent`."""
-    return lookup(df, df.select(node, *named(columns)), {parent: node}, how)
+    return df.join(df.select(F.col(node).alias(parent), *named(columns)), parent, how).select(*df.columns, *columns)
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -66,7 +66,14 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     parent, and the parents without any are added.
     """
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return childless.unionByName(lookup(children, parents, [key], "inner"), allowMissingColumns=True)
+    return childless.unionByName(children.join(parents, key), allowMissingColumns=True)
+
+
+def can_be_absent(column: str, values: DataFrame) -> Column:
+    """Whether nulls allow `column NOT IN (values)` to be true: there are no values, or no null on either side."""
+    (value,) = values.columns
+    has_null = values.agg(F.bool_or(F.isnull(value))).scalar()
+    return F.isnull(has_null) | (~has_null & F.isnotnull(column))
 
 
 def not_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -75,9 +82,7 @@ def not_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     No values keep every row, and a null among them keeps none. Otherwise null keys drop out.
     """
     (value,) = values.columns
-    has_null = values.agg(F.bool_or(F.isnull(value))).scalar()
-    undecided = df.where(F.isnull(has_null) | (~has_null & F.isnotnull(column)))
-    return lookup(undecided, values.distinct(), {column: value}, "left_anti")
+    return lookup(df.where(can_be_absent(column, values)), values.distinct(), {column: value}, "left_anti")
 
 
 def exceeds_any(column: ColumnOrName, values: DataFrame) -> Column:

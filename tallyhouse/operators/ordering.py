@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours along orders that are too long for one task.
+"""Running totals, fills and neighbours along orders that are too long for one task.
 
 A Spark window sorts each of its partitions in a single task. That fails for an order over a whole
 table, and for a group that holds a large part of one. Here the order is cut into consecutive slices
@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.numbers import add_known
+from tallyhouse.operators.joins import lookup
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 1_000_000
@@ -84,32 +85,35 @@ class Ordered:
         """The order inside each slice of `sliced`."""
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
 
+    @property
+    def across_slices(self) -> WindowSpec:
+        """The order of each group's slices, for a table with one row per slice."""
+        return Window.partitionBy(*self.by).orderBy(SLICE)
+
+    @property
+    def cut_rows(self) -> DataFrame:
+        """The rows of the groups that hold a cut point. Every other group is whole, and its slice is null."""
+        return self.sliced.where(F.isnotnull(SLICE)) if self.by else self.sliced
+
+    def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Give each of the sliced `rows` the columns of its slice's row in `per_slice`, or nulls."""
+        # A slice either begins at a cut point or is the first of a cut group: at most 2 * MAX_SLICES rows.
+        return lookup(rows, F.broadcast(per_slice), [*self.by, SLICE], match_nulls=True)
+
     def add(self, **measures: Measure) -> "Ordered":
-        """Add one column for each measure. A later call may use them, and needs no new shuffle."""
-        place = [*self.by, SLICE]
+        """Add one column for each measure."""
         key = _sort_key(self.order)
-        across = Window.partitionBy(*self.by).orderBy(SLICE)
+        carriers = {f"_{name}": measure for name, measure in measures.items()}
         carried = (
-            (self.sliced.where(F.isnotnull(SLICE)) if self.by else self.sliced)
-            .groupBy(*place)
-            .agg(*[measure.of_slice(key).alias(f"_{name}") for name, measure in measures.items()])
-            .select(
-                *[F.col(name).alias(f"_for_{name}") for name in place],
-                *[measure.carry(F.col(f"_{name}"), across).alias(f"_{name}") for name, measure in measures.items()],
-            )
+            self.cut_rows.groupBy(*self.by, SLICE)
+            .agg(*[measure.of_slice(key).alias(name) for name, measure in carriers.items()])
+            .withColumns({name: measure.carry(F.col(name), self.across_slices) for name, measure in carriers.items()})
         )
         local = self.sliced.withColumns({name: measure.in_slice(self.window) for name, measure in measures.items()})
-        same_place = [F.equal_null(name, f"_for_{name}") for name in place]
-        # Only groups that hold a cut point have slices, so `carried` has under 2 * MAX_SLICES rows.
-        measured = local.join(F.broadcast(carried), same_place, "left").withColumns(
+        measured = self.join_slices(local, carried).withColumns(
             {name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()}
         )
-        return replace(self, sliced=measured.drop(*carried.columns))
-
-
-def number_rows(df: DataFrame, name: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add the column `name`, which numbers the rows from 1 without gaps: a surrogate key or a position."""
-    return Ordered.of(df, order, by).add(**{name: row_number()}).rows
+        return replace(self, sliced=measured.drop(*carriers))
 
 
 def descending(number: ColumnOrName) -> Column:

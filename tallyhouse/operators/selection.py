@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, present
 from tallyhouse.functions.numbers import seeded_random
-from tallyhouse.operators.ordering import descending, number_rows
+from tallyhouse.operators.numbering import number_rows
 
 POSITION = "sort_position"
 TOP_K_LIMIT = 10_000
 
 
 def page(df: DataFrame, order: Sequence[ColumnOrName], skip: int, size: int) -> DataFrame:
-    """The `size` rows after the first `skip` in ascending `order`, led by their `sort_position`.
+    """The `size` rows after the first `skip` in `order`, led by their `sort_position`.
 
     An early page is a top-k search. A deep one would pull all skipped rows through one task that way, so
     it is found by numbering the rows in parallel.
@@ -35,7 +35,7 @@ def nth_highest(df: DataFrame, number: str, n: int) -> DataFrame:
     if n < 1:
         raise ValueError("n counts from 1.")
     values = df.where(present(number)).select(number).distinct()
-    return page(values, [descending(number)], n - 1, 1).drop(POSITION)
+    return page(values, [F.desc(number)], n - 1, 1).drop(POSITION)
 
 
 def sample_rows(df: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -5,19 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, named
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.aggregates import join_in_order
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import (
-    SLICE,
-    Ordered,
-    following,
-    group_size,
-    last_known,
-    previous,
-    row_number,
-    running_sum,
-)
+from tallyhouse.operators.joins import with_group_measures
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ordering import SLICE, Ordered, following, previous
 from tallyhouse.sources.scratch import materialize
 
 
@@ -33,7 +25,8 @@ def find_runs(
     Each slice is collapsed on its own. Only its first and last piece can belong to a longer run, so no more
     than two pieces per slice are left to be stitched together.
     """
-    pieces = _pieces_of_runs(Ordered.of(df, order, by), state, min_length, listed)
+    ordered = Ordered.of(df, order, by)
+    pieces = _pieces_of_runs(ordered, state, min_length, listed)
     of_run = {"run_start": F.min("run_start"), "run_end": F.max("run_end"), "run_length": F.sum("run_length")}
     if listed:
         of_run["run_steps"] = join_in_order("run_steps", SLICE, ",")
@@ -42,7 +35,7 @@ def find_runs(
     runs_begun = F.when(F.col("_piece") > 1, F.col("_piece") - 1).otherwise(_changes(state, along))
     at_edges = pieces.where("_at_edge").withColumn("run_no", F.sum(runs_begun).over(along))
     offsets = at_edges.where("_piece = 1").selectExpr(*by, SLICE, "run_no - 1 AS _runs_before")
-    inner = lookup(pieces.where("NOT _at_edge"), F.broadcast(offsets), [*by, SLICE], match_nulls=True)
+    inner = ordered.join_slices(pieces.where("NOT _at_edge"), offsets)
     stitched = at_edges.groupBy(*by, "run_no", state).agg(*named(of_run)).where(F.col("run_length") >= min_length)
     return inner.selectExpr(*by, "_piece + coalesce(_runs_before, 0) AS run_no", state, *of_run).union(stitched)
 
@@ -55,29 +48,15 @@ def find_sandwiches(df: DataFrame, value: str, order: Sequence[str], by: Sequenc
     return matches.select("_first.*", F.col(value).alias("middle"))
 
 
-def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], row_id: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add `row_no`, `rank_with_gaps` and `rank_without_gaps`: ROW_NUMBER, RANK and DENSE_RANK by `order`.
+def reverse_within(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`, giving the row with a group's kth smallest `column` its kth largest.
 
-    The unique `row_id` settles `row_no` among ties, and lets a large tie span many slices.
+    In one order over the whole table each group is a range of places, which is mirrored about its middle.
     """
-    tie = F.struct(*order)
-    leads_tie = ~F.equal_null("_before", tie)
-    return (
-        Ordered.of(df, [*order, row_id], by)
-        .add(row_no=row_number(), _before=previous(tie))
-        .add(
-            rank_with_gaps=last_known(F.when(leads_tie, F.col("row_no"))),
-            rank_without_gaps=running_sum(leads_tie.cast("int")),
-        )
-        .rows.drop("_before")
-    )
-
-
-def reverse_within(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, giving the row with a group's kth smallest `column` its kth largest."""
-    numbered = materialize(Ordered.of(df, [column], by).add(_place=row_number(), _size=group_size()).rows)
-    mirrored = numbered.select(*by, F.expr("_size + 1 - _place AS _place"), F.col(column).alias(name))
-    return lookup(numbered, mirrored, [*by, "_place"], "inner", match_nulls=True).drop("_place", "_size")
+    numbered = number_rows(df, "_place", [*by, column])
+    ranges = with_group_measures(numbered.select(*by, column, "_place"), by, _ends=F.min("_place") + F.max("_place"))
+    mirrored = ranges.select(F.expr("_ends - _place AS _place"), F.col(column).alias(name))
+    return numbered.join(mirrored, "_place").drop("_place")
 
 
 def _pieces_of_runs(ordered: Ordered, state: str, min_length: int, listed: bool) -> DataFrame:

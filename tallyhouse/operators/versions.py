@@ -24,17 +24,16 @@ def close_versions(df: DataFrame, key: Sequence[str], order: Sequence[str], end:
 
     `order` begins with the start date or time. Nulls come first, and null is a key like any other.
 
-    A version followed by another on the same day needs no more than its own start. So the versions are
-    spread over salted buckets first, and only the last of each day in each bucket goes on to meet the
-    rest of its key. However many versions or copies a key has, one task sorts at most SALTS rows per day.
+    A version followed by another on the same day needs no more than its own start. So a key's versions are
+    first compared per day and input partition, and only the last of each goes on to meet the rest of its key.
+    However many versions or copies a key has, at most SALTS of them per day come together in one task.
     """
-    salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(SALTS))
     in_bucket = Window.partitionBy(*key, "_day", "_bucket").orderBy(*order)
     # The last rows of all buckets get a null bucket, which puts them into one partition per key.
     among_last = Window.partitionBy(*key, "_bucket").orderBy(*order)
     next_start = F.when(F.isnull("_bucket"), F.lead("_day").over(among_last)).otherwise(F.col("_day"))
     return (
-        df.withColumns({"_day": F.to_date(order[0]), "_bucket": salt})
+        df.withColumns({"_day": F.to_date(order[0]), "_bucket": F.spark_partition_id() % SALTS})
         .withColumn("_bucket", F.lead("_bucket").over(in_bucket))
         .withColumn(end, F.date_sub(next_start, 1))
         .drop("_day", "_bucket")

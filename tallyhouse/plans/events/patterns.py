@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.sequences import find_runs, find_sandwiches
-from tallyhouse.sources.tables import read_table, stored_row_id
+from tallyhouse.sources.tables import read_table, row_in_file
 
 # An event may be delivered any number of times. `copy` lets its copies spread over several tasks.
 USER_ORDER = ["ts", "event_id", "event_type", "copy"]
@@ -25,7 +25,7 @@ def purchase_streaks(spark: SparkSession, data_dir: str, state: str = "purchase"
 
 def long_runs(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
     """The places where three or more events in a row, by id and whatever their user, have the same type."""
-    events = read_table(spark, data_dir, "events").select("event_id", "event_type", stored_row_id().alias("copy"))
+    events = read_table(spark, data_dir, "events").select("event_id", "event_type", row_in_file().alias("copy"))
     return (
         find_runs(events, "event_type", ["event_id", "event_type", "copy"], min_length=min_length, listed=True)
         .where(present("event_type"))
@@ -55,5 +55,5 @@ def currently_in_state(spark: SparkSession, data_dir: str, state: str = "error")
 
 
 def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_table(spark, data_dir, "events").withColumn("copy", stored_row_id())
+    events = read_table(spark, data_dir, "events").withColumn("copy", row_in_file())
     return events.where(present("user_id", "ts", "event_type")).select("user_id", *USER_ORDER)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.operators.joins import lookup
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import working_copy
@@ -22,7 +21,7 @@ def with_buyer(df: DataFrame) -> DataFrame:
 
 def pair_with_leads(sales: DataFrame, leads: DataFrame, *of_lead: str) -> DataFrame:
     """One row for each sale and lead of the same buyer, where the lead's columns replace the sale's."""
-    return lookup(with_buyer(sales).drop(*of_lead), with_buyer(leads).select(BUYER, *of_lead), [BUYER], "inner")
+    return with_buyer(sales).drop(*of_lead).join(with_buyer(leads).select(BUYER, *of_lead), BUYER)
 
 
 def weighted_pairs(sales: DataFrame, leads: DataFrame, of_sale: Sequence[str], of_lead: Sequence[str]) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_years
-from tallyhouse.operators.joins import lookup, not_in, with_children
-from tallyhouse.operators.ordering import descending
+from tallyhouse.operators.joins import can_be_absent, not_in, with_children
 from tallyhouse.operators.selection import page, sample_rows, shortest_per_pair
 from tallyhouse.operators.sequences import reverse_within
 from tallyhouse.sources.tables import read_table
@@ -14,7 +13,7 @@ from tallyhouse.sources.tables import read_table
 def orders_page(spark: SparkSession, data_dir: str, skip: int = 6, size: int = 3) -> DataFrame:
     """One page of the orders from the most expensive down, with each row's place in the whole order."""
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
-    return page(orders, [descending("o_totalprice"), "o_orderkey"], skip, size)
+    return page(orders, [F.desc("o_totalprice"), "o_orderkey"], skip, size)
 
 
 def random_order_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
@@ -23,49 +22,81 @@ def random_order_sample(spark: SparkSession, data_dir: str, size: int = 5, seed:
 
 
 def customer_order_outer_join(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:
-    """Every customer with their tier, nation and orders of one year, including those who ordered nothing."""
+    """Every customer with their tier, nation and orders of one year, including those who ordered nothing.
+
+    The tier follows the account balance: Bronze below 2,000, Silver up to 3,000 and Gold above.
+    """
     balance = F.col("c_acctbal")
     tier = F.when(balance < 2000, "Bronze").when(balance <= 3000, "Silver").when(balance > 3000, "Gold")
-    nations = read_table(spark, data_dir, "nation")
-    customers = lookup(read_table(spark, data_dir, "customer"), nations, {"c_nationkey": "n_nationkey"})
-    customers = customers.select("c_custkey", "c_name", tier.alias("tier"), "n_name")
-    orders = read_table(spark, data_dir, "orders").where(in_years("o_orderdate", year))
-    return with_children(customers, orders.selectExpr("o_custkey AS c_custkey", "o_orderkey", "o_totalprice"), "c_custkey")
+    customers = (
+        read_table(spark, data_dir, "customer")
+        .join(read_table(spark, data_dir, "nation"), F.expr("c_nationkey = n_nationkey"), "left")
+        .select("c_custkey", "c_name", tier.alias("tier"), "n_name")
+    )
+    orders = (
+        read_table(spark, data_dir, "orders")
+        .where(in_years("o_orderdate", year))
+        .selectExpr("o_custkey AS c_custkey", "o_orderkey", "o_totalprice")
+    )
+    return with_children(customers, orders, "c_custkey")
 
 
 def order_line_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line that has an order, a customer and a part, widened with those and its supplier, if it has one."""
-    orders = lookup(
-        read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "customer"), {"o_custkey": "c_custkey"}, "inner"
-    )
-    lines = lookup(read_table(spark, data_dir, "lineitem"), orders, {"l_orderkey": "o_orderkey"}, "inner")
-    lines = lookup(lines, read_table(spark, data_dir, "part"), {"l_partkey": "p_partkey"}, "inner")
-    return lookup(lines, read_table(spark, data_dir, "supplier"), {"l_suppkey": "s_suppkey"}).selectExpr(
-        "l_orderkey",
-        "l_linenumber",
-        "o_orderdate",
-        "o_orderstatus",
-        "c_name",
-        "p_name",
-        "s_name",
-        "l_quantity",
-        "l_quantity * p_retailprice AS total_price",
+    """Each line that has an order, a customer and a part, widened with those and its supplier, if it has one.
+
+    Orders meet their customers first, which spares the far more numerous lines one shuffle.
+    """
+    customers = read_table(spark, data_dir, "customer")
+    orders = read_table(spark, data_dir, "orders").join(customers, F.expr("o_custkey = c_custkey"))
+    return (
+        read_table(spark, data_dir, "lineitem")
+        .join(orders, F.expr("l_orderkey = o_orderkey"))
+        .join(read_table(spark, data_dir, "part"), F.expr("l_partkey = p_partkey"))
+        .join(read_table(spark, data_dir, "supplier"), F.expr("l_suppkey = s_suppkey"), "left")
+        .selectExpr(
+            "l_orderkey",
+            "l_linenumber",
+            "o_orderdate",
+            "o_orderstatus",
+            "c_name",
+            "p_name",
+            "s_name",
+            "l_quantity",
+            "l_quantity * p_retailprice AS total_price",
+        )
     )
 
 
 def customer_set_comparison(spark: SparkSession, data_dir: str, first: int = 1999, second: int = 2000) -> DataFrame:
-    """The customers of two years by union, intersection, difference and SQL's null-wary NOT IN."""
+    """The customers of two years by union, intersection, difference and SQL's null-wary NOT IN.
+
+    An order without a customer is a member of the first three like any other. For NOT IN, a single such
+    order in the second year means that nobody is known to be absent from it.
+    """
     in_first, in_second = in_years("o_orderdate", first), in_years("o_orderdate", second)
     orders = read_table(spark, data_dir, "orders")
-    customers = (
+    a, b = F.col("in_first"), F.col("in_second")
+    operations = {
+        "union": a | b,
+        "intersect": a & b,
+        "except": a & ~b,
+        "not_in": a & ~b & can_be_absent("o_custkey", orders.where(in_second).select("o_custkey")),
+    }
+    results = F.explode(F.array(*[F.when(is_member, operation) for operation, is_member in operations.items()]))
+    return (
         orders.where(in_first | in_second)
         .groupBy("o_custkey")
-        .agg(F.bool_or(in_first).alias("a"), F.bool_or(in_second).alias("b"), F.count("*").alias("order_count"))
+        .agg(F.bool_or(in_first), F.bool_or(in_second), F.count("*"))
+        .toDF("o_custkey", "in_first", "in_second", "order_count")
+        .select(results.alias("operation"), "o_custkey", "order_count")
+        .where(F.isnotnull("operation"))
     )
-    memberships = "array_compact(array('union', IF(a AND b, 'intersect', NULL), IF(a AND NOT b, 'except', NULL)))"
-    as_sets = customers.selectExpr(f"explode({memberships}) AS operation", "o_custkey", "order_count")
-    excluded = not_in(customers.where("a"), "o_custkey", orders.where(in_second).select("o_custkey"))
-    return as_sets.union(excluded.selectExpr("'not_in'", "o_custkey", "order_count"))
+
+
+def trading_partner_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One directory of the distinct names of all customers and suppliers. A missing name appears once."""
+    customers = read_table(spark, data_dir, "customer").select(F.col("c_name").alias("partner_name"))
+    return customers.union(read_table(spark, data_dir, "supplier").select("s_name")).distinct()
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:

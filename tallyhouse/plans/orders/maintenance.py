@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.changes import delete_where, update_where, with_defaults, with_generated_keys
-from tallyhouse.operators.joins import lookup, with_children, with_match_flag
+from tallyhouse.operators.joins import with_children, with_match_flag
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, working_copy
 
@@ -28,8 +28,8 @@ def archive_orders(store: TableStore, customers: DataFrame, cutoff: dt.date) ->
     moving = live.where(is_old)
     if store.exists(ARCHIVE):
         moving = moving.join(store.read(ARCHIVE), "o_orderkey", "left_anti")
-    names = customers.selectExpr("c_custkey", "c_name AS customer_name")
-    store.append(ARCHIVE, lookup(moving, names, {"o_custkey": "c_custkey"}))
+    named = moving.join(customers, F.expr("o_custkey = c_custkey"), "left")
+    store.append(ARCHIVE, named.selectExpr(*live.columns, "c_name AS customer_name"))
     store.replace(ORDERS, delete_where(live, is_old))
 
 
@@ -64,7 +64,7 @@ def insert_orders(store: TableStore, orders: DataFrame, lines: DataFrame, draft_
     keys = store.read(ISSUED_KEYS).where(F.col("change_id") == change_id).select("draft", "o_orderkey")
 
     def keyed(rows: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, keys.toDF("draft", key), {draft_key: "draft"}, "inner").drop(draft_key)
+        return rows.join(keys.toDF(draft_key, key), draft_key).drop(draft_key)
 
     new_orders = with_defaults(keyed(orders, "o_orderkey"), stored_orders.schema, ORDER_DEFAULTS)
     all_orders = store.append(ORDERS, new_orders, change_id)
@@ -99,7 +99,7 @@ def update_orders_by_customer(
     store = TableStore(spark, store_dir)
     working_copy(store, data_dir, ORDERS)
     chosen = read_table(spark, data_dir, "nation").where(F.col("n_name").isin(*nations))
-    customers = lookup(read_table(spark, data_dir, "customer"), chosen, {"c_nationkey": "n_nationkey"}, "left_semi")
+    customers = read_table(spark, data_dir, "customer").join(chosen, F.expr("c_nationkey = n_nationkey"), "left_semi")
     update_orders_of(store, customers, change_id, o_totalprice=F.col("o_totalprice") * 2, o_orderstatus=F.lit("F"))
     return store.read(ORDERS)
 
@@ -110,5 +110,5 @@ def delete_orders_by_customer(
     """From a stored copy of the order book, delete the orders of the customers in one market segment."""
     store = TableStore(spark, store_dir)
     customers = read_table(spark, data_dir, "customer").where(F.col("c_mktsegment") == segment)
-    kept = lookup(working_copy(store, data_dir, ORDERS), customers, {"o_custkey": "c_custkey"}, "left_anti")
+    kept = working_copy(store, data_dir, ORDERS).join(customers, F.expr("o_custkey = c_custkey"), "left_anti")
     return store.replace(ORDERS, kept)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import distinct_list
-from tallyhouse.operators.aggregates import MONTH_HEADINGS, spread, sum_or_zero, top_ranks
+from tallyhouse.operators.aggregates import MONTH_HEADINGS, spread, sum_or_zero
 from tallyhouse.operators.quality import NOT_AVAILABLE
+from tallyhouse.operators.ranking import top_ranks
 from tallyhouse.operators.timeseries import Series
 from tallyhouse.plans.sales.star import LINK, Star, years
 

@@ -3,26 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import rounded_mean
 from tallyhouse.functions.text import distinct_list
-from tallyhouse.operators.aggregates import stack, summary_rows
-from tallyhouse.plans.sales.star import Star
+from tallyhouse.plans.sales.star import LINK, Star
 
 
 def business_kpi_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine headline figures as `item` and `item_value` rows: three totals, and six facts of the extreme lines."""
+    """Nine headline figures as `item` and `item_value` rows: three totals, and six facts of the extreme lines.
+
+    The extreme lines are all those with the greatest or the least amount. Of several, the sheet shows the
+    greatest order number, the latest date and every category or subcategory.
+    """
     star = Star.open(spark, data_dir)
-    overall = {
-        "Total Revenue": F.format_number(F.sum("sales_amount"), 2),
-        "Average Price": rounded_mean("price"),
-        "Total Units Sold": F.sum("quantity"),
+    of_all_lines = {
+        "least": F.min("sales_amount"),
+        "greatest": F.max("sales_amount"),
+        "revenue": F.sum("sales_amount"),
+        "mean_price": rounded_mean("price"),
+        "units": F.sum("quantity"),
     }
+    overall = star.lines.agg(F.struct(*named(of_all_lines))).scalar()
 
-    bounds = star.lines.selectExpr("struct(min(sales_amount) AS least, max(sales_amount) AS greatest)").scalar()
     amount = F.col("sales_amount")
-    marked = star.lines.withColumns({"top": amount == bounds["greatest"], "bottom": amount == bounds["least"]})
-    extreme_lines = star.describe(marked.where("top OR bottom"), "category", "subcategory")
-    extremes = {
+    extreme_products = (
+        star.lines.withColumns({"top": amount == overall["greatest"], "bottom": amount == overall["least"]})
+        .where("top OR bottom")
+        .groupBy(LINK, "top", "bottom")
+        .agg(F.max("order_number").alias("order_number"), F.max("order_date").alias("order_date"))
+    )
+    of_extremes = {
         "Max Sales Order ID": F.max(_on("top", "order_number")),
         "Min Sales Order ID": F.max(_on("bottom", "order_number")),
         "Highest Sales Date": F.max(_on("top", "order_date")),
@@ -30,12 +40,19 @@ def business_kpi_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
         "Highest Sales Category": distinct_list(_on("top", "category")),
         "Lowest Sales Subcategory": distinct_list(_on("bottom", "subcategory")),
     }
-    return stack([_items(star.lines, overall), _items(extreme_lines, extremes)])
+    figures = {
+        "Total Revenue": F.format_number(overall["revenue"], 2),
+        "Average Price": overall["mean_price"],
+        "Total Units Sold": overall["units"],
+        **{item: F.col(item) for item in of_extremes},
+    }
+    return (
+        star.describe(extreme_products, "category", "subcategory")
+        .agg(*named(of_extremes))
+        .select(*[value.cast("string").alias(item) for item, value in figures.items()])
+        .unpivot([], list(figures), "item", "item_value")
+    )
 
 
 def _on(flag: str, column: str) -> Column:
     return F.when(F.col(flag), F.col(column))
-
-
-def _items(lines: DataFrame, figures: dict[str, Column]) -> DataFrame:
-    return summary_rows(lines, "item", {item: {"item_value": value.cast("string")} for item, value in figures.items()})

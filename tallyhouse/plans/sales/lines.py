@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.dates import date_literal, is_weekend
 from tallyhouse.operators.calendars import missing_days
 from tallyhouse.operators.intervals import join_valid_versions
-from tallyhouse.plans.sales.star import order_lines, years
+from tallyhouse.plans.sales.star import lines_ordered_in, years
 from tallyhouse.plans.warehouse.silver import clean_products, clean_sales
 from tallyhouse.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def zero_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_sales(spark: SparkSession, data_dir: str, first_year: int = 2011, last_year: int = 2013) -> DataFrame:
     """The number and value of the lines ordered on Saturdays and Sundays, by year."""
     return (
-        order_lines(spark, years(first_year, last_year), data_dir)
+        lines_ordered_in(read_table(spark, data_dir, "crm_sales_details"), years(first_year, last_year))
         .where(is_weekend("sls_order_dt"))
         .groupBy(F.year("sls_order_dt").alias("order_year"))
         .agg(F.count("*").alias("line_count"), F.sum("sls_sales").alias("weekend_sales"))

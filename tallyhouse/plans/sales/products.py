@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import distinct_list, like_any_case, tighten_hyphens
-from tallyhouse.operators.aggregates import spread, sum_or_zero, top_ranks
+from tallyhouse.operators.aggregates import spread, sum_or_zero
+from tallyhouse.operators.ranking import top_ranks
 from tallyhouse.operators.timeseries import Series
 from tallyhouse.plans.sales.star import LINK, Star, years
 from tallyhouse.plans.warehouse.gold import with_product_key

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import date_as_number, date_literal
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.warehouse import gold, silver
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
@@ -49,21 +48,24 @@ class Star:
         Either way the period in which lines were `ordered` is tested in the file scan.
         """
         store = TableStore(spark, data_dir)
-        if store.exists(gold.FACT_SALES):
-            lines, products, key = store.read(gold.FACT_SALES), store.read(gold.DIM_PRODUCTS), "product_key"
+        if store.exists(gold.FACT_SALES) and store.exists(gold.DIM_PRODUCTS):
+            stored = gold.read_star(store)
+            lines, products, key = stored[gold.FACT_SALES], stored[gold.DIM_PRODUCTS], "product_key"
             if ordered:
                 lines = lines.where(F.col("order_date").between(*map(date_literal, ordered)))
         else:
-            lines, key = gold.business_lines(order_lines(spark, ordered, data_dir)), "product_number"
+            raw = read_table(spark, data_dir, "crm_sales_details")
+            lines = gold.business_lines(lines_ordered_in(raw, ordered) if ordered else silver.clean_sales(raw))
             products = gold.current_products(silver.newest_products(read_table(spark, data_dir, "crm_prd_info")))
             if categories:
                 tree = silver.clean_categories(read_table(spark, data_dir, "erp_px_cat"))
                 products = gold.with_categories(products, tree)
+            key = "product_number"
         return cls(lines.withColumnRenamed(key, LINK), products.withColumn(LINK, F.col(key)))
 
-    def describe(self, df: DataFrame, *attributes: str) -> DataFrame:
-        """Add product attributes to lines, or to totals of them. They are null for an unknown product."""
-        return lookup(df, self.products.select(LINK, *attributes), [LINK])
+    def describe(self, totals: DataFrame, *attributes: str) -> DataFrame:
+        """Add product attributes to totals per product. They are null for an unknown product."""
+        return totals.join(self.products.select(LINK, *attributes), LINK, "left")
 
     def per_product(self, **by: Column) -> DataFrame:
         """All `TOTALS` for each product link and each value of the line expressions in `by`."""
@@ -79,11 +81,8 @@ class Star:
         return self.describe(self.per_product(**by), *attributes).groupBy(*attributes, *by).agg(*measures)
 
 
-def order_lines(spark: SparkSession, ordered: Period | None, data_dir: str) -> DataFrame:
-    """The cleaned order lines of a period, or all of them, filtered while their dates are still integers."""
-    raw = read_table(spark, data_dir, "crm_sales_details")
-    if not ordered:
-        return silver.clean_sales(raw)
-    in_range = raw.where(F.col("sls_order_dt").between(*map(date_as_number, ordered)))
+def lines_ordered_in(raw_lines: DataFrame, period: Period) -> DataFrame:
+    """The cleaned order lines of a period, filtered while their dates are still integers that a scan can test."""
+    in_range = raw_lines.where(F.col("sls_order_dt").between(*map(date_as_number, period)))
     # A number like 20130230 is in range but names no day.
     return silver.clean_sales(in_range).where("sls_order_dt IS NOT NULL")

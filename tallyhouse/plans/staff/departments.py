@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.numbers import MONEY_TOTAL
-from tallyhouse.operators.aggregates import stack, top_ranks
+from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.joins import lookup, with_group_measures
 from tallyhouse.operators.ordering import Ordered, descending, running_sum
-from tallyhouse.operators.sequences import rank_rows
+from tallyhouse.operators.ranking import rank_rows, top_ranks
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 

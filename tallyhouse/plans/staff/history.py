@@ -7,8 +7,8 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import whole_months
 from tallyhouse.functions.numbers import ratio, rounded_ratio
 from tallyhouse.functions.text import equals_any_case
-from tallyhouse.operators.ordering import descending
-from tallyhouse.operators.sequences import rank_rows
+from tallyhouse.operators.ordering import nulls_last
+from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def salary_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
             started.alias("started"),
         )
     )
-    ranked = rank_rows(materialize(summary), [descending("growth"), "started"], "empid")
+    ranked = rank_rows(materialize(summary), [nulls_last(-F.col("growth")), "started"], "empid")
     return ranked.selectExpr(*summary.drop("growth", "started").columns, "rank_with_gaps AS rnk_by_growth")
 
 

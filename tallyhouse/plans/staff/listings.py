@@ -7,7 +7,8 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import in_years
 from tallyhouse.functions.text import like_any_case
 from tallyhouse.operators.calendars import fill_gaps, month_grid
-from tallyhouse.operators.ordering import Ordered, last_known, nulls_last, number_rows
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ordering import Ordered, last_known
 from tallyhouse.sources.delimited import read_export, write_export
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
@@ -28,6 +29,13 @@ def staff_filter(spark: SparkSession, data_dir: str, max_salary: int = 20000) ->
     return staff.where(low_paid | on_commission | fits_profile).select("empid", "fullname", "job", "salary", "comm")
 
 
+def staff_by_name_ending(spark: SparkSession, data_dir: str, min_salary: int = 50000, letters: int = 3) -> DataFrame:
+    """The employees who earn more than a limit, numbered by the last letters of their name and then by id."""
+    staff = read_table(spark, data_dir, "employees").where(F.col("salary") > min_salary)
+    listed = staff.select("empid", "fullname", F.right("fullname", F.lit(letters)).alias("name_ending"), "salary")
+    return number_rows(listed, "sort_position", ["name_ending", "empid"]).select("sort_position", *listed.columns)
+
+
 def sorted_staff_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export all employees as CSV, sorted by commission in sales and by salary elsewhere, and read that back.
 
@@ -36,7 +44,7 @@ def sorted_staff_export(spark: SparkSession, data_dir: str, export_dir: str | No
     export_dir = export_dir or f"{scratch_folder(spark)}/staff"
     sort_value = F.when(like_any_case("job", "SALESMAN"), F.col("comm")).otherwise(F.col("salary"))
     staff = read_table(spark, data_dir, "employees").select("empid", "fullname", "job", sort_value.alias("sort_value"))
-    numbered = number_rows(staff, "sort_position", [nulls_last("sort_value"), "empid"])
+    numbered = number_rows(staff, "sort_position", [F.asc_nulls_last("sort_value"), "empid"])
     write_export(numbered.select("sort_position", *staff.columns).orderBy("sort_position"), export_dir)
     return read_export(spark, export_dir, EXPORT_SCHEMA)
 

@@ -4,17 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds, present
-from tallyhouse.functions.numbers import MONEY_TOTAL, mean_known, percent
+from tallyhouse.functions.numbers import MONEY_TOTAL, mean_known, percent, rounded_mean
 from tallyhouse.operators.aggregates import exact_median, sum_or_zero, with_subtotals
 from tallyhouse.operators.joins import exceeds_all, exceeds_any, lookup, with_parent
 from tallyhouse.operators.ordering import Ordered, first_of_group, following, last_of_group, previous, running_sum
+from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.operators.selection import nth_highest
-from tallyhouse.operators.sequences import rank_rows
 from tallyhouse.sources.tables import read_table
 
 ALL_DEPARTMENTS = "ALL DEPTS"
 
 
+def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for the whole firm: its headcount, and the number, total, mean and range of the known salaries."""
+    return read_table(spark, data_dir, "employees").agg(
+        F.count("*").alias("headcount"),
+        F.count("salary").alias("salary_count"),
+        F.sum("salary").alias("total_salary"),
+        rounded_mean("salary", precision=10).alias("avg_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+        (F.max("salary") - F.min("salary")).alias("salary_range"),
+    )
+
+
 def pay_comparison(spark: SparkSession, data_dir: str, benchmark_dept: int = 2) -> DataFrame:
     """Each salary against the manager's, the department's and the firm's average, and other departments."""
     staff = read_table(spark, data_dir, "employees")

@@ -1,10 +1,12 @@
 """Who is in office when."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.functions.dates import whole_years
+from tallyhouse.functions.dates import date_literal, whole_months, whole_years
 from tallyhouse.operators.aggregates import join_in_order
 from tallyhouse.operators.calendars import date_dimension
 from tallyhouse.operators.intervals import daily_coverage, join_days_in_span, years_ended_in
@@ -36,6 +38,25 @@ def terms_at_quarter_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_days_in_span(terms, ends, "term_start", "term_end", "quarter_end", how="left")
 
 
+def terms_ending_soon(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 12, 31), months: int = 3
+) -> DataFrame:
+    """The terms that are running on a day and have fewer than three whole months left, as an expiry warning."""
+    today = date_literal(as_of)
+    return (
+        read_table(spark, data_dir, "legislator_terms")
+        .where(today.between(F.col("term_start"), F.col("term_end")))
+        .select(
+            "id_bioguide",
+            "term_start",
+            "term_end",
+            F.datediff("term_end", "term_start").alias("duration_days"),
+            whole_months(today, "term_end").alias("months_left"),
+        )
+        .where(F.col("months_left") < months)
+    )
+
+
 def members_in_office_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of open terms and of distinct members in office on every calendar day."""
     terms = read_table(spark, data_dir, "legislator_terms")

@@ -8,19 +8,14 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.delimited import WARNING, parse_leniently
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import BRONZE_SCHEMAS, working_copy
-
-
-def parse_feed(spark: SparkSession, feed: str, data_dir: str) -> DataFrame:
-    """One typed row for each data line of a warehouse feed, with a `load_warning` on the damaged ones."""
-    return parse_leniently(read_feed(spark, data_dir, feed, header=True), BRONZE_SCHEMAS[feed])
+from tallyhouse.sources.tables import BRONZE_SCHEMAS, bronze_name, working_copy
 
 
 def load_bronze(store: TableStore, data_dir: str, run_id: str | None = None) -> dict[str, DataFrame]:
     """Replace the six `bronze_` tables from their feeds, and return them by feed."""
 
     def load(feed: str) -> DataFrame:
-        return store.replace(f"bronze_{feed}", parse_feed(store.spark, feed, data_dir), run_id)
+        return store.replace(bronze_name(feed), _parse_feed(store.spark, data_dir, feed), run_id)
 
     return dict(zip(BRONZE_SCHEMAS, side_by_side(store.spark, load, BRONZE_SCHEMAS)))
 
@@ -59,7 +54,7 @@ def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed lines that a load would warn about, with the fields that would take a default."""
     if_any = F.inline(F.when(F.isnotnull(WARNING), F.array(WARNING)))
     warnings = stack(
-        parse_feed(spark, feed, data_dir).select(F.lit(feed).alias("table_name"), if_any) for feed in BRONZE_SCHEMAS
+        _parse_feed(spark, data_dir, feed).select(F.lit(feed).alias("table_name"), if_any) for feed in BRONZE_SCHEMAS
     )
     return warnings.withColumn("defaulted", F.array_join("defaulted", ","))
 
@@ -70,4 +65,9 @@ def staged_customer_load(
     """Bulk load the customer feed, uncleaned, into a stored copy of `crm_cust_info` by way of a stage table."""
     store = TableStore(spark, store_dir)
     working_copy(store, data_dir, "crm_cust_info")
-    return append_through_stage(store, parse_feed(spark, "crm_cust_info", data_dir), "crm_cust_info", load_id)
+    return append_through_stage(store, _parse_feed(spark, data_dir, "crm_cust_info"), "crm_cust_info", load_id)
+
+
+def _parse_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """One typed row for each data line of a warehouse feed, with a `load_warning` on the damaged ones."""
+    return parse_leniently(read_feed(spark, data_dir, feed, header=True), BRONZE_SCHEMAS[feed])

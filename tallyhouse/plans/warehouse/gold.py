@@ -4,6 +4,7 @@ The three are stored tables, not views, so that surrogate keys stay the same fro
 """
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from operator import call
 
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.quality import NOT_AVAILABLE
 from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.plans.warehouse import silver
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 
@@ -113,13 +113,13 @@ def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def with_customer_key(customers: DataFrame) -> DataFrame:
-    """Number stored customers from 1 by id."""
+    """Number customers from 1 by id."""
     return number_rows(customers, "customer_key", ["customer_id"])
 
 
 def with_product_key(products: DataFrame) -> DataFrame:
     """Number current products from 1 by start date and product number."""
-    return number_rows(materialize(products), "product_key", ["start_date", "product_number"])
+    return number_rows(products, "product_key", ["start_date", "product_number"])
 
 
 def customer_dimension(customers: DataFrame, erp_customers: DataFrame, erp_locations: DataFrame) -> DataFrame:
@@ -135,12 +135,20 @@ def product_dimension(versions: DataFrame, categories: DataFrame) -> DataFrame:
 
 def sales_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every silver order line with both surrogate keys, which are null for an unknown product or customer."""
-    lines = lookup(business_lines(sales), products.select("product_number", "product_key"), ["product_number"])
-    return lookup(lines, customers.select("customer_id", "customer_key"), ["customer_id"]).select(*FACT_COLUMNS)
+    return (
+        business_lines(sales)
+        .join(products.select("product_number", "product_key"), "product_number", "left")
+        .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+        .select(*FACT_COLUMNS)
+    )
 
 
 def load_gold(store: TableStore, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
-    """Publish both dimensions and then the fact from the stored silver tables, given by bronze name."""
+    """Publish both dimensions and then the fact from the stored silver tables, given by bronze name.
+
+    All three are written under one id, by which `read_star` finds the versions that belong together.
+    """
+    run_id = run_id or uuid.uuid4().hex
 
     def publish_customers() -> DataFrame:
         dimension = customer_dimension(tables["crm_cust_info"], tables["erp_cust"], tables["erp_loc"])
@@ -153,12 +161,22 @@ def load_gold(store: TableStore, tables: Mapping[str, DataFrame], run_id: str |
     store.publish(FACT_SALES, sales_fact(tables["crm_sales_details"], products, customers), run_id)
 
 
+def read_star(store: TableStore) -> dict[str, DataFrame]:
+    """The stored fact and those of its dimensions that exist, by name.
+
+    Each load numbers the dimensions afresh. While one is under way, or after it was stopped, their newest
+    versions would give the older fact's lines the wrong customers and products, so the fact's own are read.
+    """
+    run_id = store.last_change(FACT_SALES)
+    return {name: store.read(name, run_id) for name in (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS) if store.exists(name)}
+
+
 def gold_dim_customers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: dt.date = silver.AS_OF
 ) -> DataFrame:
     """Publish the customer dimension: CRM customers with dense keys and the ERP's birth date and country."""
     dimension = customer_dimension(
-        materialize(silver.clean_customers(read_table(spark, data_dir, "crm_cust_info"))),
+        silver.clean_customers(read_table(spark, data_dir, "crm_cust_info")),
         silver.clean_erp_customers(read_table(spark, data_dir, "erp_cust"), as_of),
         silver.clean_erp_locations(read_table(spark, data_dir, "erp_loc")),
     )
@@ -186,7 +204,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     def customer_keys() -> DataFrame:
         customers = business_customers(silver.clean_customers(read_table(spark, data_dir, "crm_cust_info")))
-        return with_customer_key(materialize(customers.select("customer_id")))
+        return with_customer_key(customers.select("customer_id"))
 
     products, customers = side_by_side(spark, call, [product_keys, customer_keys])
     sales = silver.clean_sales(read_table(spark, data_dir, "crm_sales_details"))

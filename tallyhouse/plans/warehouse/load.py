@@ -4,9 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.warehouse.bronze import load_bronze
-from tallyhouse.plans.warehouse.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, load_gold
+from tallyhouse.plans.warehouse.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, load_gold, read_star
 from tallyhouse.plans.warehouse.silver import AS_OF, load_silver
 from tallyhouse.sources.delimited import WARNING
 from tallyhouse.sources.store import TableStore
@@ -28,5 +27,6 @@ def warehouse_load_from_files(
     of_line = ["order_number", "order_date", "sales_amount", "quantity", "price"]
     of_customer = ["customer_key", "customer_id", "country", "gender"]
     of_product = ["product_key", "product_number", "category", "product_line"]
-    lines = lookup(store.read(FACT_SALES), store.read(DIM_CUSTOMERS), ["customer_key"])
-    return lookup(lines, store.read(DIM_PRODUCTS), ["product_key"]).select(*of_line, *of_customer, *of_product)
+    star = read_star(store)
+    lines = star[FACT_SALES].join(star[DIM_CUSTOMERS], "customer_key", "left")
+    return lines.join(star[DIM_PRODUCTS], "product_key", "left").select(*of_line, *of_customer, *of_product)

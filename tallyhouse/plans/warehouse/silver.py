@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import date_from_number, date_literal
 from tallyhouse.functions.text import decode_any_case, without_returns
@@ -20,6 +21,17 @@ LOADED_AT = "loaded_at"
 AS_OF = dt.date(2025, 5, 3)
 PRODUCT_SUCCESSION = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost"]
 
+# The columns of each silver table, by bronze name. Repaired amounts need a wider type than raw ones.
+SILVER_SCHEMAS = {
+    **BRONZE_SCHEMAS,
+    "crm_prd_info": """
+        prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string,
+        prd_start_dt date, prd_end_dt date""",
+    "crm_sales_details": """
+        sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date,
+        sls_due_dt date, sls_sales bigint, sls_quantity int, sls_price bigint""",
+}
+
 # The source systems' codes and the labels that the warehouse shows for them.
 MARITAL_STATUSES = {"M": "Married", "S": "Single"}
 CRM_GENDERS = {"F": "Female", "M": "Male"}
@@ -132,7 +144,9 @@ def load_silver(
     }
 
     def load(name: str) -> DataFrame:
-        stamped = cleaners[name](bronze[name]).withColumn(LOADED_AT, F.current_timestamp())
+        declared = StructType.fromDDL(SILVER_SCHEMAS[name])
+        cleaned = cleaners[name](bronze[name]).select(*declared.names).to(declared)
+        stamped = cleaned.withColumn(LOADED_AT, F.current_timestamp())
         return store.replace(f"silver_{name}", stamped, run_id).drop(LOADED_AT)
 
     return dict(zip(bronze, side_by_side(store.spark, load, bronze)))

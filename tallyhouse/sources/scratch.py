@@ -4,10 +4,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 200_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +44,12 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     rows = materialize(df.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
     return rows, observation.get
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Write out a narrow table, and have joins broadcast it only if it turned out to have few rows.
+
+    Adaptive execution makes the same choice, but only after it has already shuffled the large side.
+    """
+    rows, size = materialize_measured(keys, rows=F.count("*"))
+    return F.broadcast(rows) if size["rows"] <= BROADCAST_ROWS else rows

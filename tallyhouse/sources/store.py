@@ -13,11 +13,10 @@ its rows. One application at a time may write to a table.
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import side_by_side
@@ -61,11 +60,12 @@ class TableStore:
         """Whether the table has been written and not dropped since."""
         return bool(self.live_folders(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now."""
-        paths = self.live_folders(name)
+    def read(self, name: str, after_change: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was right after the write with a given change id."""
+        paths = self.live_folders(name, after_change)
         if not paths:
-            raise LookupError(f"There is no table {name!r} in {self.folder.path}.")
+            wanted = f"{name!r} with the change {after_change!r}" if after_change else repr(name)
+            raise LookupError(f"There is no table {wanted} in {self.folder.path}.")
         schema = self._schemas.get(paths[-1])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
@@ -100,14 +100,21 @@ class TableStore:
 
     def holds_change(self, name: str, change_id: str) -> bool:
         """Whether a write under `change_id` has finished."""
-        return any(version.change_id == change_id for version in self._history(name))
+        return any(self._history(name, only_change=change_id))
 
-    def live_folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up the table, for any other tool to read."""
-        live: list[Version] = []
+    def last_change(self, name: str) -> str | None:
+        """The change id of the table's latest finished write, if that had one."""
+        return next((version.change_id for version in self._history(name)), None)
+
+    def live_folders(self, name: str, after_change: str | None = None) -> list[str]:
+        """The Parquet folders that make up the table, oldest first, for any other tool to read."""
+        live: list[str] = []
         for version in self._history(name):
-            live = [*live, version] if version.action == "append" else [version]
-        return [self.folder.child(name, version.folder) for version in live]
+            if live or after_change in (None, version.change_id):
+                live.insert(0, self.folder.child(name, version.folder))
+                if version.action == "replace":
+                    break
+        return live
 
     def stale_folders(self, name: str) -> list[str]:
         """The superseded and unfinished folders, which a retention job may remove, oldest first."""
@@ -120,23 +127,27 @@ class TableStore:
             log.info("%s: already holds change %s", name, change_id)
             return
         path = self.folder.child(name, self._next_folder(name, action, change_id))
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schemas[path] = rows.schema
-        log.info("%s: %s finished with %d rows", name, action, written.get["rows"])
+        if log.isEnabledFor(logging.INFO):
+            row_count = self.spark.read.schema(rows.schema).parquet(path).count()
+            log.info("%s: %s finished with %d rows", name, action, row_count)
 
     def _attempts(self, name: str) -> list[Version]:
         matches = (VERSION_FOLDER.fullmatch(entry) for entry in self.folder.entries(name))
         return [Version(match[0], int(match[1]), match[2], match[3]) for match in matches if match]
 
-    def _history(self, name: str) -> list[Version]:
-        """The finished writes since the table was last dropped."""
-        history: list[Version] = []
-        for version in self._attempts(name):
-            if self.folder.exists(name, version.folder, SUCCESS_MARKER):
-                history = [] if version.action == "drop" else [*history, version]
-        return history
+    def _history(self, name: str, only_change: str | None = None) -> Iterator[Version]:
+        """The finished writes since the table was last dropped, newest first.
+
+        Markers are looked up only as far as the caller goes, so a stream does not slow down as its batches pile up.
+        """
+        for version in reversed(self._attempts(name)):
+            matters = version.action == "drop" or only_change in (None, version.change_id)
+            if matters and self.folder.exists(name, version.folder, SUCCESS_MARKER):
+                if version.action == "drop":
+                    return
+                yield version
 
     def _next_folder(self, name: str, action: str, change_id: str | None) -> str:
         if change_id is not None and not re.fullmatch(CHANGE_ID, change_id):

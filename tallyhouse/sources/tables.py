@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.store import TableStore
 
@@ -52,8 +53,22 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table under its declared schema.
+
+    It is `<data_dir>/<name>.parquet`, a file or a folder. Failing that, it is the table that an earlier job
+    stored in `data_dir`, so checks and reports also run on a loaded warehouse or a changed order book.
+    """
+    store = TableStore(spark, data_dir)
+    if not store.folder.exists(f"{name}.parquet"):
+        for stored in (name, bronze_name(name)):
+            if store.exists(stored):
+                return store.read(stored).to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(store.folder.child(f"{name}.parquet"))
+
+
+def bronze_name(feed: str) -> str:
+    """The name under which the warehouse load stores a feed."""
+    return f"bronze_{feed}"
 
 
 def working_copy(store: TableStore, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +76,6 @@ def working_copy(store: TableStore, data_dir: str, name: str) -> DataFrame:
     return store.read(name) if store.exists(name) else store.replace(name, read_table(store.spark, data_dir, name))
 
 
-def stored_row_id() -> Column:
-    """A number that tells the copies of a row in a Parquet table apart, and is the same on every scan."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+def row_in_file() -> Column:
+    """A row's place in its Parquet file, which tells copies there apart and is the same on every scan."""
+    return F.col("_metadata.row_index")

@@ -23,7 +23,7 @@ def backfill(store: TableStore, data_dir: str, table: str, batches: int) -> Data
     spark = store.spark
     rows = read_table(spark, data_dir, table)
     landing_dir, files = Folder(spark, data_dir).child(f"{table}.parquet"), len(rows.inputFiles())
-    if files < max(batches, 2):
+    if files < max(batches, 2) or not Folder(spark, landing_dir).exists():
         landing, per_file = f"{table}_arrivals", math.ceil(rows.count() / batches)
         files = len(store.replace(landing, rows, "backfill", maxRecordsPerFile=per_file).inputFiles())
         (landing_dir,) = store.live_folders(landing)

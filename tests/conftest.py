@@ -3,24 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
 from tallyhouse.sources.store import TableStore
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import start_spark, write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    """The running session. Each module asks anew, because some replace it with one of their own."""
+    return start_spark(tmp_path_factory.getbasetemp())
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +19,7 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 

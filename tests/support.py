@@ -7,14 +7,32 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import build_session
 from tallyhouse.sources.tables import SCHEMAS
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # No test runs long enough to repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
+
+def start_spark(scratch: Path, more_settings: dict[str, str] | None = None) -> SparkSession:
+    """The running local session, or a new one that keeps its files under `scratch`."""
+    folders = {"spark.sql.warehouse.dir": str(scratch / "catalog")}
+    session = build_session("local[*]", SESSION_SETTINGS | folders | (more_settings or {}))
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
+    return session
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""

@@ -13,6 +13,19 @@ def test_list_shows_jobs_with_their_parameters(capsys):
     assert "orders_page skip=6 size=3\n    One page of the orders" in capsys.readouterr().out
 
 
+def test_describe_shows_all_that_a_job_says_of_itself(capsys):
+    main(["describe", "bronze_load"])
+    assert "No line stops the load." in capsys.readouterr().out
+
+
+def test_a_query_joins_namesakes_from_two_folders(spark, tmp_path):
+    shop = write_tables(tmp_path / "shop", part=[{"p_partkey": 1, "p_name": "oar"}])
+    depot = write_tables(tmp_path / "depot", part=[{"p_partkey": 1, "p_name": "paddle"}])
+    query = "SELECT strcmp(part.p_name, d.p_name) AS placed FROM part JOIN depot_part AS d USING (p_partkey)"
+    main(["sql", query, "--data", shop, "--attach", "depot", depot, "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(-1,)]
+
+
 def test_run_a_job_with_parameters_and_query_what_it_stored(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", erp_cust=[("NASK1", date(2001, 1, 1), "F"), ("K2", date(1999, 1, 1), "M")])
     store_dir, result, export = (str(tmp_path / name) for name in ("store", "result", "export"))

@@ -13,7 +13,7 @@ from tallyhouse.plans.imports.people import append_people
 from tallyhouse.plans.warehouse.gold import current_products
 from tallyhouse.plans.warehouse.silver import clean_products, newest_products
 from tallyhouse.sources.feeds import read_feed
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import BRONZE_SCHEMAS, read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, physical_plan, rows_of, settings, upload, write_tables
 
@@ -79,6 +79,14 @@ def test_real_files_load_like_the_uploads_table(spark, upload_folder, awkward_di
     assert_matches_sql(JOBS[name](spark, upload_folder), plain_sql(JOBS[name]), awkward_dir)
 
 
+def test_checks_and_reports_read_the_bronze_tables_of_a_loaded_warehouse(spark, awkward_dir, store, tmp_path):
+    JOBS["bronze_load"](spark, awkward_dir, store.folder.path)
+    bronze = {feed: rows_of(store.read(f"bronze_{feed}").drop("load_warning")) for feed in BRONZE_SCHEMAS}
+    as_files = write_tables(tmp_path / "bronze", **bronze)
+    for name in ("bronze_shapes", "bronze_rule_check", "sales_orphan_keys", "weekend_sales", "monthly_sales_stream"):
+        assert_matches_sql(JOBS[name](spark, store.folder.path), plain_sql(JOBS[name]), as_files)
+
+
 def test_a_json_array_file_may_span_lines(spark, tmp_path):
     folder = tmp_path / "uploads" / "quotes"
     folder.mkdir(parents=True)

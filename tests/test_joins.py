@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import intervals
 from tallyhouse.operators.intervals import daily_coverage, join_days_in_span, join_valid_versions
 from tallyhouse.operators.joins import exceeds_all, exceeds_any, lookup, lookup_one, not_in, with_group_measures
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
@@ -91,7 +92,9 @@ def test_days_in_span_equal_a_comparison_of_all_pairs(spark, spans, bin_days):
 
 
 @pytest.mark.parametrize("bin_days", [1, 16, 1000])
-def test_valid_versions_equal_a_comparison_of_all_pairs(spark, spans, bin_days):
+@pytest.mark.parametrize("few_versions", [0, 6, 1000])
+def test_valid_versions_equal_a_comparison_of_all_pairs(spark, spans, monkeypatch, bin_days, few_versions):
+    monkeypatch.setattr(intervals, "FEW_VERSIONS", few_versions)
     pick = random.Random(8)
     facts = [(pick.choice(["a", "b", "z", None]), random_day(pick)) for _ in range(60)] + [("a", date(9999, 12, 31))] * 2
     expected = []

@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import whole_months
 from tallyhouse.operators import selection
-from tallyhouse.operators.aggregates import exact_median, ordered_list, top_ranks, with_subtotals
+from tallyhouse.operators.aggregates import exact_median, ordered_list, with_subtotals
 from tallyhouse.operators.calendars import day_series
 from tallyhouse.operators.changes import delete_where, place_after, rename_columns, update_where, with_defaults
 from tallyhouse.operators.cohorts import periods_with_events, retention
 from tallyhouse.operators.formulas import evaluate_formulas
 from tallyhouse.operators.hierarchy import trace_roots
 from tallyhouse.operators.ordering import descending
+from tallyhouse.operators.ranking import top_ranks
 from tallyhouse.operators.timeseries import Series
 from tallyhouse.operators.versions import close_versions
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -40,7 +41,7 @@ def test_closing_versions_equals_looking_at_the_next_row_even_among_copies(spark
     pick = random.Random(2)
     starts = [None, *(datetime(2020, 1, day, hour) for day in (1, 2, 9) for hour in (0, 12))]
     rows = [(pick.choice(["hot", "hot", None, str(row)]), pick.choice(starts), pick.randrange(3)) for row in range(600)]
-    df = spark.createDataFrame(rows, "key string, start timestamp_ntz, version int")
+    df = spark.createDataFrame(rows, "key string, start timestamp_ntz, version int").repartition(5)
     next_day = F.lead(F.to_date("start")).over(Window.partitionBy("key").orderBy("start", "version"))
     assert_same_rows(close_versions(df, ["key"], ["start", "version"], "end"), rows_of(df.select("*", next_day - 1)))
 

@@ -10,9 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordering
-from tallyhouse.operators.ordering import SLICE, Ordered, descending, nulls_last, number_rows
-from tallyhouse.operators.sequences import find_runs, find_sandwiches, rank_rows, reverse_within
-from tests.support import assert_same_rows, rows_of
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ordering import SLICE, Ordered, descending, nulls_last
+from tallyhouse.operators.ranking import rank_rows
+from tallyhouse.operators.sequences import find_runs, find_sandwiches, reverse_within
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -59,11 +61,21 @@ def test_no_window_partition_holds_much_of_the_table(skewed, by):
 
 def test_many_slices_keep_the_plan_small_and_the_result_right(skewed, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 3000 / ordering.MAX_SLICES)
-    numbered = number_rows(skewed, "place", ["id"], ["team"])
+    numbered = Ordered.of(skewed, ["id"], ["team"]).add(place=ordering.row_number()).rows
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("team").orderBy("id")))
     assert_same_rows(numbered, rows_of(expected))
 
 
+@pytest.mark.parametrize("partitions", [2, 50])
+def test_numbers_run_on_from_one_sorted_partition_to_the_next(spark, skewed, partitions):
+    order = [F.desc_nulls_first("name"), "id"]
+    apart = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart):
+        numbered = number_rows(skewed, "place", order)
+    assert len(numbered.inputFiles()) == partitions
+    assert_same_rows(numbered, rows_of(skewed.withColumn("place", F.row_number().over(Window.orderBy(*order)))))
+
+
 def test_numbers_do_not_depend_on_how_the_input_is_partitioned(skewed):
     shuffled = skewed.repartition(7, "name")
     assert rows_of(number_rows(skewed, "key", ["id"])) == rows_of(number_rows(shuffled, "key", ["id"]))
@@ -71,7 +83,9 @@ def test_numbers_do_not_depend_on_how_the_input_is_partitioned(skewed):
 
 @pytest.mark.parametrize("row_count", [0, 1, 2])
 def test_tiny_tables(spark, row_count):
-    assert rows_of(number_rows(spark.range(row_count), "key", ["id"])) == [(n, n + 1) for n in range(row_count)]
+    df, expected = spark.range(row_count), [(n, n + 1) for n in range(row_count)]
+    assert rows_of(number_rows(df, "key", ["id"])) == expected
+    assert rows_of(Ordered.of(df, ["id"]).add(key=ordering.row_number()).rows) == expected
 
 
 @pytest.mark.parametrize(
@@ -86,15 +100,18 @@ def test_tiny_tables(spark, row_count):
 def test_sort_directions(spark, kind, key, in_order):
     df = spark.createDataFrame(list(enumerate(in_order, start=1))[::-1], f"expected long, value {kind}")
     assert number_rows(df, "place", [key("value")]).where("place <> expected").isEmpty()
+    assert Ordered.of(df, [key("value")]).add(place=ordering.row_number()).rows.where("place <> expected").isEmpty()
 
 
 @pytest.mark.parametrize("by", [[], ["team"]])
-def test_ranks_of_ties_that_span_slices(skewed, by):
-    ties = Window.partitionBy(*by).orderBy("name")
+@pytest.mark.parametrize("ranked_by", ["name", "amount", "id div 700", "id"])
+def test_ranks_of_ties_that_span_slices(skewed, by, ranked_by):
+    value = F.expr(ranked_by)
+    ties = Window.partitionBy(*by).orderBy(value)
     expected = skewed.select(
-        "*", F.row_number().over(ties.orderBy("name", "id")), F.rank().over(ties), F.dense_rank().over(ties)
+        "*", F.row_number().over(ties.orderBy(value, "id")), F.rank().over(ties), F.dense_rank().over(ties)
     )
-    assert_same_rows(rank_rows(skewed, ["name"], "id", by), rows_of(expected))
+    assert_same_rows(rank_rows(skewed, [value], "id", by), rows_of(expected))
 
 
 def test_runs_that_span_many_slices(spark):

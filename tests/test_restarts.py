@@ -11,7 +11,7 @@ from tallyhouse.catalog import jobs, plain_sql
 from tallyhouse.plans.orders.maintenance import insert_orders, update_orders_of
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import working_copy
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, upload, write_tables
 
 # Each job with the number of tables that one run writes or drops.
 WRITES = {
@@ -76,6 +76,23 @@ def test_the_warehouse_load_resumes_and_reports_each_table_once(spark, awkward_d
     assert spark.table("gold_fact_sales").count() == store.read("bronze_crm_sales_details").count()
 
 
+def test_reports_keep_the_last_complete_star_while_a_reload_is_unfinished(spark, store, tmp_path, stop_after):
+    def load(*products: str):
+        feeds = upload("crm_prd_info", "header", *[f"1,AA-BB-{name},{name},1,M,2010-01-01," for name in products])
+        feeds += upload("crm_sales_details", "header", "S1,Oar,1,20110105,0,0,8,1,8")
+        data_dir = write_tables(tmp_path / "_".join(products), uploads=feeds)
+        jobs()["warehouse_load_from_files"](spark, data_dir, store.folder.path)
+
+    def sold():
+        return rows_of(jobs()["product_cumulative_sales"](spark, store.folder.path).select("product_name", "sales"))
+
+    load("Oar")
+    # The new product takes the old one's surrogate key, and the load stops just before it writes the fact.
+    stop_after(14, lambda: load("Map", "Oar"))
+    assert store.read("gold_dim_products").count() == 2
+    assert sold() == [("Oar", 8)]
+
+
 def test_the_stage_is_dropped_and_a_leftover_stage_is_discarded(spark, awkward_dir, store):
     job = jobs()["staged_customer_load"]
     store.replace("crm_cust_info_stage", spark.range(5))

@@ -85,6 +85,14 @@ class TestTableStore:
         later.replace("t", later.read("t"))
         assert rows_of(later.append("t", spark.range(1, 2), "day_1")) == [(0,), (1,)]
 
+    def test_a_table_can_be_read_as_it_was_after_a_change(self, spark, store):
+        store.replace("t", spark.range(1), "monday")
+        store.append("t", spark.range(2), "tuesday")
+        store.replace("t", spark.range(7), "wednesday")
+        assert [store.read("t", day).count() for day in ("monday", "tuesday", store.last_change("t"))] == [1, 3, 7]
+        with pytest.raises(LookupError, match="friday"):
+            store.read("t", "friday")
+
     def test_a_failed_write_leaves_no_trace_in_the_table(self, spark, store):
         store.replace("t", spark.range(2))
         failing = spark.range(0, 100, numPartitions=4).selectExpr("IF(id = 99, raise_error('stop'), id) AS id")
