@@ -1,10 +1,12 @@
-"""Finds the library's jobs, and the plain SQL that states what each returns."""
+"""Finds the library's jobs, their descriptions, and the plain SQL that states what each returns."""
 
 import importlib
 import inspect
 import pkgutil
 import re
+import textwrap
 from collections.abc import Callable
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,29 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def parameters(job: Job) -> dict[str, object]:
+    """The job's parameters after `spark` and `data_dir`, with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+
+
+def describe(job: Job, in_full: bool = False) -> str:
+    """The job's name and parameters, above its purpose or its whole description."""
+    text = inspect.getdoc(job) if in_full else _purpose(job)
+    return f"{' '.join([job.__name__, *_assignments(job)])}\n{textwrap.indent(text, '    ')}"
+
+
+def markdown_index() -> str:
+    """A document with one table of jobs for each subject."""
+    lines = ["# Jobs", "", "`python -m tallyhouse describe JOB` gives a job's rules in full."]
+    for package, members in groupby(jobs().values(), lambda job: inspect.getmodule(job).__package__):
+        lines += ["", f"## {package}", "", _purpose(importlib.import_module(package)), ""]
+        lines += ["| Job | Purpose | Parameters and defaults |", "|---|---|---|"]
+        for job in members:
+            shown = ", ".join(f"`{assignment}`" for assignment in _assignments(job))
+            lines.append(f"| `{job.__name__}` | {_purpose(job)} | {shown} |")
+    return "\n".join(lines)
+
+
 def plain_sql(job: Job) -> str | None:
     """The job's result under its default parameters as one DuckDB query, or None if SQL cannot state it.
 
@@ -36,6 +61,15 @@ def plain_sql(job: Job) -> str | None:
     return _expand(path) if path.exists() else None
 
 
+def _purpose(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _assignments(job: Job) -> list[str]:
+    shown = {name: ",".join(value) if isinstance(value, tuple) else value for name, value in parameters(job).items()}
+    return [f"{name}={'' if value is None else value}" for name, value in shown.items()]
+
+
 def _expand(path: Path) -> str:
     def subquery(placeholder: re.Match) -> str:
         (other,) = Path(__file__).parent.rglob(f"{placeholder[1]}.sql")

@@ -2,14 +2,12 @@
 
 import argparse
 import datetime as dt
-import inspect
 import logging
-import textwrap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import Job, jobs
+from tallyhouse.catalog import Job, describe, jobs, markdown_index, parameters
 from tallyhouse.functions.for_sql import register_functions
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import write_export
@@ -36,16 +34,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
     if options.command == "list":
-        print("\n".join(_describe(job) for job in jobs().values()))
+        print(markdown_index() if options.markdown else "\n".join(map(describe, jobs().values())))
     elif options.command == "describe":
-        print(_describe(jobs()[options.job], in_full=True))
+        print(describe(jobs()[options.job], in_full=True))
     elif options.command == "run":
         job = jobs()[options.job]
         try:
-            parameters = _read_parameters(job, options.set)
+            values = _read_parameters(job, options.set)
         except ValueError as error:
             parser.error(str(error))
-        _deliver(job(build_session(options.master), options.data, **parameters), options)
+        _deliver(job(build_session(options.master), options.data, **values), options)
     elif options.command == "sql":
         _deliver(_query(build_session(options.master), options), options)
     else:
@@ -56,9 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job with its parameters and purpose")
-    describe = commands.add_parser("describe", help="explain one job in full")
-    describe.add_argument("job", choices=jobs(), metavar="JOB")
+    listing = commands.add_parser("list", help="name every job with its parameters and purpose")
+    listing.add_argument("--markdown", action="store_true", help="write the list as a Markdown document")
+    description = commands.add_parser("describe", help="explain one job in full")
+    description.add_argument("job", choices=jobs(), metavar="JOB")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
@@ -89,26 +88,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _defaults(job: Job) -> dict[str, object]:
-    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
-
-
-def _describe(job: Job, in_full: bool = False) -> str:
-    shown = {name: ",".join(value) if isinstance(value, tuple) else value for name, value in _defaults(job).items()}
-    parameters = "".join(f" {name}={'' if value is None else value}" for name, value in shown.items())
-    text = inspect.getdoc(job)
-    return f"{job.__name__}{parameters}\n{textwrap.indent(text if in_full else text.splitlines()[0], '    ')}"
-
-
 def _read_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """Convert NAME=VALUE texts to the types of the job's defaults."""
-    defaults, parameters = _defaults(job), {}
+    defaults, values = parameters(job), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
-        parameters[name] = PARAMETER_TYPES.get(type(defaults[name]), str)(text)
-    return parameters
+        values[name] = PARAMETER_TYPES.get(type(defaults[name]), str)(text)
+    return values
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

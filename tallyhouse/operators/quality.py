@@ -11,6 +11,7 @@ from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.aggregates import summary_rows
 
 NOT_AVAILABLE = "NA"
+FIRST_VISIBLE_CHARACTER = "!"
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -43,11 +44,12 @@ def text_profile(df: DataFrame) -> DataFrame:
     """For each string column, how many values are filled, padded, hold control characters or are blank."""
 
     def measures(name: str) -> dict[str, Column]:
+        may_be_blank = F.col(name) < FIRST_VISIBLE_CHARACTER
         return {
             "filled_count": F.count(name),
             "padded_count": F.count_if(F.trim(name) != F.col(name)),
             "hidden_count": F.count_if(F.rlike(name, F.lit(r"[\x00-\x1F]"))),
-            "blank_count": F.count_if(F.rlike(name, F.lit(r"\A[\x00-\x20]*\z"))),
+            "blank_count": F.count_if(may_be_blank & F.rlike(name, F.lit(r"\A[\x00-\x20]*\z"))),
             "max_bytes": F.max(F.octet_length(name)),
         }
 

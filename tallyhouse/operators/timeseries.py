@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.dates import month_index
 
 
 @dataclass(frozen=True)
@@ -50,9 +49,9 @@ class Series:
         """This row and those before it, `rows` in all. Missing periods are skipped."""
         return self.window().rowsBetween(1 - rows, 0)
 
-    def last_months(self, months: int) -> WindowSpec:
-        """This calendar month and those before it, `months` in all. Missing months shorten the frame."""
-        return Window.partitionBy(*self.key).orderBy(month_index(self.period)).rangeBetween(1 - months, 0)
+    def last_periods(self, periods: int) -> WindowSpec:
+        """This numbered period and those before it, `periods` in all. Missing ones shorten the frame."""
+        return self.window().rangeBetween(1 - periods, 0)
 
     def rows_before(self, rows: int) -> WindowSpec:
         """Up to `rows` nearest earlier rows, without this one."""

@@ -18,7 +18,11 @@ SHIFTS = {
 
 
 def interval_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event's wall-clock time shifted by simple and composite intervals, exact to the microsecond."""
+    """Every event's wall-clock time shifted by simple and composite intervals, exact to the microsecond.
+
+    Every day has 24 hours, whatever the session's time zone. A shift by months keeps the time of day and falls
+    back to the month's last day.
+    """
     shifted = [(F.col("ts") + interval(*span)).alias(name) for name, span in SHIFTS.items()]
     return read_table(spark, data_dir, "events").select("event_id", "ts", F.to_date("ts").alias("event_date"), *shifted)
 

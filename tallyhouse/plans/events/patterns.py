@@ -12,7 +12,11 @@ USER_ORDER = ["ts", "event_id", "event_type", "copy"]
 
 
 def status_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's unbroken runs of one event type, numbered, with their start, end and length."""
+    """Each user's unbroken runs of one event type, numbered, with their start, end and length.
+
+    This turns a log of events into periods spent in a state. Only another type ends a run; a long pause does
+    not. Events without a user, time or type are ignored.
+    """
     runs = find_runs(_user_events(spark, data_dir), "event_type", USER_ORDER, by=["user_id"])
     return runs.withColumnsRenamed({"run_start": "start_ts", "run_end": "end_ts"})
 
@@ -24,7 +28,10 @@ def purchase_streaks(spark: SparkSession, data_dir: str, state: str = "purchase"
 
 
 def long_runs(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
-    """The places where three or more events in a row, by id and whatever their user, have the same type."""
+    """The places where three or more events in a row, by id and whatever their user, have the same type.
+
+    Each run lists all its ids. An event without a type ends a run, but a gap in the ids does not.
+    """
     events = read_table(spark, data_dir, "events").select("event_id", "event_type", row_in_file().alias("copy"))
     return (
         find_runs(events, "event_type", ["event_id", "event_type", "copy"], min_length=min_length, listed=True)
@@ -35,14 +42,21 @@ def long_runs(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFr
 
 
 def sandwich_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that a user follows with one of another type and then one of the first type again."""
+    """The events that a user follows with one of another type and then one of the first type again.
+
+    Such a detour shows a user going back and forth. Matches may overlap, and each is reported at its first
+    event.
+    """
     return find_sandwiches(_user_events(spark, data_dir), "event_type", USER_ORDER, by=["user_id"]).selectExpr(
         "user_id", "event_id", "ts", "event_type AS outer_type", "middle AS middle_type"
     )
 
 
 def currently_in_state(spark: SparkSession, data_dir: str, state: str = "error") -> DataFrame:
-    """The users whose most recent event, or one of several at that time, has a given type."""
+    """The users whose most recent event, or one of several at that time, has a given type.
+
+    One aggregate compares each user's last event with their last one of that type, so no history is sorted.
+    """
     last_in_state = F.max(F.when(F.col("event_type") == state, F.col("ts")))
     return (
         read_table(spark, data_dir, "events")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import DAY_AND_TIME, parse_matching
 from tallyhouse.functions.points import parse_point, point_text
 from tallyhouse.operators.changes import place_after
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.delimited import split_fields
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.store import TableStore
@@ -42,11 +41,16 @@ def load_accidents(store: TableStore, lines: DataFrame) -> DataFrame:
         .where("keyed_lines > 0 AND line = rival")
     )
     rows = split_fields(undisputed.select("line"), FIELDS).withColumns({name: _typed(name) for name in TYPED_FIELDS})
-    stored = store.replace("accidents", place_after(rows.select(*FIELDS), "latlong", "location", parse_point("latlong")))
+    located = place_after(rows.select(*FIELDS), "latlong", "location", parse_point("latlong"))
+    stored = store.replace("accidents", located)
 
-    reason = F.when(~complete, "wrong number of fields").when(F.isnull("accident_id"), "bad id")
-    rejected = lookup(keyed, stored, ["accident_id"], "left_anti").distinct()
-    store.replace("accidents_rejected", rejected.select("line", reason.otherwise("id on several lines").alias("reason")))
+    reason = (
+        F.when(~complete, "wrong number of fields")
+        .when(F.isnull("accident_id"), "bad id")
+        .otherwise("id on several lines")
+    )
+    rejected = keyed.join(stored, "accident_id", "left_anti").distinct()
+    store.replace("accidents_rejected", rejected.select("line", reason.alias("reason")))
     return stored
 
 

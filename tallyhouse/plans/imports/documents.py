@@ -38,7 +38,10 @@ def post_comments_flatten(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def document_array_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series document's object id, and the length, sum and range of its array of numbers."""
+    """Each series document's object id, and the length, sum and range of its array of numbers.
+
+    Null items count in the length only. A line that is no complete JSON object is skipped.
+    """
     return objects(parse_documents(read_feed(spark, data_dir, "series"), SERIES_SCHEMA)).select(
         F.col("_id.`$oid`").alias("object_id"),
         "name",
@@ -50,13 +53,24 @@ def document_array_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_sales_over_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes whose quantity times price exceeds their own target price, and by how much."""
+    """The quotes whose quantity times price exceeds their own target price, and by how much.
+
+    Each file is one JSON array, and a damaged file gives nothing. A quote that lacks one of the three numbers
+    is left out.
+    """
     quotes = array_elements(parse_documents(read_feed(spark, data_dir, "quotes", whole_files=True), QUOTES_SCHEMA))
     return quotes.selectExpr(
-        "_id AS quote_id", "quantity", "price", "targetPrice AS target_price", "quantity * price - targetPrice AS excess"
+        "_id AS quote_id",
+        "quantity",
+        "price",
+        "targetPrice AS target_price",
+        "quantity * price - targetPrice AS excess",
     ).where("excess > 0")
 
 
 def split_to_rows(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:
-    """One row for each comma-separated piece of every document's text, with its position."""
+    """One row for each comma-separated piece of every document's text, with its position.
+
+    Nothing is trimmed or dropped, so joining the pieces in order gives the text back.
+    """
     return split_items(read_table(spark, data_dir, "documents").select("doc_id", "text"), "text", separator)

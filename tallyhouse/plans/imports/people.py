@@ -40,5 +40,9 @@ def append_people(store: TableStore, files: DataFrame, load_id: str) -> DataFram
 def people_json_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load_id: str = "initial"
 ) -> DataFrame:
-    """Load JSON arrays of people into a table with a primary key, generating the missing ids."""
+    """Load JSON arrays of people into a table with a primary key, generating the missing ids.
+
+    Conflicting elements go to `people_conflicts` and damaged files to `people_broken_files`. Give each delivery
+    its own `load_id`: repeating one adds nothing.
+    """
     return append_people(TableStore(spark, store_dir), read_feed(spark, data_dir, "people", whole_files=True), load_id)

@@ -21,7 +21,11 @@ AREAS = ["city", "state", "region"]
 
 
 def region_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and conversions by region and state, with a labelled subtotal per region and a grand total."""
+    """Sales and conversions by region and state, with a labelled subtotal per region and a grand total.
+
+    A conversion is a sale paired with a lead. `total_level` is 0 for a state, 1 for a region and 2 for the
+    total, which keeps subtotals apart from places that are unknown.
+    """
     sales, leads = read_table(spark, data_dir, "lead_sales"), read_table(spark, data_dir, "leads")
     states = (
         weighted_pairs(sales, leads, [], ["region", "state"])
@@ -37,7 +41,11 @@ def region_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's sales per city and per region, in one column per month."""
+    """Each year's sales per city and per region, in one column per month.
+
+    `area_level` says which of the two a row is. A city is named together with its state, and a month without
+    sales shows 0.
+    """
     sales = _with_month(read_table(spark, data_dir, "lead_sales"))
     pairs = weighted_pairs(sales, read_table(spark, data_dir, "leads"), ["month"], AREAS)
     keys = ["order_year", "region", "state", "city"]
@@ -55,19 +63,16 @@ def area_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_vs_area_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated sale beside that month's average sale in its lead's city, state and region.
 
-    The three averages are gathered on one row per month and place, which the sales then join once. Windows
-    would shuffle the sales three times and give a large region's month to a single task.
+    Cities of the same name count as one, whatever their state. All three averages come from one table of
+    totals per month and place. Windows would give a large region's whole month to a single task.
     """
     sales = _with_month(read_table(spark, data_dir, "lead_sales"))
     pairs = pair_with_leads(sales, read_table(spark, data_dir, "leads"), "cust_id", *AREAS)
     places = pairs.groupBy("month", *AREAS).agg(F.sum("sales_amt").alias("total"), F.count("sales_amt").alias("known"))
-    averages = places
     for area in AREAS:
         mean = rounded_ratio(F.sum("total"), F.sum("known"), 2, precision=10).alias(f"avg_{area}_sales")
-        averages = lookup(averages, places.groupBy("month", area).agg(mean), ["month", area], match_nulls=True)
-    return lookup(pairs, averages, ["month", *AREAS], match_nulls=True).select(
-        "cust_id", *AREAS, "order_date", "sales_amt", *[f"avg_{area}_sales" for area in AREAS]
-    )
+        pairs = lookup(pairs, places.groupBy("month", area).agg(mean), ["month", area], match_nulls=True)
+    return pairs.select("cust_id", *AREAS, "order_date", "sales_amt", *[f"avg_{area}_sales" for area in AREAS])
 
 
 def city_name_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

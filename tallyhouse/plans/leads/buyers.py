@@ -14,7 +14,11 @@ MEDIAN_ACCURACY = 2000
 
 
 def single_category_buyers(spark: SparkSession, data_dir: str, category: str = "Copy Paper") -> DataFrame:
-    """The buyers who bought one given category and nothing else, with one spelling of their name."""
+    """The buyers who bought one given category and nothing else, with one spelling of their name.
+
+    They are the candidates for selling something else to. Case is ignored in names and categories, and so are
+    sales without a category.
+    """
     return (
         with_buyer(read_table(spark, data_dir, "lead_sales").where(present("category")))
         .groupBy(BUYER)
@@ -31,7 +35,11 @@ def single_category_buyers(spark: SparkSession, data_dir: str, category: str = "
 def salespeople_with_dual_buyers(
     spark: SparkSession, data_dir: str, first: str = "Envelopes", second: str = "Letterhead", min_buyers: int = 2
 ) -> DataFrame:
-    """The salespeople from whom at least two buyers each bought both of two categories."""
+    """The salespeople from whom at least two buyers each bought both of two categories.
+
+    It shows who sells across categories. Both purchases must be from the same salesperson, and whatever else
+    the buyer bought does not matter.
+    """
     sales = with_buyer(read_table(spark, data_dir, "lead_sales"))
     return (
         sales.where(present("sp_assigned") & equals_any_case("category", first, second))
@@ -45,7 +53,10 @@ def salespeople_with_dual_buyers(
 
 
 def median_sale_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's number of sales and approximate median amount, from sketches instead of a sort."""
+    """Each category's number of sales and approximate median amount, from sketches instead of a sort.
+
+    The estimate is always a real amount, and its rank is within 0.05 percent of the middle.
+    """
     median = F.percentile_approx("sales_amt", 0.5, MEDIAN_ACCURACY).alias("median_estimate")
     sales = read_table(spark, data_dir, "lead_sales").where(present("sales_amt"))
     return sales.groupBy("category").agg(F.count("*").alias("sale_count"), median)

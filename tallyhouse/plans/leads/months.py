@@ -33,7 +33,11 @@ def monthly_lead_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by month name, all years pooled, in one column per category, below a total row."""
+    """Sales by month name, all years pooled, in one column per category, below a total row.
+
+    Only sales that have a lead count. Sorting by `sort_position` puts the total first and the months in
+    calendar order.
+    """
     sales = read_table(spark, data_dir, "lead_sales").where(present("order_date"))
     sales = sales.withColumn("sort_position", F.month("order_date"))
     pairs = weighted_pairs(sales, read_table(spark, data_dir, "leads"), ["sort_position", "category"], [])
@@ -48,7 +52,10 @@ def category_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quick_conversions(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """The sales made at most a week after their lead was registered, or even before it."""
+    """The sales made at most a week after their lead was registered, or even before it.
+
+    `days_after` is negative for the latter, which usually points at a lead that was entered late.
+    """
     sales, leads = read_table(spark, data_dir, "lead_sales"), read_table(spark, data_dir, "leads")
     days_after = F.datediff("order_date", "lead_date")
     return (

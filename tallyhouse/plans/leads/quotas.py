@@ -25,7 +25,11 @@ def parse_targets(lines: DataFrame) -> DataFrame:
 
 
 def quota_attainment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the table `sales_targets` from CSV and measure each salesperson against it, flagging idle ones."""
+    """Load the table `sales_targets` from CSV and measure each salesperson against it, flagging idle ones.
+
+    `attainment` is total sales as a fraction of the target, and null without a usable target. Someone listed
+    twice gets the greater target, and someone not listed gives no row.
+    """
     lines = read_feed(spark, data_dir, "targets", header=True)
     targets = TableStore(spark, store_dir).replace("sales_targets", parse_targets(lines))
     sold = (

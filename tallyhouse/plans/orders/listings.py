@@ -11,7 +11,11 @@ from tallyhouse.sources.tables import read_table
 
 
 def orders_page(spark: SparkSession, data_dir: str, skip: int = 6, size: int = 3) -> DataFrame:
-    """One page of the orders from the most expensive down, with each row's place in the whole order."""
+    """One page of the orders from the most expensive down, with each row's place in the whole order.
+
+    The order key settles equal prices, so successive pages neither repeat nor miss an order. Orders without a
+    price come last.
+    """
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
     return page(orders, [F.desc("o_totalprice"), "o_orderkey"], skip, size)
 
@@ -106,7 +110,11 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unordered_pair_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read order lines as links between two numbered places and keep the shortest per pair, in either direction."""
+    """Read order lines as links between two numbered places and keep the shortest per pair, in either direction.
+
+    The part and the supplier are the two places, and the quantity is the distance. `link_count` says how many
+    lines the kept link stands for.
+    """
     links = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_partkey AS place1", "l_suppkey AS place2", "l_quantity AS distance"
     )
@@ -114,6 +122,10 @@ def unordered_pair_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reverse_ids_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand out each part type's ids again in the opposite order."""
+    """Hand out each part type's ids again in the opposite order.
+
+    The part with a type's lowest id gets its highest as `reversed_key`, and so on inward. Each type keeps the
+    same set of ids.
+    """
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_name", "p_type")
     return reverse_within(parts, "p_partkey", ["p_type"], "reversed_key")

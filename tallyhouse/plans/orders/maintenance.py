@@ -79,7 +79,11 @@ def insert_orders(store: TableStore, orders: DataFrame, lines: DataFrame, draft_
 def archive_old_orders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: dt.date = dt.date(1999, 1, 1)
 ) -> DataFrame:
-    """Move old orders from a stored copy of the order book to its archive, and list both tables together."""
+    """Move old orders from a stored copy of the order book to its archive, and list both tables together.
+
+    Archived orders carry their customer's name. Undated orders stay active. After a rerun of a stopped move,
+    every order is in exactly one of the two tables.
+    """
     store = TableStore(spark, store_dir)
     working_copy(store, data_dir, ORDERS)
     archive_orders(store, read_table(spark, data_dir, "customer"), cutoff)
@@ -95,7 +99,11 @@ def update_orders_by_customer(
     nations: tuple[str, ...] = ("NATION_1", "NATION_2"),
     change_id: str = "reprice",
 ) -> DataFrame:
-    """In a stored copy of the order book, double the price of some nations' orders and mark them as finished."""
+    """In a stored copy of the order book, double the price of some nations' orders and mark them as finished.
+
+    The table changes all at once and the number of updated orders is logged. A rerun under the same `change_id`
+    does not double the prices again.
+    """
     store = TableStore(spark, store_dir)
     working_copy(store, data_dir, ORDERS)
     chosen = read_table(spark, data_dir, "nation").where(F.col("n_name").isin(*nations))
@@ -107,7 +115,10 @@ def update_orders_by_customer(
 def delete_orders_by_customer(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, segment: str = "MACHINERY"
 ) -> DataFrame:
-    """From a stored copy of the order book, delete the orders of the customers in one market segment."""
+    """From a stored copy of the order book, delete the orders of the customers in one market segment.
+
+    Orders of unknown customers stay. Returns what is left.
+    """
     store = TableStore(spark, store_dir)
     customers = read_table(spark, data_dir, "customer").where(F.col("c_mktsegment") == segment)
     kept = working_copy(store, data_dir, ORDERS).join(customers, F.expr("o_custkey = c_custkey"), "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.functions.dates import date_literal, in_years, month_name
+from tallyhouse.functions.dates import date_literal, in_years, month_index, month_name
 from tallyhouse.functions.numbers import percent, percent_change, ratio
 from tallyhouse.operators.aggregates import spread
 from tallyhouse.operators.timeseries import Series
@@ -22,7 +22,11 @@ CLOTHING = {"womens_sales": "Women's clothing stores", "mens_sales": "Men's clot
 
 
 def retail_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kind's yearly sales, with the change from its previous year and from its first."""
+    """Each kind's yearly sales, with the change from its previous year and from its first.
+
+    The previous year is the nearest earlier one with a report. Changes are in percent, and null where the
+    earlier figure is withheld or 0.
+    """
     reports = _reports(spark, data_dir).withColumn("sales_year", F.year("sales_month"))
     return YEARLY.totals(reports, "sales").withColumns(
         {
@@ -49,7 +53,10 @@ def retail_clothing_gap(spark: SparkSession, data_dir: str, until: dt.date = dt.
 
 
 def retail_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kind's monthly sales as a share of that month's whole market and of the kind's own year."""
+    """Each kind's monthly sales as a share of that month's whole market and of the kind's own year.
+
+    The first shows the kind's weight among all kinds, and the second its seasons. Both are in percent.
+    """
     months = _months(spark, data_dir)
     # One row per calendar month, however many kinds there are.
     market = F.broadcast(months.groupBy("sales_month").agg(F.sum("sales").alias("month_total")))
@@ -62,20 +69,28 @@ def retail_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_moving_totals(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
-    """Each kind's moving average over twelve calendar months, its sales in the year to date and in all."""
-    recent = MONTHLY.last_months(months)
-    return _months(spark, data_dir).withColumns(
-        {
-            "records_count": F.count("sales").over(recent).cast("int"),
-            "moving_avg": F.avg("sales").over(recent),
-            "sales_ytd": MONTHLY.cumulative(F.year("sales_month")),
-            "sales_cumulative": MONTHLY.cumulative(),
-        }
-    )
+    """Each kind's moving average over twelve calendar months, its sales in the year to date and in all.
+
+    A missing or withheld month shortens the average instead of pulling in an older one. `records_count`
+    says how many months it rests on.
+    """
+    series = Series([KIND], "month_no", "sales")
+    recent = series.last_periods(months)
+    figures = {
+        "records_count": F.count("sales").over(recent).cast("int"),
+        "moving_avg": F.avg("sales").over(recent),
+        "sales_ytd": series.cumulative(F.year("sales_month")),
+        "sales_cumulative": series.cumulative(),
+    }
+    numbered = _months(spark, data_dir).withColumn("month_no", month_index("sales_month"))
+    return numbered.withColumns(figures).drop("month_no")
 
 
 def retail_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kind's monthly sales against its previous reported month."""
+    """Each kind's monthly sales against its previous reported month.
+
+    Series skip months, so `prev_month` shows which one the growth refers to.
+    """
     return (
         _months(spark, data_dir)
         .withColumns({"prev_month": MONTHLY.previous_period(), "prev_month_sales": MONTHLY.previous()})
@@ -84,7 +99,11 @@ def retail_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_seasonal_comparison(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
-    """Each month against the same month of the kind's previous year, and against its mean over three years."""
+    """Each month against the same month of the kind's previous year, and against its mean over three years.
+
+    Comparing like months takes the season out of the trend. `pct_of_prior` uses as many earlier years as have
+    sales, and the last column is filled only where all of them do.
+    """
     by_season = Series([KIND, "season"], "sales_month", "sales")
     prior = by_season.rows_before(years)
     return (
@@ -106,7 +125,10 @@ def retail_seasonal_comparison(spark: SparkSession, data_dir: str, years: int =
 def retail_month_year_matrix(
     spark: SparkSession, data_dir: str, first_year: int = 1992, last_year: int = 1994
 ) -> DataFrame:
-    """Each kind's largest single report, with the months down and the years across."""
+    """Each kind's largest single report, with the months down and the years across.
+
+    Reading along a row compares the same month of successive years.
+    """
     headings = {f"sales_{year}": year for year in range(first_year, last_year + 1)}
     return (
         _reports(spark, data_dir)

@@ -17,14 +17,21 @@ from tallyhouse.plans.sales.star import LINK, Star, years
 
 
 def subcategory_sales_range(spark: SparkSession, data_dir: str, year: int = 2013) -> DataFrame:
-    """Each subcategory's line count, smallest and largest line amount and average price in one year."""
+    """Each subcategory's line count, smallest and largest line amount and average price in one year.
+
+    Lines of unknown products form a null subcategory. The average is rounded to cents.
+    """
     totals = Star.open(spark, data_dir, years(year)).totals("subcategory")
     avg_price = rounded_ratio("price_total", "price_count", 2).alias("avg_price")
     return totals.select("subcategory", "line_count", "min_sales", "max_sales", avg_price)
 
 
 def category_rolling_average(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
-    """Each category's sales by month of the year, all years pooled, smoothed over its last three such months."""
+    """Each category's sales by month of the year, all years pooled, smoothed over its last three such months.
+
+    This shows the shape of a category's season. Months without lines are skipped, and January does not reach
+    back to December.
+    """
     totals = Star.open(spark, data_dir).totals("category", order_month=F.month("order_date"))
     recent = Series(["category"], "order_month", "sales").last_rows(months)
     average = rounded_ratio(F.sum("sales").over(recent), F.count("sales").over(recent), 2)
@@ -34,7 +41,11 @@ def category_rolling_average(spark: SparkSession, data_dir: str, months: int = 3
 
 
 def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category, sold or not, with its subcategories and its share of all categorized sales."""
+    """Each category, sold or not, with its subcategories and its share of all categorized sales.
+
+    Lines of unknown or uncategorized products are not part of `overall_sales`. Shares are in percent, to one
+    decimal.
+    """
     star = Star.open(spark, data_dir)
     categories = (
         star.products.where(present("category"))
@@ -48,7 +59,11 @@ def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weakest_subcategories(spark: SparkSession, data_dir: str, year: int = 2013, quarter: int = 4) -> DataFrame:
-    """The subcategories that earned the least in their category during one quarter, ties included."""
+    """The subcategories that earned the least in their category during one quarter, ties included.
+
+    Only subcategories with a known amount in that quarter compete. `unsold_subcategories` finds those without
+    orders.
+    """
     last_month = 3 * quarter
     period = dt.date(year, last_month - 2, 1), dt.date(year, last_month, calendar.monthrange(year, last_month)[1])
     totals = Star.open(spark, data_dir, period).totals("category", "subcategory")
@@ -57,7 +72,10 @@ def weakest_subcategories(spark: SparkSession, data_dir: str, year: int = 2013,
 
 
 def subcategory_annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subcategory's yearly and accumulated sales, and its growth over its previous year with sales."""
+    """Each subcategory's yearly and accumulated sales, and its growth over its previous year with sales.
+
+    `growth_factor` is the change as a multiple of the earlier year's sales: 1.0 means that they doubled.
+    """
     totals = Star.open(spark, data_dir).totals("subcategory", order_year=F.year("order_date"))
     series = Series(["subcategory"], "order_year", "sales")
     return (
@@ -75,7 +93,10 @@ def subcategory_annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subcategory_month_pivot(spark: SparkSession, data_dir: str, year: int = 2013) -> DataFrame:
-    """Each subcategory's number of order lines in one column per month of a year."""
+    """Each subcategory's number of order lines in one column per month of a year.
+
+    Lines of unknown products form a null subcategory, so the cells add up to all lines of the year.
+    """
     totals = Star.open(spark, data_dir, years(year)).totals("subcategory", order_month=F.month("order_date"))
     return totals.groupBy("subcategory").agg(*spread("order_month", MONTH_HEADINGS, "line_count", sum_or_zero))
 
@@ -86,7 +107,10 @@ def unsold_subcategories(
     first_day: dt.date = dt.date(2011, 1, 1),
     last_day: dt.date = dt.date(2013, 12, 31),
 ) -> DataFrame:
-    """Count and list the subcategories of which no product was ordered during a period."""
+    """Count and list the subcategories of which no product was ordered during a period.
+
+    There is always exactly one row. Its list is sorted, and null if everything sold.
+    """
     star = Star.open(spark, data_dir, (first_day, last_day))
     return (
         star.products.where(present("subcategory"))

@@ -13,7 +13,11 @@ from tallyhouse.sources.tables import read_table
 
 
 def customer_retention_pivot(spark: SparkSession, data_dir: str, years: int = 3) -> DataFrame:
-    """By country and gender, the percentage of customers who order in each of the years since their first order."""
+    """By country and gender, the percentage of customers who order in each of the years since their first order.
+
+    Years count from each customer's own first order, so `yr0` is always 100. Lines without a date or a known
+    customer are ignored.
+    """
     customers = gold.customers_from_bronze(partial(read_table, spark, data_dir))
     lines = gold.business_lines(silver.clean_sales(read_table(spark, data_dir, "crm_sales_details")))
     buyers = periods_with_events(lines, "customer_id", "order_date").join(customers, "customer_id")

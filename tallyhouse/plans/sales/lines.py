@@ -18,7 +18,11 @@ SKETCH_BITS = 15
 
 
 def zero_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days between the first and the last order on which nothing was ordered."""
+    """The days between the first and the last order on which nothing was ordered.
+
+    Such a day is either a closed shop or a delivery of data that went missing. Any line counts, whatever its
+    amount.
+    """
     lines = clean_sales(read_table(spark, data_dir, "crm_sales_details"))
     return missing_days(lines, "sls_order_dt").toDF("zero_sales_date")
 
@@ -36,7 +40,10 @@ def weekend_sales(spark: SparkSession, data_dir: str, first_year: int = 2011, la
 def overdue_order_lines(
     spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2014, 3, 1), recent_days: int = 30
 ) -> DataFrame:
-    """The lines that were past due and not yet shipped on a day, how late they were, and whether newly ordered."""
+    """The lines that were past due and not yet shipped on a day, how late they were, and whether newly ordered.
+
+    A line shipped after `as_of` was still open on that day, so the report can be run for the past as well.
+    """
     today = date_literal(as_of)
     shipped = holds(F.col("sls_ship_dt") <= today)
     lines = clean_sales(read_table(spark, data_dir, "crm_sales_details"))
@@ -51,7 +58,11 @@ def overdue_order_lines(
 
 
 def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with the product version that was valid on its order date, and so the cost at that time."""
+    """Each order line with the product version that was valid on its order date, and so the cost at that time.
+
+    The product dimension knows only today's cost. A line without a valid version stays with nulls, and one
+    whose product was listed in two categories at once appears for each.
+    """
     lines = clean_sales(read_table(spark, data_dir, "crm_sales_details"))
     versions = clean_products(read_table(spark, data_dir, "crm_prd_info"))
     return join_valid_versions(

@@ -15,7 +15,10 @@ from tallyhouse.sources.tables import read_table
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current products that no order line names, with the red ones marked."""
+    """The current products that no order line names, with the red ones marked.
+
+    A line counts as a sale even if it has no date or amount.
+    """
     star = Star.open(spark, data_dir)
     products = star.products if "product_key" in star.products.columns else with_product_key(star.products)
     is_red = holds(like_any_case("product_name", "% red%")).alias("is_red")
@@ -41,7 +44,11 @@ def product_cumulative_sales(
 def product_year_pivot(
     spark: SparkSession, data_dir: str, name_like: str = "%sleeve%", first_year: int = 2012, last_year: int = 2014
 ) -> DataFrame:
-    """The sales of each product name that fits a pattern, sold or not, in one column per year."""
+    """The sales of each product name that fits a pattern, sold or not, in one column per year.
+
+    `name_like` is a LIKE pattern that ignores case. Products that share a name add up, and a year without sales
+    shows 0.
+    """
     star = Star.open(spark, data_dir, years(first_year, last_year), categories=False)
     headings = {f"sales_{year}": year for year in range(first_year, last_year + 1)}
     sold = star.lines.groupBy(LINK).agg(*spread(F.year("order_date"), headings, "sales_amount"))
@@ -54,7 +61,10 @@ def product_year_pivot(
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, year: int = 2013, ranks: int = 5) -> DataFrame:
-    """Each category's five highest average line amounts of a year, with all the product names that reach them."""
+    """Each category's five highest average line amounts of a year, with all the product names that reach them.
+
+    Averages are rounded to cents before they are ranked, so names that show the same figure share a rank.
+    """
     averages = (
         Star.open(spark, data_dir, years(year))
         .totals("category", "product_name")
@@ -72,7 +82,11 @@ def product_line_average_price(spark: SparkSession, data_dir: str, year: int = 2
 
 
 def product_name_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product names without stray white space at hyphens, their size label, and two searches for 'Red'."""
+    """Product names without stray white space at hyphens, their size label, and two searches for 'Red'.
+
+    The size label is what follows the last hyphen. One search minds case and the other does not, so it also
+    finds 'Tapered'.
+    """
     tidy = tighten_hyphens("prd_nm")
     return read_table(spark, data_dir, "crm_prd_info").select(
         "prd_id",

@@ -28,7 +28,11 @@ THOUSANDS_FROM_MIDPOINT = "(salary - 50000) * 0.001"
 
 
 def contact_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the names and email addresses that fit, do not fit or are missing for each format rule."""
+    """Count the names and email addresses that fit, do not fit or are missing for each format rule.
+
+    The rules are in `CONTACT_RULES`. They see values as stored, so padding or an accent makes a name fail those
+    that expect plain letters.
+    """
     rules = {rule: F.col(column).rlike(pattern) for rule, (column, pattern) in CONTACT_RULES.items()}
     counts = rule_counts(read_table(spark, data_dir, "employees"), rules)
     return counts.toDF("rule_name", "matched", "unmatched", "null_count")
@@ -40,7 +44,10 @@ def employee_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels, slices, positions and counts from every employee's name, as it is stored."""
+    """Labels, slices, positions and counts from every employee's name, as it is stored.
+
+    Positions count characters from 1, and only `byte_length` counts bytes.
+    """
     name = F.col("fullname")
     features = {
         "label": F.concat_ws("-", name, "job"),
@@ -78,7 +85,10 @@ def name_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_number_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roundings, divisions, logarithms and angles of x, a salary's distance from 50,000 in thousands."""
+    """Roundings, divisions, logarithms and angles of x, a salary's distance from 50,000 in thousands.
+
+    Where x is outside a function's domain the result is null, so no salary can stop the job.
+    """
     x = F.expr(THOUSANDS_FROM_MIDPOINT)
     features = {
         "x_sign": F.signum(x).cast("int"),
@@ -120,7 +130,11 @@ def pay_angle_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hire_date_features(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 5, 3)) -> DataFrame:
-    """Calendar fields, display text, tenure on a given day and coming dates from every hire date."""
+    """Calendar fields, display text, tenure on a given day and coming dates from every hire date.
+
+    Tenure counts completed months and years, and is negative for someone hired after `as_of`. `day_of_week`
+    starts with Sunday as 1.
+    """
     hired, today = F.col("hiredate"), dates.date_literal(as_of)
     features = {
         "hire_month": dates.format_date(hired, "%Y-%m"),

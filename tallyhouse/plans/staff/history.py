@@ -1,11 +1,11 @@
-"""Pay histories. Each is an array in its employee's row, so it is summarized without a shuffle."""
+"""Pay histories. Each is an array in its employee's row, so its entries are ordered without a shuffle."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import named, present
 from tallyhouse.functions.dates import whole_months
-from tallyhouse.functions.numbers import ratio, rounded_ratio
+from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.ordering import nulls_last
 from tallyhouse.operators.ranking import rank_rows
@@ -16,38 +16,35 @@ from tallyhouse.sources.tables import read_table
 def salary_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's latest pay, promotions, best raise, steadiness and pace of changes, ranked by growth.
 
-    Growth is the latest salary over the starting one. Among equals, whoever started earlier ranks higher.
+    The best raise is in percent, and the pace in whole months between changes. Growth is the latest salary
+    over the greatest of the first day; among equals, whoever started earlier ranks higher. Entries without a
+    date or a salary are ignored, and an employee who has no others gives no row.
     """
-    entries = F.col("entries")
-    latest, started = F.element_at(entries, -1)["salary"], entries[0]["change_date"]
-    starting = F.array_max(F.filter(entries, lambda entry: entry["change_date"] == started)["salary"])
-    promotions = F.filter(entries, lambda entry: equals_any_case(entry["promotion"], "Yes"))
-    months = F.aggregate("steps.months", F.lit(0).cast("bigint"), lambda total, more: total + more)
-    step_count = F.size(entries) - 1
-
-    summary = (
-        read_table(spark, data_dir, "employees")
-        .where(F.exists("salary_history", _is_usable))
-        .withColumn("entries", _entries())
-        .withColumn("steps", F.zip_with(F.slice(entries, 1, step_count), F.slice(entries, 2, step_count), _step))
-        .select(
-            "empid",
-            latest.alias("latest_salary"),
-            F.size(promotions).cast("bigint").alias("count_promo"),
-            F.array_max("steps.percent").alias("max_salary_growth"),
-            F.expr("IF(array_contains(steps.fell, true), 'N', 'Y') AS never_decreased"),
-            ratio(months, step_count).alias("avg_months_between_changes"),
-            # 26 decimals keep any two different quotients of salaries apart.
-            F.try_divide(latest.cast("decimal(23,15)"), starting).alias("growth"),
-            started.alias("started"),
-        )
-    )
+    salary = F.col("salary")
+    raise_percent = rounded_ratio((salary - F.col("before.salary")) * 100, "before.salary", 2, precision=16)
+    figures = {
+        "latest_salary": F.max_by(salary, "entry_no"),
+        "count_promo": F.count_if(equals_any_case("promotion", "Yes")),
+        "max_salary_growth": F.max(raise_percent),
+        "never_decreased": F.when(F.bool_or(salary < F.col("before.salary")), "N").otherwise("Y"),
+        "avg_months_between_changes": F.avg(whole_months("before.change_date", "change_date")),
+    }
+    starting_salary = F.max(F.when(F.col("change_date") == F.col("started"), salary))
+    # This quotient has 26 decimals, which keep any two different quotients of salaries apart.
+    growth = F.try_divide(figures["latest_salary"].cast("decimal(23,15)"), starting_salary)
+
+    changes = _pay_changes(read_table(spark, data_dir, "employees"))
+    summary = changes.groupBy("empid", "started").agg(*named(figures), growth.alias("growth"))
     ranked = rank_rows(materialize(summary), [nulls_last(-F.col("growth")), "started"], "empid")
-    return ranked.selectExpr(*summary.drop("growth", "started").columns, "rank_with_gaps AS rnk_by_growth")
+    return ranked.selectExpr("empid", *figures, "rank_with_gaps AS rnk_by_growth")
 
 
 def consecutive_raises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees whose year-end pay rose twice in a row, with when that first began and how often it did."""
+    """The employees whose year-end pay rose twice in a row, with when that first began and how often it did.
+
+    A year's pay is that of its last entry. Years without an entry are skipped, and overlapping rises each
+    count.
+    """
 
     def ends_year(entry: Column, index: Column) -> Column:
         return ~F.equal_null(F.year(entry["change_date"]), F.year(F.get("entries", index + 1)["change_date"]))
@@ -76,10 +73,14 @@ def _entries() -> Column:
     return F.sort_array(F.filter("salary_history", _is_usable))
 
 
-def _step(before: Column, after: Column) -> Column:
-    change = after["salary"] - before["salary"]
-    return F.struct(
-        rounded_ratio(change * 100, before["salary"], 2, precision=16).alias("percent"),
-        whole_months(before["change_date"], after["change_date"]).alias("months"),
-        (change < 0).alias("fell"),
+def _pay_changes(staff: DataFrame) -> DataFrame:
+    """One row per usable entry, with its `entry_no`, the entry `before` it and the day the history `started`."""
+    # A plain explode would make Spark add a filter for empty arrays, which sorts the entries twice more.
+    return (
+        staff.select("empid", _entries().alias("entries"))
+        .select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+        .where(present("entry_no"))
+        .selectExpr(
+            "empid", "entry_no", "entry.*", "get(entries, entry_no - 1) AS before", "entries[0].change_date AS started"
+        )
     )

@@ -17,7 +17,11 @@ EXPORT_SCHEMA = "sort_position bigint, empid bigint, fullname string, job string
 
 
 def staff_filter(spark: SparkSession, data_dir: str, max_salary: int = 20000) -> DataFrame:
-    """The employees who earn less than a limit, have a middling commission, or fit a profile of 2019 hires."""
+    """The employees who earn less than a limit, have a middling commission, or fit a profile of 2019 hires.
+
+    The commission must be 1,000 to 3,000 and the employee reachable by email. The profile excludes salesmen and
+    team leads, and needs an 'i' in the name or a job ending in 'er'.
+    """
     low_paid = F.col("salary") < max_salary
     on_commission = F.col("comm").between(1000, 3000) & present("email")
     fits_profile = (
@@ -50,7 +54,10 @@ def sorted_staff_export(spark: SparkSession, data_dir: str, export_dir: str | No
 
 
 def hiring_calendar(spark: SparkSession, data_dir: str, first_year: int = 2012, last_year: int = 2020) -> DataFrame:
-    """The hires of every month in a range of years. A month without any has one row named '**NONE**'."""
+    """The hires of every month in a range of years. A month without any has one row named '**NONE**'.
+
+    A plain listing would silently skip such months.
+    """
     hires = (
         read_table(spark, data_dir, "employees")
         .where(in_years("hiredate", first_year, last_year))
@@ -62,6 +69,10 @@ def hiring_calendar(spark: SparkSession, data_dir: str, first_year: int = 2012,
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each missing department and commission from the nearest lower employee id that has one."""
+    """Fill each missing department and commission from the nearest lower employee id that has one.
+
+    This completes a sheet in which a value is written only where it changes. The two columns are filled
+    independently, across gaps of any length.
+    """
     staff = read_table(spark, data_dir, "employees").select("empid", "deptid", "comm")
     return Ordered.of(staff, ["empid"]).add(filled_deptid=last_known("deptid"), filled_comm=last_known("comm")).rows

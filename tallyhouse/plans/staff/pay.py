@@ -29,7 +29,12 @@ def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_comparison(spark: SparkSession, data_dir: str, benchmark_dept: int = 2) -> DataFrame:
-    """Each salary against the manager's, the department's and the firm's average, and other departments."""
+    """Each salary against the manager's, the department's and the firm's average, and other departments.
+
+    A comparison with a missing value is false. `low_here_high_elsewhere` marks a salary that is below its own
+    department's average but above another's. The last flag means more than everyone in `benchmark_dept`, which
+    one unknown salary there rules out.
+    """
     staff = read_table(spark, data_dir, "employees")
     averages = staff.where(present("deptid")).groupBy("deptid").agg(_exact_mean("salary").alias("dept_avg"))
     benchmark = staff.where(F.col("deptid") == benchmark_dept).select("salary")
@@ -45,7 +50,11 @@ def pay_comparison(spark: SparkSession, data_dir: str, benchmark_dept: int = 2)
 
 
 def department_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, pay bands, share of the payroll and top earner of each department, and of all together."""
+    """Headcount, pay bands, share of the payroll and top earner of each department, and of all together.
+
+    The total row is called 'ALL DEPTS'. Employees without a department form a null one, and among equal top
+    salaries the lowest id wins.
+    """
     staff = read_table(spark, data_dir, "employees")
     departments = staff.groupBy(F.col("deptid").cast("string").alias("department")).agg(
         F.count("*").alias("headcount"),
@@ -67,14 +76,21 @@ def department_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_salary_colleagues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees who earn exactly as much as others in their department, and how many those are."""
+    """The employees who earn exactly as much as others in their department, and how many those are.
+
+    Peers are counted, not paired, so each employee appears once even on a pay grade that thousands share.
+    """
     staff = read_table(spark, data_dir, "employees").select("empid", "deptid", "salary")
     peers = staff.groupBy("deptid", "salary").agg(F.expr("count(*) - 1 AS peer_count")).where("peer_count > 0")
     return lookup(staff, peers, ["deptid", "salary"], "inner")
 
 
 def salary_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median salary of each department and of the whole firm."""
+    """The exact median salary of each department and of the whole firm.
+
+    Unknown salaries are ignored, and an even count gives the mean of the middle two. The firm's row is called
+    'ALL DEPTS'.
+    """
     own_and_all = F.explode(F.array(F.col("deptid").cast("string"), F.lit(ALL_DEPARTMENTS))).alias("department")
     salaries = read_table(spark, data_dir, "employees").select(own_and_all, "salary")
     return exact_median(salaries, "salary", ["department"]).selectExpr(
@@ -88,12 +104,19 @@ def nth_highest_salary(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
 
 
 def salary_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's firm-wide place by ascending salary: as a row number, and as ranks with and without gaps."""
+    """Every employee's firm-wide place by ascending salary: as a row number, and as ranks with and without gaps.
+
+    Unknown salaries come first and tie with each other. The id settles the row number among equals.
+    """
     return rank_rows(read_table(spark, data_dir, "employees").select("empid", "salary"), ["salary"], "empid")
 
 
 def payroll_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payroll of everyone hired up to each employee's first day, and the salary step from the previous id."""
+    """The payroll of everyone hired up to each employee's first day, and the salary step from the previous id.
+
+    Those hired on one day share a total, and someone without a hire date has none. The step is 0 where there is
+    no previous salary.
+    """
     staff = read_table(spark, data_dir, "employees").select("empid", "hiredate", "salary")
     # One row per calendar day, so one task can accumulate it and every task can hold it.
     by_day = (
@@ -107,7 +130,11 @@ def payroll_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_salary_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each salary with its neighbours, the ends, a running total and a centered mean, by name in its department."""
+    """Each salary with its neighbours, the ends, a running total and a centered mean, by name in its department.
+
+    The mean covers the employee and both neighbours. It and the total skip unknown salaries; the other columns
+    show them as null.
+    """
     staff = read_table(spark, data_dir, "employees").select("empid", "deptid", "salary", "fullname")
     framed = Ordered.of(staff, ["fullname", "empid"], by=["deptid"]).add(
         prev_salary=previous("salary"),

@@ -11,14 +11,21 @@ from tallyhouse.sources.tables import read_table
 
 
 def hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far below a top manager each employee is. Those whose chain never reaches one give no row."""
+    """How far below a top manager each employee is. Those whose chain never reaches one give no row.
+
+    A top manager has no manager and is at level 0. A chain fails to reach one if it names an unknown id or runs
+    in a circle.
+    """
     staff = read_table(spark, data_dir, "employees")
     levels = trace_roots(staff, "empid", "mgrid")
     return staff.join(levels, "empid").selectExpr("empid", "fullname", "mgrid", "depth AS emp_level")
 
 
 def hierarchy_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's top manager and the size of that family; null where the chain never reaches one."""
+    """Every employee's top manager and the size of that family; null where the chain never reaches one.
+
+    A family includes its top. `is_boss` marks the tops who have at least one report.
+    """
     staff = read_table(spark, data_dir, "employees")
     families = with_group_measures(trace_roots(staff, "empid", "mgrid"), ["root"], family_size=F.count("*"))
     is_boss = holds(F.expr("depth = 0 AND family_size > 1")).alias("is_boss")
@@ -28,7 +35,10 @@ def hierarchy_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each manager with the number and the names of their direct reports."""
+    """Each manager with the number and the names of their direct reports.
+
+    The names are listed in full, by id. A manager id that belongs to no employee gives no row.
+    """
     staff = read_table(spark, data_dir, "employees")
     teams = ordered_list(staff.where(present("mgrid")), ["mgrid"], "fullname", "empid")
     managers = staff.selectExpr("empid AS manager_id", "fullname AS manager_name")

@@ -16,7 +16,11 @@ from tallyhouse.sources.tables import read_table
 
 
 def year_end_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each December 31 of every term, and one with a null `year_end` for a term without any."""
+    """One row for each December 31 of every term, and one with a null `year_end` for a term without any.
+
+    These are the records behind year-end retention. `period` is the whole years from the member's first term to
+    the start of this one.
+    """
     terms = read_table(spark, data_dir, "legislator_terms").where(present("id_bioguide", "term_start"))
     year_end = F.make_date("year", F.lit(12), F.lit(31)).alias("year_end")
     return (
@@ -58,13 +62,20 @@ def terms_ending_soon(
 
 
 def members_in_office_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of open terms and of distinct members in office on every calendar day."""
+    """The number of open terms and of distinct members in office on every calendar day.
+
+    The two differ where a member's terms overlap or were recorded twice. Terms without an end, or ending before
+    they start, are ignored.
+    """
     terms = read_table(spark, data_dir, "legislator_terms")
     return daily_coverage(terms, "id_bioguide", "term_start", "term_end").toDF("calendar_date", "open_terms", "members")
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish `date_dim`: weekday, month-end, leap-year and Friday 13th facts for the years in which terms start."""
+    """Publish `date_dim`: weekday, month-end, leap-year and Friday 13th facts for the years in which terms start.
+
+    It has one row for every day of those years, so a join to it reveals the days that other tables lack.
+    """
     days = date_dimension(read_table(spark, data_dir, "legislator_terms"), "term_start")
     return TableStore(spark, store_dir).publish("date_dim", days)
 

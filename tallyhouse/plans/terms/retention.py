@@ -12,11 +12,17 @@ from tallyhouse.sources.tables import read_table
 def member_first_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each member first took office and the state that they did it for."""
     terms = read_table(spark, data_dir, "legislator_terms").where(present("id_bioguide", "term_start"))
-    return terms.groupBy("id_bioguide").agg(F.min("term_start").alias("first_term"), _first_state().alias("first_state"))
+    return terms.groupBy("id_bioguide").agg(
+        F.min("term_start").alias("first_term"), _first_state().alias("first_state")
+    )
 
 
 def retention_by_term_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of members who start a term in each whole year after their first."""
+    """The share of members who start a term in each whole year after their first.
+
+    The curve dips in years when nobody stands for election. `retention_in_office` avoids that. Shares are
+    fractions, and period 0 has 1.
+    """
     terms = read_table(spark, data_dir, "legislator_terms")
     return retention(periods_with_events(terms, "id_bioguide", "term_start"))
 
@@ -30,7 +36,11 @@ def retention_in_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_by_entry_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-end retention of the cohorts that entered in each year and in each century."""
+    """Year-end retention of the cohorts that entered in each year and in each century.
+
+    `cohort_kind` says which of the two a row is, and each member is in one cohort of each kind. The years 1900
+    to 1999 are century 20.
+    """
     entered = _members(spark, data_dir).withColumns({"year": F.year("first_day"), "century": century("first_day")})
     in_both = entered.unpivot("periods", ["year", "century"], "cohort_kind", "cohort")
     return retention(in_both, ["cohort_kind", "cohort"])

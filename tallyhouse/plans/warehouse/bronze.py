@@ -62,7 +62,11 @@ def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_customer_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load_id: str = "branch_extract"
 ) -> DataFrame:
-    """Bulk load the customer feed, uncleaned, into a stored copy of `crm_cust_info` by way of a stage table."""
+    """Bulk load the customer feed, uncleaned, into a stored copy of `crm_cust_info` by way of a stage table.
+
+    The table gets all of the feed or none of it. Give each delivery its own `load_id`: repeating one adds
+    nothing.
+    """
     store = TableStore(spark, store_dir)
     working_copy(store, data_dir, "crm_cust_info")
     return append_through_stage(store, _parse_feed(spark, data_dir, "crm_cust_info"), "crm_cust_info", load_id)

@@ -38,17 +38,26 @@ def bronze_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the missing and the repeated key values of every bronze table."""
+    """List the missing and the repeated key values of every bronze table.
+
+    Null, empty text and 0 all count as missing, because the load turns an empty field into one of them.
+    """
     return stack(_of_table(name, key_problems(read_table(spark, data_dir, name), key)) for name, key in KEYS.items())
 
 
 def bronze_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the padded, blank and control-character values in every bronze text column."""
+    """Count the padded, blank and control-character values in every bronze text column.
+
+    Such values look right on screen but fail to join or group.
+    """
     return stack(_of_table(name, text_profile(read_table(spark, data_dir, name))) for name in BRONZE_SCHEMAS)
 
 
 def bronze_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each distinct value of the coded bronze columns with its bytes, which exposes hidden characters."""
+    """Show each distinct value of the coded bronze columns with its bytes, which exposes hidden characters.
+
+    Use it to see whether the silver layer's code tables still cover what the sources send.
+    """
     return stack(
         _of_table(name, value_domains(read_table(spark, data_dir, name), columns))
         for name, columns in CODED_COLUMNS.items()
@@ -56,7 +65,10 @@ def bronze_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the bronze rows that pass, fail or cannot be judged by each range, order and format rule."""
+    """Count the bronze rows that pass, fail or cannot be judged by each range, order and format rule.
+
+    A row cannot be judged if a column that the rule reads is null. The three counts add up to the table's rows.
+    """
     rules = {
         "crm_prd_info": {
             "cost_positive": F.expr("prd_cost > 0"),
@@ -74,7 +86,10 @@ def bronze_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order lines that name a product or a customer which the silver layer does not know."""
+    """List the order lines that name a product or a customer which the silver layer does not know.
+
+    These lines get a null key in the fact. A line that names no product or customer at all is not an orphan.
+    """
     products = silver.newest_products(read_table(spark, data_dir, "crm_prd_info"))
     customers = silver.clean_customers(read_table(spark, data_dir, "crm_cust_info"))
     lines = read_table(spark, data_dir, "crm_sales_details")
@@ -90,7 +105,11 @@ def sales_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each faulty combination of amount, quantity and price with the repair that silver would make."""
+    """List each faulty combination of amount, quantity and price with the repair that silver would make.
+
+    A combination is sound if all three are positive and the amount is quantity times price. `row_count` says
+    how many lines have it.
+    """
     sound = F.expr(f"sls_quantity > 0 AND sls_price > 0 AND {AMOUNT_MATCHES}")
     faulty = read_table(spark, data_dir, "crm_sales_details").where(~holds(sound))
     return (

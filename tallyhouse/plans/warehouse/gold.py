@@ -174,7 +174,11 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
 def gold_dim_customers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: dt.date = silver.AS_OF
 ) -> DataFrame:
-    """Publish the customer dimension: CRM customers with dense keys and the ERP's birth date and country."""
+    """Publish the customer dimension: CRM customers with dense keys and the ERP's birth date and country.
+
+    Keys run from 1 by customer id. The CRM's gender stands unless it is 'NA'. Where the ERP lists a customer
+    several times, each attribute takes its greatest known value.
+    """
     dimension = customer_dimension(
         silver.clean_customers(read_table(spark, data_dir, "crm_cust_info")),
         silver.clean_erp_customers(read_table(spark, data_dir, "erp_cust"), as_of),
@@ -184,7 +188,11 @@ def gold_dim_customers(
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish the product dimension: each product's current version with a dense key and its category."""
+    """Publish the product dimension: each product's current version with a dense key and its category.
+
+    Keys run from 1 by start date and product number. A product whose category is unknown stays, with nulls
+    there.
+    """
     dimension = product_dimension(
         silver.newest_products(read_table(spark, data_dir, "crm_prd_info")),
         silver.clean_categories(read_table(spark, data_dir, "erp_px_cat")),

@@ -153,29 +153,47 @@ def load_silver(
 
 
 def silver_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the silver customers: the newest record of each, trimmed and decoded."""
+    """Rebuild the silver customers: the newest record of each, trimmed and decoded.
+
+    Records without an id are dropped, and an unknown code becomes 'NA'. All of a customer's values come from
+    one record.
+    """
     return _refresh("crm_cust_info", TableStore(spark, store_dir), data_dir)
 
 
 def silver_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the silver product versions, each valid until the day before the next."""
+    """Rebuild the silver product versions, each valid until the day before the next.
+
+    The source's key is split into `cat_id` and the product number that order lines use. The current version has
+    no end.
+    """
     return _refresh("crm_prd_info", TableStore(spark, store_dir), data_dir)
 
 
 def silver_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the silver order lines, with real dates and repaired amounts and prices."""
+    """Rebuild the silver order lines, with real dates and repaired amounts and prices.
+
+    No line is dropped. A number that names no day becomes null, the amount becomes quantity times price, and a
+    price that is not positive is worked back from the recorded amount.
+    """
     return _refresh("crm_sales_details", TableStore(spark, store_dir), data_dir)
 
 
 def silver_erp_customers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    """Rebuild the silver ERP customers, with conformed ids and genders and no future birth dates."""
+    """Rebuild the silver ERP customers, with conformed ids and genders and no future birth dates.
+
+    An id loses its 'NAS' prefix, which makes it the CRM's customer number.
+    """
     return _refresh("erp_cust", TableStore(spark, store_dir), data_dir, as_of)
 
 
 def silver_erp_locations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the silver customer locations, with conformed ids and one spelling per known country."""
+    """Rebuild the silver customer locations, with conformed ids and one spelling per known country.
+
+    An id loses its hyphens, which makes it the CRM's customer number. A blank country becomes 'NA'.
+    """
     return _refresh("erp_loc", TableStore(spark, store_dir), data_dir)
 
 

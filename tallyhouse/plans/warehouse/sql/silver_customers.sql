@@ -1,5 +1,6 @@
 SELECT cust_id, cust_key, trim(cust_firstname, ' ') AS cust_firstname, trim(cust_lastname, ' ') AS cust_lastname,
-       coalesce(MAP {'m': 'Married', 's': 'Single'}[lower(trim(cust_marital_status, ' '))], 'NA') AS cust_marital_status,
+       coalesce(MAP {'m': 'Married', 's': 'Single'}[lower(trim(cust_marital_status, ' '))], 'NA')
+           AS cust_marital_status,
        coalesce(MAP {'f': 'Female', 'm': 'Male'}[lower(trim(cust_gender, ' '))], 'NA') AS cust_gender,
        cust_create_date
 FROM (

@@ -12,13 +12,13 @@ def parse_documents(df: DataFrame, schema: str, text: str = "line") -> DataFrame
 
     It is null unless the text is exactly one complete value of that kind. On its own, `from_json`
     keeps the first fields of a line that was cut off, ignores trailing text and takes an object for an
-    array. So the text is put inside an envelope whose last field is reached only after a whole value.
+    array. So the text becomes the only item of a list, in an envelope whose last field follows that list.
     """
-    envelope = F.concat(F.lit(f'{{"{DOCUMENT}":'), text, F.lit(',"_reached_end":true}'))
-    parsed = F.from_json(envelope, f"{DOCUMENT} {schema}, _reached_end boolean", STRICT_JSON)
+    envelope = F.concat(F.lit('{"_items":['), text, F.lit('],"_reached_end":true}'))
+    parsed = F.from_json(envelope, f"_items array<{schema}>, _reached_end boolean", STRICT_JSON)
     # Filters cannot be pushed below a generator, so each line is parsed once however it is used.
     opened = df.select("*", F.inline_outer(F.array(parsed)))
-    return opened.withColumn(DOCUMENT, F.when(F.col("_reached_end"), F.col(DOCUMENT))).drop("_reached_end")
+    return opened.select(*df.columns, F.expr("IF(_reached_end AND size(_items) = 1, _items[0], NULL)").alias(DOCUMENT))
 
 
 def objects(parsed: DataFrame) -> DataFrame:

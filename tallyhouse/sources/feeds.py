@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import broadcast_if_small, materialize
 from tallyhouse.sources.tables import read_table
 
 UPLOADS = "uploads"
@@ -35,9 +35,9 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 
     A large file is read as many blocks in parallel. Lines get consecutive ids within their block, and
     the line counts of the earlier blocks turn those into line numbers. `encoding` must keep ASCII as
-    it is, like ISO-8859-1.
+    it is, like ISO-8859-1. Bytes that are not valid UTF-8 become the replacement character.
     """
-    text = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    text = F.make_valid_utf8("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         .select("file_name", "block", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(blocks, ["file_name", "block"]).select("file_name", line_no, "line")
+    return lines.join(broadcast_if_small(blocks), ["file_name", "block"]).select("file_name", line_no, "line")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.store import TableStore
 
+COMPACT_AFTER = 16
+
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, which each batch inserts or updates.
 
-    A batch stores only the keys that it touches, and a read merges them with what was there. So the cost of
-    a batch does not grow with the table, and executors hold no state however late a row may come. Every
-    `compact_after` batches the merged table is written out.
+    The table is the only state, so executors hold none and no row is ever too late. Rewriting a large table
+    for every small batch would be wasteful. It may therefore consist of up to `compact_after` parts, which a
+    read merges, before the next batch rewrites it as one. With 1, every batch does.
     """
 
     store: TableStore
@@ -27,17 +29,21 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     """Reduces table rows to one per key. Neither their order nor merging in several steps may matter."""
 
-    compact_after: int = 16
+    compact_after: int = COMPACT_AFTER
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.merge(self.store.read(self.name))
+        stored = self.store.read(self.name)
+        parts = {file.rpartition("/")[0] for file in stored.inputFiles()}
+        return self.merge(stored) if len(parts) > 1 else stored
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, all or nothing. A batch that is already stored changes nothing."""
-        self.store.append(self.name, self.summarize(batch), f"batch_{batch_id}")
-        if len(self.store.live_folders(self.name)) > self.compact_after:
-            self.store.replace(self.name, self.read(), f"compaction_{batch_id}")
+        rows, change_id = self.summarize(batch), f"batch_{batch_id}"
+        if len(self.store.live_folders(self.name)) < self.compact_after:
+            self.store.append(self.name, rows, change_id)
+        else:
+            self.store.replace(self.name, self.merge(rows.unionByName(self.store.read(self.name))), change_id)
 
     def fed_by(self, arrivals: DataFrame) -> DataStreamWriter:
         """A writer that upserts each batch of a stream. Its progress is saved with the table."""

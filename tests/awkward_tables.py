@@ -5,6 +5,7 @@ Everything here is made up for the tests, including the names, addresses and cor
 
 import json
 import random
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,151 +13,304 @@ from tests.support import upload
 
 NAN = float("nan")
 INT_MAX = 2**31 - 1
-NAMES = ["Ann Lee", "ann lee", " Ann", "Ann ", "", "Émile Ørn", "Ida van Oos", "R2 D2", 'a,"b"', "🙂e", "O\tK", "Una\n"]
-NAMES += ["back\\slash", "\\N", "two\r\nlines", "NA", "x 12.5kg"]
+NAMES = [
+    *["Ann Lee", "ann lee", " Ann", "Ann ", "", "Émile Ørn", "Ida van Oos", "R2 D2", "NA", "x 12.5kg"],
+    *['a,"b"', "🙂e", "O\tK", "Una\n", "back\\slash", "\\N", "two\r\nlines"],
+]
 PRODUCT_NUMBERS = ["P1", "P2", "P3", "p1", "", "P4 "]
 CUSTOMER_NUMBERS = ["K1", "K2", "K3", "k1", "K4", ""]
-DAYS = [date(2011, 2, 28), date(2012, 2, 29), date(2013, 2, 28), date(2013, 3, 1), date(2019, 12, 31), date(2026, 5, 2)]
-DAY_NUMBERS = [20110101, 20111231, 20120229, 20120630, 20130228, 20130301, 20131005, 20131231, 20140130, 20140301]
-DAY_NUMBERS += [20140302, 20130229, 20131301, 20130100, 20130431, 0, -20130101, 2013011, 201301011]
-AMOUNTS = [Decimal(text) for text in "0 0.01 -0.05 250 250 1000 3000 19999.99 49000 49995 50000 50005 99999999.99".split()]
+DAYS = [date.fromisoformat(day) for day in "2011-02-28 2012-02-29 2013-02-28 2013-03-01 2019-12-31 2026-05-02".split()]
+DAY_NUMBERS = [
+    *[20110101, 20111231, 20120229, 20120630, 20130228, 20130301, 20131005, 20131231, 20140130, 20140301, 20140302],
+    *[20130229, 20131301, 20130100, 20130431, 0, -20130101, 2013011, 201301011],
+]
+AMOUNTS = list(map(Decimal, "0 0.01 -0.05 250 250 1000 3000 19999.99 49000 49995 50000 50005 99999999.99".split()))
 
+Tables = dict[str, list[tuple]]
 
-def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of every input table, by name."""
-    pick = random.Random(seed)
 
-    def some(values):
-        return None if pick.random() < 0.12 else pick.choice(values)
+class Draw(random.Random):
+    """Makes rows by picking each column's value from a short list, so that values often meet."""
+
+    def value(self, values: Sequence):
+        """One of the values, or now and then null."""
+        return None if self.random() < 0.12 else self.choice(values)
+
+    def rows(self, count: int, **columns: Sequence) -> list[tuple]:
+        """`count` rows, followed by copies of some."""
+        drawn = [tuple(map(self.value, columns.values())) for _ in range(count)]
+        return drawn + self.choices(drawn, k=count // 5)
+
+    def keyed_rows(self, keys: Iterable[int], **columns: Sequence) -> list[tuple]:
+        """One row for each key, which is its first column."""
+        return [(key, *map(self.value, columns.values())) for key in keys]
+
+    def csv_feed(self, feed: str, count: int, *columns: Sequence, ending: str = "\r") -> list[tuple]:
+        """Two files in which some lines are blank, cut off, too long or repeated."""
+        lines = [",".join(str(self.choice(values)) for values in columns) for _ in range(count)]
+        lines = [self.choices([line, "", line[: len(line) // 2], f"{line},extra"], [12, 1, 1, 1])[0] for line in lines]
+        lines = [line + ending for line in lines + lines[:3]]
+        return upload(feed, "header", *lines[:5]) + upload(feed, "header", *lines[5:], "", file="b")
+
+    def documents(self, count: int, **fields: Sequence) -> list[dict]:
+        """JSON objects in which some fields are null or absent."""
+        return [
+            {name: self.choice([*values, *values, None]) for name, values in fields.items() if self.random() < 0.9}
+            for _ in range(count)
+        ]
+
+    def json_feed(self, feed: str, values: list) -> list[tuple]:
+        """One line per value, followed by repeated, padded and broken ones."""
+        lines = [json.dumps(value, ensure_ascii=self.random() < 0.5) for value in values]
+        wrong_kind = "{}" if isinstance(values[0], list) else f"[{lines[0]}]"
+        cut_off = [lines[0][:-1], lines[1][: len(lines[1]) // 2]]
+        overlong = [lines[2] + tail for tail in (" x", ', "more": 1', "}")]
+        return upload(feed, *lines, lines[0], f" {lines[1]}\r", *cut_off, *overlong, wrong_kind, "", "null", "7")
 
-    def rows(count, *columns):
-        drawn = [tuple(some(values) for values in columns) for _ in range(count)]
-        return drawn + pick.choices(drawn, k=count // 5)
 
-    def keyed(keys, *columns):
-        return [(key, *(some(values) for values in columns)) for key in keys]
+def awkward_tables(seed: int) -> Tables:
+    """The rows of every input table, by name."""
+    draw = Draw(seed)
+    tables = {"uploads": _csv_feeds(draw) + _json_feeds(draw)}
+    for subject in (_warehouse, _leads, _retail, _terms, _staff, _order_book, _events):
+        tables |= subject(draw)
+    return tables
 
-    def history():
-        entries = rows(pick.randrange(1, 8), [*DAYS, date(2012, 1, 31)], AMOUNTS[:-1], ["Yes", "yes", "No", "Yes "])
-        return [None if pick.random() < 0.05 else entry for entry in entries]
 
+def _warehouse(draw: Draw) -> Tables:
     starts = [datetime(2010, 1, 1), datetime(2012, 2, 29), datetime(2012, 2, 29, 9), datetime(2013, 3, 1, 23, 59)]
     product_keys = [f"{category}-{number}" for category in ("AA-BB", "AA-CC", "ZZ-ZZ") for number in PRODUCT_NUMBERS]
-    product_names = ["Long Sleeve - Red", "SLEEVE -\tred- L", "Tapered", "Cap  Red", "a - - b", "-", "", "na"]
-    buyers = ["Acme", "ACME", "acme ", "Café", "CAFÉ", "Bolt", "Cog", "Dyno", ""]
-    sellers = ["Sam", "sam", "Kim", "Lou"]
-    lead_days = [date(2021, 1, 1), date(2021, 1, 8), date(2021, 1, 9), date(2021, 3, 31), date(2022, 1, 5)]
-    months = [date(year, month, day) for year in (1992, 1993, 1994, 1996, 2019) for month, day in ((1, 1), (2, 9), (12, 1))]
-    term_days = [date(1899, 12, 31), date(1900, 1, 1), date(1904, 2, 29), date(1905, 2, 28), date(1905, 3, 1)]
-    term_days += [date(1905, 12, 30), date(1905, 12, 31), date(1911, 6, 1)]
-    order_times = [datetime(1998, 12, 31, 23, 59, 59), datetime(1999, 1, 1), datetime(2000, 1, 1), datetime(2001, 1, 1)]
-    event_times = [datetime(2024, 1, 31, 23, 59, 59, micro) for micro in (0, 1, 999999)] + [datetime(2018, 11, 4, 0, 30)]
     integers = [0, 1, 2, 3, 5, 6, 10, -5, -1, 1_000_000]
+    order_lines = draw.rows(
+        400,
+        sls_ord_num=["S1", "S2", "S2 ", ""],
+        sls_prd_key=[*PRODUCT_NUMBERS, "P9"],
+        sls_cust_id=range(14),
+        sls_order_dt=DAY_NUMBERS,
+        sls_ship_dt=DAY_NUMBERS,
+        sls_due_dt=DAY_NUMBERS,
+        sls_sales=integers,
+        sls_quantity=integers,
+        sls_price=integers,
+    )
     return {
-        "crm_cust_info": rows(60, range(12), CUSTOMER_NUMBERS, NAMES, NAMES, ["M", " s ", "x", ""], ["F", "m ", "M\t"], DAYS),
-        "crm_prd_info": rows(
-            90, range(6), [*product_keys, "AA", "AA-BB-UNSOLD"], product_names, [0, -1, 7], ["M", "r ", "T", "?"], starts, starts
+        "crm_cust_info": draw.rows(
+            60,
+            cust_id=range(12),
+            cust_key=CUSTOMER_NUMBERS,
+            cust_firstname=NAMES,
+            cust_lastname=NAMES,
+            cust_marital_status=["M", " s ", "x", ""],
+            cust_gender=["F", "m ", "M\t"],
+            cust_create_date=DAYS,
         ),
-        "crm_sales_details": [
-            *rows(400, ["S1", "S2", "S2 ", ""], [*PRODUCT_NUMBERS, "P9"], range(14), *[DAY_NUMBERS] * 3, *[integers] * 3),
-            ("S9", "P1", 1, 20130301, 0, 0, INT_MAX, 2, -INT_MAX - 1),
-        ],
-        "erp_cust": rows(14, ["K1", "NASK1", "nasK2", "NASNASK3", "NAS", ""], DAYS, ["F\r", " male \r", "\rM", "", "x"]),
-        "erp_loc": rows(14, ["K-1", "K--2", "K3", "-"], ["DE\r", "u s a", "United Kingdom\r", " \r", "Île Bleue", "Austria"]),
-        "erp_px_cat": rows(8, ["AA_BB", "AA_CC", "QQ_QQ", ""], ["Gear", "Wear"], ["Hats", "Maps", "Oars"], ["Yes\r", " No"]),
-        "leads": rows(30, range(9), buyers, ["Law"], ["Ely", "Ayr", "Io", ""], ["N", "ALL STATES"], [1], "EW", sellers, lead_days),
-        "lead_sales": [
-            *rows(80, [1], buyers, sellers, ["Envelopes", "LETTERHEAD", "copy paper", "Copy Paper "], lead_days, AMOUNTS),
-            (1, "Loyal", "Sam", "Copy Paper", None, None),
-            (1, "Acme", "Sam", "Pens", date(2023, 7, 1), None),
-        ],
-        "retail_sales": rows(
-            150, [*months, date(2019, 12, 2)], ["Women's clothing stores", "Men's clothing stores", "Toys", ""], [0, 0, 5, -5, 70]
+        "crm_prd_info": draw.rows(
+            90,
+            prd_id=range(6),
+            prd_key=[*product_keys, "AA", "AA-BB-UNSOLD"],
+            prd_nm=["Long Sleeve - Red", "SLEEVE -\tred- L", "Tapered", "Cap  Red", "a - - b", "-", "", "na"],
+            prd_cost=[0, -1, 7],
+            prd_line=["M", "r ", "T", "?"],
+            prd_start_dt=starts,
+            prd_end_date=starts,
         ),
-        "legislator_terms": rows(70, "ABCDEFGHIJKLMNOPab", term_days, term_days, ["AK", "ZZ", ""], ["F", "M", "f"]),
-        "employees": keyed(
-            range(-3, 140, 1),
-            NAMES,
-            ["a@b.example.COM", "a1@b.example", "a@b.com\n", "@", ""],
-            ["SALESMAN", "salesman", "Salesman ", "Team Lead", "Welder", ""],
-            [-1, 0, 1, 1, 1, 2, 10, *range(20, 26)],
-            AMOUNTS,
-            AMOUNTS,
-            DAYS,
-            range(-5, 40),
-            [[], *(history() for _ in range(60))],
+        "crm_sales_details": [*order_lines, ("S9", "P1", 1, 20130301, 0, 0, INT_MAX, 2, -INT_MAX - 1)],
+        "erp_cust": draw.rows(
+            14, cid=["K1", "NASK1", "nasK2", "NASNASK3", "NAS", ""], bdate=DAYS, gen=["F\r", " male \r", "\rM", "", "x"]
         ),
-        "orders": keyed(range(0, 160, 2), range(16), ["P", "F", "p"], [NAN, 0.0, -1.5, 9.25, 9.25, 1e9], order_times, ["1-URGENT"]),
-        "lineitem": keyed(
-            pick.choices(range(170), k=200), range(6), range(6), [1, 2], [NAN, 1.0, 2.0], *[[1.0]] * 3, "N", "O", order_times
+        "erp_loc": draw.rows(
+            14,
+            cid=["K-1", "K--2", "K3", "-"],
+            cntry=["DE\r", "u s a", "United Kingdom\r", " \r", "Île Bleue", "Austria"],
         ),
-        "customer": keyed(range(1, 20), NAMES, range(5), [NAN, 1999.99, 2000.0, 3000.0, 3000.01], ["MACHINERY", "OTHER"]),
-        "part": keyed(range(1, 30), NAMES, ["B"], ["big", "Big", "small"], [1], [NAN, 2.5]),
-        "supplier": keyed(range(4), NAMES, [1], [1.0]),
-        "nation": [(key, f"NATION_{key}", 0) for key in range(4)],
-        "events": keyed(
-            pick.choices(range(40), k=300),
-            event_times,
-            [1, 1, 1, *range(2, 9)],
-            ["error", "purchase", "Error", ""],
-            [1.0],
-            ['{"k": 1}', '{"k": null}', "{}", '{"k": 1', "[]", ""],
+        "erp_px_cat": draw.rows(
+            8,
+            id=["AA_BB", "AA_CC", "QQ_QQ", ""],
+            cat=["Gear", "Wear"],
+            subcat=["Hats", "Maps", "Oars"],
+            maintenance=["Yes\r", " No"],
         ),
-        "documents": keyed(range(12), ["", ",", "a,,b ,\nc,", "no comma", "🙂,é"], ["en"], ["web"], [1]),
-        "uploads": _uploads(pick),
     }
 
 
-def _uploads(pick: random.Random) -> list[tuple]:
-    def csv(feed, count, *columns, ending="\r"):
-        lines = [",".join(str(pick.choice(values)) for values in columns) for _ in range(count)]
-        lines = [pick.choices([line, "", line[: len(line) // 2], line + ",extra"], [12, 1, 1, 1])[0] for line in lines]
-        lines = [line + ending for line in lines + lines[:3]]
-        return upload(feed, "header", *lines[:5]) + upload(feed, "header", *lines[5:], "", file="b")
+def _leads(draw: Draw) -> Tables:
+    buyers = ["Acme", "ACME", "acme ", "Café", "CAFÉ", "Bolt", "Cog", "Dyno", ""]
+    sellers = ["Sam", "sam", "Kim", "Lou"]
+    days = [date(2021, 1, 1), date(2021, 1, 8), date(2021, 1, 9), date(2021, 3, 31), date(2022, 1, 5)]
+    leads = draw.rows(
+        30,
+        cust_id=range(9),
+        cust_name=buyers,
+        sector=["Law"],
+        city=["Ely", "Ayr", "Io", ""],
+        state=["N", "ALL STATES"],
+        postal_code=[1],
+        region=["E", "W"],
+        sp_assigned=sellers,
+        lead_date=days,
+    )
+    sales = draw.rows(
+        80,
+        cust_id=[1],
+        cust_name=buyers,
+        sp_assigned=sellers,
+        category=["Envelopes", "LETTERHEAD", "copy paper", "Copy Paper "],
+        order_date=days,
+        sales_amt=AMOUNTS,
+    )
+    sales += [(1, "Loyal", "Sam", "Copy Paper", None, None), (1, "Acme", "Sam", "Pens", date(2023, 7, 1), None)]
+    return {"leads": leads, "lead_sales": sales}
 
-    def document(**fields):
-        chosen = {name: pick.choice([*values, *values, None]) for name, values in fields.items()}
-        return {name: value for name, value in chosen.items() if pick.random() < 0.9}
 
-    def documents(feed, values):
-        lines = [json.dumps(value, ensure_ascii=pick.random() < 0.5) for value in values]
-        wrong_kind = "{}" if isinstance(values[0], list) else f"[{lines[0]}]"
-        damaged = [lines[0][:-1], lines[1][: len(lines[1]) // 2], lines[2] + " x", wrong_kind, "", "null", "7"]
-        return upload(feed, *lines, lines[0], f" {lines[1]}\r", *damaged)
+def _retail(draw: Draw) -> Tables:
+    months = [date(year, *day) for year in (1992, 1993, 1994, 1996, 2019) for day in ((1, 1), (2, 9), (12, 1))]
+    reports = draw.rows(
+        150,
+        sales_month=[*months, date(2019, 12, 2)],
+        kind_of_business=["Women's clothing stores", "Men's clothing stores", "Toys", ""],
+        sales=[0, 0, 5, -5, 70],
+    )
+    return {"retail_sales": reports}
 
-    numbers = [1, 2, 3, " 4 ", "-5", "007", "", "+6", "1.0", "x", "٣", 2**31, 2**63]
-    days = ["2012-02-29", " 2013-03-01", "2010-01-01", "2013-02-29", "2013-3-1", "0000-00-00", "2013-03-01 10:00:00", ""]
-    times = ["2021-01-01 15:48:00", "2021-02-30 10:00:00", "2021-01-01 24:00:00", "2021-01-01 1:00:00", "2018-11-04 00:30:00"]
-    points = ["'POINT(45.100000 -2.300000)'", "POINT(10 0.000001)", "'POINT(1  2)'", "'point(1 2)'", "'POINT(1. 2)'", ""]
-    accident_ids = [*range(40), "007", "-1", " 8", "", "9" * 19]
-    comments = [[], [document(user=NAMES, text=NAMES) for _ in range(3)], [{}]]
-    return [
-        *csv("crm_cust_info", 30, numbers, CUSTOMER_NUMBERS, ["Ann ", ""], ["Lee"], "MS?", "Fm?", days),
-        *csv("crm_prd_info", 30, numbers, ["AA-BB-P1", "AA-CC-P1", "AA-BB-P2", "AA"], ["Cap"], numbers, ["M ", ""], days, days),
-        *csv("crm_sales_details", 60, ["S1"], PRODUCT_NUMBERS, numbers, *[DAY_NUMBERS] * 3, *[numbers] * 3),
-        *csv("erp_cust", 12, ["NASK1", "K2"], days, ["F", "Male", ""]),
-        *csv("erp_loc", 12, ["K-1", "K-3"], ["DE", "", "Costa Lumera"]),
-        *csv("erp_px_cat", 8, ["AA_BB", "AA_CC"], ["Gear"], ["Hats", "Maps"], ["Yes", "No "]),
-        *csv("targets", 20, ["Sam", "Kim", "Idle", "", " Lou"], ["0", "10.5", "99999999.99", "100000000", "1.234", "-1", "n/a"]),
-        *csv("accidents", 60, accident_ids, times, *"abc", ["Minor", ""], points, *"def", numbers, *"1ghi2jkl", ending=""),
-        *documents(
-            "people",
-            [[document(id=range(30), first_name=NAMES, last_name="AB", email=["a@b.example"], extra=[[1]]) for _ in range(12)]
-             for _ in range(4)] + [[], [{"first_name": "Zed"}, {"id": None}, {"last_name": "A"}]],
+
+def _terms(draw: Draw) -> Tables:
+    days = [
+        *[date(1899, 12, 31), date(1900, 1, 1), date(1904, 2, 29), date(1905, 2, 28), date(1905, 3, 1)],
+        *[date(1905, 12, 30), date(1905, 12, 31), date(1911, 6, 1)],
+    ]
+    terms = draw.rows(
+        70, id_bioguide="ABCDEFGHIJKLMNOPab", term_start=days, term_end=days, state=["AK", "ZZ", ""], gender="FMf"
+    )
+    return {"legislator_terms": terms}
+
+
+def _staff(draw: Draw) -> Tables:
+    def history() -> list[tuple | None]:
+        entries = draw.rows(
+            draw.randrange(1, 8),
+            change_date=[*DAYS, date(2012, 1, 31)],
+            salary=AMOUNTS[:-1],
+            promotion=["Yes", "yes", "No", "Yes "],
+        )
+        return [None if draw.random() < 0.05 else entry for entry in entries]
+
+    employees = draw.keyed_rows(
+        range(-3, 140),
+        fullname=NAMES,
+        email=["a@b.example.COM", "a1@b.example", "a@b.com\n", "@", ""],
+        job=["SALESMAN", "salesman", "Salesman ", "Team Lead", "Welder", ""],
+        deptid=[-1, 0, 1, 1, 1, 2, 10, *range(20, 26)],
+        salary=AMOUNTS,
+        comm=AMOUNTS,
+        hiredate=DAYS,
+        mgrid=range(-5, 40),
+        salary_history=[[], *(history() for _ in range(60))],
+    )
+    return {"employees": employees}
+
+
+def _order_book(draw: Draw) -> Tables:
+    times = [datetime(1998, 12, 31, 23, 59, 59), datetime(1999, 1, 1), datetime(2000, 1, 1), datetime(2001, 1, 1)]
+    return {
+        "orders": draw.keyed_rows(
+            range(0, 160, 2),
+            o_custkey=range(16),
+            o_orderstatus=["P", "F", "p"],
+            o_totalprice=[NAN, 0.0, -1.5, 9.25, 9.25, 1e9],
+            o_orderdate=times,
+            o_orderpriority=["1-URGENT"],
         ),
-        *documents(
-            "quotes",
-            [[document(_id=range(5), quantity=[0, 2, -3], price=[5, -5, 2**33], targetPrice=[9, 10]) for _ in range(12)]
-             for _ in range(4)],
+        "lineitem": draw.keyed_rows(
+            draw.choices(range(170), k=200),
+            l_partkey=range(6),
+            l_suppkey=range(6),
+            l_linenumber=[1, 2],
+            l_quantity=[NAN, 1.0, 2.0],
+            l_extendedprice=[1.0],
+            l_discount=[1.0],
+            l_tax=[1.0],
+            l_returnflag=["N"],
+            l_linestatus=["O"],
+            l_shipdate=times,
         ),
-        *documents(
-            "posts",
-            [document(_id=range(5), title=NAMES, author=NAMES, comments=comments, metadata=[{"views": 3, "likes": None}, {}])
-             for _ in range(20)],
+        "customer": draw.keyed_rows(
+            range(1, 20),
+            c_name=NAMES,
+            c_nationkey=range(5),
+            c_acctbal=[NAN, 1999.99, 2000.0, 3000.0, 3000.01],
+            c_mktsegment=["MACHINERY", "OTHER"],
         ),
-        *documents(
-            "series",
-            [document(_id=[{"$oid": "0f" * 12}, {}], name=NAMES, values=[[], [None], [3, None, -4, 3], [2**40, 2**40]])
-             for _ in range(20)],
+        "part": draw.keyed_rows(
+            range(1, 30),
+            p_name=NAMES,
+            p_brand=["B"],
+            p_type=["big", "Big", "small"],
+            p_size=[1],
+            p_retailprice=[NAN, 2.5],
+        ),
+        "supplier": draw.keyed_rows(range(4), s_name=NAMES, s_nationkey=[1], s_acctbal=[1.0]),
+        "nation": [(key, f"NATION_{key}", 0) for key in range(4)],
+    }
+
+
+def _events(draw: Draw) -> Tables:
+    times = [datetime(2024, 1, 31, 23, 59, 59, micro) for micro in (0, 1, 999999)] + [datetime(2018, 11, 4, 0, 30)]
+    return {
+        "events": draw.keyed_rows(
+            draw.choices(range(40), k=300),
+            ts=times,
+            user_id=[1, 1, 1, *range(2, 9)],
+            event_type=["error", "purchase", "Error", ""],
+            value=[1.0],
+            props=['{"k": 1}', '{"k": null}', "{}", '{"k": 1', "[]", ""],
         ),
+        "documents": draw.keyed_rows(
+            range(12), text=["", ",", "a,,b ,\nc,", "no comma", "🙂,é"], lang=["en"], source=["web"], n_chars=[1]
+        ),
+    }
+
+
+def _csv_feeds(draw: Draw) -> list[tuple]:
+    numbers = [1, 2, 3, " 4 ", "-5", "007", "", "+6", "1.0", "x", "٣", 2**31, 2**63]
+    days = ["2012-02-29", " 2013-03-01", "2010-01-01"]
+    days += ["2013-02-29", "2013-3-1", "0000-00-00", "2013-03-01 10:00:00", ""]
+    times = ["2021-01-01 15:48:00", "2018-11-04 00:30:00"]
+    times += ["2021-02-30 10:00:00", "2021-01-01 24:00:00", "2021-01-01 1:00:00"]
+    points = ["'POINT(45.100000 -2.300000)'", "POINT(10 0.000001)"]
+    points += ["'POINT(1  2)'", "'point(1 2)'", "'POINT(1. 2)'", ""]
+    product_keys = ["AA-BB-P1", "AA-CC-P1", "AA-BB-P2", "AA"]
+    targets = ["0", "10.5", "99999999.99", "100000000", "1.234", "-1", "n/a"]
+    accident_ids = [*range(40), "007", "-1", " 8", "", "9" * 19]
+    # Single characters fill the accident columns that no job looks into.
+    accident = [accident_ids, times, *"abc", ["Minor", ""], points, *"def", numbers, *"1ghi2jkl"]
+    return [
+        *draw.csv_feed("crm_cust_info", 30, numbers, CUSTOMER_NUMBERS, ["Ann ", ""], ["Lee"], "MS?", "Fm?", days),
+        *draw.csv_feed("crm_prd_info", 30, numbers, product_keys, ["Cap"], numbers, ["M ", ""], days, days),
+        *draw.csv_feed("crm_sales_details", 60, ["S1"], PRODUCT_NUMBERS, numbers, *[DAY_NUMBERS] * 3, *[numbers] * 3),
+        *draw.csv_feed("erp_cust", 12, ["NASK1", "K2"], days, ["F", "Male", ""]),
+        *draw.csv_feed("erp_loc", 12, ["K-1", "K-3"], ["DE", "", "Costa Lumera"]),
+        *draw.csv_feed("erp_px_cat", 8, ["AA_BB", "AA_CC"], ["Gear"], ["Hats", "Maps"], ["Yes", "No "]),
+        *draw.csv_feed("targets", 20, ["Sam", "Kim", "Idle", "", " Lou"], targets),
+        *draw.csv_feed("accidents", 60, *accident, ending=""),
+    ]
+
+
+def _json_feeds(draw: Draw) -> list[tuple]:
+    people = [
+        draw.documents(12, id=range(30), first_name=NAMES, last_name="AB", email=["a@b.example"], extra=[[1]])
+        for _ in range(4)
+    ]
+    people += [[], [{"first_name": "Zed"}, {"id": None}, {"last_name": "A"}]]
+    quotes = [
+        draw.documents(12, _id=range(5), quantity=[0, 2, -3], price=[5, -5, 2**33], targetPrice=[9, 10])
+        for _ in range(4)
     ]
+    comments = [[], draw.documents(3, user=NAMES, text=NAMES), [{}]]
+    posts = draw.documents(
+        20, _id=range(5), title=NAMES, author=NAMES, comments=comments, metadata=[{"views": 3, "likes": None}, {}]
+    )
+    series = draw.documents(
+        20, _id=[{"$oid": "0f" * 12}, {}], name=NAMES, values=[[], [None], [3, None, -4, 3], [2**40, 2**40]]
+    )
+    feeds = {"people": people, "quotes": quotes, "posts": posts, "series": series}
+    return [row for feed, values in feeds.items() for row in draw.json_feed(feed, values)]

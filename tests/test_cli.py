@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,11 @@ def test_list_shows_jobs_with_their_parameters(capsys):
     assert "orders_page skip=6 size=3\n    One page of the orders" in capsys.readouterr().out
 
 
+def test_the_job_index_is_up_to_date(capsys):
+    main(["list", "--markdown"])
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+
 def test_describe_shows_all_that_a_job_says_of_itself(capsys):
     main(["describe", "bronze_load"])
     assert "No line stops the load." in capsys.readouterr().out

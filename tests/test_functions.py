@@ -72,7 +72,14 @@ def test_date_layouts(value):
 
 @pytest.mark.parametrize(
     ("dividend", "divisor", "expected"),
-    [(1, 8, "0.13"), (-1, 8, "-0.13"), (1, -3, "-0.33"), (201, 200, "1.01"), (5 * 10**15 - 1, 10**18, "0.00"), (1, 0, None)],
+    [
+        (1, 8, "0.13"),
+        (-1, 8, "-0.13"),
+        (1, -3, "-0.33"),
+        (201, 200, "1.01"),
+        (5 * 10**15 - 1, 10**18, "0.00"),
+        (1, 0, None),
+    ],
 )
 def test_ratios_round_half_away_from_zero_exactly(value, dividend, divisor, expected):
     assert value(numbers.rounded_ratio(F.lit(dividend), F.lit(divisor), 2)) == (expected and Decimal(expected))
@@ -92,13 +99,21 @@ def test_undefined_arithmetic_is_null(value):
     assert value(F.array(*undefined)) == [None] * len(undefined)
 
 
-@pytest.mark.parametrize(("written", "number"), [("hello", 0.0), (" -1.5kg", -1.5), (".5", 0.5), ("", 0.0), (None, None)])
+@pytest.mark.parametrize(
+    ("written", "number"), [("hello", 0.0), (" -1.5kg", -1.5), (".5", 0.5), ("", 0.0), (None, None)]
+)
 def test_leading_number(value, written, number):
     assert value(parsing.leading_number(F.lit(written).cast("string"))) == number
 
 
 def test_like_takes_other_characters_literally_and_folds_only_ascii(value):
-    cases = [("A.b\nC", "a._%c", True), ("axb", "a.b", False), ("É", "é", False), ("a\\b", "a\\b", True), ("er\n", "%er", False)]
+    cases = [
+        ("A.b\nC", "a._%c", True),
+        ("axb", "a.b", False),
+        ("É", "é", False),
+        ("a\\b", "a\\b", True),
+        ("er\n", "%er", False),
+    ]
     verdicts = F.array(*[text.like_any_case(F.lit(written), pattern) for written, pattern, _ in cases])
     assert value(verdicts) == [expected for _, _, expected in cases]
 

@@ -33,7 +33,11 @@ def test_distinct_estimates_are_within_five_percent(spark, tmp_path):
         for month, size in sizes.items()
         for line in range(2 * size)
     ]
-    lines += [{"sls_order_dt": 20130501, "sls_cust_id": 0}, {"sls_order_dt": 20130601, "sls_ord_num": ""}, {"sls_cust_id": 1}]
+    lines += [
+        {"sls_order_dt": 20130501, "sls_cust_id": 0},
+        {"sls_order_dt": 20130601, "sls_ord_num": ""},
+        {"sls_cust_id": 1},
+    ]
     months = rows_of(JOBS["active_customers_estimate"](spark, write_tables(tmp_path, crm_sales_details=lines)))
     for (_, line_count, customers, orders), size in zip(months, sizes.values()):
         assert line_count == 2 * size
@@ -43,9 +47,12 @@ def test_distinct_estimates_are_within_five_percent(spark, tmp_path):
 
 def test_a_median_estimate_is_a_real_amount_near_the_middle(spark, tmp_path):
     pick = random.Random(1)
-    amounts = {str(size): [Decimal(pick.randrange(-99, 10**10)) / 100 for _ in range(size)] for size in (1, 2, 3, 4, 51, 50_000)}
+    sizes = (1, 2, 3, 4, 51, 50_000)
+    amounts = {str(size): [Decimal(pick.randrange(-99, 10**10)) / 100 for _ in range(size)] for size in sizes}
     amounts[None] = [Decimal(250)] * 5 + [Decimal(1)] * 4
-    sales = [{"category": category, "sales_amt": amount} for category, known in amounts.items() for amount in [*known, None]]
+    sales = [
+        {"category": category, "sales_amt": amount} for category, known in amounts.items() for amount in [*known, None]
+    ]
     data_dir = write_tables(tmp_path, lead_sales=[*sales, {"category": "no amounts"}])
     estimates = rows_of(JOBS["median_sale_estimate"](spark, data_dir))
     assert {category for category, _, _ in estimates} == set(amounts)
@@ -90,7 +97,10 @@ def test_checks_and_reports_read_the_bronze_tables_of_a_loaded_warehouse(spark,
 def test_a_json_array_file_may_span_lines(spark, tmp_path):
     folder = tmp_path / "uploads" / "quotes"
     folder.mkdir(parents=True)
-    quotes = [{"_id": 1, "quantity": 2, "price": 6, "targetPrice": 11}, {"_id": 2, "quantity": 1, "price": 1, "targetPrice": 1}]
+    quotes = [
+        {"_id": 1, "quantity": 2, "price": 6, "targetPrice": 11},
+        {"_id": 2, "quantity": 1, "price": 1, "targetPrice": 1},
+    ]
     (folder / "quotes.json").write_text(json.dumps(quotes, indent=2) + "\n")
     assert rows_of(JOBS["document_sales_over_target"](spark, str(tmp_path))) == [(1, 2, 6, 11, 1)]
 
@@ -133,7 +143,14 @@ def gold_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["unsold_products", "business_kpi_sheet", "product_cumulative_sales", "weakest_subcategories", "category_sales_share"]
+    "name",
+    [
+        "unsold_products",
+        "business_kpi_sheet",
+        "product_cumulative_sales",
+        "weakest_subcategories",
+        "category_sales_share",
+    ],
 )
 def test_reports_on_a_loaded_warehouse_equal_those_on_its_bronze_tables(spark, gold_dir, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, gold_dir), plain_sql(JOBS[name]), awkward_dir)

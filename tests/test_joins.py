@@ -13,7 +13,6 @@ from tests.support import assert_same_rows, physical_plan, rows_of, settings
 # Makes a table of some thousand rows behave like one that is too large to broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -32,9 +31,10 @@ def test_null_keys_match_only_on_request(spark, numbers):
     assert rows_of(lookup(numbers, names, ["n"], "left_anti")) == [(None,), (2,), (3,)]
 
 
-def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
+@pytest.mark.parametrize("partitions", ["32", "2001"])
+def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark, partitions):
     rows = spark.range(0, 90_000, numPartitions=12).selectExpr("IF(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS load")
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions}):
         joined = with_group_measures(rows, ["key"], size=F.count("*"))
         sizes = joined.toArrow()["size"].to_pylist()
     assert "skew=true" in physical_plan(joined)
@@ -96,7 +96,8 @@ def test_days_in_span_equal_a_comparison_of_all_pairs(spark, spans, bin_days):
 def test_valid_versions_equal_a_comparison_of_all_pairs(spark, spans, monkeypatch, bin_days, few_versions):
     monkeypatch.setattr(intervals, "FEW_VERSIONS", few_versions)
     pick = random.Random(8)
-    facts = [(pick.choice(["a", "b", "z", None]), random_day(pick)) for _ in range(60)] + [("a", date(9999, 12, 31))] * 2
+    facts = [(pick.choice(["a", "b", "z", None]), random_day(pick)) for _ in range(60)]
+    facts += [("a", date(9999, 12, 31))] * 2
     expected = []
     for item, day in facts:
         valid = [span[1:] for span in spans if item and span[0] == item and day and span[1]]

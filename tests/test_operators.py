@@ -33,8 +33,9 @@ def test_a_chain_of_any_depth_is_traced_beside_loops_and_unknown_parents(spark,
 
 def test_a_forest_with_text_ids(spark):
     parents = {"A": None, "G": None, "T": "A", "V": "B", "B": "G", "Z": "T", "N": "V"}
-    traced = trace_roots(spark.createDataFrame(list(parents.items()), "person string, parent string"), "person", "parent")
-    assert {person: root for person, root, _ in rows_of(traced)} == dict.fromkeys("ATZ", "A") | dict.fromkeys("GBVN", "G")
+    df = spark.createDataFrame(list(parents.items()), "person string, parent string")
+    roots = {person: root for person, root, _ in rows_of(trace_roots(df, "person", "parent"))}
+    assert roots == dict.fromkeys("ATZ", "A") | dict.fromkeys("GBVN", "G")
 
 
 def test_closing_versions_equals_looking_at_the_next_row_even_among_copies(spark):
@@ -56,7 +57,8 @@ def test_exact_medians_of_odd_even_and_huge_groups(spark):
 
 
 def test_a_list_keeps_its_order_across_pieces_and_keeps_empty_text(spark):
-    rows = [("a", 10**12, "last"), ("a", -70_000, "first"), ("a", 3, None), ("a", 2, ""), ("a", 99_999, None), ("b", 4, None)]
+    rows = [("a", 10**12, "last"), ("a", -70_000, "first"), ("a", 3, None), ("a", 2, ""), ("a", 99_999, None)]
+    rows += [("b", 4, None)]
     listed = ordered_list(spark.createDataFrame(rows, "key string, id long, name string"), ["key"], "name", "id")
     assert rows_of(listed) == [("a", 5, "first, , last"), ("b", 1, None)]
 
@@ -99,7 +101,8 @@ def test_a_sample_is_repeatable_and_favours_no_part_of_the_table(spark):
 
 def test_formulas(spark):
     answers = {"2+3": 26.0, "1*5": 180.0, "4-2": 3.0, "3/1": 1.4, "1/6": None, "1+7": None, "1+99": None}
-    answers |= {"8*8": 2.0**124, "01+1": 20.0, "1 + 2": None, "-1+2": None, "1+2\n": None, "9" * 30 + "+1": None, None: None}
+    answers |= {"8*8": 2.0**124, "01+1": 20.0}
+    answers |= dict.fromkeys(["1 + 2", "-1+2", "1+2\n", "9" * 30 + "+1", None])
     values = [10, 12, 14, 15, 18, 0, None, 2**62] + [1] * 6
     cells = spark.createDataFrame(list(zip(range(1, 15), values, answers)), "id int, value long, formula string")
     assert dict(evaluate_formulas(cells, "id", "value", "formula").select("formula", "answer").collect()) == answers
@@ -112,7 +115,8 @@ def test_retention_by_month(spark):
 
 
 def test_a_series_looks_back_several_rows_with_a_default(spark):
-    df = spark.createDataFrame([("a", 1, 10), ("a", 2, None), ("a", 7, 30), ("a", 9, 40)], "key string, year int, n int")
+    rows = [("a", 1, 10), ("a", 2, None), ("a", 7, 30), ("a", 9, 40)]
+    df = spark.createDataFrame(rows, "key string, year int, n int")
     looked_back = df.select("year", Series(["key"], "year", "n").previous(2, default=0))
     assert rows_of(looked_back) == [(1, 0), (2, 0), (7, 10), (9, None)]
 

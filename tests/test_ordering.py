@@ -56,7 +56,8 @@ def test_every_measure_equals_the_plain_window(skewed, by):
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_no_window_partition_holds_much_of_the_table(skewed, by):
     sizes = Ordered.of(skewed, ["name", "id"], by).sliced.groupBy(*by, SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 3000 * 0.4 / (skewed.sparkSession.sparkContext.defaultParallelism**0.5)
+    cores = skewed.sparkSession.sparkContext.defaultParallelism
+    assert sizes.agg(F.max("count")).first()[0] < 3000 * 0.4 / cores**0.5
 
 
 def test_many_slices_keep_the_plan_small_and_the_result_right(skewed, monkeypatch):

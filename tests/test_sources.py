@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import scratch
 from tallyhouse.sources.delimited import parse_leniently, read_export, write_export
 from tallyhouse.sources.feeds import read_lines
-from tallyhouse.sources.scratch import materialize, shared_root
+from tallyhouse.sources.scratch import broadcast_if_small, materialize, shared_root
 from tallyhouse.sources.store import TableStore
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
@@ -27,12 +28,14 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
 def test_lines_in_another_encoding(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("Île\nØ".encode("latin-1"))
     assert rows_of(read_lines(spark, str(tmp_path), "ISO-8859-1").drop("file_name")) == [(1, "Île"), (2, "Ø")]
+    assert rows_of(read_lines(spark, str(tmp_path)).select(F.hex("line"))) == [("EFBFBD",), ("EFBFBD6C65",)]
 
 
 def test_lenient_parsing_keeps_every_line_and_says_what_was_wrong(spark):
     # The damaged lines are made up for the test.
     written = [" 7 |2020-02-29| a\r", "+7|2021-02-29|b|extra", ""]
-    lines = spark.createDataFrame([("f", *line) for line in enumerate(written)], "file_name string, line_no int, line string")
+    rows = [("f", *line) for line in enumerate(written)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     parsed = parse_leniently(lines, "n int, day date, note string", separator="|")
     assert rows_of(parsed.select("n", "day", "note", "load_warning.line_no", "load_warning.defaulted")) == [
         (0, None, "", 2, ["n", "day"]),
@@ -44,7 +47,8 @@ def test_lenient_parsing_keeps_every_line_and_says_what_was_wrong(spark):
 def test_an_export_loses_nothing(spark, tmp_path):
     texts = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi", twice', "\\", "\\N", "\\n", "\\b", "a\r\nb\rc\n"]
     texts += ["\0", "\t", "#comment", "﻿mark", "text", "澪🙂", "x" * 100_000]
-    df = spark.createDataFrame([(text, Decimal("-1.50"), text) for text in texts], "text string, n decimal(4,2), last string")
+    rows = [(text, Decimal("-1.50"), text) for text in texts]
+    df = spark.createDataFrame(rows, "text string, n decimal(4,2), last string")
     write_export(df, str(tmp_path / "out"))
     assert rows_of(read_export(spark, str(tmp_path / "out"), df.schema)) == rows_of(df)
 
@@ -55,7 +59,8 @@ def test_export_files_in_name_order_hold_sorted_rows_and_are_never_overwritten(s
         write_export(df, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("part-*"))
     assert len(files) > 1
-    assert [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())] == list(range(1000))
+    ids = [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert ids == list(range(1000))
     with pytest.raises(AnalysisException, match="already exists"):
         write_export(df, str(tmp_path / "out"))
 
@@ -65,9 +70,18 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize(("row_count", "broadcast"), [(0, True), (5, True), (6, False)])
+def test_only_a_table_that_proves_small_is_broadcast(spark, monkeypatch, row_count, broadcast):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(row_count)), "id")
+        assert ("BroadcastHashJoin" in physical_plan(joined), joined.count()) == (broadcast, row_count)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)) == "hdfs:/shared"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)
+    assert shared_root(configured) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 

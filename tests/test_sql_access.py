@@ -7,6 +7,8 @@ import pytest
 
 from tallyhouse.catalog import jobs, plain_sql
 from tallyhouse.functions.for_sql import register_functions
+from tallyhouse.streaming.arrivals import backfill, catch_up
+from tallyhouse.streaming.warehouse import AS_DELIVERED, current_customers, monthly_sales
 from tallyhouse.views import register_views, tables_in
 from tests.support import assert_matches_sql
 
@@ -62,11 +64,18 @@ def test_standard_query_forms_run_on_the_views(session, awkward_dir, query):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"), [("customer_upsert_stream", "current_customers"), ("monthly_sales_stream", "monthly_sales")]
+    ("name", "source", "merged_table"),
+    [
+        ("customer_upsert_stream", "crm_cust_info", current_customers),
+        ("monthly_sales_stream", "crm_sales_details", monthly_sales),
+    ],
 )
-def test_a_table_fed_by_a_stream_shows_each_key_once(spark, awkward_dir, tmp_path, name, table):
-    columns = JOBS[name](spark, awkward_dir, str(tmp_path), batches=3).columns
-    assert_matches_sql(tables_in(spark, str(tmp_path))[table].select(*columns), plain_sql(JOBS[name]), awkward_dir)
+def test_a_table_fed_by_a_stream_shows_each_key_once(spark, awkward_dir, store, name, source, merged_table):
+    table = merged_table(store)
+    catch_up(table.fed_by(backfill(store, awkward_dir, source, batches=3)))
+    assert len(store.live_folders(table.name)) == 3
+    shown = tables_in(spark, store.folder.path)[table.name].drop(AS_DELIVERED)
+    assert_matches_sql(shown, plain_sql(JOBS[name]), awkward_dir)
 
 
 def test_the_audit_log_is_among_the_tables(spark, awkward_dir, tmp_path):

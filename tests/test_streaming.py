@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import plain_sql
-from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import warehouse
 from tallyhouse.streaming.arrivals import catch_up, read_arrivals
@@ -59,15 +58,15 @@ def test_totals_count_a_batch_once_if_the_stream_dies_right_after_storing_it(spa
     random.Random(0).shuffle(lines)
     for number in range(4):
         write_rows(tmp_path / "crm_sales_details.parquet" / f"{number}.parquet", "crm_sales_details", lines[number::4])
-    append = TableStore.append
+    upsert = MergedTable.upsert
 
-    def append_and_die(self, name, rows, change_id):
-        append(self, name, rows, change_id)
-        if change_id == "batch_1":
+    def upsert_and_die(self, batch, batch_id):
+        upsert(self, batch, batch_id)
+        if batch_id == 1:
             raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(TableStore, "append", append_and_die)
+        patch.setattr(MergedTable, "upsert", upsert_and_die)
         warehouse.monthly_sales_stream(spark, str(tmp_path), store.folder.path, batches=4)
     totals = warehouse.monthly_sales_stream(spark, str(tmp_path), store.folder.path, batches=4)
     assert_matches_sql(totals, plain_sql(warehouse.monthly_sales_stream), tmp_path)
