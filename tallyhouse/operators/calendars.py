@@ -24,9 +24,10 @@ def day_series(spark: SparkSession, first: dt.date, last: dt.date, name: str, st
 
 
 def missing_days(df: DataFrame, day: str) -> DataFrame:
-    """The days between the column's earliest and latest that no row has."""
-    seen = df.where(F.isnotnull(day)).select(day).distinct()
-    return days_between(seen, F.min(day), F.max(day), day).join(F.broadcast(seen), day, "left_anti")
+    """The days between the column's earliest and latest that no row has, from one scan."""
+    seen = df.select(day).distinct()
+    gaps = F.array_except(F.sequence(F.min(day), F.max(day)), F.collect_list(day))
+    return seen.agg(gaps.alias("gaps")).select(F.explode("gaps").alias(day))
 
 
 def date_dimension(df: DataFrame, column: ColumnOrName) -> DataFrame:

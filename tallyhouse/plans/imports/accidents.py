@@ -49,8 +49,8 @@ def load_accidents(store: TableStore, lines: DataFrame) -> DataFrame:
         .when(F.isnull("accident_id"), "bad id")
         .otherwise("id on several lines")
     )
-    rejected = keyed.join(stored, "accident_id", "left_anti").distinct()
-    store.replace("accidents_rejected", rejected.select("line", reason.alias("reason")))
+    rejected = keyed.join(stored, "accident_id", "left_anti").select("line", reason.alias("reason"))
+    store.replace("accidents_rejected", rejected.distinct())
     return stored
 
 

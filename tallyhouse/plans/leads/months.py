@@ -19,7 +19,9 @@ LEAD_DETAILS = {"sp": "sp_assigned", "city": "city", "state": "state", "region":
 def monthly_lead_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead growth beside each month's sales and the details of its smallest and largest sale.
 
-    The two lists are laid side by side: the nth month with sales meets the nth month with leads.
+    The two lists are laid side by side: the nth month with sales meets the nth month with leads. Each is
+    numbered only after it has shrunk to one row per month. Where several sales tie for smallest or largest,
+    every detail shows its greatest value among them.
     """
     sales, leads = read_table(spark, data_dir, "lead_sales"), read_table(spark, data_dir, "leads")
     sold, growth = _sales_by_month(sales, leads), _leads_by_month(leads)

@@ -134,12 +134,18 @@ def product_dimension(versions: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def sales_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every silver order line with both surrogate keys, which are null for an unknown product or customer."""
+    """Every silver order line with both surrogate keys, which are null for an unknown product or customer.
+
+    The dimensions come from files, so Spark knows their size and broadcasts them while they are small. Beyond
+    that, adaptive execution splits the lines of a best seller or a dominant customer over many tasks. Each
+    task's lines are put in date order, so that a report on one period can skip most of every stored file.
+    """
     return (
         business_lines(sales)
         .join(products.select("product_number", "product_key"), "product_number", "left")
         .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
         .select(*FACT_COLUMNS)
+        .sortWithinPartitions("order_date")
     )
 
 

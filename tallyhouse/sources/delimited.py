@@ -1,7 +1,7 @@
 """Delimited text: lenient loads of unquoted feeds, and exports that lose nothing."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ EXPORT_FORMAT = {
 }
 
 # What an export writes for the characters that would cut a record short or pass for the null marker.
-EXPORT_ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+EXPORT_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+
+# The way back. A doubled backslash is first set aside under an unused code, lest its second half begin an escape.
+EXPORT_UNESCAPES = {r"\\": r"\_", r"\n": "\n", r"\r": "\r", r"\0": "\0", r"\_": "\\"}
 
 
 def split_fields(lines: DataFrame, names: list[str], separator: str = ",") -> DataFrame:
@@ -59,25 +62,21 @@ def write_export(df: DataFrame, path: str) -> None:
     Nulls, empty text, outer spaces, quotes and line breaks all survive `read_export`. If `df` is
     sorted, the files in name order hold the rows in that order.
     """
-
-    def escape(text: Column) -> Column:
-        for plain, written in EXPORT_ESCAPES.items():
-            text = F.replace(text, F.lit(plain), F.lit(written))
-        return text
-
-    _map_text(df, escape).write.options(**EXPORT_FORMAT).csv(path)
+    _replace_in_text(df, EXPORT_ESCAPES).write.options(**EXPORT_FORMAT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read what `write_export` wrote, failing on any line that does not fit `schema`."""
+    written = spark.read.schema(schema).options(**EXPORT_FORMAT).csv(path, mode="FAILFAST")
+    return _replace_in_text(written, EXPORT_UNESCAPES)
 
-    def unescape(text: Column) -> Column:
-        for plain, written in reversed(EXPORT_ESCAPES.items()):
-            text = F.replace(text, F.lit(written), F.lit(plain))
-        return text
 
-    return _map_text(spark.read.schema(schema).options(**EXPORT_FORMAT).csv(path, mode="FAILFAST"), unescape)
+def _replace_in_text(df: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """Apply the replacements, one after the other, to every string column."""
 
+    def replaced(text: Column) -> Column:
+        for old, new in replacements.items():
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
 
-def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return df.withColumns({name: change(df[name]) for name, kind in df.dtypes if kind == "string"})
+    return df.withColumns({name: replaced(df[f"`{name}`"]) for name, kind in df.dtypes if kind == "string"})

@@ -33,6 +33,8 @@ HOT_VALUES = {
     "lineitem": {"l_orderkey": 7, "l_partkey": 7, "l_suppkey": 7},
     "part": {"p_type": "Hot"},
 }
+DISPUTE_ONE_ACCIDENT_ID = """
+    UPDATE uploads SET line = regexp_replace(line, '^[0-9]+', '7') WHERE feed = 'accidents' AND rowid % 3 = 1"""
 
 # Makes tables of some thousand rows behave like large ones: never broadcast, and read one file per task.
 AS_IF_LARGE = {
@@ -52,7 +54,7 @@ JOINING_OR_SORTING = """
     product_cumulative_sales customer_retention_pivot sale_vs_area_averages monthly_lead_sales_report
     retail_moving_totals year_end_presence retention_in_office salary_ranks salary_median department_salary_frames
     same_salary_colleagues pay_comparison hierarchy_families status_islands sandwich_pattern order_line_star_join
-    customer_order_outer_join update_orders_by_customer reverse_ids_in_category
+    customer_order_outer_join update_orders_by_customer reverse_ids_in_category accident_spatial_load
 """.split()
 
 
@@ -63,6 +65,7 @@ def write_hot_tables(sample_dir: Path, data_dir: Path) -> None:
             for column, value in HOT_VALUES.get(table, {}).items():
                 connection.execute(f"UPDATE {table} SET {column} = ? WHERE rowid % 3 = 1", [value])
         connection.execute("UPDATE leads SET cust_name = 'Hot' WHERE rowid = 1")
+        connection.execute(DISPUTE_ONE_ACCIDENT_ID)
         for table in SCHEMAS:
             (data_dir / f"{table}.parquet").mkdir()
             for file in range(FILES_PER_TABLE):

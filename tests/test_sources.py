@@ -46,7 +46,7 @@ def test_lenient_parsing_keeps_every_line_and_says_what_was_wrong(spark):
 
 def test_an_export_loses_nothing(spark, tmp_path):
     texts = [None, "", " ", " padded ", "a,b", '"', '""', 'say "hi", twice', "\\", "\\N", "\\n", "\\b", "a\r\nb\rc\n"]
-    texts += ["\0", "\t", "#comment", "﻿mark", "text", "澪🙂", "x" * 100_000]
+    texts += ["\\_", "\\\\n", "\\\n", "\n\\", "\0", "\t", "#comment", "﻿mark", "text", "澪🙂", "x" * 100_000]
     rows = [(text, Decimal("-1.50"), text) for text in texts]
     df = spark.createDataFrame(rows, "text string, n decimal(4,2), last string")
     write_export(df, str(tmp_path / "out"))
