@@ -1,3 +1,4 @@
+-- All rows of a run have the same number of rows of other types before them.
 WITH numbered AS (SELECT *, row_number() OVER (ORDER BY event_id, event_type NULLS FIRST) AS step FROM events)
 SELECT event_type, min(event_id) AS first_event_id, max(event_id) AS last_event_id, count(*) AS run_length,
        string_agg(event_id::TEXT, ',' ORDER BY event_id) AS event_ids

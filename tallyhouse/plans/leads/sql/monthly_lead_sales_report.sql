@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 WITH pairs AS (
     SELECT *, sales_amt = min(sales_amt) OVER months AS is_min, sales_amt = max(sales_amt) OVER months AS is_max
     FROM {{lead_pairs}}

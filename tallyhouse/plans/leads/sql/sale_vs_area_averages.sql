@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT cust_id, city, state, region, order_date, sales_amt,
        round(sum(mills) OVER c // nullif(count(mills) OVER c, 0) * 0.001, 2)::DECIMAL(10, 2) AS avg_city_sales,
        round(sum(mills) OVER s // nullif(count(mills) OVER s, 0) * 0.001, 2)::DECIMAL(10, 2) AS avg_state_sales,

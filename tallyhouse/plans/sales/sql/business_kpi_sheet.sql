@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 WITH lines AS (
     SELECT *, sales_amount = max(sales_amount) OVER () AS is_top, sales_amount = min(sales_amount) OVER () AS is_bottom
     FROM {{product_lines}}

@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT category, order_month, sales,
        round(sum(sales) OVER recent * 1000 // nullif(count(sales) OVER recent, 0) * 0.001, 2)::DECIMAL(22, 2)
            AS rolling_avg

@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT *, (sum(sales) OVER ())::BIGINT AS overall_sales,
        round(sales::HUGEINT * 10000 // nullif(sum(sales) OVER (), 0) * 0.01, 1)::DECIMAL(22, 1) AS pct_of_overall
 FROM (

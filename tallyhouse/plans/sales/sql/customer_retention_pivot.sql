@@ -1,3 +1,4 @@
+-- The difference of two yyyymmdd numbers holds the whole years between them above its last four digits.
 WITH lines AS (
     SELECT country, gender, customer_id,
            (strftime(sls_order_dt, '%Y%m%d')::INTEGER

@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT *, sales_annual - sales_prev_year AS sales_diff,
        round(sales_diff::HUGEINT * 100 // nullif(sales_prev_year, 0) * 0.01, 1)::DECIMAL(22, 1) AS growth_factor
 FROM (

@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT category, (rank() OVER (PARTITION BY category ORDER BY avg_sales DESC))::INTEGER AS sales_rank, avg_sales,
        string_agg(product_name, ', ' ORDER BY product_name) AS product_names
 FROM (

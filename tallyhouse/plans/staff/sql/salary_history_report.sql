@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 WITH steps AS (
     SELECT *, (salary * 100)::HUGEINT AS cents, lag(cents) OVER history AS cents_before,
            lag(change_date) OVER history AS date_before

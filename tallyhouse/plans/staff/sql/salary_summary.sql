@@ -1,3 +1,4 @@
+-- Quotients are cut after one extra digit by integer division, and then rounded. That avoids float error.
 SELECT count(*) AS headcount,
        count(salary) AS salary_count,
        sum(salary)::DECIMAL(20, 2) AS total_salary,

@@ -1,3 +1,4 @@
+-- The difference of two yyyymmdd numbers holds the whole years between them above its last four digits.
 WITH year_ends AS (
     SELECT make_date(unnest(generate_series(year(min(term_start)), year(max(term_end)))), 12, 31) AS year_end
     FROM legislator_terms

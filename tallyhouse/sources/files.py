@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -19,11 +21,10 @@ class Folder:
         """Whether the folder, or something inside it, exists."""
         return self._files.exists(self._locate(*names))
 
-    def entries(self, *names: str) -> list[str]:
-        """The sorted names inside the folder or a subfolder; none if it does not exist."""
-        if not self.exists(*names):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(*names)))
+    def matching(self, *pattern: str) -> Iterator[str]:
+        """The names that fit a glob pattern, in descending order. Each is fetched only when it is needed."""
+        statuses = self._files.globStatus(self._locate(*pattern)) or []
+        return (status.getPath().getName() for status in reversed(statuses))
 
     def touch(self, *names: str) -> None:
         """Create an empty file that does not exist yet."""

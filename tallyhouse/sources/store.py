@@ -54,7 +54,7 @@ class TableStore:
 
     def tables(self) -> list[str]:
         """The names of the tables that exist."""
-        return [name for name in self.folder.entries() if self.exists(name)]
+        return sorted(filter(self.exists, self.folder.matching("*")))
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written and not dropped since."""
@@ -100,6 +100,8 @@ class TableStore:
 
     def holds_change(self, name: str, change_id: str) -> bool:
         """Whether a write under `change_id` has finished."""
+        if not re.fullmatch(CHANGE_ID, change_id):
+            raise ValueError(f"A change id holds only letters, digits, '_', '.' and '-', unlike {change_id!r}.")
         return any(self._history(name, only_change=change_id))
 
     def last_change(self, name: str) -> str | None:
@@ -120,7 +122,7 @@ class TableStore:
         """The superseded and unfinished folders, which a retention job may remove, oldest first."""
         live = set(self.live_folders(name))
         paths = (self.folder.child(name, version.folder) for version in self._attempts(name))
-        return [path for path in paths if path not in live]
+        return sorted(path for path in paths if path not in live)
 
     def _write(self, name: str, action: str, rows: DataFrame, change_id: str | None, **options: object) -> None:
         if change_id is not None and self.holds_change(name, change_id):
@@ -133,24 +135,23 @@ class TableStore:
             row_count = self.spark.read.schema(rows.schema).parquet(path).count()
             log.info("%s: %s finished with %d rows", name, action, row_count)
 
-    def _attempts(self, name: str) -> list[Version]:
-        matches = (VERSION_FOLDER.fullmatch(entry) for entry in self.folder.entries(name))
-        return [Version(match[0], int(match[1]), match[2], match[3]) for match in matches if match]
+    def _attempts(self, name: str, only_change: str | None = None) -> Iterator[Version]:
+        """All writes that were begun, or only the drops and those under one change id, newest first."""
+        ending = f"{{drop,replace-{only_change},append-{only_change}}}" if only_change else "*"
+        matches = map(VERSION_FOLDER.fullmatch, self.folder.matching(name, f"????????-{ending}"))
+        return (Version(match[0], int(match[1]), match[2], match[3]) for match in matches if match)
 
     def _history(self, name: str, only_change: str | None = None) -> Iterator[Version]:
         """The finished writes since the table was last dropped, newest first.
 
-        Markers are looked up only as far as the caller goes, so a stream does not slow down as its batches pile up.
+        Markers are looked up only as far as the caller goes, which matters once a stream's batches have piled up.
         """
-        for version in reversed(self._attempts(name)):
-            matters = version.action == "drop" or only_change in (None, version.change_id)
-            if matters and self.folder.exists(name, version.folder, SUCCESS_MARKER):
+        for version in self._attempts(name, only_change):
+            if self.folder.exists(name, version.folder, SUCCESS_MARKER):
                 if version.action == "drop":
                     return
                 yield version
 
     def _next_folder(self, name: str, action: str, change_id: str | None) -> str:
-        if change_id is not None and not re.fullmatch(CHANGE_ID, change_id):
-            raise ValueError(f"A change id holds only letters, digits, '_', '.' and '-', unlike {change_id!r}.")
-        number = max((version.number for version in self._attempts(name)), default=0) + 1
+        number = next((version.number for version in self._attempts(name)), 0) + 1
         return "-".join(filter(None, [f"{number:08d}", action, change_id]))

@@ -33,9 +33,9 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored = self.store.read(self.name)
-        parts = {file.rpartition("/")[0] for file in stored.inputFiles()}
-        return self.merge(stored) if len(parts) > 1 else stored
+        last_batch = self.store.last_change(self.name)
+        stored = self.store.read(self.name, last_batch)
+        return self.merge(stored) if len(self.store.live_folders(self.name, last_batch)) > 1 else stored
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, all or nothing. A batch that is already stored changes nothing."""

@@ -15,7 +15,7 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     The gold tables all come from one finished load, and a table fed by a stream has its batches merged.
     """
     store = TableStore(spark, folder)
-    entries = store.folder.entries()
+    entries = set(store.folder.matching("*"))
     tables = {name: read_table(spark, folder, name) for name in SCHEMAS if f"{name}.parquet" in entries}
     tables |= {name: store.read(name) for name in store.tables() if name not in tables}
     if FACT_SALES in tables:

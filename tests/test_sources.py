@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -123,6 +124,17 @@ class TestTableStore:
         assert store.replace("t", spark.range(7), "day_1").count() == 7
         assert [Path(path).name for path in store.stale_folders("t")] == ["00000001-replace", "00000002-replace-day_1"]
 
+    def test_a_long_history_is_not_walked_to_read_or_to_write(self, spark, store, monkeypatch):
+        for number in range(1, 3000):
+            version = Path(store.folder.child("t", f"{number:08d}-replace-batch_{number}"))
+            version.mkdir(parents=True)
+            (version / "_SUCCESS").touch()
+        exists = Mock(wraps=store.folder.exists)
+        monkeypatch.setattr(store.folder, "exists", exists)
+        assert store.replace("t", spark.range(2), "batch_3000").count() == 2
+        assert store.holds_change("t", "batch_7")
+        assert exists.call_count < 20
+
     def test_a_dropped_table_starts_afresh(self, spark, store):
         store.replace("t", spark.range(2), "load")
         store.drop("t")
