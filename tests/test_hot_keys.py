@@ -38,6 +38,7 @@ DISPUTE_ONE_ACCIDENT_ID = """
 
 # Makes tables of some thousand rows behave like large ones: never broadcast, and read one file per task.
 AS_IF_LARGE = {
+    "spark.default.parallelism": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.files.openCostInBytes": "128m",

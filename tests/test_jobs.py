@@ -5,7 +5,9 @@ import random
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import jobs, plain_sql
@@ -142,6 +144,14 @@ def gold_dir(spark, awkward_dir, tmp_path_factory):
     return store_dir
 
 
+def test_each_file_of_the_fact_is_in_date_order(gold_dir):
+    files = list(Path(gold_dir, "gold_fact_sales").rglob("part-*.parquet"))
+    assert files
+    for file in files:
+        days = pq.read_table(file)["order_date"].drop_null().to_pylist()
+        assert days == sorted(days)
+
+
 @pytest.mark.parametrize(
     "name",
     [
