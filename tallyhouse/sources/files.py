@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +18,18 @@ class Folder:
         """The full path of something inside the folder."""
         return "/".join([self.path, *names])
 
+    def uri(self, *names: str) -> str:
+        """Like `child`, with the file system's scheme in front."""
+        return self._files.makeQualified(self._locate(*names)).toUri().toString()
+
     def exists(self, *names: str) -> bool:
         """Whether the folder, or something inside it, exists."""
         return self._files.exists(self._locate(*names))
 
+    def size(self, *names: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._locate(*names)).getLength()
+
     def matching(self, *pattern: str) -> Iterator[str]:
         """The names that fit a glob pattern, in descending order. Each is fetched only when it is needed."""
         statuses = self._files.globStatus(self._locate(*pattern)) or []
@@ -28,7 +37,16 @@ class Folder:
 
     def touch(self, *names: str) -> None:
         """Create an empty file that does not exist yet."""
-        self._files.create(self._locate(*names), False).close()
+        self.write(*names, content=b"")
+
+    def write(self, *names: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._files.create(self._locate(*names), False)) as stream:
+            stream.write(content)
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._locate())
 
     def create_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends, and return its path."""
