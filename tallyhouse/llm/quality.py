@@ -51,8 +51,9 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's probability of being good, and its normalised difference of compressed sizes."""
-        measures = self.dictionaries.measure(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        return [self.calibration.probability(measures), measures[:, 0]]
+        encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        measures = self.dictionaries.measure(encoded)
+        return [self.calibration.probability(measures) * [bool(text.strip()) for text in encoded], measures[:, 0]]
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: SampleBound = SampleBound()) -> QualityModel:
@@ -80,9 +81,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: SampleBound =
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add `score` from 0 to 1, `size_difference`, and `predicted`, which is 1 from `threshold` on and else 0.
 
-    Only the whole text, of whatever length, decides. Null counts as empty, and an empty text is scored like the
-    shortest that the model has seen. Repeated rows score alike. Other columns pass through unless they have one
-    of the three names. An empty table gives no rows.
+    Only the whole text, of whatever length, decides. A null, empty or blank text scores 0. Repeated rows score
+    alike. Other columns pass through unless they have one of the three names. An empty table gives no rows.
     """
     scored = with_fields(docs, text_function(docs.sparkSession, model.score, "score double, size_difference double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
