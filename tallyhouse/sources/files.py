@@ -56,5 +56,9 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self.child(name)
 
+    def remove(self, name: str, *names: str) -> None:
+        """Delete a subfolder with all that is in it. Use it only on one that the running application created."""
+        self._files.delete(self._locate(name, *names), True)
+
     def _locate(self, *names: str):
         return self._path_class(self.child(*names))

@@ -69,9 +69,14 @@ class TableStore:
         schema = self._schemas.get(paths[-1])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
-    def replace(self, name: str, rows: DataFrame, change_id: str | None = None, **options: object) -> DataFrame:
-        """Make `rows` the whole table, and return the table. `options` go to the Parquet writer."""
-        self._write(name, "replace", rows, change_id, **options)
+    def replacements(self, name: str) -> Iterator[DataFrame]:
+        """The rows of each finished `replace`, newest first."""
+        folders = (version.folder for version in self._history(name) if version.action == "replace")
+        return (self.spark.read.parquet(self.folder.child(name, folder)) for folder in folders)
+
+    def replace(self, name: str, rows: DataFrame, change_id: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return the table."""
+        self._write(name, "replace", rows, change_id)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], change_id: str | None = None) -> dict[str, DataFrame]:
@@ -79,11 +84,11 @@ class TableStore:
         stored = side_by_side(self.spark, lambda name: self.replace(name, tables[name], change_id), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame, change_id: str | None = None) -> DataFrame:
-        """Add `rows`, which must have the table's columns and types, and return the table."""
+    def append(self, name: str, rows: DataFrame, change_id: str | None = None, **options: object) -> DataFrame:
+        """Add `rows`, which must have the table's columns and types, and return the table. `options` are Parquet's."""
         if self.exists(name) and (stored := self.read(name).dtypes) != rows.dtypes:
             raise ValueError(f"Table {name!r} has the columns {stored}, not {rows.dtypes}.")
-        self._write(name, "append", rows, change_id)
+        self._write(name, "append", rows, change_id, **options)
         return self.read(name)
 
     def publish(self, name: str, rows: DataFrame, change_id: str | None = None) -> DataFrame:
@@ -93,9 +98,15 @@ class TableStore:
         return table
 
     def drop(self, name: str) -> None:
-        """Make the table cease to exist, together with the change ids that it held."""
+        """Make the table cease to exist, together with the change ids that it held.
+
+        The files that this very store object wrote for it are removed. Those of earlier runs only become stale.
+        """
         if self.exists(name):
             self.folder.touch(name, self._next_folder(name, "drop", None), SUCCESS_MARKER)
+            for version in self._attempts(name):
+                if self._schemas.pop(self.folder.child(name, version.folder), None):
+                    self.folder.remove(name, version.folder)
             log.info("%s: dropped", name)
 
     def holds_change(self, name: str, change_id: str) -> bool:

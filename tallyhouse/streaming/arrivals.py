@@ -3,12 +3,14 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import SCHEMAS, read_table
 
+ORIGIN = "origin"
+
 
 def read_arrivals(spark: SparkSession, table: str, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the files that land in a folder, under the declared schema of an input table."""
@@ -16,20 +18,38 @@ def read_arrivals(spark: SparkSession, table: str, landing_dir: str, files_per_b
 
 
 def backfill(store: TableStore, data_dir: str, table: str, batches: int) -> DataFrame:
-    """Stream the rows that an input table already holds, in about `batches` batches.
+    """Stream the rows of an input table. Those of files that are new since the last run take about `batches` batches.
 
-    A table of that many files is its own landing folder. A smaller one is first dealt out into enough.
+    Each run delivers the new files, all or nothing and cut into enough pieces, to the stored table
+    `<table>_arrivals`, which is the stream's only source however many files there are. The input may only grow by
+    files: if a delivered one has changed or gone, nothing tells which rows are new, and that is an error.
     """
-    spark = store.spark
-    rows = read_table(spark, data_dir, table)
-    landing_dir, files = Folder(spark, data_dir).child(f"{table}.parquet"), len(rows.inputFiles())
-    if files < max(batches, 2) or not Folder(spark, landing_dir).exists():
-        landing, per_file = f"{table}_arrivals", math.ceil(rows.count() / batches)
-        files = len(store.replace(landing, rows, "backfill", maxRecordsPerFile=per_file).inputFiles())
-        (landing_dir,) = store.live_folders(landing)
-    return read_arrivals(spark, table, landing_dir, math.ceil(files / batches))
+    landing = f"{table}_arrivals"
+    _deliver_new_files(store, landing, read_table(store.spark, data_dir, table), batches)
+    deliveries = [folder.rpartition("/")[2] for folder in store.live_folders(landing)]
+    latest_files = len(list(store.folder.matching(landing, deliveries[-1], "*.parquet")))
+    # Naming the finished deliveries keeps out the files of one that was stopped.
+    finished = store.folder.child(landing, "{" + ",".join(deliveries) + "}")
+    return read_arrivals(store.spark, table, finished, math.ceil(latest_files / batches))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a stream from its saved progress through everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _deliver_new_files(store: TableStore, landing: str, rows: DataFrame, batches: int) -> None:
+    origin = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias(ORIGIN)
+    # Both lists have one entry per input file, like the listing that Spark itself holds.
+    sizes = dict(rows.select(origin).groupBy(ORIGIN).count().collect())
+    started = store.exists(landing)
+    delivered = {file for (file,) in store.read(landing).select(ORIGIN).distinct().collect()} if started else set()
+    if changed := sorted(file.file_path for file in delivered - sizes.keys()):
+        raise ValueError(f"{changed[0]} has changed or gone since it was delivered. New rows must come in new files.")
+
+    new = sizes.keys() - delivered
+    if new or not started:
+        if delivered:
+            rows = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in new]))
+        rows_per_file = math.ceil(sum(sizes[file] for file in new) / batches)
+        store.append(landing, rows.select("*", origin), maxRecordsPerFile=rows_per_file)

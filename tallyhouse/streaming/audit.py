@@ -27,7 +27,10 @@ def read_audit_log(store: TableStore) -> DataFrame:
 def employee_audit_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Log every employee with the time of arrival, batch by batch, and return the audit log."""
+    """Log every employee with the time of arrival, batch by batch, and return the audit log.
+
+    A later run on the same store logs the employees in the files that were added since.
+    """
     store = TableStore(spark, store_dir)
     catch_up(audit_writer(store, backfill(store, data_dir, "employees", batches)))
     return read_audit_log(store)

@@ -9,12 +9,12 @@ from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.plans.warehouse.silver import clean_sales, newest_customers, tidy_customers
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.arrivals import backfill, catch_up
-from tallyhouse.streaming.merging import COMPACT_AFTER, MergedTable
+from tallyhouse.streaming.merging import MergedTable
 
 AS_DELIVERED = "as_delivered"
 
 
-def current_customers(store: TableStore, compact_after: int = COMPACT_AFTER) -> MergedTable:
+def current_customers(store: TableStore) -> MergedTable:
     """The cleaned customers. Raw values settle ties with later versions, so `as_delivered` keeps them."""
 
     def summarize(versions: DataFrame) -> DataFrame:
@@ -24,10 +24,10 @@ def current_customers(store: TableStore, compact_after: int = COMPACT_AFTER) ->
     def merge(customers: DataFrame) -> DataFrame:
         return latest_per_key(customers, ["cust_id"], ["cust_create_date", "cust_key", AS_DELIVERED])
 
-    return MergedTable(store, "current_customers", summarize, merge, compact_after)
+    return MergedTable(store, "current_customers", summarize, merge)
 
 
-def monthly_sales(store: TableStore, compact_after: int = COMPACT_AFTER) -> MergedTable:
+def monthly_sales(store: TableStore) -> MergedTable:
     """The number of lines, units and sales of each product and month."""
 
     def summarize(raw_lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def monthly_sales(store: TableStore, compact_after: int = COMPACT_AFTER) -> Merg
         sums = [F.sum(name).alias(name) for name in ("line_count", "units", "sales")]
         return totals.groupBy("sls_prd_key", "order_month").agg(*sums)
 
-    return MergedTable(store, "monthly_sales", summarize, merge, compact_after)
+    return MergedTable(store, "monthly_sales", summarize, merge)
 
 
 def customer_writer(store: TableStore, versions: DataFrame) -> DataStreamWriter:
@@ -57,10 +57,10 @@ def customer_upsert_stream(
 ) -> DataFrame:
     """Merge all customer versions into the table `current_customers`, batch by batch, and return that.
 
-    It ends up equal to the silver customers, in whatever order and however often the versions arrive. The
-    batches are few and large, so each rewrites the table. A stopped run resumes after its last batch.
+    It ends up equal to the silver customers, in whatever order and however often the versions arrive. A
+    stopped run resumes after its last batch, and a later run takes in the files that were added since.
     """
-    table = current_customers(TableStore(spark, store_dir), compact_after=1)
+    table = current_customers(TableStore(spark, store_dir))
     catch_up(table.fed_by(backfill(table.store, data_dir, "crm_cust_info", batches)))
     return table.read().drop(AS_DELIVERED)
 
@@ -70,9 +70,9 @@ def monthly_sales_stream(
 ) -> DataFrame:
     """Add all order lines to the table `monthly_sales`, batch by batch, and return its totals per product.
 
-    Lines are cleaned as for silver, and count in the month of their order however late they arrive. The
-    batches are few and large, so each rewrites the table. A stopped run resumes without counting one twice.
+    Lines are cleaned as for silver, and count in the month of their order however late they arrive. A
+    stopped run resumes without counting a batch twice, and a later run takes in the files that were added since.
     """
-    table = monthly_sales(TableStore(spark, store_dir), compact_after=1)
+    table = monthly_sales(TableStore(spark, store_dir))
     catch_up(table.fed_by(backfill(table.store, data_dir, "crm_sales_details", batches)))
     return table.read()

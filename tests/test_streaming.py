@@ -23,6 +23,42 @@ def test_the_audit_log_has_each_employee_once_from_several_batches(spark, awkwar
     assert log.selectExpr("count(DISTINCT insert_time)", "count_if(insert_time IS NULL)").first() == (3, 0)
 
 
+def sales_line(number: int) -> dict:
+    return {"sls_order_dt": 20130105, "sls_prd_key": str(number), "sls_quantity": number}
+
+
+@pytest.mark.parametrize("batches", [2, 3])
+@pytest.mark.parametrize(
+    ("job", "table", "row", "column"),
+    [
+        (employee_audit_stream, "employees", lambda number: {"empid": number}, "empid"),
+        (warehouse.customer_upsert_stream, "crm_cust_info", lambda number: {"cust_id": number}, "cust_id"),
+        (warehouse.monthly_sales_stream, "crm_sales_details", sales_line, "units"),
+    ],
+)
+def test_a_rerun_takes_in_added_files_once(spark, store, tmp_path, job, table, row, column, batches):
+    for added in ([1], [2], [3, 4]):
+        for number in added:
+            write_rows(tmp_path / f"{table}.parquet" / f"file {number}.parquet", table, [row(number)])
+        result = job(spark, str(tmp_path), store.folder.path, batches)
+        assert rows_of(result.select(column)) == [(number,) for number in range(1, added[-1] + 1)]
+
+
+def test_a_delivered_file_that_has_changed_is_an_error(spark, store, tmp_path):
+    write_rows(tmp_path / "employees.parquet", "employees", [{"empid": 1}, {"empid": 2}])
+    employee_audit_stream(spark, str(tmp_path), store.folder.path)
+    write_rows(tmp_path / "employees.parquet", "employees", [{"empid": 1}, {"empid": 2}, {"empid": 3}])
+    with pytest.raises(ValueError, match="employees.parquet has changed"):
+        employee_audit_stream(spark, str(tmp_path), store.folder.path)
+
+
+def test_the_files_of_a_stopped_delivery_are_not_streamed(spark, store, tmp_path):
+    write_rows(tmp_path / "employees.parquet", "employees", [{"empid": 1}])
+    unfinished = Path(store.folder.child("employees_arrivals", "00000001-append"))
+    write_rows(unfinished / "part.parquet", "employees", [{"empid": 1}])
+    assert employee_audit_stream(spark, str(tmp_path), store.folder.path).count() == 1
+
+
 def test_the_audit_log_ignores_a_replayed_batch_and_takes_later_files(spark, store, tmp_path):
     landing = tmp_path / "landing"
     write_rows(landing / "1.parquet", "employees", [{"empid": 1}])
