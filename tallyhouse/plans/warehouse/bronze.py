@@ -1,12 +1,14 @@
 """The bronze layer: six CSV feeds of a CRM and an ERP system, typed but otherwise as delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import stack, sum_or_zero
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.delimited import WARNING, parse_leniently
-from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.feeds import number_through_files, read_feed
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import BRONZE_SCHEMAS, bronze_name, working_copy
 
@@ -52,11 +54,17 @@ def bronze_load(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed lines that a load would warn about, with the fields that would take a default."""
-    if_any = F.inline(F.when(F.isnotnull(WARNING), F.array(WARNING)))
-    warnings = stack(
-        _parse_feed(spark, data_dir, feed).select(F.lit(feed).alias("table_name"), if_any) for feed in BRONZE_SCHEMAS
+    place = ["file_name", "block", "line_no"]
+    notes = {feed: F.col(WARNING).withField("feed", F.lit(feed)).alias("note") for feed in BRONZE_SCHEMAS}
+    lines = stack(_parse_feed(spark, data_dir, feed, place).select(*place, note) for feed, note in notes.items())
+    return number_through_files(lines, "note").select(
+        F.col("note.feed").alias("table_name"),
+        "file_name",
+        "line_no",
+        "note.line",
+        "note.ragged",
+        F.array_join("note.defaulted", ",").alias("defaulted"),
     )
-    return warnings.withColumn("defaulted", F.array_join("defaulted", ","))
 
 
 def staged_customer_load(
@@ -72,6 +80,6 @@ def staged_customer_load(
     return append_through_stage(store, _parse_feed(spark, data_dir, "crm_cust_info"), "crm_cust_info", load_id)
 
 
-def _parse_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _parse_feed(spark: SparkSession, data_dir: str, feed: str, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row for each data line of a warehouse feed, with a `load_warning` on the damaged ones."""
-    return parse_leniently(read_feed(spark, data_dir, feed, header=True), BRONZE_SCHEMAS[feed])
+    return parse_leniently(read_feed(spark, data_dir, feed, header=True), BRONZE_SCHEMAS[feed], keep=keep)

@@ -1,7 +1,7 @@
 """Delimited text: lenient loads of unquoted feeds, and exports that lose nothing."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ def split_fields(lines: DataFrame, names: list[str], separator: str = ",") -> Da
     return lines.withColumn("_fields", fields).selectExpr(*lines.columns, "size(_fields) AS field_count", *columns)
 
 
-def parse_leniently(lines: DataFrame, schema: str, separator: str = ",") -> DataFrame:
-    """Turn every line into a row of `schema`, whatever it holds.
+def parse_leniently(lines: DataFrame, schema: str, separator: str = ",", keep: Sequence[str] = ()) -> DataFrame:
+    """Turn every line into a row of `schema`, whatever it holds, followed by the line's columns in `keep`.
 
     Text stays as it is. Other fields lose spaces and carriage returns at both ends; if they still do
     not parse, a number becomes 0 and a date null. The extra column `load_warning` is null for a clean
@@ -51,8 +51,8 @@ def parse_leniently(lines: DataFrame, schema: str, separator: str = ",") -> Data
     failed = F.concat_ws(",", *[F.when(F.isnull(field.name), field.name) for field in typed])
     defaulted = F.array_remove(F.split(failed, ","), "")
     ragged = F.col("field_count") != len(declared)
-    warning = F.struct("file_name", "line_no", "line", ragged.alias("ragged"), defaulted.alias("defaulted"))
-    rows = parsed.select(*declared.names, F.when(ragged | (failed != ""), warning).alias(WARNING))
+    warning = F.struct(*lines.columns, ragged.alias("ragged"), defaulted.alias("defaulted"))
+    rows = parsed.select(*declared.names, *keep, F.when(ragged | (failed != ""), warning).alias(WARNING))
     return rows.fillna(0, [field.name for field in typed if isinstance(field.dataType, NumericType)])
 
 

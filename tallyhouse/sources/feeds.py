@@ -1,63 +1,91 @@
-"""Uploaded text files as rows of `file_name`, `line_no` and `line`.
+"""Uploaded text files as rows of `file_name`, `block`, `line_no` and `line`.
 
 A feed is all the files of one kind. They lie either in the folder `<data_dir>/uploads/<feed>/` or,
 already cut into lines, in the table `uploads`. The parsers see no difference.
+
+A large file is read as many blocks in parallel, and no task knows how many lines came before its own. So `line_no`
+counts within the `block`, which is named by its byte offset. `number_through_files` works out the true numbers.
 """
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import broadcast_if_small, materialize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 UPLOADS = "uploads"
+LINE_SCHEMA = "file_name string, block bigint, line_no bigint, line string"
 
 
 def read_feed(
     spark: SparkSession, data_dir: str, feed: str, *, header: bool = False, whole_files: bool = False
 ) -> DataFrame:
-    """The lines of a feed, without each file's first if it has a `header`.
+    """The lines of a feed, without each file's first if it has a `header`. An absent feed has none.
 
-    With `whole_files`, a file is one record even if it spans several lines, as a JSON array may.
+    With `whole_files`, a file is one record even if it spans several lines, as a JSON array may. Lines of files
+    without a header are not counted, and have a null `line_no`.
     """
     folder = Folder(spark, data_dir)
-    if folder.exists(UPLOADS, feed):
-        read = read_whole_files if whole_files else read_lines
-        lines = read(spark, folder.child(UPLOADS, feed))
+    if not folder.exists(UPLOADS):
+        uploaded = read_table(spark, data_dir, UPLOADS).where(F.col("feed") == feed)
+        lines = uploaded.selectExpr("file_name", "0L AS block", "line_no", "line")
+    elif not folder.exists(UPLOADS, feed):
+        lines = spark.range(0).select(F.inline(F.array().cast(f"array<struct<{LINE_SCHEMA}>>")))
+    elif whole_files:
+        lines = read_whole_files(spark, folder.child(UPLOADS, feed))
     else:
-        lines = read_table(spark, data_dir, UPLOADS).where(F.col("feed") == feed).drop("feed")
-    return lines.where("line_no > 1") if header else lines
+        lines = read_lines(spark, folder.child(UPLOADS, feed), counted=header)
+    return lines.where("block > 0 OR line_no > 1") if header else lines
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Number the lines of the text files under `path`. Only a line feed ends a line.
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8", counted: bool = True) -> DataFrame:
+    """The lines of the text files under `path`, in one scan and without a shuffle. Only a line feed ends a line.
 
-    A large file is read as many blocks in parallel. Lines get consecutive ids within their block, and
-    the line counts of the earlier blocks turn those into line numbers. `encoding` must keep ASCII as
-    it is, like ISO-8859-1. Bytes that are not valid UTF-8 become the replacement character.
+    `encoding` must keep ASCII as it is, like ISO-8859-1. Bytes that are not valid UTF-8 become the replacement
+    character.
     """
+
+    def count_within_blocks(batches):
+        """A task may read several blocks, and no Spark expression tells where the next one begins."""
+        current, count = None, 0
+        for batch in batches:
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "block")))
+            for start, end in zip([0, *ends], ends):
+                block = batch["file_name"][start], batch["block"][start]
+                before = count if block == current else 0
+                current, count = block, before + int(end - start)
+                yield batch[start:end].set_column(2, "line_no", np.arange(before + 1, count + 1))
+
     text = F.make_valid_utf8("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            text.alias("line"),
-        )
-    )
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
-        .select("file_name", "block", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        text.alias("line"),
     )
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(broadcast_if_small(blocks), ["file_name", "block"]).select("file_name", line_no, "line")
+    return lines.mapInArrow(count_within_blocks, LINE_SCHEMA) if counted else lines
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row for each UTF-8 file under `path`, with all its text as line 1."""
     return spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_name", "1 AS line_no", "value AS line"
+        "_metadata.file_path AS file_name", "0L AS block", "1L AS line_no", "value AS line"
     )
+
+
+def number_through_files(lines: DataFrame, note: str) -> DataFrame:
+    """The `file_name`, the `line_no` from the start of the file and the `note` of the lines that have a note.
+
+    All other lines shrink to one count per block before anything is shuffled.
+    """
+    noted_no = F.when(F.isnotnull(note), F.col("line_no")).alias("line_no")
+    counted = materialize(lines.groupBy("file_name", "block", noted_no, note).agg(F.max("line_no").alias("count")))
+    blocks = counted.groupBy("file_name", "block").agg(F.max("count").alias("count"))
+    earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
+    shifts = blocks.select("file_name", "block", earlier.cast(lines.schema["line_no"].dataType).alias("earlier"))
+    shifted = lookup(counted.where(F.isnotnull(note)), shifts, ["file_name", "block"])
+    return shifted.select("file_name", (F.col("line_no") + F.col("earlier")).alias("line_no"), note)

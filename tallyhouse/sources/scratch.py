@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 200_000
 
+# The scratch folders that the running `frees_scratch` function has made, each as its parent and its name.
+_made: ContextVar[list[tuple[Folder, str]]] = ContextVar("made")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may name none."""
@@ -24,7 +31,40 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).create_temporary(f"tallyhouse-{uuid.uuid4().hex}")
+    root, name = Folder(spark, shared_root(spark)), f"tallyhouse-{uuid.uuid4().hex}"
+    path = root.create_temporary(name)
+    _made.get([]).append((root, name))
+    return path
+
+
+def frees_scratch(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a session or DataFrame, so that it gives back the disk space that it no longer needs.
+
+    Shuffle files go as soon as the step that wrote them has stored its result. When the function returns, the
+    scratch folders that it made are removed, except those that the returned DataFrame reads.
+    """
+
+    @wraps(work)
+    def tidy(*arguments, **named) -> DataFrame:
+        given = (value for value in (*arguments, *named.values()) if isinstance(value, (DataFrame, SparkSession)))
+        spark = next(value.sparkSession if isinstance(value, DataFrame) else value for value in given)
+        made, cleanup_before = [], spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        outer = _made.set(made)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            result = work(*arguments, **named)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup_before)
+            _made.reset(outer)
+        in_use = {part for file in result.inputFiles() for part in file.split("/")}
+        for root, name in made:
+            if name in in_use:
+                _made.get([]).append((root, name))
+            else:
+                root.remove(name)
+        return result
+
+    return tidy
 
 
 def materialize(df: DataFrame) -> DataFrame:

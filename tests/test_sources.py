@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import scratch
 from tallyhouse.sources.delimited import parse_leniently, read_export, write_export
-from tallyhouse.sources.feeds import read_lines
-from tallyhouse.sources.scratch import broadcast_if_small, materialize, shared_root
+from tallyhouse.sources.feeds import number_through_files, read_lines
+from tallyhouse.sources.scratch import broadcast_if_small, frees_scratch, materialize, shared_root
 from tallyhouse.sources.store import TableStore
 from tests.support import physical_plan, rows_of, settings
 
@@ -22,13 +23,14 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     for name in "ab":
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
-        read = read_lines(spark, str(tmp_path)).select(F.right("file_name", F.lit(1)), "line_no", "line")
+        numbered = number_through_files(read_lines(spark, str(tmp_path)), "line")
+    read = numbered.select(F.right("file_name", F.lit(1)), "line_no", "line")
     assert rows_of(read) == [(name, number, line) for name in "ab" for number, line in enumerate(lines, start=1)]
 
 
 def test_lines_in_another_encoding(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("Île\nØ".encode("latin-1"))
-    assert rows_of(read_lines(spark, str(tmp_path), "ISO-8859-1").drop("file_name")) == [(1, "Île"), (2, "Ø")]
+    assert rows_of(read_lines(spark, str(tmp_path), "ISO-8859-1").select("line_no", "line")) == [(1, "Île"), (2, "Ø")]
     assert rows_of(read_lines(spark, str(tmp_path)).select(F.hex("line"))) == [("EFBFBD",), ("EFBFBD6C65",)]
 
 
@@ -71,6 +73,19 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_space_is_freed_unless_the_result_or_the_caller_reads_it(spark):
+    given, made = materialize(spark.range(4)), []
+
+    @frees_scratch
+    def halves(numbers):
+        made.append(materialize(numbers.where("id % 2 = 0")))
+        made.append(materialize(made[0].selectExpr("id DIV 2")))
+        return made[1].distinct()
+
+    assert rows_of(halves(given)) == [(0,), (1,)]
+    assert [Path(urlparse(df.inputFiles()[0]).path).exists() for df in (given, *made)] == [True, False, True]
+
+
 @pytest.mark.parametrize(("row_count", "broadcast"), [(0, True), (5, True), (6, False)])
 def test_only_a_table_that_proves_small_is_broadcast(spark, monkeypatch, row_count, broadcast):
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", 5)
@@ -143,6 +158,13 @@ class TestTableStore:
             store.read("t")
         assert store.append("t", spark.range(5).toDF("other"), "load").count() == 5
 
+    def test_a_drop_removes_only_the_files_of_its_own_run(self, spark, store):
+        earlier = TableStore(spark, store.folder.path).replace("t", spark.range(2))
+        store.replace("t", spark.range(3))
+        store.drop("t")
+        assert {path.parent.name for path in Path(store.folder.path).rglob("*.parquet")} == {"00000001-replace"}
+        assert earlier.count() == 2
+
     def test_misfits_are_refused(self, spark, store):
         store.replace("t", spark.range(1))
         with pytest.raises(ValueError, match="columns"):
