@@ -27,11 +27,11 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, scale: int, pre
     """The quotient of integers or decimals, rounded half away from zero; null if the divisor is 0.
 
     A decimal division already rounds, and rounding that again can move a value over the half. Here the
-    quotient is cut, not rounded, after one extra digit, which leaves the decision unchanged.
+    quotient is cut, not rounded, after one extra digit, which leaves the decision unchanged. It is cut by
+    subtracting the remainder, because Spark's integer division wraps around at 64 bits.
     """
-    shift = 10 ** (scale + 1)
-    shifted = as_column(dividend) * F.expr(f"{shift}BD")
-    digits = F.call_function("div", shifted, F.nullif(divisor, F.lit(0)))
+    shifted = as_column(dividend) * F.expr(f"{10 ** (scale + 1)}BD")
+    digits = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor).cast("decimal(32,0)")
     return F.round(digits * F.expr(f"1E-{scale + 1}BD"), scale).cast(f"decimal({precision},{scale})")
 
 
@@ -82,3 +82,8 @@ def seeded_random(seed: int, *key: ColumnOrName) -> Column:
     `rand` depends on how the rows are partitioned, so it may differ after a retry or on another cluster.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
+
+
+def seeded_integer(low: int, high: int, seed: int, *key: ColumnOrName) -> Column:
+    """A uniform integer from `low` to `high`, both included, that is as repeatable as `seeded_random`."""
+    return F.floor(seeded_random(seed, *key) * (high - low + 1)) + low

@@ -3,23 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, present
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.parsing import NUMBER
 
 POINT_TEXT = rf"\APOINT\(({NUMBER}) ({NUMBER})\)\z"
 
 
 def make_point(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """The point with these coordinates; null unless both are known."""
-    point = F.struct(as_column(x).cast("double").alias("x"), as_column(y).cast("double").alias("y"))
-    return F.when(present(x, y), point)
+    """The point with these coordinates."""
+    return F.struct(as_column(x).cast("double").alias("x"), as_column(y).cast("double").alias("y"))
 
 
 def parse_point(text: ColumnOrName) -> Column:
     """Read `POINT(x y)`, ignoring any single quotes; null for every other text."""
     bare = F.replace(text, F.lit("'"))
     x, y = (F.regexp_extract(bare, POINT_TEXT, group).try_cast("double") for group in (1, 2))
-    return F.when(bare.rlike(POINT_TEXT), F.struct(x.alias("x"), y.alias("y")))
+    return F.when(bare.rlike(POINT_TEXT), make_point(x, y))
 
 
 def point_text(point: ColumnOrName) -> Column:

@@ -56,16 +56,13 @@ def document_sales_over_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose quantity times price exceeds their own target price, and by how much.
 
     Each file is one JSON array, and a damaged file gives nothing. A quote that lacks one of the three numbers
-    is left out.
+    is left out. The comparison is exact for any integers; an excess too large for 64 bits is shown as null.
     """
     quotes = array_elements(parse_documents(read_feed(spark, data_dir, "quotes", whole_files=True), QUOTES_SCHEMA))
-    return quotes.selectExpr(
-        "_id AS quote_id",
-        "quantity",
-        "price",
-        "targetPrice AS target_price",
-        "quantity * price - targetPrice AS excess",
-    ).where("excess > 0")
+    quantity, price = (F.col(name).cast("decimal(19,0)") for name in ("quantity", "price"))
+    excess = quantity * price - F.col("targetPrice")
+    shown = [F.col("_id").alias("quote_id"), "quantity", "price", F.col("targetPrice").alias("target_price")]
+    return quotes.where(excess > 0).select(*shown, excess.try_cast("bigint").alias("excess"))
 
 
 def split_to_rows(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:

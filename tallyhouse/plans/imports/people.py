@@ -1,16 +1,18 @@
 """People from files that each hold one JSON array."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import with_conflict_flag, with_generated_keys
 from tallyhouse.operators.joins import with_match_flag
-from tallyhouse.sources.documents import array_elements, broken, parse_documents
+from tallyhouse.sources.documents import DOCUMENT, broken, parse_documents
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 
 TABLE = "people"
-FILE_SCHEMA = "array<struct<id: bigint, first_name: string, last_name: string, email: string>>"
+# The id is read as text, so that one which is no integer does not pass for a missing one.
+FILE_SCHEMA = "array<struct<id: string, first_name: string, last_name: string, email: string>>"
 
 
 def append_people(store: TableStore, files: DataFrame, load_id: str) -> DataFrame:
@@ -18,17 +20,26 @@ def append_people(store: TableStore, files: DataFrame, load_id: str) -> DataFram
 
     Equal elements count once. Those that share an id with a different element or a stored person go to
     `people_conflicts`, and files that are no complete array to `people_broken_files`. Elements without an
-    id get new ones in name order, above every id seen.
+    id get new ones in name order, above every id seen. Null elements and those whose id is no integer go to
+    `people_rejected` with a `reason`.
     """
     if store.holds_change(TABLE, load_id):
         return store.read(TABLE)
     parsed = parse_documents(files, FILE_SCHEMA)
-    elements = materialize(array_elements(parsed).distinct())
+    listed = parsed.select(F.explode(DOCUMENT).alias("person"))
+    is_integer = F.col("person.id").rlike(r"\A-?[0-9]+\z") & F.col("person.id").try_cast("bigint").isNotNull()
+    reason = F.when(F.isnull("person"), "no object").when(F.isnotnull("person.id") & ~is_integer, "bad id")
+    judged = materialize(listed.select("person.*", reason.alias("reason")).distinct())
+    elements = judged.where("reason IS NULL").drop("reason").withColumn("id", F.col("id").try_cast("bigint"))
     stored_ids = (store.read(TABLE) if store.exists(TABLE) else elements.limit(0)).select("id")
 
     with_id = with_conflict_flag(elements.where("id IS NOT NULL"), ["id"], "disputed")
     with_id = with_match_flag(with_id, stored_ids, ["id"], "taken")
-    set_aside = {"people_conflicts": with_id.where("disputed OR taken"), "people_broken_files": broken(parsed)}
+    set_aside = {
+        "people_conflicts": with_id.where("disputed OR taken"),
+        "people_rejected": judged.where("reason IS NOT NULL"),
+        "people_broken_files": broken(parsed),
+    }
     store.replace_all(set_aside, load_id)
 
     seen_ids = elements.select("id").union(stored_ids)
@@ -42,7 +53,7 @@ def people_json_load(
 ) -> DataFrame:
     """Load JSON arrays of people into a table with a primary key, generating the missing ids.
 
-    Conflicting elements go to `people_conflicts` and damaged files to `people_broken_files`. Give each delivery
-    its own `load_id`: repeating one adds nothing.
+    Conflicting elements go to `people_conflicts`, unusable ones to `people_rejected` and damaged files to
+    `people_broken_files`. Give each delivery its own `load_id`: repeating one adds nothing.
     """
     return append_people(TableStore(spark, store_dir), read_feed(spark, data_dir, "people", whole_files=True), load_id)

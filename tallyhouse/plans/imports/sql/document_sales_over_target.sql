@@ -1,4 +1,5 @@
 SELECT (e ->> '_id')::BIGINT AS quote_id, (e ->> 'quantity')::BIGINT AS quantity, (e ->> 'price')::BIGINT AS price,
-       (e ->> 'targetPrice')::BIGINT AS target_price, quantity * price - target_price AS excess
+       (e ->> 'targetPrice')::BIGINT AS target_price,
+       TRY_CAST(quantity::HUGEINT * price - target_price AS BIGINT) AS excess
 FROM (SELECT unnest(document -> '$[*]') AS e FROM {{json_documents}} WHERE feed = 'quotes' AND kind = 'ARRAY')
-WHERE excess > 0
+WHERE quantity::HUGEINT * price > target_price

@@ -1,24 +1,38 @@
 """JSON documents under a declared schema, with broken ones told apart from sparse ones."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 DOCUMENT = "document"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no text can know.
+SEAL = f"_{uuid.uuid4().hex}"
 
 
 def parse_documents(df: DataFrame, schema: str, text: str = "line") -> DataFrame:
-    """Add the column `document`: the JSON in `text` as the struct or array type `schema`.
+    """Add the column `document`: the JSON in `text` as `schema`, a struct or an array of structs.
 
     It is null unless the text is exactly one complete value of that kind. On its own, `from_json`
     keeps the first fields of a line that was cut off, ignores trailing text and takes an object for an
-    array. So the text becomes the only item of a list, in an envelope whose last field follows that list.
+    array. So the text becomes the first item of a list whose second is a seal. A text that closes the list,
+    adds to it or breaks off keeps the seal from that place, and no text can forge the seal or the list's name.
     """
-    envelope = F.concat(F.lit('{"_items":['), text, F.lit('],"_reached_end":true}'))
-    parsed = F.from_json(envelope, f"_items array<{schema}>, _reached_end boolean", STRICT_JSON)
+    sealed = DataType.fromDDL(schema)
+    is_array = isinstance(sealed, ArrayType)
+    (sealed.elementType if is_array else sealed).add(SEAL, BooleanType())
+    seal = f'{{"{SEAL}":true}}'
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f",[{seal}]]}}" if is_array else f",{seal}]}}"))
+    parsed = F.from_json(envelope, StructType().add(SEAL, ArrayType(sealed)), STRICT_JSON)
+
+    value, last = F.get(SEAL, 0), F.get(SEAL, 1)
+    intact = (F.get(last, 0) if is_array else last)[SEAL]
+    document = F.transform(value, lambda element: element.dropFields(SEAL)) if is_array else value.dropFields(SEAL)
     # Filters cannot be pushed below a generator, so each line is parsed once however it is used.
     opened = df.select("*", F.inline_outer(F.array(parsed)))
-    return opened.select(*df.columns, F.expr("IF(_reached_end AND size(_items) = 1, _items[0], NULL)").alias(DOCUMENT))
+    return opened.select(*df.columns, F.when(intact, document).alias(DOCUMENT))
 
 
 def objects(parsed: DataFrame) -> DataFrame:
