@@ -15,6 +15,7 @@ from tallyhouse.operators.aggregates import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.leads.pairing import pair_with_leads, weighted_pairs
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 AREAS = ["city", "state", "region"]
@@ -64,13 +65,15 @@ def sale_vs_area_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated sale beside that month's average sale in its lead's city, state and region.
 
     Cities of the same name count as one, whatever their state. All three averages come from one table of
-    totals per month and place. Windows would give a large region's whole month to a single task.
+    totals per month and place, for which no pairs are built. Windows would give a large region's whole month to a
+    single task.
     """
-    sales = _with_month(read_table(spark, data_dir, "lead_sales"))
-    pairs = pair_with_leads(sales, read_table(spark, data_dir, "leads"), "cust_id", *AREAS)
-    places = pairs.groupBy("month", *AREAS).agg(F.sum("sales_amt").alias("total"), F.count("sales_amt").alias("known"))
+    sales, leads = _with_month(read_table(spark, data_dir, "lead_sales")), read_table(spark, data_dir, "leads")
+    totals = [F.sum(name).alias(name) for name in ("amount", "priced_pairs")]
+    places = materialize(weighted_pairs(sales, leads, ["month"], AREAS).groupBy("month", *AREAS).agg(*totals))
+    pairs = pair_with_leads(sales, leads, "cust_id", *AREAS)
     for area in AREAS:
-        mean = rounded_ratio(F.sum("total"), F.sum("known"), 2, precision=10).alias(f"avg_{area}_sales")
+        mean = rounded_ratio(F.sum("amount"), F.sum("priced_pairs"), 2, precision=10).alias(f"avg_{area}_sales")
         pairs = lookup(pairs, places.groupBy("month", area).agg(mean), ["month", area], match_nulls=True)
     return pairs.select("cust_id", *AREAS, "order_date", "sales_amt", *[f"avg_{area}_sales" for area in AREAS])
 

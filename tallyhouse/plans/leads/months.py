@@ -9,7 +9,7 @@ from tallyhouse.functions.numbers import MONEY_TOTAL, rounded_ratio
 from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.aggregates import at_maximum, at_minimum, money_or_zero, with_subtotals
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.leads.pairing import BUYER, pair_with_leads, weighted_pairs, with_buyer
+from tallyhouse.plans.leads.pairing import BUYER, weighted_pairs, with_buyer
 from tallyhouse.sources.tables import read_table
 
 CATEGORY_HEADINGS = {"envelope_sales": "Envelopes", "letterhead_sales": "Letterhead", "copy_paper_sales": "Copy Paper"}
@@ -56,15 +56,16 @@ def category_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quick_conversions(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The sales made at most a week after their lead was registered, or even before it.
 
-    `days_after` is negative for the latter, which usually points at a lead that was entered late.
+    `days_after` is negative for the latter, which usually points at a lead that was entered late. A buyer's
+    distinct days are matched first, so the work follows the calendar and the result, not the number of all pairs.
     """
-    sales, leads = read_table(spark, data_dir, "lead_sales"), read_table(spark, data_dir, "leads")
-    days_after = F.datediff("order_date", "lead_date")
-    return (
-        pair_with_leads(sales, leads, "cust_id", "lead_date")
-        .where(days_after <= days)
-        .select("cust_id", "lead_date", "order_date", days_after.alias("days_after"), "sales_amt")
-    )
+    sales, leads = (with_buyer(read_table(spark, data_dir, name)) for name in ("lead_sales", "leads"))
+    sale_day, lead_day = [BUYER, "order_date"], [BUYER, "lead_date"]
+    day_pairs = sales.select(sale_day).distinct().join(leads.select(lead_day).distinct(), BUYER)
+    quick = day_pairs.withColumn("days_after", F.datediff("order_date", "lead_date")).where(F.col("days_after") <= days)
+    quick_sales = quick.join(sales.select(*sale_day, "sales_amt"), sale_day)
+    pairs = quick_sales.join(leads.select(*lead_day, "cust_id"), lead_day)
+    return pairs.select("cust_id", "lead_date", "order_date", "days_after", "sales_amt")
 
 
 def _sales_by_month(sales: DataFrame, leads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import named, present
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import working_copy
@@ -25,14 +25,17 @@ def pair_with_leads(sales: DataFrame, leads: DataFrame, *of_lead: str) -> DataFr
 
 
 def weighted_pairs(sales: DataFrame, leads: DataFrame, of_sale: Sequence[str], of_lead: Sequence[str]) -> DataFrame:
-    """Stands in for `pair_with_leads` in reports that only add up: the given columns, `pairs` and `amount`.
+    """Stands in for `pair_with_leads` in reports that only add up: the given columns and three totals.
 
-    Both sides are grouped before they meet, so a name on a million leads and a million sales gives a few
-    weighted rows instead of every pair.
+    They are the number of `pairs`, their `amount` and how many of them have one, as `priced_pairs`. Both sides are
+    grouped before they meet, so a name on a million leads and a million sales gives a few weighted rows instead of
+    every pair.
     """
-    sold = with_buyer(sales).groupBy(BUYER, *of_sale).agg(F.count("*").alias("sales"), F.sum("sales_amt").alias("sum"))
+    totals = {"sales": F.count("*"), "sum": F.sum("sales_amt"), "priced": F.count("sales_amt")}
+    sold = with_buyer(sales).groupBy(BUYER, *of_sale).agg(*named(totals))
     places = with_buyer(leads).groupBy(BUYER, *of_lead).agg(F.count("*").alias("leads"))
-    return sold.join(places, BUYER).selectExpr(*of_sale, *of_lead, "sales * leads AS pairs", "sum * leads AS amount")
+    weighted = ["sales * leads AS pairs", "sum * leads AS amount", "priced * leads AS priced_pairs"]
+    return sold.join(places, BUYER).selectExpr(*of_sale, *of_lead, *weighted)
 
 
 def names_on_several_leads(leads: DataFrame) -> DataFrame:

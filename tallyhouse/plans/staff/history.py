@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, present
 from tallyhouse.functions.dates import whole_months
-from tallyhouse.functions.numbers import rounded_ratio
+from tallyhouse.functions.numbers import ratio, rounded_ratio
 from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.ordering import nulls_last
 from tallyhouse.operators.ranking import rank_rows
@@ -20,21 +20,23 @@ def salary_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     over the greatest of the first day; among equals, whoever started earlier ranks higher. Entries without a
     date or a salary are ignored, and an employee who has no others gives no row.
     """
-    salary = F.col("salary")
-    raise_percent = rounded_ratio((salary - F.col("before.salary")) * 100, "before.salary", 2, precision=16)
+    first, latest = F.get("entries", 0), F.try_element_at("entries", F.lit(-1))["salary"]
+    on_first_day = F.filter("entries", lambda entry: entry["change_date"] == first["change_date"])
+    # This quotient has 26 decimals, which keep any two different quotients of salaries apart.
+    growth = F.try_divide(latest.cast("decimal(23,15)"), F.array_max(on_first_day["salary"]))
+    months = F.aggregate("steps.months", F.lit(0).cast("bigint"), lambda total, more: total + more)
     figures = {
-        "latest_salary": F.max_by(salary, "entry_no"),
-        "count_promo": F.count_if(equals_any_case("promotion", "Yes")),
-        "max_salary_growth": F.max(raise_percent),
-        "never_decreased": F.when(F.bool_or(salary < F.col("before.salary")), "N").otherwise("Y"),
-        "avg_months_between_changes": F.avg(whole_months("before.change_date", "change_date")),
+        "latest_salary": latest,
+        "count_promo": F.size(F.filter("entries.promotion", lambda mark: equals_any_case(mark, "Yes"))).cast("bigint"),
+        "max_salary_growth": rounded_ratio(F.expr("(best.after - best.before) * 100"), "best.before", 2, precision=16),
+        "never_decreased": F.when(F.exists("steps", lambda step: step["after"] < step["before"]), "N").otherwise("Y"),
+        "avg_months_between_changes": ratio(months, F.size("steps")),
     }
-    starting_salary = F.max(F.when(F.col("change_date") == F.col("started"), salary))
-    # This quotient has 26 decimals, which keep any two different quotients of salaries apart.
-    growth = F.try_divide(figures["latest_salary"].cast("decimal(23,15)"), starting_salary)
 
-    changes = _pay_changes(read_table(spark, data_dir, "employees"))
-    summary = changes.groupBy("empid", "started").agg(*named(figures), growth.alias("growth"))
+    staff = read_table(spark, data_dir, "employees").where(F.exists("salary_history", _is_usable))
+    stepped = staff.withColumn("entries", _entries()).withColumn("steps", _steps())
+    histories = stepped.withColumn("best", F.array_max("steps"))
+    summary = histories.select("empid", first["change_date"].alias("started"), *named(figures), growth.alias("growth"))
     ranked = rank_rows(materialize(summary), [nulls_last(-F.col("growth")), "started"], "empid")
     return ranked.selectExpr("empid", *figures, "rank_with_gaps AS rnk_by_growth")
 
@@ -73,14 +75,19 @@ def _entries() -> Column:
     return F.sort_array(F.filter("salary_history", _is_usable))
 
 
-def _pay_changes(staff: DataFrame) -> DataFrame:
-    """One row per usable entry, with its `entry_no`, the entry `before` it and the day the history `started`."""
-    # A plain explode would make Spark add a filter for empty arrays, which sorts the entries twice more.
-    return (
-        staff.select("empid", _entries().alias("entries"))
-        .select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
-        .where(present("entry_no"))
-        .selectExpr(
-            "empid", "entry_no", "entry.*", "get(entries, entry_no - 1) AS before", "entries[0].change_date AS started"
+def _steps() -> Column:
+    """The change from each of `entries` to the next. Steps sort by their factor, with those from 0 first.
+
+    A double is exact enough for that: two factors that it cannot tell apart round to the same percentage.
+    """
+
+    def step(entry: Column, index: Column) -> Column:
+        before = F.get("entries", index)
+        return F.struct(
+            ratio(entry["salary"], before["salary"]).alias("factor"),
+            before["salary"].alias("before"),
+            entry["salary"].alias("after"),
+            whole_months(before["change_date"], entry["change_date"]).alias("months"),
         )
-    )
+
+    return F.transform(F.slice("entries", 2, F.size("entries")), step)

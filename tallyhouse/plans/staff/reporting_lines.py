@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds, present
+from tallyhouse.functions.columns import holds
 from tallyhouse.operators.aggregates import ordered_list
 from tallyhouse.operators.hierarchy import trace_roots
-from tallyhouse.operators.joins import lookup_one, with_group_measures
+from tallyhouse.operators.joins import with_group_measures, with_parent
 from tallyhouse.sources.tables import read_table
 
 
@@ -37,10 +37,12 @@ def hierarchy_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager with the number and the names of their direct reports.
 
-    The names are listed in full, by id. A manager id that belongs to no employee gives no row.
+    The names are listed in full, by id. A manager id that belongs to no employee gives no row, and no
+    list is built for it.
     """
     staff = read_table(spark, data_dir, "employees")
-    teams = ordered_list(staff.where(present("mgrid")), ["mgrid"], "fullname", "empid")
+    managed = staff.join(staff.selectExpr("empid AS mgrid"), "mgrid", "left_semi")
+    teams = ordered_list(managed, ["mgrid"], "fullname", "empid")
     managers = staff.selectExpr("empid AS manager_id", "fullname AS manager_name")
     return managers.join(teams.toDF("manager_id", "report_count", "juniors"), "manager_id")
 
@@ -48,4 +50,4 @@ def direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee with their manager's name, which is null at the top and for an unknown manager."""
     staff = read_table(spark, data_dir, "employees").select("empid", "fullname", "mgrid")
-    return lookup_one(staff, staff.withColumnRenamed("fullname", "manager_name"), {"mgrid": "empid"}, "manager_name")
+    return with_parent(staff, "empid", "mgrid", manager_name="fullname")

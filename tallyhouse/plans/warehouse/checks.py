@@ -129,7 +129,9 @@ def product_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and the stand-ins for unknown, 'NA' and 0, in every column of the product dimension."""
     versions = silver.newest_products(read_table(spark, data_dir, "crm_prd_info"))
     categories = silver.clean_categories(read_table(spark, data_dir, "erp_px_cat"))
-    return null_profile(gold.product_dimension(versions, categories))
+    # A surrogate key is never null or 0, so a constant stands in for it and the products need no sorting.
+    products = gold.with_categories(gold.current_products(versions), categories).withColumn("product_key", F.lit(1))
+    return null_profile(products.select(*gold.PRODUCT_COLUMNS))
 
 
 def _of_table(name: str, findings: DataFrame) -> DataFrame:

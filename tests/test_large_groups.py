@@ -34,6 +34,14 @@ def test_reports_add_up_pairs_without_building_them(spark, one_buyer, name, tota
     assert JOBS[name](spark, one_buyer).agg(F.max(total)).first()[0] == 2 * SIZE * SIZE
 
 
+def test_quick_conversions_are_found_among_ten_billion_slow_ones(spark, tmp_path):
+    leads = [{"cust_name": "Acme", "lead_date": date(2020, 1, 1) + timedelta(number % 300)} for number in range(SIZE)]
+    sales = [{"cust_name": "ACME", "order_date": date(2022, 1, 1) + timedelta(number % 250)} for number in range(SIZE)]
+    late_lead = {"cust_id": 7, "cust_name": "acme", "lead_date": date(2021, 12, 25)}
+    quick = JOBS["quick_conversions"](spark, write_tables(tmp_path, leads=[*leads, late_lead], lead_sales=sales))
+    assert rows_of(quick.select("cust_id", "days_after")) == [(7, 7)] * (SIZE // 250)
+
+
 def test_a_very_long_pay_history_is_read_whole(spark, tmp_path):
     history = [(date(1900, 1, 1) + timedelta(day), Decimal(1 + day), "Yes") for day in range(SIZE)]
     years = history[-1][0].year - 1900 + 1
