@@ -5,9 +5,10 @@ import inspect
 import pkgutil
 import re
 import textwrap
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +18,24 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir)` in `plans` and `streaming`, by name."""
+    """Every job in `plans` and `streaming`, by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(member) and member.__module__ == entry.name and not name.startswith("_"):
-                    if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                        found[name] = member
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of `(spark, data_dir)` that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def parameters(job: Job) -> dict[str, object]:
     """The job's parameters after `spark` and `data_dir`, with their defaults."""
     return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
@@ -39,10 +47,10 @@ def describe(job: Job, in_full: bool = False) -> str:
     return f"{' '.join([job.__name__, *_assignments(job)])}\n{textwrap.indent(text, '    ')}"
 
 
-def markdown_index() -> str:
+def markdown_index(listed: Iterable[Job]) -> str:
     """A document with one table of jobs for each subject."""
     lines = ["# Jobs", "", "`python -m tallyhouse describe JOB` gives a job's rules in full."]
-    for package, members in groupby(jobs().values(), lambda job: inspect.getmodule(job).__package__):
+    for package, members in groupby(listed, lambda job: inspect.getmodule(job).__package__):
         lines += ["", f"## {package}", "", _purpose(importlib.import_module(package)), ""]
         lines += ["| Job | Purpose | Parameters and defaults |", "|---|---|---|"]
         for job in members:
@@ -66,8 +74,10 @@ def _purpose(documented: object) -> str:
 
 
 def _assignments(job: Job) -> list[str]:
-    shown = {name: ",".join(value) if isinstance(value, tuple) else value for name, value in parameters(job).items()}
-    return [f"{name}={'' if value is None else value}" for name, value in shown.items()]
+    def shown(value: object) -> object:
+        return ",".join(map(str, value)) if isinstance(value, tuple) else "" if value is None else value
+
+    return [f"{name}={shown(value)}" for name, value in parameters(job).items()]
 
 
 def _expand(path: Path) -> str:

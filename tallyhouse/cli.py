@@ -3,7 +3,7 @@
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,22 +23,28 @@ STREAM_WRITERS = {
     "crm_cust_info": customer_writer,
     "crm_sales_details": monthly_sales_writer,
 }
-PARAMETER_TYPES = {int: int, dt.date: dt.date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
+PARAMETER_TYPES = {
+    int: int,
+    dt.date: lambda text: dt.date.today() if text == "today" else dt.date.fromisoformat(text),
+    tuple: lambda text: tuple(text.split(",")),
+}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command line."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Carry out one command line, on the warehouse's jobs or on those that are `offered`."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
     if options.command == "list":
-        print(markdown_index() if options.markdown else "\n".join(map(describe, jobs().values())))
+        listed = offered.values()
+        print(markdown_index(listed) if options.markdown else "\n".join(map(describe, listed)))
     elif options.command == "describe":
-        print(describe(jobs()[options.job], in_full=True))
+        print(describe(offered[options.job], in_full=True))
     elif options.command == "run":
-        job = jobs()[options.job]
+        job = offered[options.job]
         try:
             values = _read_parameters(job, options.set)
         except ValueError as error:
@@ -50,23 +56,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         _follow(build_session(options.master), options)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     listing = commands.add_parser("list", help="name every job with its parameters and purpose")
     listing.add_argument("--markdown", action="store_true", help="write the list as a Markdown document")
     description = commands.add_parser("describe", help="explain one job in full")
-    description.add_argument("job", choices=jobs(), metavar="JOB")
+    description.add_argument("job", choices=offered, metavar="JOB")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
     result.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     run = commands.add_parser("run", parents=[result], help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=offered, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; dates take today")
 
     sql = commands.add_parser("sql", parents=[result], help="run a Spark SQL query")
     sql.add_argument("query")

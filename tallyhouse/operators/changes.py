@@ -24,6 +24,11 @@ def update_where(df: DataFrame, condition: Column, **assignments: Column) -> Dat
     )
 
 
+def reset_where(df: DataFrame, condition: Column, defaults: Mapping[str, object], *columns: str) -> DataFrame:
+    """Set the columns to their defaults, or to null without one, where the condition is true."""
+    return update_where(df, condition, **{name: F.lit(defaults.get(name)) for name in columns})
+
+
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Drop the rows where the condition is true. Those where it is null stay."""
     return df.where(~holds(condition))
@@ -56,6 +61,16 @@ def place_after(df: DataFrame, anchor: str, name: str, value: Column | None = No
     return df.select(*others[:place], name if value is None else value.alias(name), *others[place:])
 
 
+def retype(df: DataFrame, **types: str) -> DataFrame:
+    """Change the types of columns. A value that its new type cannot hold is an error, whatever the session's mode."""
+
+    def converted(name: str, kind: str) -> Column:
+        message = F.concat(F.lit(f"Column {name} cannot become {kind}: it holds "), F.col(name).cast("string"))
+        return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast(kind), F.raise_error(message)))
+
+    return df.withColumns({name: converted(name, kind) for name, kind in types.items()})
+
+
 def rename_columns(df: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     """Rename every column by one rule, such as spaces to underscores."""
     names = [rename(name) for name in df.columns]

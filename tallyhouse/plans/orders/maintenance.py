@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
-from tallyhouse.operators.changes import delete_where, update_where, with_defaults, with_generated_keys
+from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.changes import (
+    delete_where,
+    rename_columns,
+    reset_where,
+    retype,
+    update_where,
+    with_defaults,
+    with_generated_keys,
+)
 from tallyhouse.operators.joins import with_children, with_match_flag
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, working_copy
@@ -15,6 +24,7 @@ from tallyhouse.sources.tables import read_table, working_copy
 log = logging.getLogger(__name__)
 
 ORDERS, LINES, ARCHIVE, ISSUED_KEYS = "orders", "lineitem", "orders_archive", "orders_issued_keys"
+LEDGER = "order_ledger"
 ORDER_DEFAULTS = {"o_orderstatus": "O"}
 
 
@@ -123,3 +133,32 @@ def delete_orders_by_customer(
     customers = read_table(spark, data_dir, "customer").where(F.col("c_mktsegment") == segment)
     kept = working_copy(store, data_dir, ORDERS).join(customers, F.expr("o_custkey = c_custkey"), "left_anti")
     return store.replace(ORDERS, kept)
+
+
+def reopen_recent_orders(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, since: dt.date = dt.date(2000, 1, 1)
+) -> DataFrame:
+    """In a stored copy of the order book, put the pending orders from a day on back into their initial state.
+
+    Their status returns to its default, open, and their priority, which has none, to null. Undated orders stay as
+    they are. The table changes all at once, and a rerun changes nothing more.
+    """
+    store = TableStore(spark, store_dir)
+    pending = (F.col("o_orderstatus") == "P") & (F.col("o_orderdate") >= date_literal(since))
+    orders = working_copy(store, data_dir, ORDERS)
+    return store.replace(ORDERS, reset_where(orders, pending, ORDER_DEFAULTS, "o_orderstatus", "o_orderpriority"))
+
+
+def migrate_order_columns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Alter a stored copy of the order book, `order_ledger`: exact prices, plain dates and names without a prefix.
+
+    Prices are rounded to cents, and NaN and infinity become null. If any other does not fit its new type, the job
+    fails and the table stays as it was. A rerun does not alter it again.
+    """
+    store = TableStore(spark, store_dir)
+    ledger = store.replace(LEDGER, read_table(spark, data_dir, ORDERS), "copy")
+    if store.holds_change(LEDGER, "migrate"):
+        return ledger
+    priced = ledger.withColumn("o_totalprice", finite(F.col("o_totalprice")))
+    exact = retype(priced, o_totalprice="decimal(18,2)", o_orderdate="date")
+    return store.replace(LEDGER, rename_columns(exact, lambda name: name.removeprefix("o_")), "migrate")

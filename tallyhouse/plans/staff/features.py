@@ -67,7 +67,10 @@ def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trimmed, padded, masked and compared forms of every employee's name, and the job's place in a list."""
+    """Trimmed, padded, masked and compared forms of every employee's name, and the job's place in a list.
+
+    `indented_name` is set in by two spaces for each place, and `filing_letter` deals the ids out over A to Z.
+    """
     name = F.col("fullname")
     features = {
         "lower_name": F.lower(name),
@@ -80,6 +83,9 @@ def name_edit_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "name_vs_job": text.compare(name, "job"),
         "job_place": text.place_any_case("job", JOB_ORDER),
         "number_in_name": leading_number(F.substring_index(name, " ", -1)),
+        "exact_job_place": F.find_in_set("job", F.lit(",".join(JOB_ORDER))),
+        "indented_name": F.concat(F.call_function("space", 2 * text.place_any_case("job", JOB_ORDER)), name),
+        "filing_letter": F.char(ord("A") + F.pmod("empid", F.lit(26))),
     }
     return read_table(spark, data_dir, "employees").select("empid", *named(features))
 
@@ -125,6 +131,7 @@ def pay_angle_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "x_as_radians": F.radians(x),
         "commission_angle": F.atan2("comm", "salary"),
         "lower_pay": numbers.strict_least("salary", "comm"),
+        "x_log3": F.log(3.0, x),
     }
     return read_table(spark, data_dir, "employees").select("empid", *named(features))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import in_years
+from tallyhouse.functions.numbers import seeded_integer
 from tallyhouse.functions.text import like_any_case
 from tallyhouse.operators.calendars import fill_gaps, month_grid
 from tallyhouse.operators.numbering import number_rows
@@ -76,3 +77,26 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staff = read_table(spark, data_dir, "employees").select("empid", "deptid", "comm")
     return Ordered.of(staff, ["empid"]).add(filled_deptid=last_known("deptid"), filled_comm=last_known("comm")).rows
+
+
+def employees_by_ids(spark: SparkSession, data_dir: str, ids: tuple[int, ...] = (8, 3, 5, 0, 3)) -> DataFrame:
+    """The employees with the given ids, one row for each `position` in the list.
+
+    An id that belongs to nobody keeps its row, so the caller sees what was not `found`. The list is also tested in
+    the file scan, which lets it skip most of a table that is stored by id.
+    """
+    wanted = [int(number) for number in ids]
+    asked = spark.range(1).select(F.posexplode(F.lit(wanted).cast("array<bigint>")).alias("index", "empid"))
+    staff = read_table(spark, data_dir, "employees").where(F.col("empid").isin(wanted)).withColumn("found", F.lit(True))
+    return asked.join(staff, "empid", "left").selectExpr(
+        "index + 1 AS position", "empid", "found IS NOT NULL AS found", "fullname", "job", "salary"
+    )
+
+
+def staff_review_weeks(spark: SparkSession, data_dir: str, weeks: int = 52, seed: int = 1) -> DataFrame:
+    """Give every employee a random week for their yearly review, so that reviews spread evenly over the year.
+
+    The week depends only on the seed and the id, so it stays the same when others are hired or leave.
+    """
+    week = seeded_integer(1, weeks, seed, "empid").alias("review_week")
+    return read_table(spark, data_dir, "employees").select("empid", "fullname", "deptid", week)

@@ -6,5 +6,9 @@ SELECT empid, lower(fullname) AS lower_name, ltrim(fullname, ' ')[1:3] AS first_
        coalesce(list_position(['team lead', 'field engineer', 'salesman'], lower(job)), 0) AS job_place,
        if(fullname IS NULL, NULL, coalesce(
            TRY_CAST(regexp_extract(string_split(fullname, ' ')[-1], '^\s*([-+]?[0-9]*\.?[0-9]*)', 1) AS DOUBLE), 0
-       )) AS number_in_name
+       )) AS number_in_name,
+       if(job IS NULL, NULL, coalesce(list_position(['TEAM LEAD', 'FIELD ENGINEER', 'SALESMAN'], job), 0))
+           AS exact_job_place,
+       repeat('  ', job_place) || fullname AS indented_name,
+       chr(65 + ((empid % 26 + 26) % 26)::INTEGER) AS filing_letter
 FROM employees

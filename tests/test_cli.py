@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -44,6 +44,13 @@ def test_run_a_job_with_parameters_and_query_what_it_stored(spark, tmp_path):
     assert rows_of(read_export(spark, export, "cid string, gen string")) == [("K2", "Male")]
 
 
+def test_a_date_may_be_today(spark, tmp_path):
+    births = [("K1", date.today(), "F"), ("K2", date.today() + timedelta(2), "F")]
+    data_dir, result = write_tables(tmp_path / "in", erp_cust=births), str(tmp_path / "result")
+    main(["run", "silver_erp_customers", "--data", data_dir, "--set", "as_of=today", "--output", result])
+    assert rows_of(spark.read.parquet(result).drop("gen")) == [births[0][:2], ("K2", None)]
+
+
 def test_an_unknown_parameter_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["run", "orders_page", "--data", "anywhere", "--set", "offset=3"])

@@ -23,7 +23,8 @@ JOBS = jobs()
 
 
 def test_every_job_is_documented_and_checked():
-    without_sql = {"active_customers_estimate", "median_sale_estimate", "random_order_sample", "employee_audit_stream"}
+    without_sql = {"active_customers_estimate", "median_sale_estimate", "employee_audit_stream"}
+    without_sql |= {"random_order_sample", "staff_review_weeks"}
     assert {name for name, job in JOBS.items() if not plain_sql(job)} == without_sql
     assert all(job.__doc__ for job in JOBS.values())
 
@@ -191,3 +192,46 @@ def test_the_shortcut_to_current_products_breaks_ties_like_the_full_history(spar
     for versions in (clean_products(bronze), newest_products(bronze)):
         lines = current_products(versions).select("product_number", "product_line")
         assert rows_of(lines) == [("dated", "Mountain"), ("undated", "Touring")]
+
+
+def test_review_weeks_are_even_and_do_not_depend_on_the_other_employees(spark, tmp_path):
+    def weeks(ids) -> dict:
+        data_dir = write_tables(tmp_path / str(len(ids)), employees=[{"empid": empid} for empid in ids])
+        return dict(JOBS["staff_review_weeks"](spark, data_dir, weeks=4).select("empid", "review_week").collect())
+
+    everyone = weeks(range(4000))
+    assert all(900 < list(everyone.values()).count(week) < 1100 for week in (1, 2, 3, 4))
+    assert set(everyone.values()) == {1, 2, 3, 4} and weeks(range(0, 4000, 7)).items() <= everyone.items()
+
+
+def test_warnings_from_real_files_have_their_line_numbers_and_absent_feeds_are_empty(spark, tmp_path):
+    feed = tmp_path / "uploads" / "erp_loc"
+    feed.mkdir(parents=True)
+    for name in "ab":
+        (feed / name).write_text("".join("ragged\n" if number % 400 == 1 else "K,DE\n" for number in range(1, 1001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+        warnings = JOBS["bronze_load_warnings"](spark, str(tmp_path)).selectExpr("right(file_name, 1)", "line_no")
+        assert rows_of(warnings) == [("a", 401), ("a", 801), ("b", 401), ("b", 801)]
+        loaded = rows_of(JOBS["bronze_load"](spark, str(tmp_path)))
+    assert loaded == [(name, 1998, 4, 0) if name == "erp_loc" else (name, 0, 0, 0) for name in BRONZE_SCHEMAS]
+    lines = read_feed(spark, str(tmp_path), "erp_loc", header=True)
+    assert "Exchange" not in physical_plan(lines) and all(str(feed) in file for file in lines.inputFiles())
+
+
+def test_unusable_people_are_set_aside_with_a_reason(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, uploads=upload("people", '[null, {"id":"x"}, {"id":99999999999999999999}]'))
+    assert JOBS["people_json_load"](spark, data_dir, store.folder.path).isEmpty()
+    rejected = rows_of(store.read("people_rejected").select("id", "reason"))
+    assert rejected == [(None, "no object"), ("99999999999999999999", "bad id"), ("x", "bad id")]
+
+
+def test_a_migration_that_would_lose_a_value_changes_nothing(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, orders=[{"o_orderkey": 1, "o_totalprice": 1e30}])
+    with pytest.raises(Exception, match="o_totalprice cannot become"):
+        JOBS["migrate_order_columns"](spark, data_dir, store.folder.path)
+    assert rows_of(store.read("order_ledger").select("o_totalprice")) == [(1e30,)]
+
+
+def test_no_list_of_reports_is_built_for_an_unknown_manager(spark, awkward_dir):
+    plan = physical_plan(JOBS["direct_reports"](spark, awkward_dir))
+    assert plan.rindex("collect_list") < plan.index("LeftSemi")

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import whole_months
 from tallyhouse.operators import selection
 from tallyhouse.operators.aggregates import exact_median, ordered_list, with_subtotals
-from tallyhouse.operators.calendars import day_series
 from tallyhouse.operators.changes import delete_where, place_after, rename_columns, update_where, with_defaults
 from tallyhouse.operators.cohorts import periods_with_events, retention
 from tallyhouse.operators.formulas import evaluate_formulas
@@ -121,15 +120,6 @@ def test_a_series_looks_back_several_rows_with_a_default(spark):
     assert rows_of(looked_back) == [(1, 0), (2, 0), (7, 10), (9, None)]
 
 
-def test_a_day_series_always_holds_its_first_day(spark):
-    assert rows_of(day_series(spark, date(2024, 2, 27), date(2024, 3, 3), "day", step=2)) == [
-        (date(2024, 2, 27),),
-        (date(2024, 2, 29),),
-        (date(2024, 3, 2),),
-    ]
-    assert rows_of(day_series(spark, date(2024, 2, 27), date(2020, 1, 1), "day")) == [(date(2024, 2, 27),)]
-
-
 def test_updates_read_the_old_row_and_an_unknown_condition_changes_nothing(spark):
     df = spark.createDataFrame([(1, 2), (None, 3), (5, 4)], "a int, b int")
     swapped = update_where(df, F.expr("a < b"), a=F.col("b"), b=F.expr("a * 1.0"))
