@@ -49,7 +49,7 @@ class Star:
         """
         store = TableStore(spark, data_dir)
         if store.exists(gold.FACT_SALES) and store.exists(gold.DIM_PRODUCTS):
-            stored = gold.read_star(store)
+            stored = gold.read_star(store, [gold.DIM_PRODUCTS])
             lines, products, key = stored[gold.FACT_SALES], stored[gold.DIM_PRODUCTS], "product_key"
             if ordered:
                 lines = lines.where(F.col("order_date").between(*map(date_literal, ordered)))

@@ -5,7 +5,7 @@ The three are stored tables, not views, so that surrogate keys stay the same fro
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,8 @@ from tallyhouse.sources.tables import read_table
 DIM_CUSTOMERS = "gold_dim_customers"
 DIM_PRODUCTS = "gold_dim_products"
 FACT_SALES = "gold_fact_sales"
+# Each dimension's surrogate key and the natural key that it stands for.
+KEY_COLUMNS = {DIM_CUSTOMERS: ("customer_key", "customer_id"), DIM_PRODUCTS: ("product_key", "product_number")}
 
 CUSTOMER_COLUMNS = """customer_key customer_id customer_number first_name last_name country marital_status gender
     birthdate create_date""".split()
@@ -167,14 +169,27 @@ def load_gold(store: TableStore, tables: Mapping[str, DataFrame], run_id: str |
     store.publish(FACT_SALES, sales_fact(tables["crm_sales_details"], products, customers), run_id)
 
 
-def read_star(store: TableStore) -> dict[str, DataFrame]:
-    """The stored fact and those of its dimensions that exist, by name.
+def read_star(store: TableStore, dimensions: Iterable[str] = KEY_COLUMNS) -> dict[str, DataFrame]:
+    """The stored fact and those of its `dimensions` that exist, by name.
 
-    Each load numbers the dimensions afresh. While one is under way, or after it was stopped, their newest
-    versions would give the older fact's lines the wrong customers and products, so the fact's own are read.
+    Each load numbers the dimensions afresh, so their newest versions may give an older fact's lines the wrong
+    customers and products. The versions read are those whose keys the fact uses: the ones of its own load, or for
+    a fact that was published alone, the newest with the same keys. If there is none, that is an error.
     """
-    run_id = store.last_change(FACT_SALES)
-    return {name: store.read(name, run_id) for name in (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS) if store.exists(name)}
+    change_id = store.last_change(FACT_SALES)
+    if change_id is None:
+        raise LookupError(f"The stored {FACT_SALES} does not say which keys it uses. Publish it again.")
+
+    def matching_version(name: str) -> DataFrame:
+        if store.holds_change(name, change_id):
+            return store.read(name, change_id)
+        for version in store.replacements(name):
+            if _key_signature(name, version) in change_id.split("."):
+                return version
+        raise LookupError(f"No version of {name} has the keys that {FACT_SALES} uses. Publish both from one input.")
+
+    found = {name: matching_version(name) for name in dimensions if store.exists(name)}
+    return {FACT_SALES: store.read(FACT_SALES, change_id), **found}
 
 
 def gold_dim_customers(
@@ -209,20 +224,30 @@ def gold_dim_products(spark: SparkSession, data_dir: str, store_dir: str | None
 def gold_fact_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the sales fact: every order line with the surrogate keys of its product and customer.
 
-    The keys follow from the CRM tables alone, so the rest of the dimensions is not built.
+    The keys follow from the CRM tables alone, so the rest of the dimensions is not built. The fact is stored
+    with a signature of those keys, by which reports find the versions of the dimensions that belong to it.
     """
 
-    def product_keys() -> DataFrame:
+    def product_keys() -> tuple[DataFrame, str]:
         products = current_products(silver.newest_products(read_table(spark, data_dir, "crm_prd_info")))
-        return with_product_key(products.select("product_number", "start_date"))
+        keys = with_product_key(products.select("product_number", "start_date"))
+        return keys, _key_signature(DIM_PRODUCTS, keys)
 
-    def customer_keys() -> DataFrame:
+    def customer_keys() -> tuple[DataFrame, str]:
         customers = business_customers(silver.clean_customers(read_table(spark, data_dir, "crm_cust_info")))
-        return with_customer_key(customers.select("customer_id"))
+        keys = with_customer_key(customers.select("customer_id"))
+        return keys, _key_signature(DIM_CUSTOMERS, keys)
 
-    products, customers = side_by_side(spark, call, [product_keys, customer_keys])
+    (products, customers), signatures = zip(*side_by_side(spark, call, [product_keys, customer_keys]))
     sales = silver.clean_sales(read_table(spark, data_dir, "crm_sales_details"))
-    return TableStore(spark, store_dir).publish(FACT_SALES, sales_fact(sales, products, customers))
+    change_id = ".".join([*signatures, uuid.uuid4().hex])
+    return TableStore(spark, store_dir).publish(FACT_SALES, sales_fact(sales, products, customers), change_id)
+
+
+def _key_signature(dimension: str, rows: DataFrame) -> str:
+    """A digest of which surrogate key stands for which natural key."""
+    digest = rows.agg(F.bit_xor(F.xxhash64(*KEY_COLUMNS[dimension]))).first()[0] or 0
+    return f"{dimension}_{digest % 2**64:x}"
 
 
 def _if_available(column: str) -> Column:

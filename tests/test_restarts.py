@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import jobs, plain_sql
 from tallyhouse.plans.orders.maintenance import insert_orders, update_orders_of
+from tallyhouse.plans.warehouse.gold import DIM_CUSTOMERS, DIM_PRODUCTS, read_star
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import working_copy
 from tests.support import assert_matches_sql, rows_of, upload, write_tables
@@ -17,10 +18,12 @@ from tests.support import assert_matches_sql, rows_of, upload, write_tables
 WRITES = {
     "staged_customer_load": 4,
     "lead_sales_rekey": 5,
-    "people_json_load": 3,
+    "people_json_load": 4,
     "archive_old_orders": 3,
     "update_orders_by_customer": 2,
     "delete_orders_by_customer": 2,
+    "reopen_recent_orders": 2,
+    "migrate_order_columns": 2,
 }
 
 
@@ -93,6 +96,39 @@ def test_reports_keep_the_last_complete_star_while_a_reload_is_unfinished(spark,
     assert sold() == [("Oar", 8)]
 
 
+@pytest.mark.parametrize("start", [["warehouse_load_from_files"], ["gold_fact_sales", DIM_PRODUCTS, DIM_CUSTOMERS]])
+def test_rerunning_one_gold_job_never_gives_a_line_another_product_or_customer(spark, store, tmp_path, start):
+    def publish(names: list[str], products: list[str], customers: list[int]) -> None:
+        feeds = upload("crm_prd_info", "header", *[f"1,AA-BB-{name},{name},1,M,," for name in products])
+        feeds += upload("crm_cust_info", "header", *[f"{number},K,,,,," for number in customers])
+        feeds += upload("crm_sales_details", "header", "S1,Oar,5,20110105,0,0,8,1,8")
+        data_dir = write_tables(
+            tmp_path / "_".join(products),
+            uploads=feeds,
+            crm_prd_info=[{"prd_key": f"AA-BB-{name}"} for name in products],
+            crm_cust_info=[{"cust_id": number} for number in customers],
+            crm_sales_details=[{"sls_prd_key": "Oar", "sls_cust_id": 5}],
+            **dict.fromkeys(["erp_cust", "erp_loc", "erp_px_cat"], []),
+        )
+        for name in names:
+            jobs()[name](spark, data_dir, store.folder.path)
+
+    def sold():
+        star = read_star(store)
+        lines = star["gold_fact_sales"].join(star[DIM_PRODUCTS], "product_key")
+        lines = lines.join(star[DIM_CUSTOMERS], "customer_key")
+        return rows_of(lines.select("product_number", "customer_id", "product_key", "customer_key"))
+
+    publish(start, ["Oar"], [5])
+    # The newcomers sort first, and so take the keys of the product and the customer on the line.
+    for name, key in ((DIM_PRODUCTS, 1), (DIM_CUSTOMERS, 1), ("gold_fact_sales", 2)):
+        publish([name], ["Map", "Oar"], [4, 5])
+        assert sold() == [("Oar", 5, key, key)]
+    publish(["gold_fact_sales"], ["Fin", "Map", "Oar"], [4, 5])
+    with pytest.raises(LookupError, match=DIM_PRODUCTS):
+        sold()
+
+
 def test_the_stage_is_dropped_and_a_leftover_stage_is_discarded(spark, awkward_dir, store):
     job = jobs()["staged_customer_load"]
     store.replace("crm_cust_info_stage", spark.range(5))
