@@ -51,7 +51,8 @@ def pack_documents(
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in counts.rows.groupBy("length").sum("count").collect():
         demand[length] = count
-    layout = np.array(list(_slots(plan_patterns(demand), capacity, max_padding)), np.int64).reshape(-1, len(SLOT_COLUMNS))
+    plan = plan_patterns(demand)
+    layout = np.array(list(_slots(plan, capacity, max_padding)), np.int64).reshape(-1, len(SLOT_COLUMNS))
     # At most a few patterns per length, whatever the size of the corpus.
     slots = F.broadcast(docs.sparkSession.createDataFrame(pa.table(list(layout.T), SLOT_COLUMNS)))
 
@@ -69,9 +70,8 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     A sequence is padded to `capacity` unless its length is a power of two. `piece_lengths` gives an attention mask
     the borders between documents.
     """
-    gathered = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
-    )
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     n_tokens = F.col("n_tokens")
     padded = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity).cast("int") * ID_BYTES
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
