@@ -14,7 +14,11 @@ from tallyhouse.llm.columns import with_fields
 from tallyhouse.llm.sampling import SampleBound, collect_texts, thin
 from tallyhouse.llm.workers import text_function
 
-DICTIONARY_BYTES = 2**16
+# A dictionary that is large for its samples learns their vocabulary instead of their style.
+SAMPLE_BYTES_PER_DICTIONARY_BYTE = 48
+DICTIONARY_BYTES = (2**10, 2**16)
+# Texts are compressed in frames of this size. In one frame, a long text would soon be its own best dictionary.
+FRAME_BYTES = 512
 LEVEL = 3
 FOLDS = 3
 
@@ -28,8 +32,10 @@ class Dictionaries:
 
     @classmethod
     def build(cls, texts: np.ndarray, is_good: np.ndarray) -> "Dictionaries":
-        """Train both from encoded texts and their labels."""
-        return cls(_dictionary(texts[is_good].tolist()), _dictionary(texts[~is_good].tolist()))
+        """Train both, to the same size, from encoded texts and their labels."""
+        classes = texts[is_good].tolist(), texts[~is_good].tolist()
+        supported = min(sum(map(len, members)) for members in classes) // SAMPLE_BYTES_PER_DICTIONARY_BYTE
+        return cls(*(_dictionary(members, int(np.clip(supported, *DICTIONARY_BYTES))) for members in classes))
 
     def measure(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the normalised difference of its two compressed sizes, and the scale on which it arose.
@@ -88,15 +94,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=200, d=6, level=LEVEL, dict_id=1).as_bytes()
+        return zstandard.train_dictionary(size, texts, k=200, d=6, level=LEVEL, dict_id=1).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(texts)[-DICTIONARY_BYTES:]
+        return b"\n".join(texts)[-size:]
 
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(LEVEL, known, write_content_size=False, write_dict_id=False)
-    return np.fromiter(map(len, map(compressor.compress, texts)), float, len(texts))
+
+    def size(text: bytes) -> int:
+        frames = (text[start : start + FRAME_BYTES] for start in range(0, max(1, len(text)), FRAME_BYTES))
+        return sum(map(len, map(compressor.compress, frames)))
+
+    return np.fromiter(map(size, texts), float, len(texts))
