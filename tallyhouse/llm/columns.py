@@ -28,6 +28,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, defaults: Mapping[str, C
     """Add the named columns of `findings`, which has at most one row for each `document_key`, in its column `doc`."""
     name = private_name()
     packed = findings.select(F.col("doc").alias(f"{name}_doc"), F.struct(*defaults).alias(name))
-    joined = docs.join(packed, document_key() == F.col(f"{name}_doc"), "left")
+    # With the key in a column of its own, a shuffle carries the texts only if the caller goes on to use them.
+    joined = docs.withColumn(f"{name}_doc", document_key()).join(packed, f"{name}_doc", "left")
     added = {column: F.coalesce(F.col(name)[column], default) for column, default in defaults.items()}
     return joined.withColumns(added).drop(name, f"{name}_doc")

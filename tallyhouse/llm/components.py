@@ -1,6 +1,6 @@
 """Connected components of a graph of any size, in DataFrame operations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.staging import Stored, store
@@ -50,5 +50,5 @@ def _contract(edges: Stored) -> DataFrame:
     return ends.where(F.col("one") != F.col("other")).groupBy(*_downwards()).agg(F.bool_or("moved").alias("moved"))
 
 
-def _downwards():
+def _downwards() -> tuple[Column, Column]:
     return F.greatest("one", "other").alias("node"), F.least("one", "other").alias("component")

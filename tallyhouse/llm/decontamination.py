@@ -13,11 +13,12 @@ from tallyhouse.llm.columns import private_name, with_fields
 from tallyhouse.llm.words import ASCII_NON_ALPHANUMERIC, split_words
 from tallyhouse.llm.workers import spread, text_function
 from tallyhouse.llm.wu_manber import WuManber
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import frees_scratch, materialize
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+@frees_scratch
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, index_bytes: int = 8 * 2**20
 ) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections.abc import Sized
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
+
 DRAWS = 2**40
 
 
@@ -19,8 +21,8 @@ class SampleBound:
 
 
 def thin(rows: DataFrame, bound: SampleBound) -> tuple[DataFrame, dict[object, int]]:
-    """At most `bound.rows` of the rows with a `label`, chosen by a hash of `doc_id`, and each class's full size."""
-    labelled = rows.where(F.isnotnull("label"))
+    """At most `bound.rows` of the rows with a `doc_id` and a `label`, chosen by hash, and each class's full size."""
+    labelled = rows.where(present("doc_id", "label"))
     counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(bound.classes).collect()
     if not counts:
         return labelled.limit(0), {}
@@ -46,9 +48,9 @@ def collect_texts(sample: DataFrame, classes: Sized, bound: SampleBound) -> dict
     return {label: list(distinct) for label, distinct in by_label.items()}
 
 
-def _draw():
+def _draw() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS))
 
 
-def _by_draw():
+def _by_draw() -> WindowSpec:
     return Window.partitionBy("label").orderBy(_draw(), "doc_id")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.llm.columns import document_key, private_name, with_findings
+from tallyhouse.llm.columns import document_key, with_findings
 from tallyhouse.llm.staging import store
+from tallyhouse.sources.scratch import frees_scratch
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ FINDING = """struct<start: bigint, rule: int, end: bigint, kind: string, value_s
     repositories: bigint, owners: bigint, verdict: string>"""
 
 
+@frees_scratch
 def scan_secrets(
     docs: DataFrame, repository: ColumnOrName = "doc_id", owner: ColumnOrName = "source", example_owners: int = 3
 ) -> DataFrame:
@@ -81,9 +83,8 @@ def redact_secrets(scanned: DataFrame, verdicts: tuple[str, ...] = ("live", "sha
         cover = F.repeat(F.lit(mask), (finding["end"] - finding["start"]).cast("int"))
         return F.overlay(text, cover, (finding["start"] + 1).cast("int"))
 
-    chosen = private_name()
-    marked = scanned.withColumn(chosen, F.filter("secrets", lambda finding: finding["verdict"].isin(*verdicts)))
-    return marked.withColumn("text", F.aggregate(chosen, F.col("text"), overwrite)).drop(chosen)
+    chosen = F.filter("secrets", lambda finding: finding["verdict"].isin(*verdicts))
+    return scanned.withColumn("text", F.aggregate(chosen, F.col("text"), overwrite))
 
 
 def _candidates(docs: DataFrame) -> DataFrame:

@@ -73,6 +73,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     Files appear under their final names only when complete, the index last. A task that is repeated writes the
     same bytes again, so the job survives lost executors and may be rerun.
     """
+    if Folder(spark, source).uri() == Folder(spark, target).uri():
+        raise ValueError("The archives cannot be rewritten in place")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
     paths = files.select(F.col("_metadata.file_path").alias("path"))
     Folder(spark, target).create()
@@ -154,7 +156,7 @@ def _normalise(target: str, batches: Batches) -> Batches:
     target_files, target_path = _locate(target)
     for source in (path for batch in batches for path in batch["path"].to_pylist()):
         files, path = _locate(source)
-        name = re.sub(r"(\.warc|\.txt)?\.gz$", ".warc.gz", path.rpartition("/")[2])
+        name = re.sub(r"\.txt\.gz$", ".warc.gz", path.rpartition("/")[2])
         try:
             with (
                 files.open_input_stream(path, compression=None, buffer_size=PIECE_BYTES) as stream,

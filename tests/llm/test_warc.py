@@ -43,7 +43,7 @@ def test_damaged_files_are_reported_and_not_published(spark, tmp_path):
         "members": gzip.compress(record(b"a")) + gzip.compress(record(b"b")),
     }
     for name, content in files.items():
-        (tmp_path / f"{name}.gz").write_bytes(content)
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
     report = normalise_archives(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(report.selectExpr("archive", "records", "error IS NOT NULL")) == [
         *[(None, None, True)] * 5,
