@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpu
 the columns of `documents` and drop any others. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.jobs import default_tokenizer
 from tallyhouse.llm.line_dedup import deduplicate_lines
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.quality import fit_quality_model, score_quality
 from tallyhouse.llm.tables import read_corpus_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import frees_scratch, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -22,7 +25,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects. It learns from the labelled documents in `sf_dir`.
 
-    A null text is scored as an empty one, and repeated rows stay or go together.
+    Null and blank texts go, and repeated rows stay or go together.
     """
     model = fit_quality_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return score_quality(docs.select(DOCUMENT_COLUMNS), model).where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
@@ -70,9 +73,24 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared checkpoint folder and read from there."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder of corpus tables")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(options.master), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
