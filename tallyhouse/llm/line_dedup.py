@@ -9,10 +9,14 @@ from tallyhouse.llm.columns import document_key, private_name, with_findings
 from tallyhouse.llm.components import connected_components, merge_components, with_component
 from tallyhouse.llm.simhash import block_keys, distance, fingerprints
 from tallyhouse.llm.staging import Stored, store
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import frees_scratch, materialize
 
 # Letters, marks and digits. Naming a-z first spares most characters the lookup of their category.
 WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# The code points beyond the basic plane. Each word is spelled as one of them, chosen by its hash.
+WORD_SYMBOLS = range(0x10000, 0x110000)
+# Each form gives many keys. With so few forms, a task's table of keys stays small and is never spilled.
+FORMS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -20,9 +24,9 @@ class LineSimilarity:
     """When two different lines count as versions of each other.
 
     Their fingerprints, cut into `blocks` blocks, must agree in all but `sure_bits` blocks and differ in at most
-    `max_bits` bits, and their edit distance must leave `percent` of the longer line standing. Fingerprints within
-    `sure_bits` bits always qualify. More blocks give longer keys: 6 suit some billions of distinct lines, 8 some
-    hundreds of billions.
+    `max_bits` bits, and their edit distance in words must leave `percent` of the longer line standing.
+    Fingerprints within `sure_bits` bits always qualify. More blocks give longer keys: 6 suit some billions of
+    distinct lines, 8 some hundreds of billions.
     """
 
     percent: int = 80
@@ -31,6 +35,7 @@ class LineSimilarity:
     blocks: int = 6
 
 
+@frees_scratch
 def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first occurrence, by `doc_id` and place, of each connected group of similar lines.
 
@@ -45,11 +50,12 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     """
     occurrences = materialize(_occurrences(docs))
     forms = occurrences.groupBy("form", "fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("times"))
-    forms = materialize(forms)
+    forms = store(forms)
     groups = _similar_forms(docs, forms, similarity)
 
     linked = groups.lookup(lambda rows: rows.union(rows.select("component", "component").distinct()))
-    grouped = forms.join(linked.toDF("form", "group"), "form", "left").where((F.col("times") > 1) | F.isnotnull("group"))
+    has_company = (F.col("times") > 1) | F.isnotnull("group")
+    grouped = forms.rows.join(linked.toDF("form", "group"), "form", "left").where(has_company)
     repeated = store(grouped.select("form", F.coalesce("group", "form").alias("group"), "first"))
     kept = repeated.lookup(lambda rows: rows.groupBy("group").agg(F.min("first").alias("place")).drop("group"))
     removed = occurrences.join(repeated.lookup().select("form"), "form", "left_semi").join(kept, "place", "left_anti")
@@ -76,24 +82,28 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return fingerprints(named, "words").select(place.alias("place"), "form", "fingerprint")
 
 
-def _similar_forms(docs: DataFrame, forms: DataFrame, similarity: LineSimilarity) -> Stored:
+def _similar_forms(docs: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
     """The connected groups of distinct normal forms.
 
     Each form is first tried against one leader per key, which connects a large family in linear work. After that,
     only the forms outside their key's largest group are tried against the rest, so no link is missed.
     """
-    keys = block_keys(F.col("fingerprint"), similarity.blocks, similarity.sure_bits)
-    keyed = forms.withColumn("key", F.explode(keys))
-    shared = store(keyed.groupBy("key").count().where(F.col("count") > 1))
-    members = store(keyed.select("key", "form", "fingerprint").join(shared.lookup(), "key"))
-    wanted = forms.join(members.lookup().select("form"), "form", "left_semi")
-    spellings = materialize(_spellings(docs, wanted))
+    key = F.explode(block_keys(F.col("fingerprint"), similarity.blocks, similarity.sure_bits)).alias("key")
+    dealt = forms.rows.select("fingerprint").repartition(1 + forms.size // FORMS_PER_TASK)
+    shared = store(dealt.select(key).groupBy("key").count().where(F.col("count") > 1))
+    members = store(forms.rows.select("form", "fingerprint", key).join(shared.lookup(), "key"))
 
+    # Most keys that are shared by chance have just two forms, which are far apart.
+    promising = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits)
     leader = [F.min("form").alias("other"), F.min_by("fingerprint", "form").alias("other_fingerprint")]
-    with_leaders = members.rows.join(members.lookup(lambda rows: rows.groupBy("key").agg(*leader)), "key")
-    groups = connected_components(_verified(with_leaders, spellings, similarity))
-
-    crowded = store(with_component(members.rows.where(F.col("count") > 2).drop("count"), "form", groups))
+    leaders = members.rows.groupBy("key").agg(*leader, promising.alias("promising")).where("promising")
+    members = store(members.rows.join(shared.lookup(lambda _: leaders.drop("promising")), "key"))
+    wanted = store(members.rows.select("form").distinct())
+    spellings = materialize(_spellings(docs, forms.rows.join(wanted.lookup(), "form", "left_semi")))
+    groups = connected_components(_verified(members.rows, spellings, similarity))
+
+    crowded = members.rows.where(F.col("count") > 2).select("key", "form", "fingerprint")
+    crowded = store(with_component(crowded, "form", groups))
     outsiders = store(crowded.rows.join(crowded.lookup(_largest_groups), ["key", "component"], "left_anti"))
     if not outsiders.size:
         return groups
@@ -109,12 +119,17 @@ def _largest_groups(members: DataFrame) -> DataFrame:
 
 
 def _spellings(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """The words of the given forms, read from their first occurrences."""
+    """The given forms, read from their first occurrences and spelled with one character for each word."""
     by_doc = forms.groupBy("first.doc").agg(F.collect_list(F.struct("form", "first.line_no")).alias("wanted"))
     wanted = store(by_doc, row_size=F.size("wanted")).lookup()
     found = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
     lines = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    return lines.select("form", _words(F.get("lines", F.col("line_no"))).alias("words")).distinct()
+
+    def symbol(word: Column) -> Column:
+        return F.lpad(F.hex(WORD_SYMBOLS.start + F.pmod(F.hash(word), F.lit(len(WORD_SYMBOLS)))), 8, "0")
+
+    symbols = F.array_join(F.transform(_words(F.get("lines", F.col("line_no"))), symbol), "")
+    return lines.select("form", F.decode(F.unhex(symbols), "UTF-32").alias("spelling")).distinct()
 
 
 def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -122,26 +137,11 @@ def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimil
     near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
     pairs = candidates.where(near & (F.col("form") != F.col("other")))
     pairs = pairs.select(F.greatest("form", "other").alias("form"), F.least("form", "other").alias("other")).distinct()
-    spelled = pairs.join(spellings, "form").join(spellings.toDF("other", "other_words"), "other")
-    return spelled.where(_edit_similar(F.col("words"), F.col("other_words"), similarity.percent)).select("form", "other")
-
-
-def _edit_similar(words: Column, other_words: Column, percent: int) -> Column:
-    """Whether the Levenshtein distance leaves `percent` of the longer line.
-
-    Rewriting each word that differs from the word at the same place is one way to edit the line. Where that is
-    cheap enough already, the quadratic distance is not computed.
-    """
-    line, other_line = F.array_join(words, " "), F.array_join(other_words, " ")
-    longer = F.greatest(F.length(line), F.length(other_line)).cast("long")
-    allowed = F.floor(longer * (100 - percent) / 100).cast("int")
-
-    def rewrite_cost(word: Column, other: Column) -> Column:
-        letters = F.greatest(F.length(word), F.length(other))
-        return F.when(word == other, 0).when(word != other, letters).otherwise(letters + 1)
-
-    rewriting = F.aggregate(F.zip_with(words, other_words, rewrite_cost), F.lit(0), lambda total, cost: total + cost)
-    return F.when(rewriting <= allowed, True).otherwise(F.call_function("levenshtein", line, other_line, allowed) >= 0)
+    spelled = pairs.join(spellings, "form").join(spellings.toDF("other", "other_spelling"), "other")
+    longer = F.greatest(F.length("spelling"), F.length("other_spelling")).cast("long")
+    allowed = F.floor(longer * (100 - similarity.percent) / 100).cast("int")
+    within_allowed = F.call_function("levenshtein", "spelling", "other_spelling", allowed) >= 0
+    return spelled.where(within_allowed).select("form", "other")
 
 
 def _without_removed_lines(docs: DataFrame) -> DataFrame:
