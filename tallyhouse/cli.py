@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import Job, describe, jobs, markdown_index, parameters
 from tallyhouse.functions.for_sql import register_functions
+from tallyhouse.plans.warehouse.gold import FACT_SALES, read_star
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import write_export
 from tallyhouse.sources.store import TableStore
@@ -52,6 +53,8 @@ def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None =
         _deliver(job(build_session(options.master), options.data, **values), options)
     elif options.command == "sql":
         _deliver(_query(build_session(options.master), options), options)
+    elif options.command == "stale":
+        print(*_stale_folders(TableStore(build_session(options.master), options.store)), sep="\n")
     else:
         _follow(build_session(options.master), options)
 
@@ -91,6 +94,9 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
     follow.add_argument("--store", required=True, help="the folder of stored tables")
     follow.add_argument("--once", action="store_true", help="stop after the files that have arrived so far")
+
+    stale = commands.add_parser("stale", help="list the folders of a store whose data is no longer read")
+    stale.add_argument("--store", required=True, help="the folder of stored tables")
     return parser
 
 
@@ -114,6 +120,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.query)
 
 
+def _stale_folders(store: TableStore) -> list[str]:
+    star = read_star(store).values() if store.exists(FACT_SALES) else []
+    in_star = tuple({"/".join(file.split("/")[-3:-1]) for table in star for file in table.inputFiles()})
+    stale = (folder for name in store.folder.matching("*") for folder in store.stale_folders(name))
+    return sorted(folder for folder in stale if not folder.endswith(in_star))
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if not options.output:
         result.show(truncate=False)

@@ -61,3 +61,11 @@ def test_follow_once(spark, store, tmp_path):
     write_rows(tmp_path / "landing" / "1.parquet", "employees", [{"empid": 7}])
     main(["follow", "employees", "--landing", str(tmp_path / "landing"), "--store", store.folder.path, "--once"])
     assert rows_of(read_audit_log(store).select("empid")) == [(7,)]
+
+
+def test_stale_spares_the_dimension_that_the_fact_uses(spark, store, capsys):
+    for run_id in ("monday", "tuesday", "wednesday"):
+        store.replace("gold_dim_products", spark.range(1), run_id)
+    store.replace("gold_fact_sales", spark.range(1), "tuesday")
+    main(["stale", "--store", store.folder.path])
+    assert capsys.readouterr().out.split() == [store.folder.child("gold_dim_products", "00000001-replace-monday")]
