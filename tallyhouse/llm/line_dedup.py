@@ -48,7 +48,7 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     get one result; other ties on the id are broken by a hash of the text, and a null id comes first. Other columns
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
-    occurrences = materialize(_occurrences(docs))
+    occurrences = materialize(_occurrences(docs, similarity))
     forms = occurrences.groupBy("form", "fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("times"))
     forms = store(forms)
     groups = _similar_forms(docs, forms, similarity)
@@ -68,7 +68,18 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _features(similarity: LineSimilarity) -> Column:
+    """The distinct `words`, without the numbers if those are so few that they could all change.
+
+    Lines that differ only in a date or a counter then have the same fingerprint, but rows of figures do not.
+    """
+    # Only words that begin with a digit sort before the colon.
+    worded = F.filter("words", lambda word: word > ":")
+    few_numbers = (F.array_min("words") < ":") & (F.size(worded) * 100.0 >= F.size("words") * float(similarity.percent))
+    return F.array_distinct(F.when(few_numbers, worded).otherwise(F.col("words")))
+
+
+def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The place, the hash of the normal form and the fingerprint of every line that has words."""
     texts = docs.select("doc_id", "text")
     # Only a table in which ids repeat has to pay for a shuffle of its texts.
@@ -77,7 +88,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
     lines = keyed.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line"))).drop("line")
-    named = split.withColumns({"form": F.xxhash64("words"), "words": F.array_distinct("words")})
+    named = split.withColumns({"form": F.xxhash64("words"), "words": _features(similarity)})
     place = F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
     return fingerprints(named, "words").select(place.alias("place"), "form", "fingerprint")
 

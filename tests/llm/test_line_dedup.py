@@ -39,7 +39,12 @@ def brute_force(rows, rule):
         for doc_id, text in rows
         for place, line in enumerate(text.split("\n"))
     }
-    prints = {place: simhash(form) for place, form in forms.items() if form}
+
+    def features(words):
+        worded = [word for word in words if not word[0].isdigit()]
+        return worded if 100 * len(worded) >= rule.percent * len(words) else words
+
+    prints = {place: simhash(features(form)) for place, form in forms.items() if form}
 
     def similar(a, b):
         differing = [bit for bit in range(BITS) if (prints[a] ^ prints[b]) >> bit & 1]
@@ -61,7 +66,7 @@ def corpus(seed):
         base = random_words(generator, size)
         shuffled = generator.sample(base, size)
         lines += [edited(generator, base, generator.randint(0, 3)) for _ in range(members)]
-        lines += [random_words(generator, 1) + base, shuffled, shuffled[1:], generator.sample(base, size)]
+        lines += [["12", *base], random_words(generator, 1) + base, shuffled, shuffled[1:], generator.sample(base, size)]
     lines += [random_words(generator, 9) for _ in range(30)] + [[]] * 5
     generator.shuffle(lines)
     return [(1000 - start, "\n".join(map(" ".join, lines[start : start + 4]))) for start in range(0, len(lines), 4)]
@@ -80,6 +85,12 @@ def test_other_parameters_and_shuffle_joins(spark, without_broadcasts):
     assert_same_rows(deduplicate_lines(documents(spark, rows), rule).select("doc_id", "text"), brute_force(rows, rule))
 
 
+def test_a_changing_number_makes_no_new_line_but_rows_of_figures_stay(spark):
+    rows = [(year, f"Copyright {year} Acme. All rights reserved.\nTotal {year} 17 4") for year in range(1000, 3000)]
+    expected = [rows[0], *[(year, f"Total {year} 17 4") for year, _ in rows[1:]]]
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_fingerprints_around_the_limit_of_the_packed_counters(spark):
     rows = [(size, [f"w{number}" for number in range(size)]) for size in (1, 2, 3, 510, 511, 512, 513, 2000)]
     found = fingerprints(table(spark, rows, "id int, words array<string>"), "words")
