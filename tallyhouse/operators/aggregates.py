@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.functions.text import LIST_SEPARATOR
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Ordered, running_sum
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_counted
 
 TOTAL_LEVEL = "total_level"
 MONTH_HEADINGS = {f"m{month:02d}": month for month in range(1, 13)}
@@ -102,9 +102,10 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Spark's `median` holds a group's distinct values in one task's memory. This counts each distinct
     value and walks the counts in a sliced order.
     """
-    counts = materialize(df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("copies")))
+    distinct = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("copies"))
+    counts, row_count = materialize_counted(distinct)
     sizes = counts.groupBy(*by).agg(F.sum("copies").alias("value_count"))
-    walked = Ordered.of(counts, [value], by).add(reached=running_sum("copies")).rows
+    walked = Ordered.of(counts, [value], by, row_count).add(reached=running_sum("copies")).rows
     return (
         lookup(walked, sizes, by, match_nulls=True)
         .where("2 * reached >= value_count AND 2 * (reached - copies) <= value_count")

@@ -67,13 +67,16 @@ class Ordered:
     by: Sequence[str]
 
     @classmethod
-    def of(cls, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> "Ordered":
+    def of(
+        cls, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), row_count: int | None = None
+    ) -> "Ordered":
         """Order each group of `by`, or the whole table, ascending with nulls first.
 
         `descending` and `nulls_last` give other directions. Rows that tie on all of `order` share a
-        slice and take their turns in any sequence, so end the order with a unique key.
+        slice and take their turns in any sequence, so end the order with a unique key. A known `row_count`
+        saves one scan.
         """
-        return cls(_with_slices(df, order, by), order, by)
+        return cls(_with_slices(df, order, by, df.count() if row_count is None else row_count), order, by)
 
     @property
     def rows(self) -> DataFrame:
@@ -227,13 +230,12 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"k{index}") for index, column in enumerate(columns)])
 
 
-def _with_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+def _with_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], row_count: int) -> DataFrame:
     """Add each row's slice, found by binary search; it is null if no cut point lies in the row's group.
 
     The search is spelled out as one projection per step, which keeps it in generated code. All rows of a
     group take the same steps until they meet a cut point of that group, so they agree on whether it is cut.
     """
-    row_count = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     depth = math.ceil(math.log2(min(max(row_count / ROWS_PER_SLICE, SLICES_PER_CORE * cores), MAX_SLICES)))
     searching = df.withColumns({"_key": _sort_key([*by, *order]), "_path": F.lit(0), "_is_cut": F.lit(not by)})

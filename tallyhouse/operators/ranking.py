@@ -21,13 +21,15 @@ def top_ranks(
     return df.withColumn(name, place.over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= ranks)
 
 
-def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], row_id: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_rows(
+    df: DataFrame, order: Sequence[ColumnOrName], row_id: str, by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Add `row_no`, `rank_with_gaps` and `rank_without_gaps`: ROW_NUMBER, RANK and DENSE_RANK by `order`.
 
     The unique `row_id` settles `row_no` among ties, and lets a large tie span many slices. Each slice is
     ranked on its own and then shifted by what came before it.
     """
-    ordered = Ordered.of(df.withColumn("_tie", F.struct(*order)), ["_tie", row_id], by)
+    ordered = Ordered.of(df.withColumn("_tie", F.struct(*order)), ["_tie", row_id], by, row_count)
     by_tie = ordered.window.orderBy("_tie")
     in_slice = ordered.sliced.withColumns(
         {

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, present
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import broadcast_if_small
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import working_copy
 
 BUYER = "buyer"
+LEADS_PER_PART = 32
 
 
 def with_buyer(df: DataFrame) -> DataFrame:
@@ -20,8 +22,17 @@ def with_buyer(df: DataFrame) -> DataFrame:
 
 
 def pair_with_leads(sales: DataFrame, leads: DataFrame, *of_lead: str) -> DataFrame:
-    """One row for each sale and lead of the same buyer, where the lead's columns replace the sale's."""
-    return with_buyer(sales).drop(*of_lead).join(with_buyer(leads).select(BUYER, *of_lead), BUYER)
+    """One row for each sale and lead of the same buyer, where the lead's columns replace the sale's.
+
+    Adaptive execution judges a key by its input and cannot see that a name on many leads multiplies it. So such a
+    name's leads are dealt into parts, and each of its sales visits every part.
+    """
+    parts = F.ceil(F.col("lead_count") / LEADS_PER_PART).alias("parts")
+    crowded = broadcast_if_small(names_on_several_leads(leads).select(BUYER, parts).where("parts > 1"))
+    sold, found = (with_buyer(rows).join(crowded, BUYER, "left").fillna(1, "parts") for rows in (sales, leads))
+    dealt = found.select(BUYER, *of_lead, F.pmod(F.xxhash64(*of_lead), "parts").alias("part"))
+    visiting = sold.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop(*of_lead, "parts")
+    return visiting.join(dealt, [BUYER, "part"]).drop("part")
 
 
 def weighted_pairs(sales: DataFrame, leads: DataFrame, of_sale: Sequence[str], of_lead: Sequence[str]) -> DataFrame:

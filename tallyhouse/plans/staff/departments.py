@@ -9,7 +9,7 @@ from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.joins import lookup, with_group_measures
 from tallyhouse.operators.ordering import Ordered, descending, running_sum
 from tallyhouse.operators.ranking import rank_rows, top_ranks
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_counted
 from tallyhouse.sources.tables import read_table
 
 
@@ -23,7 +23,8 @@ def department_colleagues(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_departments(spark: SparkSession, data_dir: str, more_than: int = 3) -> DataFrame:
     """The departments with more than three employees, ranked from the largest. Ties share a rank."""
     large = _headcounts(read_table(spark, data_dir, "employees")).where(F.col("headcount") > more_than)
-    ranked = rank_rows(materialize(large), [descending("headcount")], "deptid")
+    stored, row_count = materialize_counted(large)
+    ranked = rank_rows(stored, [descending("headcount")], "deptid", row_count=row_count)
     return ranked.selectExpr("deptid", "headcount", "rank_with_gaps AS size_rank")
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.numbers import ratio, rounded_ratio
 from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.ordering import nulls_last
 from tallyhouse.operators.ranking import rank_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_counted
 from tallyhouse.sources.tables import read_table
 
 
@@ -37,7 +37,8 @@ def salary_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stepped = staff.withColumn("entries", _entries()).withColumn("steps", _steps())
     histories = stepped.withColumn("best", F.array_max("steps"))
     summary = histories.select("empid", first["change_date"].alias("started"), *named(figures), growth.alias("growth"))
-    ranked = rank_rows(materialize(summary), [nulls_last(-F.col("growth")), "started"], "empid")
+    stored, row_count = materialize_counted(summary)
+    ranked = rank_rows(stored, [nulls_last(-F.col("growth")), "started"], "empid", row_count=row_count)
     return ranked.selectExpr("empid", *figures, "rank_with_gaps AS rnk_by_growth")
 
 

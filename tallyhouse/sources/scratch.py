@@ -86,10 +86,16 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return rows, observation.get
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows."""
+    rows, size = materialize_measured(df, rows=F.count("*"))
+    return rows, size["rows"]
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Write out a narrow table, and have joins broadcast it only if it turned out to have few rows.
 
     Adaptive execution makes the same choice, but only after it has already shuffled the large side.
     """
-    rows, size = materialize_measured(keys, rows=F.count("*"))
-    return F.broadcast(rows) if size["rows"] <= BROADCAST_ROWS else rows
+    rows, row_count = materialize_counted(keys)
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

@@ -56,6 +56,7 @@ JOINING_OR_SORTING = """
     retail_moving_totals year_end_presence retention_in_office salary_ranks salary_median department_salary_frames
     same_salary_colleagues pay_comparison hierarchy_families status_islands sandwich_pattern order_line_star_join
     customer_order_outer_join update_orders_by_customer reverse_ids_in_category accident_spatial_load
+    quick_conversions direct_reports employee_managers
 """.split()
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import jobs
-from tests.support import rows_of, write_tables
+from tallyhouse.plans.leads.pairing import pair_with_leads
+from tests.support import rows_of, settings, write_tables
 
 JOBS = jobs()
 SIZE = 100_000
@@ -42,6 +43,14 @@ def test_quick_conversions_are_found_among_ten_billion_slow_ones(spark, tmp_path
     assert rows_of(quick.select("cust_id", "days_after")) == [(7, 7)] * (SIZE // 250)
 
 
+def test_the_pairs_of_a_name_that_is_frequent_on_both_sides_are_built_by_many_tasks(spark):
+    named = spark.range(3000).select(F.col("id").alias("cust_id"), F.lit("Acme").alias("cust_name"))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, as_if_large):
+        pairs_by_task = dict(pair_with_leads(named, named, "cust_id").groupBy(F.spark_partition_id()).count().collect())
+    assert sum(pairs_by_task.values()) == 3000**2 > 4 * max(pairs_by_task.values())
+
+
 def test_a_very_long_pay_history_is_read_whole(spark, tmp_path):
     history = [(date(1900, 1, 1) + timedelta(day), Decimal(1 + day), "Yes") for day in range(SIZE)]
     years = history[-1][0].year - 1900 + 1
