@@ -66,7 +66,8 @@ def corpus(seed):
         base = random_words(generator, size)
         shuffled = generator.sample(base, size)
         lines += [edited(generator, base, generator.randint(0, 3)) for _ in range(members)]
-        lines += [["12", *base], random_words(generator, 1) + base, shuffled, shuffled[1:], generator.sample(base, size)]
+        lines += [["12", *base], random_words(generator, 1) + base]
+        lines += [shuffled, shuffled[1:], generator.sample(base, size)]
     lines += [random_words(generator, 9) for _ in range(30)] + [[]] * 5
     generator.shuffle(lines)
     return [(1000 - start, "\n".join(map(" ".join, lines[start : start + 4]))) for start in range(0, len(lines), 4)]
