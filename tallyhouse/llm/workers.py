@@ -1,6 +1,7 @@
 """Running numpy code inside Spark's tasks, on pieces of a bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -16,16 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import shared_root
 
 PIECE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, on executors that need not have this library installed."""
-    _ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     return df.mapInArrow(work, schema)
 
 
@@ -35,7 +37,7 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], Sequence],
     `compute` gets whole texts, about `PIECE_BYTES` at a time and with null as the empty text. It returns one
     array or list for each field.
     """
-    _ship_library(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
@@ -92,15 +94,21 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 @cache
-def _ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep Arrow batches small unless the session says otherwise.
+
+    A batch of long texts is held several times over, outside the heap and in the Python worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for path, source in _sources(resources.files("tallyhouse"), "tallyhouse"):
             archive.writestr(path, source)
-    folder = Folder(spark, scratch_folder(spark))
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.write(name, content=packed.getvalue())
-    spark.sparkContext.addPyFile(folder.uri(name))
+    name = f"tallyhouse-code-{uuid.uuid4().hex}"
+    folder = Folder(spark, Folder(spark, shared_root(spark)).create_temporary(name))
+    folder.write(f"{name}.zip", content=packed.getvalue())
+    spark.sparkContext.addPyFile(folder.uri(f"{name}.zip"))
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
