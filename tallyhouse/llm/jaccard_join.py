@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, by R-trees over count vectors.
 
 One R-tree cannot span a cluster, so the sets are first dealt into cells in a way that loses no pair: two similar
-sets must share one of their first few shingles in a fixed order, and all sets that have such a shingle meet in one
-cell. Tasks then index the count vectors of their cells, and only the sets that survive the overlap bound are
-fetched and compared. A task returns a spanning forest, never all its pairs.
+sets must share several of their first shingles in a fixed order, and they meet in the cell of the rarest of those.
+Tasks then index the count vectors of their cells, and only the sets that survive the overlap bound are fetched and
+compared. A task returns a spanning forest, never all its pairs.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import with_fields
@@ -22,15 +22,18 @@ from tallyhouse.llm.sampling import SampleBound, collect_texts, thin
 from tallyhouse.llm.shingles import overlap, shingle_sets
 from tallyhouse.llm.staging import Stored, store
 from tallyhouse.llm.workers import Batches, map_batches, pieces, text_function, whole_groups
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import frees_scratch, materialize
 
 COMMONNESS_CELLS = 2**22
+# A prefix has size * percent / SURPLUS_DIVISOR shingles more than it needs to share one with every similar set.
+SURPLUS_DIVISOR = 1_000
 # A set weighs its shingles plus this much, which limits both the memory and the pairs of a chunk.
 SET_WEIGHT = 2_000
 # One set in so many of a divided cell also visits another chunk, which ties large groups together.
 VISITOR_RATE = 16
 
 
+@frees_scratch
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -59,12 +62,10 @@ def jaccard_components(
     profiles = materialize(with_fields(texts, text_function(docs.sparkSession, profile, fields)).drop("text"))
 
     sets = profiles.where((F.col("size") > 0) & F.isnotnull("doc_id"))
-    copies = store(_sharing(sets, "digest").where(F.col("doc_id") != F.col("first")).select("doc_id", "digest", "first"))
+    repeated = sets.join(_shared(sets, "digest").lookup(), "digest").where(F.col("doc_id") != F.col("first"))
+    copies = store(repeated.select("doc_id", "digest", "first"))
     originals = sets.join(copies.lookup(), ["doc_id", "digest"], "left_anti")
-    # A cell is named after the first set that has the shingle, so the many shingles of one family make one cell.
-    tokens = originals.select("doc_id", "size", F.explode("prefix").alias("token"))
-    weight = (F.col("size") + SET_WEIGHT).alias("weight")
-    members = materialize(_sharing(tokens, "token").select(F.col("first").alias("cell"), "doc_id", weight).distinct())
+    members = materialize(_cell_members(originals, percent))
     chunks = members.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks"))
     divided = store(chunks.where(F.col("chunks") > 1))
 
@@ -75,9 +76,10 @@ def jaccard_components(
         labelled = with_component(members.join(divided.lookup(), "cell", "left_semi"), "doc_id", components)
         components = merge_components(components, search.links(_crossing_tiles(labelled, divided, chunk_weight)))
     labelled = with_component(profiles.select("doc_id", "size"), "doc_id", components)
-    return labelled.toDF("doc_id", "n_shingles", "component_id")
+    return materialize(labelled.toDF("doc_id", "n_shingles", "component_id"))
 
 
+@frees_scratch
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the rows, with all their columns, that have the smallest id of their `jaccard_components` group.
 
@@ -114,10 +116,27 @@ class _TileSearch:
         return map_batches(rows.repartition("tile").sortWithinPartitions("tile"), partial(work, self.percent), schema)
 
 
-def _sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs under several ids, with the smallest of those ids as `first`."""
-    holders = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(store(holders.where(F.col("first") != F.col("last")).drop("last")).lookup(), key)
+def _shared(rows: DataFrame, key: str) -> Stored:
+    """The values of `key` that occur under several ids, with the `first` of those and the number of `holders`."""
+    holders = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders")]
+    return store(rows.groupBy(key).agg(*holders).where(F.col("first") != F.col("last")).drop("last"))
+
+
+def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of (cell, doc_id, weight) such that any two similar sets have a cell in common.
+
+    Their prefixes share at least `sure` shingles. So each set may ignore `sure` - 1 of them, and it takes those
+    that most prefixes of the corpus hold, which rids it of nearly all chance meetings. A cell is named after the
+    first set that holds the shingle, so the many shingles of one family make one cell.
+    """
+    tokens = sets.select("doc_id", "size", F.explode("prefix").alias("token"))
+    held = tokens.join(_shared(tokens, "token").rows, "token").groupBy("doc_id", "size", "holders", "first").count()
+    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "first")
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    sure = 1 + F.floor(smallest_partner * percent / SURPLUS_DIVISOR)
+    needed = held.withColumn("so_far", F.sum("count").over(commonest_first)).where(F.col("so_far") >= sure)
+    weight = (F.col("size") + SET_WEIGHT).alias("weight")
+    return needed.select(F.col("first").alias("cell"), "doc_id", weight).distinct()
 
 
 def _chunk_tiles(members: DataFrame, divided: Stored) -> DataFrame:
@@ -180,7 +199,7 @@ def _profiles(shingle_words: int, percent: int, commonness: np.ndarray, texts: p
         ranks = commonness[_cells(tokens)].astype(np.int64) << 58 | (tokens >> np.uint64(6)).view(np.int64)
         # A similar set can lack no more than this many of the shingles.
         may_lack = len(tokens) * (100 - percent) // 100
-        prefix = np.sort(ranks)[: may_lack + 1]
+        prefix = np.sort(ranks)[: may_lack + 1 + len(tokens) * percent // SURPLUS_DIVISOR]
         profiles.append((len(tokens), xxhash.xxh3_128_digest(tokens), count_vector(tokens).tobytes(), prefix))
     return list(zip(*profiles))
 
