@@ -1,13 +1,16 @@
 """Query-aware collision-counting hashing for the largest inner products within one block of vectors."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
 # At most 255, so that a vector's collisions fit a byte.
 PROJECTIONS = 192
-PAGES = 256
+PAGES = 128
 # Half the width of a window, as a multiple of the search radius.
 WINDOW = 1.1
 FIRST_RADIUS = 0.5
@@ -15,6 +18,15 @@ GROWTH = 1.1
 SEED = 20_240_229
 
 
+class Found(NamedTuple):
+    """Neighbours as the number of their query, their row and their inner product, and the work that it took."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
+    verified: int
+
+
 class CollisionIndex:
     """One sorted array of the vectors for each random projection.
 
@@ -31,52 +43,75 @@ class CollisionIndex:
         lifted = np.column_stack([inside, np.sqrt(np.maximum(0, 1 - (inside**2).sum(axis=1)))])
         self._directions = np.random.default_rng(SEED).standard_normal((PROJECTIONS, lifted.shape[1]))
 
+        # Windows cover whole pages of a sorted array. With a bit set of the vectors before each page, the content
+        # of any window is the difference of two sets.
         projected = self._directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        ordered = np.take_along_axis(projected, order, axis=1)
-        # Windows cover whole pages of a sorted array, so a byte per vector and projection tells what is inside.
-        page_size = -(-len(vectors) // PAGES)
-        self._page_firsts = ordered[:, ::page_size].copy()
-        self._pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // page_size, axis=1)
+        self._page_starts = np.sort(projected, axis=1)[:, :: -(-len(vectors) // PAGES)].copy()
+        edges = np.column_stack([self._page_starts, np.full(PROJECTIONS, np.inf)])
+        self._before_page = [np.packbits(values < edge[:, None], axis=1) for values, edge in zip(projected, edges)]
 
         collides = 2 * NormalDist().cdf(WINDOW) - 1
         deviation = math.sqrt(PROJECTIONS * collides * (1 - collides))
         self._threshold = math.floor(PROJECTIONS * collides + NormalDist().inv_cdf(miss_rate) * deviation)
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The rows and inner products of the best `k` vectors found, and how many vectors were verified.
+    def search(self, queries: np.ndarray, k: int, own_rows: np.ndarray) -> Found:
+        """The best `k` vectors found for each query, apart from the one in `own_rows`, which is -1 for none.
 
-        The radius grows until it holds `k` verified vectors, or none is left. Ties go to the earlier row.
+        Each query's radius grows until it holds `k` verified vectors, or none is left. Ties go to the earlier row.
         """
-        norm = _norms(query[None])[0]
-        centres = (self._directions[:, :-1] @ (query / norm))[:, None]
-        unseen, radius = ~excluded, FIRST_RADIUS
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        while unseen.any():
-            collisions = self._collisions(centres, WINDOW * radius)
-            fresh = np.flatnonzero((collisions >= self._threshold) & unseen)
-            unseen[fresh] = False
-            products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
-            rows, scores = _best(np.append(rows, fresh), np.append(scores, products), k)
-            reach = math.sqrt(max(0, 2 - 2 * scores[-1] / self._scale / norm)) if len(rows) == k else math.inf
-            if reach <= radius:
-                break
-            radius = min(radius * max(GROWTH, _promising_growth(collisions, k)), reach)
-        return rows, scores, np.count_nonzero(~unseen & ~excluded)
-
-    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
-        later_pages = self._page_firsts[:, 1:]
-        first = (later_pages < centres - half_width).sum(axis=1, dtype=np.uint8, keepdims=True)
-        last = (later_pages <= centres + half_width).sum(axis=1, dtype=np.uint8, keepdims=True)
-        # Pages before the first wrap around to large numbers.
-        return (self._pages - first <= last - first).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        norms = _norms(queries)
+        centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
+        unseen = np.arange(len(self._vectors)) != own_rows[:, None]
+        radii, searching, verified = np.full(len(queries), FIRST_RADIUS), np.ones(len(queries), bool), 0
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+
+        while len(numbers := np.flatnonzero(searching)):
+            for number, collisions in zip(numbers, self._collisions(centres[:, numbers], WINDOW * radii[numbers])):
+                fresh = np.flatnonzero((collisions >= self._threshold) & unseen[number])
+                rows, scores = best[number]
+                if len(fresh):
+                    unseen[number, fresh] = False
+                    verified += len(fresh)
+                    products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), queries[number])
+                    best[number] = rows, scores = _best(np.append(rows, fresh), np.append(scores, products), k)
+                cosine = scores[-1] / self._scale / norms[number] if len(rows) == k else -math.inf
+                reach = math.sqrt(max(0, 2 - 2 * cosine))
+                searching[number] = reach > radii[number] and unseen[number].any()
+                if searching[number]:
+                    radii[number] = min(reach, radii[number] * max(GROWTH, _promising_growth(collisions, k)))
+        asked = np.repeat(np.arange(len(queries)), [len(rows) for rows, _ in best])
+        return Found(asked, *map(np.concatenate, zip(*best)), verified)
+
+    def _collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
+        """For each query and vector, in how many projections the vector lies in the query's window."""
+
+        def window(page_starts: np.ndarray, before_page: np.ndarray, centre: np.ndarray) -> np.ndarray:
+            first = page_starts[1:].searchsorted(centre - half_widths)
+            beyond = page_starts.searchsorted(centre + half_widths, side="right")
+            return before_page.take(first, axis=0) ^ before_page.take(beyond, axis=0)
+
+        return _add_bit_sets(map(window, self._page_starts, self._before_page, centres), len(self._vectors))
+
+
+def _add_bit_sets(bit_sets: Iterable[np.ndarray], length: int) -> np.ndarray:
+    """For each place, how many of the packed sets have its bit. Full adders keep them packed until the end."""
+    by_weight = defaultdict(list)
+    for bits in bit_sets:
+        weight = 1
+        by_weight[weight].append(bits)
+        while len(by_weight[weight]) == 3:
+            one, two, three = by_weight[weight]
+            odd = one ^ two
+            by_weight[weight] = [odd ^ three]
+            weight *= 2
+            by_weight[weight].append(one & two | odd & three)
+    return sum(np.unpackbits(bits, axis=1, count=length) * weight for weight in by_weight for bits in by_weight[weight])
 
 
 def _promising_growth(collisions: np.ndarray, k: int) -> float:
     """By how much the radius falls short of the k-th nearest vector, judging from its share of collisions."""
-    place = max(0, len(collisions) - k)
-    share = (int(np.partition(collisions, place)[place]) + 1) / (PROJECTIONS + 2)
+    kth_most = np.bincount(collisions).cumsum().searchsorted(len(collisions) - k, side="right")
+    share = (kth_most + 1) / (PROJECTIONS + 2)
     return WINDOW / NormalDist().inv_cdf((1 + share) / 2)
 
 

@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tallyhouse.llm.collision_index import CollisionIndex
 from tallyhouse.llm.staging import store
 from tallyhouse.llm.workers import Batches, map_batches, whole_groups
 
+QUERIES_AT_ONCE = 128
+MAX_TASKS = 100_000
+
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int = 20, miss_rate: float = 0.05, block_rows: int = 4096
@@ -43,9 +47,10 @@ def nearest_neighbours(
 
     tiles = in_tiles(asking.rows, True).union(in_tiles(indexed.rows, False))
     # A tile is much work for its bytes, so the number of tasks must not be left to their size.
-    tasks = min(2 * query_blocks * vector_blocks, 100_000)
-    dealt = tiles.repartition(tasks, "tile").sortWithinPartitions("tile", "is_query", "vec_id")
-    found = map_batches(dealt, partial(_search, k, miss_rate), "query_id bigint, vec_id bigint, score double")
+    tasks = min(query_blocks * vector_blocks, MAX_TASKS)
+    dealt = tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    in_order = dealt.sortWithinPartitions("tile", "is_query", "vec_id")
+    found = map_batches(in_order, partial(_search, k, miss_rate), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -66,8 +71,10 @@ def _search(k: int, miss_rate: float, batches: Batches) -> Batches:
             continue
         ids = tile["vec_id"].to_numpy()
         vectors = tile["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(tile), -1)
-        index, found = CollisionIndex(vectors[:indexed], miss_rate), []
-        for query_id, query in zip(ids[indexed:], vectors[indexed:]):
-            rows, scores, _ = index.search(query, k, excluded=ids[:indexed] == query_id)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        index = CollisionIndex(vectors[:indexed], miss_rate)
+        own_rows = pc.index_in(tile["vec_id"], tile["vec_id"][:indexed]).fill_null(-1).to_numpy()
+        for start in range(indexed, len(tile), QUERIES_AT_ONCE):
+            asked = slice(start, start + QUERIES_AT_ONCE)
+            found = index.search(vectors[asked], k, own_rows[asked])
+            columns = {"query_id": ids[asked][found.queries], "vec_id": ids[found.rows], "score": found.scores}
+            yield pa.record_batch(columns)
