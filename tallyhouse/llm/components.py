@@ -39,7 +39,7 @@ def with_component(rows: DataFrame, node: str, components: Stored) -> DataFrame:
 
 
 def _contract(edges: Stored) -> DataFrame:
-    parents = edges.lookup(lambda rows: rows.groupBy("node").agg(F.min("component").alias("parent")))
+    parents = edges.lookup_within(edges.rows.groupBy("node").agg(F.min("component").alias("parent")))
     hooked = edges.rows.join(parents, "node").join(parents.toDF("component", "beyond"), "component", "left")
     is_hook = F.col("component") == F.col("parent")
     ends = hooked.select(

@@ -107,7 +107,7 @@ class _TileSearch:
     def links(self, tiles: DataFrame) -> DataFrame:
         points = tiles.join(self.profiles.select("doc_id", "size", "counts").distinct(), "doc_id")
         survivors = store(self._by_tile(points, _screen, "tile bigint, doc_id bigint, component bigint"))
-        wanted = self.texts.join(survivors.lookup(lambda rows: rows.select("doc_id")), "doc_id", "left_semi")
+        wanted = self.texts.join(survivors.lookup().select("doc_id"), "doc_id", "left_semi")
         shingles = text_function(tiles.sparkSession, partial(_packed_sets, self.shingle_words), "shingles binary")
         sets = with_fields(wanted, shingles).drop("text").distinct()
         return self._by_tile(survivors.rows.join(sets, "doc_id"), _verify, "one bigint, other bigint")
@@ -160,7 +160,7 @@ def _crossing_tiles(members: DataFrame, divided: Stored, chunk_weight: int) -> D
         F.ceil(F.max("weight") / chunk_weight).alias("core_chunks"),
         F.ceil((F.sum("weight") - F.max("weight")) / chunk_weight).alias("outer_chunks"),
     )
-    open_cells = divided.lookup(lambda _: cells.where(F.col("outer_chunks") > 0))
+    open_cells = divided.lookup_within(cells.where(F.col("outer_chunks") > 0))
     in_core, outer, core = F.col("component") == F.col("core"), F.col("outer_chunks"), F.col("core_chunks")
     placed = members.join(open_cells, "cell").select(
         "cell",

@@ -15,8 +15,10 @@ from tallyhouse.sources.scratch import frees_scratch, materialize
 WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # The code points beyond the basic plane. Each word is spelled as one of them, chosen by its hash.
 WORD_SYMBOLS = range(0x10000, 0x110000)
+STRETCH = 500
 # Each form gives many keys. With so few forms, a task's table of keys stays small and is never spilled.
 FORMS_PER_TASK = 25_000
+MAX_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -49,16 +51,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
     occurrences = materialize(_occurrences(docs, similarity))
-    forms = occurrences.groupBy("form", "fingerprint").agg(F.min("place").alias("first"), F.count("*").alias("times"))
-    forms = store(forms)
-    groups = _similar_forms(docs, forms, similarity)
-
-    linked = groups.lookup(lambda rows: rows.union(rows.select("component", "component").distinct()))
-    has_company = (F.col("times") > 1) | F.isnotnull("group")
-    grouped = forms.rows.join(linked.toDF("form", "group"), "form", "left").where(has_company)
-    repeated = store(grouped.select("form", F.coalesce("group", "form").alias("group"), "first"))
-    kept = repeated.lookup(lambda rows: rows.groupBy("group").agg(F.min("first").alias("place")).drop("group"))
-    removed = occurrences.join(repeated.lookup().select("form"), "form", "left_semi").join(kept, "place", "left_anti")
+    by_form = occurrences.groupBy("form", "fingerprint")
+    forms = store(by_form.agg(F.min("place").alias("first"), F.count("*").alias("times")))
+    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(docs, forms, similarity))
     by_doc = removed.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     findings = store(by_doc, row_size=1 + F.shiftright(F.size("removed_lines"), 3)).lookup()
     return _without_removed_lines(with_findings(docs, findings, {"removed_lines": F.array().cast("array<int>")}))
@@ -99,23 +94,15 @@ def _similar_forms(docs: DataFrame, forms: Stored, similarity: LineSimilarity) -
     Each form is first tried against one leader per key, which connects a large family in linear work. After that,
     only the forms outside their key's largest group are tried against the rest, so no link is missed.
     """
-    key = F.explode(block_keys(F.col("fingerprint"), similarity.blocks, similarity.sure_bits)).alias("key")
-    dealt = forms.rows.select("fingerprint").repartition(1 + forms.size // FORMS_PER_TASK)
-    shared = store(dealt.select(key).groupBy("key").count().where(F.col("count") > 1))
-    members = store(forms.rows.select("form", "fingerprint", key).join(shared.lookup(), "key"))
-
-    # Most keys that are shared by chance have just two forms, which are far apart.
-    promising = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits)
-    leader = [F.min("form").alias("other"), F.min_by("fingerprint", "form").alias("other_fingerprint")]
-    leaders = members.rows.groupBy("key").agg(*leader, promising.alias("promising")).where("promising")
-    members = store(members.rows.join(shared.lookup(lambda _: leaders.drop("promising")), "key"))
-    wanted = store(members.rows.select("form").distinct())
+    members = _key_members(forms, similarity)
+    wanted = store(members.select("form").distinct())
     spellings = materialize(_spellings(docs, forms.rows.join(wanted.lookup(), "form", "left_semi")))
-    groups = connected_components(_verified(members.rows, spellings, similarity))
+    groups = connected_components(_verified(members, spellings, similarity))
 
-    crowded = members.rows.where(F.col("count") > 2).select("key", "form", "fingerprint")
-    crowded = store(with_component(crowded, "form", groups))
-    outsiders = store(crowded.rows.join(crowded.lookup(_largest_groups), ["key", "component"], "left_anti"))
+    undecided = members.where(F.col("count") > 2).select("key", "form", "fingerprint")
+    crowded = store(with_component(undecided, "form", groups))
+    largest = crowded.lookup_within(_largest_groups(crowded.rows))
+    outsiders = store(crowded.rows.join(largest, ["key", "component"], "left_anti"))
     if not outsiders.size:
         return groups
     others = outsiders.lookup().select("key", "form", "fingerprint", "component")
@@ -124,6 +111,20 @@ def _similar_forms(docs: DataFrame, forms: Stored, similarity: LineSimilarity) -
     return merge_components(groups, _verified(apart, spellings, similarity))
 
 
+def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
+    """Each form under each pigeonhole `key` that it shares, with the key's `count` and its leader as `other`."""
+    key = F.explode(block_keys(F.col("fingerprint"), similarity.blocks, similarity.sure_bits)).alias("key")
+    dealt = forms.rows.select("fingerprint").repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS))
+    shared = store(dealt.select(key).groupBy("key").count().where(F.col("count") > 1))
+    members = materialize(forms.rows.select("form", "fingerprint", key).join(shared.lookup(), "key"))
+
+    # Most keys that are shared by chance have just two forms, which are far apart.
+    promising = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits)
+    leader = [F.min("form").alias("other"), F.min_by("fingerprint", "form").alias("other_fingerprint")]
+    leaders = members.groupBy("key").agg(*leader, promising.alias("promising")).where("promising").drop("promising")
+    return materialize(members.join(shared.lookup_within(leaders), "key"))
+
+
 def _largest_groups(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key", "component").count()
     return sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
@@ -149,10 +150,35 @@ def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimil
     pairs = candidates.where(near & (F.col("form") != F.col("other")))
     pairs = pairs.select(F.greatest("form", "other").alias("form"), F.least("form", "other").alias("other")).distinct()
     spelled = pairs.join(spellings, "form").join(spellings.toDF("other", "other_spelling"), "other")
-    longer = F.greatest(F.length("spelling"), F.length("other_spelling")).cast("long")
-    allowed = F.floor(longer * (100 - similarity.percent) / 100).cast("int")
-    within_allowed = F.call_function("levenshtein", "spelling", "other_spelling", allowed) >= 0
-    return spelled.where(within_allowed).select("form", "other")
+    similar = _edit_similar(F.col("spelling"), F.col("other_spelling"), similarity.percent)
+    return spelled.where(similar).select("form", "other")
+
+
+def _edit_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether the Levenshtein distance leaves `percent` of the longer text.
+
+    That distance takes quadratic time. Editing long texts stretch by stretch costs no less but takes linear time,
+    so it is tried first.
+    """
+    longer = F.greatest(F.length(one), F.length(other))
+    allowed = F.floor(longer.cast("long") * (100 - percent) / 100).cast("int")
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(F.substring(one, start, STRETCH), F.substring(other, start, STRETCH))
+
+    by_stretches = F.aggregate(F.sequence(F.lit(1), longer, F.lit(STRETCH)), F.lit(0), add_stretch)
+    exactly = F.call_function("levenshtein", one, other, allowed) >= 0
+    return F.when((longer > 4 * STRETCH) & (by_stretches <= allowed), True).otherwise(exactly)
+
+
+def _later_occurrences(occurrences: DataFrame, forms: DataFrame, groups: Stored) -> DataFrame:
+    """All occurrences but the first of each group."""
+    linked = groups.lookup_within(groups.rows.union(groups.rows.select("component", "component").distinct()))
+    has_company = (F.col("times") > 1) | F.isnotnull("group")
+    grouped = forms.join(linked.toDF("form", "group"), "form", "left").where(has_company)
+    repeated = store(grouped.select("form", F.coalesce("group", "form").alias("group"), "first"))
+    kept = repeated.lookup_within(repeated.rows.groupBy("group").agg(F.min("first").alias("place")).drop("group"))
+    return occurrences.join(repeated.lookup().select("form"), "form", "left_semi").join(kept, "place", "left_anti")
 
 
 def _without_removed_lines(docs: DataFrame) -> DataFrame:

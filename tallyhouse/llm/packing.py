@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.cutting_stock import Pattern, plan_patterns
 from tallyhouse.llm.staging import store
 from tallyhouse.llm.tokens import ID_BYTES, pack_ids, shared_encoder
-from tallyhouse.llm.workers import PIECE_BYTES, Batches, map_batches, pieces
+from tallyhouse.llm.workers import PIECE_BYTES, Batches, map_batches, pieces, valid_text
 from tallyhouse.sources.scratch import materialize
 
 PIECE_COLUMNS = ["doc_id", "doc_tokens", "start", "length", "shard", "place"]
@@ -44,7 +44,7 @@ def pack_documents(
         raise ValueError("The capacity must be positive")
     definition = zlib.compress(Path(tokenizer_file).read_bytes(), 1)
     schema = ", ".join([*(f"{name} bigint" for name in PIECE_COLUMNS), "ids binary"])
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
     cut = materialize(map_batches(texts, partial(_cut, definition, capacity, end_id), schema))
 
     counts = store(cut.groupBy("length", "shard").count())
@@ -56,7 +56,7 @@ def pack_documents(
     # At most a few patterns per length, whatever the size of the corpus.
     slots = F.broadcast(docs.sparkSession.createDataFrame(pa.table(list(layout.T), SLOT_COLUMNS)))
 
-    ranked = cut.join(counts.lookup(_earlier_pieces), ["length", "shard"]).join(slots, "length")
+    ranked = cut.join(counts.lookup_within(_earlier_pieces(counts.rows)), ["length", "shard"]).join(slots, "length")
     rank = F.col("earlier") + F.col("place")
     turn = rank - F.col("first_rank")
     position = F.col("position") + _div(turn, "together") * F.col("stride") + turn % F.col("together") * F.col("length")

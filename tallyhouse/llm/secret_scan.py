@@ -58,8 +58,8 @@ def scan_secrets(
     columns pass through, except one called `secrets`. An empty table gives no rows.
     """
     holders = [F.xxhash64(as_column(repository)).alias("repository"), F.xxhash64(as_column(owner)).alias("owner")]
-    candidates = store(_candidates(docs.select(document_key().alias("doc"), *holders, "text")))
-    counted = candidates.rows.join(candidates.lookup(_ownership), "value_sha256")
+    candidates = store(_candidates(docs.select(document_key().alias("doc"), *holders, "text")), row_size=F.lit(3))
+    counted = candidates.rows.join(candidates.lookup_within(_ownership(candidates.rows)), "value_sha256")
     verdict = (
         F.when(F.col("owners") >= example_owners, "example")
         .when(~F.col("looks_generated"), "weak")

@@ -1,6 +1,5 @@
 """Intermediate tables in the shared checkpoint folder, with a measured size that decides how they are joined."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,18 +17,20 @@ class Stored:
     rows: DataFrame
     size: int
 
-    def lookup(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows, or a reduction of them that is no larger, as the side of a join that is looked up.
+    def lookup(self) -> DataFrame:
+        """The rows as the side of a join that is looked up.
 
-        Use it for rows of a fixed width. A small table is broadcast. A large one is read from storage, which
-        puts a plain shuffle on both sides of the join, and so lets adaptive execution split hot keys.
+        A small table is broadcast. A large one is read from storage, which puts a plain shuffle on both sides of
+        the join, and so lets adaptive execution split hot keys.
         """
-        if self.size <= BROADCAST_SIZE:
-            return F.broadcast(reduce(self.rows) if reduce else self.rows)
-        return materialize(reduce(self.rows)) if reduce else self.rows
+        return F.broadcast(self.rows) if self.size <= BROADCAST_SIZE else self.rows
+
+    def lookup_within(self, derived: DataFrame) -> DataFrame:
+        """Like `lookup`, for a table with at most two rows for each of these. A small one need not be stored."""
+        return F.broadcast(derived) if self.size <= BROADCAST_SIZE else materialize(derived)
 
 
 def store(df: DataFrame, row_size: Column | None = None) -> Stored:
-    """Write `df` out and count its rows. Where rows hold arrays, `row_size` says how many rows each counts as."""
+    """Write `df` out and count its rows. Where rows are wide, `row_size` says how many rows each counts as."""
     rows, measures = materialize_measured(df, size=F.count("*") if row_size is None else F.sum(row_size))
     return Stored(rows, measures["size"] or 0)

@@ -112,7 +112,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     own, revisits = stored.rows.where(~is_revisit), stored.rows.where(is_revisit).drop(*facts)
     targets = own.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), *facts)
-    resolved = revisits.join(stored.lookup(lambda _: targets.distinct()), "refers_to", "left")
+    resolved = revisits.join(stored.lookup_within(targets.distinct()), "refers_to", "left")
     everything = own.unionByName(resolved, allowMissingColumns=True)
     return everything.select("page_id", *facts, "record_type", F.col("original").alias("refers_to"))
 

@@ -54,7 +54,12 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], Sequence],
         return pa.chunked_array(parts, struct).combine_chunks()
 
     # The mark keeps the optimizer from computing the function a second time for a filter on its result.
-    return on_texts.asNondeterministic()(F.col("text").cast("string"))
+    return on_texts.asNondeterministic()(valid_text())
+
+
+def valid_text() -> Column:
+    """The column `text`, with the replacement character for any bytes that Python could not decode."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:

@@ -76,6 +76,12 @@ def test_odd_rows(spark, model):
     assert_passed_through(found, "score", "spans")
 
 
+def test_bytes_that_are_no_utf8_count_as_no_letter(spark, model):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT concat('abcd', string(X'FF'), 'dcba') AS text")
+    assert identify_languages(docs, model).select("lang_pred").first()[0] == "aa"
+
+
 def test_a_model_without_languages_determines_nothing(spark):
     docs = table(spark, [(1, "words", None)], "doc_id long, text string, lang string")
     assert rows_of(identify_languages(docs, fit_language_model(docs)).select("lang_pred", "score")) == [("und", 0.0)]

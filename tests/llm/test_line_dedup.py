@@ -100,8 +100,8 @@ def test_fingerprints_around_the_limit_of_the_packed_counters(spark):
 
 def test_odd_rows(spark):
     generator = random.Random(3)
-    words = random_words(generator, 30_000)
-    long, nearly = " ".join(words), " ".join(edited(generator, words, 2))
+    words = random_words(generator, 100_000)
+    long, nearly = " ".join(words), " ".join(edited(generator, words[3:], 20))
     cases = [
         (None, "Menu", "Menu", []),
         (1, None, None, []),

@@ -1,9 +1,12 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from tallyhouse.llm.tables import SCHEMAS, read_corpus_table
 from tallyhouse.sources.scratch import materialize
 from tests.llm.support import table, with_clashing_columns, write_corpus
+from tests.support import rows_of
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_root):
@@ -43,5 +46,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_root):
     assert before.where("doc_id = 4").select("text", "n_chars").first() == (wrapped(second), len(wrapped(second)))
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [None, 3, 3, 4]),
+        ("line_dedup", [None, 1, 2, 3, 3]),
+        ("near_duplicates", [None, 1, 2, 3]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_on_null_empty_tied_and_repeated_rows(spark, tmp_path, name, expected):
+    rows = [(None, "a test item"), (1, None), (2, ""), (3, "same words"), (3, "same words"), (4, "same words")]
+    data_dir = write_corpus(tmp_path, documents=rows, labels=[], benchmark=[(1, "Test item")])
+    docs = with_clashing_columns(read_corpus_table(spark, data_dir, "documents"), "removed_lines", "component_id")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))] == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
