@@ -12,19 +12,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import with_fields
 from tallyhouse.llm.components import connected_components, merge_components, with_component
 from tallyhouse.llm.count_tree import GROUPS, CountTree, count_vector, reaches
-from tallyhouse.llm.sampling import SampleBound, collect_texts, thin
+from tallyhouse.llm.sampling import SampleBound, thin, within_bytes
 from tallyhouse.llm.shingles import overlap, shingle_sets
 from tallyhouse.llm.staging import Stored, store
-from tallyhouse.llm.workers import Batches, map_batches, pieces, text_function, whole_groups
+from tallyhouse.llm.workers import Batches, map_batches, text_function, whole_groups
 from tallyhouse.sources.scratch import frees_scratch, materialize
 
 COMMONNESS_CELLS = 2**22
+SAMPLE_TASKS = 16
 # A prefix has size * percent / SURPLUS_DIVISOR shingles more than it needs to share one with every similar set.
 SURPLUS_DIVISOR = 1_000
 # A set weighs its shingles plus this much, which limits both the memory and the pairs of a chunk.
@@ -108,8 +109,7 @@ class _TileSearch:
         points = tiles.join(self.profiles.select("doc_id", "size", "counts").distinct(), "doc_id")
         survivors = store(self._by_tile(points, _screen, "tile bigint, doc_id bigint, component bigint"))
         wanted = self.texts.join(survivors.lookup().select("doc_id"), "doc_id", "left_semi")
-        shingles = text_function(tiles.sparkSession, partial(_packed_sets, self.shingle_words), "shingles binary")
-        sets = with_fields(wanted, shingles).drop("text").distinct()
+        sets = wanted.select("doc_id", _shingles(tiles.sparkSession, self.shingle_words).alias("shingles")).distinct()
         return self._by_tile(survivors.rows.join(sets, "doc_id"), _verify, "one bigint, other bigint")
 
     def _by_tile(self, rows: DataFrame, work, schema: str) -> DataFrame:
@@ -179,13 +179,15 @@ def _deal(chunks: Column) -> Column:
 
 def _commonness(texts: DataFrame, shingle_words: int, bound: SampleBound) -> np.ndarray:
     """By hash cell, the logarithm of the most sampled texts that hold one of its shingles."""
-    sample = collect_texts(*thin(texts.withColumn("label", F.lit(0)), bound), bound).get(0, [])
-    sets = [tokens for piece in pieces(pa.array(sample, pa.string())) for tokens in shingle_sets(piece, shingle_words)]
-    tokens = np.concatenate([np.empty(0, np.uint64), *sets])
-    tokens.sort()
-    repeated, repeats = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+    spark = texts.sparkSession
+    sample = within_bytes(*thin(texts.withColumn("label", F.lit(0)), bound), bound).select("text")
+    dealt = sample.repartition(min(spark.sparkContext.defaultParallelism, SAMPLE_TASKS))
+    sets = dealt.select(_shingles(spark, shingle_words).alias("shingles"))
+    repeated = sets.select(F.explode("shingles").alias("token")).groupBy("token").count().where(F.col("count") > 1)
+    cell = F.col("token").bitwiseAND(COMMONNESS_CELLS - 1).alias("cell")
+    found = repeated.groupBy(cell).agg(F.log2(F.max("count")).cast("byte").alias("level")).toArrow()
     levels = np.zeros(COMMONNESS_CELLS, np.uint8)
-    np.maximum.at(levels, _cells(repeated), np.log2(repeats + 1).astype(np.uint8))
+    levels[found["cell"].to_numpy()] = found["level"].to_numpy()
     return levels
 
 
@@ -204,8 +206,11 @@ def _profiles(shingle_words: int, percent: int, commonness: np.ndarray, texts: p
     return list(zip(*profiles))
 
 
-def _packed_sets(shingle_words: int, texts: pa.Array) -> list:
-    return [[tokens.tobytes() for tokens in shingle_sets(texts, shingle_words)]]
+def _shingles(spark: SparkSession, shingle_words: int) -> Column:
+    def as_arrays(texts: pa.Array) -> list:
+        return [[tokens.view(np.int64) for tokens in shingle_sets(texts, shingle_words)]]
+
+    return text_function(spark, as_arrays, "shingles array<bigint>")["shingles"]
 
 
 def _screen(percent: int, batches: Batches) -> Batches:
@@ -222,7 +227,7 @@ def _screen(percent: int, batches: Batches) -> Batches:
 def _verify(percent: int, batches: Batches) -> Batches:
     """Compare the surviving pairs that are not yet connected, and return those that link."""
     for rows in whole_groups(batches, "tile"):
-        sets = [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_numpy()]
+        sets = [tokens.view(np.uint64) for tokens in rows["shingles"].to_numpy()]
         ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
         counts, sizes = np.stack(list(map(count_vector, sets))), np.array(list(map(len, sets)))
         links = []

@@ -57,7 +57,7 @@ def fit_language_model(docs: DataFrame, sample: SampleBound = SampleBound(4_000,
     by_language = collect_texts(*thin(labelled, sample), sample)
     ngrams, scripts = np.zeros((len(by_language), 2**FEATURE_BITS)), np.zeros((len(by_language), SCRIPTS))
     for number, texts in enumerate(by_language.values()):
-        for words in map(_Words, pieces(pa.array(texts))):
+        for words in map(_Words, pieces(pa.array(texts, pa.string()))):
             ngrams[number] += np.bincount(np.concatenate(words.features), minlength=2**FEATURE_BITS)
             scripts[number] += np.bincount(words.scripts, words.lengths, SCRIPTS)
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.cutting_stock import Pattern, plan_patterns
 from tallyhouse.llm.staging import store
-from tallyhouse.llm.tokens import ID_BYTES, pack_ids, shared_encoder
-from tallyhouse.llm.workers import PIECE_BYTES, Batches, map_batches, pieces, valid_text
+from tallyhouse.llm.tokens import ID_BYTES, Encoder, pack_ids
+from tallyhouse.llm.workers import Batches, map_batches, pieces, valid_text
 from tallyhouse.sources.scratch import materialize
 
 PIECE_COLUMNS = ["doc_id", "doc_tokens", "start", "length", "shard", "place"]
@@ -87,11 +87,11 @@ def _cut(definition: bytes, capacity: int, end_id: int, batches: Batches) -> Bat
     """Tokenise and cut a task's documents. `place` counts the task's earlier pieces of the same length."""
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder, ending = shared_encoder(zlib.decompress(definition).decode()), pack_ids([end_id])
+    encoder, ending = Encoder(zlib.decompress(definition).decode()), pack_ids([end_id])
     shard, seen = TaskContext.get().partitionId(), Counter()
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in pieces(batch["text"], 2 * PIECE_BYTES):
+        for texts in pieces(batch["text"]):
             rows = []
             for encoded, doc_id in zip(encoder.encode(texts), doc_ids):
                 ids, total = encoded + ending, len(encoded) // ID_BYTES + 1

@@ -74,7 +74,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: SampleBound =
     chosen, counts = thin(marks, sample)
     by_label = collect_texts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), counts, sample)
     bad, good = by_label.get(0, []), by_label.get(1, [])
-    texts = np.array([text.encode() for text in bad + good], object)
+    texts = np.array(bad + good, object)
     is_good = np.arange(len(texts)) >= len(bad)
 
     measures, fold = np.zeros((len(texts), 3)), np.arange(len(texts)) % FOLDS

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
+from tallyhouse.llm.workers import valid_text
 
 DRAWS = 2**40
 
@@ -32,19 +33,22 @@ def thin(rows: DataFrame, bound: SampleBound) -> tuple[DataFrame, dict[object, i
     return drawn.withColumn("place", F.row_number().over(_by_draw())).where(F.col("place") <= share), dict(counts)
 
 
-def collect_texts(sample: DataFrame, classes: Sized, bound: SampleBound) -> dict[object, list[str]]:
-    """The distinct texts of each label of a thinned table, as far as they fit into `bound.text_bytes`.
+def within_bytes(sample: DataFrame, classes: Sized, bound: SampleBound) -> DataFrame:
+    """The rows of a thinned table whose texts fit into `bound.text_bytes`, with the bytes `used` up to each.
 
     Texts are taken whole. One that would fill over a quarter of its class's share is passed over.
     """
     share = bound.text_bytes // max(1, len(classes))
-    texts = sample.withColumn("text", F.coalesce("text", F.lit(""))).where(F.octet_length("text") <= share // 4)
-    fitting = texts.withColumn("used", F.sum(F.octet_length("text")).over(_by_draw())).where(F.col("used") <= share)
-    found = fitting.select("label", "used", "text").toArrow()
-    found = found.sort_by([(name, "ascending") for name in found.column_names])
+    texts = sample.withColumn("text", F.coalesce(valid_text(), F.lit(""))).where(F.octet_length("text") <= share // 4)
+    return texts.withColumn("used", F.sum(F.octet_length("text")).over(_by_draw())).where(F.col("used") <= share)
+
+
+def collect_texts(sample: DataFrame, classes: Sized, bound: SampleBound) -> dict[object, list[bytes]]:
+    """For each label, the distinct texts `within_bytes`, in UTF-8."""
     by_label = {}
-    for label, text in zip(found["label"].to_pylist(), found["text"].to_pylist()):
-        by_label.setdefault(label, {})[text] = None
+    rows = within_bytes(sample, classes, bound).select("label", "used", F.col("text").cast("binary")).collect()
+    for label, _, text in sorted(rows):
+        by_label.setdefault(label, {})[bytes(text)] = None
     return {label: list(distinct) for label, distinct in by_label.items()}
 
 

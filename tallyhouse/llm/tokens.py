@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -13,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.words import cut_bytes, utf8
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 WORDS_PER_CALL = 256
 # The first bytes of the characters that are white space or controls.
 MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -63,12 +62,6 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The process's encoder, whose known words serve all tasks that it runs."""
-    return Encoder(definition)
-
-
 def pack_ids(ids: Iterable[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return np.fromiter(ids, "<u4").tobytes()

@@ -28,7 +28,12 @@ Batches = Iterator[pa.RecordBatch]
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, on executors that need not have this library installed."""
     _prepare(df.sparkSession)
-    return df.mapInArrow(work, schema)
+
+    def on_batches(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return df.mapInArrow(on_batches, schema)
 
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], Sequence], fields: str) -> Column:
@@ -51,6 +56,7 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], Sequence],
     @F.arrow_udf(schema)
     def on_texts(texts: pa.Array) -> pa.Array:
         parts = [as_struct(compute(piece)) for piece in pieces(texts)]
+        _release_memory()
         return pa.chunked_array(parts, struct).combine_chunks()
 
     # The mark keeps the optimizer from computing the function a second time for a filter on its result.
@@ -98,6 +104,12 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owners, np.arange(len(owners)) + (ends - np.cumsum(counts))[owners]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on through later stages, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and keep Arrow batches small unless the session says otherwise.
@@ -105,7 +117,7 @@ def _prepare(spark: SparkSession) -> None:
     A batch of long texts is held several times over, outside the heap and in the Python worker.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * PIECE_BYTES)
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for path, source in _sources(resources.files("tallyhouse"), "tallyhouse"):
