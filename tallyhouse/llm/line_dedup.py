@@ -74,13 +74,20 @@ def _features(similarity: LineSimilarity) -> Column:
     return F.array_distinct(F.when(few_numbers, worded).otherwise(F.col("words")))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """The distinct (doc_id, text). Only rows whose id repeats are compared, so a few do not shuffle the corpus."""
+    texts = docs.select("doc_id", "text")
+    repeated = store(texts.groupBy(F.col("doc_id").alias("repeated")).count().where(F.col("count") > 1))
+    if not repeated.size:
+        return texts
+    same_id = F.equal_null("doc_id", "repeated")
+    single, tied = (texts.join(repeated.lookup(), same_id, how) for how in ("left_anti", "left_semi"))
+    return single.union(tied.distinct())
+
+
 def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The place, the hash of the normal form and the fingerprint of every line that has words."""
-    texts = docs.select("doc_id", "text")
-    # Only a table in which ids repeat has to pay for a shuffle of its texts.
-    if not texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        texts = texts.distinct()
-    keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
+    keyed = _distinct_texts(docs).select(document_key().alias("doc"), "text").select("doc.*", "text")
     lines = keyed.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line"))).drop("line")
     named = split.withColumns({"form": F.xxhash64("words"), "words": _features(similarity)})
