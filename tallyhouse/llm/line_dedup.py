@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, private_name, with_findings
 from tallyhouse.llm.components import connected_components, merge_components, with_component
-from tallyhouse.llm.simhash import block_keys, distance, fingerprints
+from tallyhouse.llm.simhash import Pigeonholes, distance, fingerprints
 from tallyhouse.llm.staging import Stored, store
 from tallyhouse.sources.scratch import frees_scratch, materialize
 
@@ -16,9 +16,13 @@ WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # The code points beyond the basic plane. Each word is spelled as one of them, chosen by its hash.
 WORD_SYMBOLS = range(0x10000, 0x110000)
 STRETCH = 500
-# Each form gives many keys. With so few forms, a task's table of keys stays small and is never spilled.
+# Each form gives many keys. With so few forms, a task sorts its keys in memory.
 FORMS_PER_TASK = 25_000
 MAX_TASKS = 200_000
+# A route is busy if it has more than so many forms and more than this share of all. One form in so many is counted.
+BUSY_FORMS = 1_000
+BUSY_SHARE = 1 / 20_000
+BUSY_COUNT_STEP = 50
 
 
 @dataclass(frozen=True)
@@ -120,16 +124,31 @@ def _similar_forms(docs: DataFrame, forms: Stored, similarity: LineSimilarity) -
 
 def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
     """Each form under each pigeonhole `key` that it shares, with the key's `count` and its leader as `other`."""
-    key = F.explode(block_keys(F.col("fingerprint"), similarity.blocks, similarity.sure_bits)).alias("key")
-    dealt = forms.rows.select("fingerprint").repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS))
-    shared = store(dealt.select(key).groupBy("key").count().where(F.col("count") > 1))
-    members = materialize(forms.rows.select("form", "fingerprint", key).join(shared.lookup(), "key"))
-
+    members = store(_without_lone_keys(forms, Pigeonholes(similarity.blocks, similarity.sure_bits)))
     # Most keys that are shared by chance have just two forms, which are far apart.
-    promising = (F.count("*") > 2) | (F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits)
+    count, close = F.count("*"), F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits
+    promising = ((count > 2) | ((count == 2) & close)).alias("promising")
     leader = [F.min("form").alias("other"), F.min_by("fingerprint", "form").alias("other_fingerprint")]
-    leaders = members.groupBy("key").agg(*leader, promising.alias("promising")).where("promising").drop("promising")
-    return materialize(members.join(shared.lookup_within(leaders), "key"))
+    leaders = members.rows.groupBy("key").agg(count.alias("count"), *leader, promising).where("promising")
+    return materialize(members.rows.join(members.lookup_within(leaders.drop("promising")), "key"))
+
+
+def _without_lone_keys(forms: Stored, holes: Pigeonholes) -> DataFrame:
+    """Rows of (form, fingerprint, key) for all shared keys, and few others.
+
+    Forms are shuffled once for each route, and their keys are made and counted where they arrive. Forms on a busy
+    route would pile up in one task. They are not shuffled here and keep all that route's keys instead, so it does
+    not affect the result which routes count as busy.
+    """
+    routed, route = holes.on_routes(forms.rows.select("form", "fingerprint")), holes.route()
+    traffic = routed.where(F.col("form") % BUSY_COUNT_STEP == 0).groupBy(route.alias("busy")).count()
+    busy = store(traffic.where(F.col("count") * BUSY_COUNT_STEP > max(BUSY_FORMS, forms.size * BUSY_SHARE)))
+    quiet, crowded = (routed.join(busy.lookup(), route == F.col("busy"), how) for how in ("left_anti", "left_semi"))
+
+    dealt = quiet.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route)
+    keyed = holes.under_keys(dealt.withColumn("route", route))
+    shared = keyed.withColumn("shared", F.count("*").over(Window.partitionBy("key", "route")) > 1).where("shared")
+    return holes.under_keys(crowded).unionByName(shared.drop("route", "shared"))
 
 
 def _largest_groups(members: DataFrame) -> DataFrame:

@@ -34,14 +34,37 @@ def fingerprints(rows: DataFrame, features: str) -> DataFrame:
     return votes.groupBy(*keys).agg(sum(bits).alias("fingerprint"))
 
 
-def block_keys(fingerprint: Column, blocks: int, sure_bits: int) -> Column:
-    """An array of keys, at least one of which two fingerprints share if they differ in at most `sure_bits` bits.
+class Pigeonholes:
+    """Keys, at least one of which two fingerprints share if they differ in at most `sure_bits` bits.
 
     So few bits can spoil only so many of the `blocks` blocks. There is one key for each choice of the others.
+    By the same argument, each key holds most of one half of the blocks. That part is its route. Fingerprints with
+    the same key have the same route, and routes are far fewer: 6 for the 20 keys of 6 blocks, 8 for the 56 of 8.
     """
-    block_masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(block_masks, blocks - sure_bits)]
-    return F.array(*[F.xxhash64(fingerprint.bitwiseAND(mask), F.lit(number)) for number, mask in enumerate(masks)])
+
+    def __init__(self, blocks: int, sure_bits: int):
+        if not 0 <= sure_bits < blocks <= BITS:
+            raise ValueError(f"blocks must exceed sure_bits and be at most {BITS}")
+        masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
+        halves = (masks[::2], sure_bits // 2), (masks[1::2], (sure_bits - 1) // 2)
+        self.masks_by_route = {sum(kept): [] for half, lost in halves for kept in combinations(half, len(half) - lost)}
+        for key in map(sum, combinations(masks, blocks - sure_bits)):
+            min((keys for route, keys in self.masks_by_route.items() if key & route == route), key=len).append(key)
+
+    def on_routes(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each route, with its `route_no`."""
+        return rows.withColumn("route_no", F.explode(F.lit(list(range(len(self.masks_by_route))))))
+
+    def route(self) -> Column:
+        """The value that a row's `fingerprint` has on the route `route_no`."""
+        mask = F.get(F.lit(list(self.masks_by_route)), F.col("route_no"))
+        return F.xxhash64(F.col("fingerprint").bitwiseAND(mask), "route_no")
+
+    def under_keys(self, routed: DataFrame) -> DataFrame:
+        """Each row of `on_routes` once for each `key` of its route."""
+        masks = F.get(F.lit(list(self.masks_by_route.values())), F.col("route_no"))
+        key = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), "mask")
+        return routed.withColumn("mask", F.explode(masks)).withColumn("key", key).drop("mask", "route_no")
 
 
 def distance(one: Column, other: Column) -> Column:

@@ -1,12 +1,15 @@
 import random
 from itertools import combinations
+from math import comb
 
 import numpy as np
+import pytest
 import regex
 import xxhash
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
-from tallyhouse.llm.simhash import BITS, fingerprints
+from tallyhouse.llm.simhash import BITS, Pigeonholes, fingerprints
 from tests.llm.support import (
     assert_passed_through,
     documents,
@@ -86,6 +89,23 @@ def test_other_parameters_and_shuffle_joins(spark, without_broadcasts):
     assert_same_rows(deduplicate_lines(documents(spark, rows), rule).select("doc_id", "text"), brute_force(rows, rule))
 
 
+def test_busy_routes_and_many_tasks_change_no_result(spark, monkeypatch):
+    for name, value in {"BUSY_FORMS": 6, "BUSY_COUNT_STEP": 2, "FORMS_PER_TASK": 20}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    rows = corpus(4)
+    expected = brute_force(rows, LineSimilarity())
+    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("blocks", range(1, 11))
+def test_every_key_lies_on_one_route_that_it_contains(blocks):
+    for sure_bits in range(blocks):
+        routes = Pigeonholes(blocks, sure_bits).masks_by_route
+        keys = [key for route, masks in routes.items() for key in masks if key & route == route]
+        assert len(keys) == len(set(keys)) == comb(blocks, sure_bits)
+        assert all(routes) and all(routes.values())
+
+
 def test_a_changing_number_makes_no_new_line_but_rows_of_figures_stay(spark):
     rows = [(year, f"Copyright {year} Acme. All rights reserved.\nTotal {year} 17 4") for year in range(1000, 3000)]
     expected = [rows[0], *[(year, f"Total {year} 17 4") for year, _ in rows[1:]]]
