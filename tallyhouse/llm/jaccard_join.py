@@ -3,7 +3,7 @@
 One R-tree cannot span a cluster, so the sets are first dealt into cells in a way that loses no pair: two similar
 sets must share several of their first shingles in a fixed order, and they meet in the cell of the rarest of those.
 Tasks then index the count vectors of their cells, and only the sets that survive the overlap bound are fetched and
-compared. A task returns a spanning forest, never all its pairs.
+compared. To find groups, a task returns only a spanning forest of its links.
 """
 
 from dataclasses import dataclass
@@ -32,6 +32,7 @@ SURPLUS_DIVISOR = 1_000
 SET_WEIGHT = 2_000
 # One set in so many of a divided cell also visits another chunk, which ties large groups together.
 VISITOR_RATE = 16
+PAIR = ["doc_id", "other_id", "n_shared", "n_union"]
 
 
 @frees_scratch
@@ -55,31 +56,40 @@ def jaccard_components(
     with the same id share one component, reached through any of their texts. A row with a null id links with
     nothing and has a null component. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("percent must lie between 1 and 100, and shingle_words must be positive")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = partial(_profiles, shingle_words, percent, _commonness(texts, shingle_words, order_sample))
-    fields = "size bigint, digest binary, counts binary, prefix array<bigint>"
-    profiles = materialize(with_fields(texts, text_function(docs.sparkSession, profile, fields)).drop("text"))
-
-    sets = profiles.where((F.col("size") > 0) & F.isnotnull("doc_id"))
-    repeated = sets.join(_shared(sets, "digest").lookup(), "digest").where(F.col("doc_id") != F.col("first"))
-    copies = store(repeated.select("doc_id", "digest", "first"))
-    originals = sets.join(copies.lookup(), ["doc_id", "digest"], "left_anti")
-    members = materialize(_cell_members(originals, percent))
-    chunks = members.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks"))
-    divided = store(chunks.where(F.col("chunks") > 1))
-
-    search = _TileSearch(texts, originals, shingle_words, percent)
+    cells = _deal_into_cells(docs, shingle_words, percent, order_sample, chunk_weight)
+    members, divided, search = cells.members, cells.divided, cells.search
     links = search.links(_chunk_tiles(members, divided))
-    components = connected_components(links.union(copies.rows.drop("digest")))
+    components = connected_components(links.union(cells.copies.select("doc_id", "first")))
     if divided.size:
         labelled = with_component(members.join(divided.lookup(), "cell", "left_semi"), "doc_id", components)
         components = merge_components(components, search.links(_crossing_tiles(labelled, divided, chunk_weight)))
-    labelled = with_component(profiles.select("doc_id", "size"), "doc_id", components)
+    labelled = with_component(cells.sizes, "doc_id", components)
     return materialize(labelled.toDF("doc_id", "n_shingles", "component_id"))
 
 
+@frees_scratch
+def jaccard_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    order_sample: SampleBound = SampleBound(),
+    chunk_weight: int = 2_000_000,
+) -> DataFrame:
+    """The links behind `jaccard_components`, as `doc_id`, the smaller `other_id`, `n_shared` and `n_union`.
+
+    Documents with equal sets form a class, which its smallest id represents. Each other member is paired with that
+    id alone, and has `n_shared` equal to `n_union`. Every link between two classes is one row of their
+    representatives. A family of different texts can have quadratically many links, so prefer the components where
+    the groups are enough.
+
+    Rows without words or without an id are in no pair, and no id is paired with itself. Repeated rows count once,
+    and texts of any length in full. Other columns are ignored, and an empty table gives no rows.
+    """
+    cells = _deal_into_cells(docs, shingle_words, percent, order_sample, chunk_weight)
+    pairs = cells.search.pairs(_complete_tiles(cells.members, cells.divided))
+    return materialize(pairs.union(cells.copies.select("doc_id", "first", "size", "size")).distinct())
+
+
 @frees_scratch
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the rows, with all their columns, that have the smallest id of their `jaccard_components` group.
@@ -106,16 +116,60 @@ class _TileSearch:
     percent: int
 
     def links(self, tiles: DataFrame) -> DataFrame:
+        """Enough links to connect whatever is connected within a tile."""
+        return self._by_tile(self._surviving_sets(tiles), _spanning_links, "one bigint, other bigint")
+
+    def pairs(self, tiles: DataFrame) -> DataFrame:
+        """Every link between two components of a tile, with its measures."""
+        return self._by_tile(self._surviving_sets(tiles), _all_links, ", ".join(f"{name} bigint" for name in PAIR))
+
+    def _surviving_sets(self, tiles: DataFrame) -> DataFrame:
         points = tiles.join(self.profiles.select("doc_id", "size", "counts").distinct(), "doc_id")
         survivors = store(self._by_tile(points, _screen, "tile bigint, doc_id bigint, component bigint"))
         wanted = self.texts.join(survivors.lookup().select("doc_id"), "doc_id", "left_semi")
         sets = wanted.select("doc_id", _shingles(tiles.sparkSession, self.shingle_words).alias("shingles")).distinct()
-        return self._by_tile(survivors.rows.join(sets, "doc_id"), _verify, "one bigint, other bigint")
+        return survivors.rows.join(sets, "doc_id")
 
     def _by_tile(self, rows: DataFrame, work, schema: str) -> DataFrame:
         return map_batches(rows.repartition("tile").sortWithinPartitions("tile"), partial(work, self.percent), schema)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """A corpus that is ready to be searched.
+
+    `sizes` has every row's number of shingles, and `copies` the ids whose set equals that of a smaller id, `first`.
+    The other sets are the `members` of the cells, and `divided` gives the number of chunks of each heavy cell.
+    """
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    divided: Stored
+    search: _TileSearch
+
+
+def _deal_into_cells(
+    docs: DataFrame, shingle_words: int, percent: int, order_sample: SampleBound, chunk_weight: int
+) -> _Cells:
+    if not 0 < percent <= 100 or shingle_words < 1:
+        raise ValueError("percent must lie between 1 and 100, and shingle_words must be positive")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    profile = partial(_profiles, shingle_words, percent, _commonness(texts, shingle_words, order_sample))
+    fields = "size bigint, digest binary, counts binary, prefix array<bigint>"
+    profiles = materialize(with_fields(texts, text_function(docs.sparkSession, profile, fields)).drop("text"))
+
+    sets = profiles.where((F.col("size") > 0) & F.isnotnull("doc_id"))
+    repeated = sets.join(_shared(sets, "digest").lookup(), "digest").where(F.col("doc_id") != F.col("first"))
+    copies = store(repeated.select("doc_id", "digest", "first", "size"))
+    originals = sets.join(copies.lookup(), ["doc_id", "digest"], "left_anti")
+    members = materialize(_cell_members(originals, percent))
+    chunks = members.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks"))
+    divided = store(chunks.where(F.col("chunks") > 1))
+    search = _TileSearch(texts, originals, shingle_words, percent)
+    return _Cells(profiles.select("doc_id", "size"), copies.rows, members, divided, search)
+
+
 def _shared(rows: DataFrame, key: str) -> Stored:
     """The values of `key` that occur under several ids, with the `first` of those and the number of `holders`."""
     holders = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders")]
@@ -169,8 +223,21 @@ def _crossing_tiles(members: DataFrame, divided: Stored, chunk_weight: int) -> D
         F.when(in_core, outer + _deal(core)).otherwise(_deal(outer)).alias("chunk"),
         F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)).alias("partner"),
     )
-    tile = F.xxhash64("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return placed.select(tile.alias("tile"), "doc_id", "component")
+    return placed.select(_meeting_tile(), "doc_id", "component")
+
+
+def _complete_tiles(members: DataFrame, divided: Stored) -> DataFrame:
+    """A tile for each chunk of a cell and for each two of its chunks, so that any two of its sets meet once."""
+    chunks = F.coalesce("chunks", F.lit(1))
+    placed = members.join(divided.lookup(), "cell", "left").select(
+        "cell", "doc_id", _deal(chunks).alias("chunk"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner")
+    )
+    component = F.when(F.col("chunk") == F.col("partner"), F.col("doc_id")).otherwise(F.col("chunk"))
+    return placed.select(_meeting_tile(), "doc_id", component.alias("component"))
+
+
+def _meeting_tile() -> Column:
+    return F.xxhash64("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("tile")
 
 
 def _deal(chunks: Column) -> Column:
@@ -224,12 +291,11 @@ def _screen(percent: int, batches: Batches) -> Batches:
         yield from rows.select(["tile", "doc_id", "component"]).filter(survives).to_batches()
 
 
-def _verify(percent: int, batches: Batches) -> Batches:
+def _spanning_links(percent: int, batches: Batches) -> Batches:
     """Compare the surviving pairs that are not yet connected, and return those that link."""
     for rows in whole_groups(batches, "tile"):
-        sets = [tokens.view(np.uint64) for tokens in rows["shingles"].to_numpy()]
+        sets, counts, sizes = _measured_sets(rows)
         ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
-        counts, sizes = np.stack(list(map(count_vector, sets))), np.array(list(map(len, sets)))
         links = []
         for left, right in CountTree(counts, sizes, rows["tile"].to_numpy(), component).surviving_pairs(percent):
             apart = component[left] != component[right]
@@ -241,3 +307,21 @@ def _verify(percent: int, batches: Batches) -> Batches:
                     links.append((ids[one], ids[other]))
         if links:
             yield pa.record_batch(list(map(pa.array, zip(*links))), names=["one", "other"])
+
+
+def _all_links(percent: int, batches: Batches) -> Batches:
+    """Compare all surviving pairs, and return those that link."""
+    for rows in whole_groups(batches, "tile"):
+        sets, counts, sizes = _measured_sets(rows)
+        ids, tiles, component = (rows[name].to_numpy() for name in ("doc_id", "tile", "component"))
+        for left, right in CountTree(counts, sizes, tiles, component).surviving_pairs(percent):
+            shared = np.array([overlap(sets[one], sets[other]) for one, other in zip(left, right)], np.int64)
+            smaller, larger = np.sort([ids[left], ids[right]], axis=0)
+            compared = pa.record_batch([larger, smaller, shared, sizes[left] + sizes[right] - shared], PAIR)
+            yield compared.filter(reaches(shared, sizes[left], sizes[right], percent))
+
+
+def _measured_sets(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The rows' sets of shingles, with their count vectors and sizes."""
+    sets = [tokens.view(np.uint64) for tokens in rows["shingles"].to_numpy()]
+    return sets, np.stack(list(map(count_vector, sets))), np.array(list(map(len, sets)))

@@ -5,16 +5,21 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.count_tree import CountTree, count_vector, reaches
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.support import documents, edited, random_words, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
-def brute_force(rows, width, percent):
+def shingles_by_id(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1))}
+    return sets
+
+
+def brute_force(rows, width, percent):
+    sets = shingles_by_id(rows, width)
     pairs = combinations(sets, 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     roots = smallest_reachable(sets, links)
@@ -45,6 +50,26 @@ def test_dividing_large_cells_loses_no_link(spark, without_broadcasts):
     assert_same_rows(jaccard_components(documents(spark, rows), chunk_weight=25_000), brute_force(rows, 5, 80))
 
 
+def test_pairs_hold_every_link_between_classes_and_each_copy_once(spark):
+    rows = families(5)
+    sets, firsts = shingles_by_id(sorted(rows), 5), {}
+    membership = [(firsts.setdefault(frozenset(shingles), doc_id), doc_id) for doc_id, shingles in sets.items()]
+    pairs = [(a, b) for a, b in [*membership, *combinations(firsts.values(), 2)] if a != b]
+    measured = [(b, a, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    expected = [pair for pair in measured if 100 * pair[2] >= 80 * pair[3]]
+    assert_same_rows(jaccard_pairs(documents(spark, rows), chunk_weight=50_000), expected)
+    assert len(expected) > len(rows) > len(firsts)
+
+
+def test_pairs_of_odd_rows(spark):
+    long = random_words(random.Random(6), 90_000)
+    rows = [(1, None), (2, ""), (3, ""), (4, "A b"), (5, "a B"), (5, "a B"), (None, "a b")]
+    rows += [(6, " ".join(long)), (7, " ".join(long[10:])), (7, " ".join(long[20:]))]
+    found = jaccard_pairs(with_clashing_columns(documents(spark, rows), "other_id"))
+    assert_same_rows(found, [(5, 4, 1, 1), (7, 6, 89_986, 89_996), (7, 6, 89_976, 89_996)])
+    assert jaccard_pairs(documents(spark, [])).collect() == []
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(20)]
     others = [f"v{number}" for number in range(20)]
