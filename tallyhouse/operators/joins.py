@@ -31,6 +31,18 @@ def lookup(df: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", mat
     return df.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def natural_join(df: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """SQL's NATURAL JOIN: a join on all columns that have the same name, which come first in the result.
+
+    Tables without a common column are refused, where SQL would pair every row with every other.
+    """
+    theirs = {name.lower() for name in table.columns}
+    common = [name for name in df.columns if name.lower() in theirs]
+    if not common:
+        raise ValueError("A natural join needs a column that both tables have.")
+    return df.join(table, common, how)
+
+
 def lookup_one(df: DataFrame, table: DataFrame, on: JoinKeys, value: str) -> DataFrame:
     """Add the table's column `value` as a scalar subquery would: null without a match, an error for several."""
     keys = list(on.values() if isinstance(on, Mapping) else on)

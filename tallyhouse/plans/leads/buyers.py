@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.text import equals_any_case
 from tallyhouse.operators.aggregates import has_all, has_only
+from tallyhouse.operators.joins import natural_join
 from tallyhouse.plans.leads.pairing import BUYER, with_buyer
 from tallyhouse.sources.tables import read_table
 
@@ -52,6 +53,29 @@ def salespeople_with_dual_buyers(
     )
 
 
+def own_lead_sales(spark: SparkSession, data_dir: str, leads_dir: str | None = None) -> DataFrame:
+    """Each salesperson's sales, and the part that came from buyers whose lead was assigned to them.
+
+    The rest was won from colleagues' leads or from none. `leads_dir` names another folder or store if the leads
+    are kept apart from the sales. A sale counts once however many leads share its buyer's name. Sales without a
+    salesperson form one row, and are nobody's own.
+    """
+    sales = read_table(spark, data_dir, "lead_sales").groupBy("sp_assigned", F.lower("cust_name").alias(BUYER))
+    sold = sales.agg(F.count("*").alias("sales"), F.sum("sales_amt").alias("amount"))
+    assigned = with_buyer(read_table(spark, leads_dir or data_dir, "leads")).select("sp_assigned", BUYER).distinct()
+    own = F.col("own")
+    return (
+        natural_join(sold, assigned.withColumn("own", F.lit(True)), "left")
+        .groupBy("sp_assigned")
+        .agg(
+            F.sum("sales").alias("sale_count"),
+            F.sum("amount").alias("sales_total"),
+            F.sum(F.when(own, F.col("sales")).otherwise(0)).alias("own_sale_count"),
+            F.sum(F.when(own, F.col("amount"))).alias("own_sales_total"),
+        )
+    )
+
+
 def median_sale_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's number of sales and approximate median amount, from sketches instead of a sort.
 
