@@ -146,8 +146,9 @@ def _without_lone_keys(forms: Stored, holes: Pigeonholes) -> DataFrame:
     quiet, crowded = (routed.join(busy.lookup(), route == F.col("busy"), how) for how in ("left_anti", "left_semi"))
 
     dealt = quiet.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route)
-    keyed = holes.under_keys(dealt.withColumn("route", route))
-    shared = keyed.withColumn("shared", F.count("*").over(Window.partitionBy("key", "route")) > 1).where("shared")
+    # Rows that are sorted before they multiply leave the window's own sort little to do.
+    keyed = holes.under_keys(dealt.withColumn("route", route).sortWithinPartitions("route"))
+    shared = keyed.withColumn("shared", F.count("*").over(Window.partitionBy("route", "key")) > 1).where("shared")
     return holes.under_keys(crowded).unionByName(shared.drop("route", "shared"))
 
 
