@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, private_name, with_findings
 from tallyhouse.llm.components import connected_components, merge_components, with_component
+from tallyhouse.llm.edit_keys import COMMON, GramKeys, may_be_similar, outline
 from tallyhouse.llm.simhash import Pigeonholes, distance, fingerprints
 from tallyhouse.llm.staging import Stored, store
 from tallyhouse.sources.scratch import frees_scratch, materialize
@@ -23,16 +24,19 @@ MAX_TASKS = 200_000
 BUSY_FORMS = 1_000
 BUSY_SHARE = 1 / 20_000
 BUSY_COUNT_STEP = 50
+# The order of grams is fitted on about so many forms. It affects only speed.
+SAMPLE_FORMS = 20_000
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two different lines count as versions of each other.
 
-    Their fingerprints, cut into `blocks` blocks, must agree in all but `sure_bits` blocks and differ in at most
-    `max_bits` bits, and their edit distance in words must leave `percent` of the longer line standing.
-    Fingerprints within `sure_bits` bits always qualify. More blocks give longer keys: 6 suit some billions of
-    distinct lines, 8 some hundreds of billions.
+    Their edit distance in words must leave `percent` of the longer line standing, and every such pair is linked.
+
+    The other fields affect only which pairs are tried first: those whose fingerprints, cut into `blocks` blocks,
+    agree in all but `sure_bits` blocks and differ in at most `max_bits` bits. More blocks give longer keys: 6 suit
+    some billions of distinct lines, 8 some hundreds of billions.
     """
 
     percent: int = 80
@@ -40,6 +44,10 @@ class LineSimilarity:
     max_bits: int = 10
     blocks: int = 6
 
+    def __post_init__(self):
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
+
 
 @frees_scratch
 def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -54,10 +62,11 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     get one result; other ties on the id are broken by a hash of the text, and a null id comes first. Other columns
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
-    occurrences = materialize(_occurrences(docs, similarity))
+    lines = _lines(docs)
+    occurrences = materialize(_occurrences(lines, similarity))
     by_form = occurrences.groupBy("form", "fingerprint")
     forms = store(by_form.agg(F.min("place").alias("first"), F.count("*").alias("times")))
-    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(docs, forms, similarity))
+    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(docs, lines, forms, similarity))
     by_doc = removed.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     findings = store(by_doc, row_size=1 + F.shiftright(F.size("removed_lines"), 3)).lookup()
     return _without_removed_lines(with_findings(docs, findings, {"removed_lines": F.array().cast("array<int>")}))
@@ -67,6 +76,10 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
+def _symbols(words: Column | str) -> Column:
+    return F.transform(words, lambda word: WORD_SYMBOLS.start + F.pmod(F.hash(word), F.lit(len(WORD_SYMBOLS))))
+
+
 def _features(similarity: LineSimilarity) -> Column:
     """The distinct `words`, without the numbers if those are so few that they could all change.
 
@@ -89,37 +102,69 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return single.union(tied.distinct())
 
 
-def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The place, the hash of the normal form and the fingerprint of every line that has words."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The place, the hash of the normal form and the words of every line that has words."""
     keyed = _distinct_texts(docs).select(document_key().alias("doc"), "text").select("doc.*", "text")
     lines = keyed.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line"))).drop("line")
-    named = split.withColumns({"form": F.xxhash64("words"), "words": _features(similarity)})
-    place = F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
-    return fingerprints(named, "words").select(place.alias("place"), "form", "fingerprint")
+    split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line")))
+    return split.select("id", "text_hash", "line_no", F.xxhash64("words").alias("form"), "words")
+
+
+def _place() -> Column:
+    return F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
+
+
+def _occurrences(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The place, the hash of the normal form and the fingerprint of every line."""
+    named = lines.withColumn("words", _features(similarity))
+    return fingerprints(named, "words").select(_place().alias("place"), "form", "fingerprint")
 
 
-def _similar_forms(docs: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
+def _similar_forms(docs: DataFrame, lines: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
     """The connected groups of distinct normal forms.
 
-    Each form is first tried against one leader per key, which connects a large family in linear work. After that,
-    only the forms outside their key's largest group are tried against the rest, so no link is missed.
+    Each form is first tried against one leader per key of its fingerprint and of its grams, which connects a large
+    family in linear work. After that, only the forms outside their gram key's largest group are tried against the
+    rest. Similar forms always share a gram key, so no link is missed.
     """
-    members = _key_members(forms, similarity)
-    wanted = store(members.select("form").distinct())
-    spellings = materialize(_spellings(docs, forms.rows.join(wanted.lookup(), "form", "left_semi")))
-    groups = connected_components(_verified(members, spellings, similarity))
-
-    undecided = members.where(F.col("count") > 2).select("key", "form", "fingerprint")
+    near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
+    alike = _key_members(forms, similarity).where(near).select("form", "other")
+    members = _gram_members(docs, lines, forms, similarity)
+    led = materialize(alike.union(members.select("form", "other")).distinct())
+    wanted = store(led.select("form").distinct())
+    spellings = store(_spellings(docs, forms.rows.join(wanted.lookup(), "form", "left_semi")))
+    groups = connected_components(_verified(led, spellings.rows, similarity))
+
+    outlines = spellings.lookup().select("form", "outline")
+    undecided = members.where(F.col("count") > 2).select("key", "form").join(outlines, "form")
     crowded = store(with_component(undecided, "form", groups))
     largest = crowded.lookup_within(_largest_groups(crowded.rows))
-    outsiders = store(crowded.rows.join(largest, ["key", "component"], "left_anti"))
+    outsiders = store(crowded.rows.join(largest, ["key", "component"], "left_anti"), row_size=F.lit(2))
     if not outsiders.size:
         return groups
-    others = outsiders.lookup().select("key", "form", "fingerprint", "component")
-    rest = crowded.rows.join(others.toDF("key", "other", "other_fingerprint", "other_component"), "key")
+    others = outsiders.lookup().select("key", "form", "outline", "component")
+    rest = crowded.rows.join(others.toDF("key", "other", "other_outline", "other_component"), "key")
     apart = rest.where(F.col("component") != F.col("other_component"))
-    return merge_components(groups, _verified(apart, spellings, similarity))
+    possible = apart.where(may_be_similar(F.col("outline"), F.col("other_outline"), similarity.percent))
+    return merge_components(groups, _verified(possible, spellings.rows, similarity))
+
+
+def _gram_members(docs: DataFrame, lines: DataFrame, forms: Stored, similarity: LineSimilarity) -> DataFrame:
+    """Each form under each gram `key` that it shares, with the key's `count` and its leader as `other`."""
+    sampled = forms.rows.where(F.col("form") % (1 + forms.size // SAMPLE_FORMS) == 0)
+    keys = GramKeys.fit(materialize(_first_symbols(docs, sampled)), similarity.percent)
+    repeated = store(forms.rows.where(F.col("times") > 1).select("form", "first"))
+    firsts = lines.join(repeated.lookup(), "form", "left").where(F.isnull("first") | (F.col("first") == _place()))
+    keyed = keys.under_keys(firsts.select("form", _symbols("words").alias("symbols")))
+
+    # The forms of a common key would pile up in one task. They are spread instead, and all kept.
+    common = F.col("key") >= COMMON
+    route = F.when(common, F.col("form")).otherwise(F.col("key"))
+    dealt = keyed.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route).withColumn("route", route)
+    counted = dealt.withColumn("shared", F.count("*").over(Window.partitionBy("route")) > 1)
+    members = store(counted.where(common | F.col("shared")).select("key", "form"))
+    leaders = members.rows.groupBy("key").agg(F.count("*").alias("count"), F.min("form").alias("other"))
+    return materialize(members.rows.join(members.lookup_within(leaders.where(F.col("count") > 1)), "key"))
 
 
 def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
@@ -157,24 +202,25 @@ def _largest_groups(members: DataFrame) -> DataFrame:
     return sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
 
 
-def _spellings(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """The given forms, read from their first occurrences and spelled with one character for each word."""
+def _first_symbols(docs: DataFrame, forms: DataFrame) -> DataFrame:
+    """The given forms with their `symbols`, read from their first occurrences."""
     by_doc = forms.groupBy("first.doc").agg(F.collect_list(F.struct("form", "first.line_no")).alias("wanted"))
     wanted = store(by_doc, row_size=F.size("wanted")).lookup()
     found = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
     lines = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    return lines.select("form", _symbols(_words(F.get("lines", F.col("line_no")))).alias("symbols"))
 
-    def symbol(word: Column) -> Column:
-        return F.lpad(F.hex(WORD_SYMBOLS.start + F.pmod(F.hash(word), F.lit(len(WORD_SYMBOLS)))), 8, "0")
 
-    symbols = F.array_join(F.transform(_words(F.get("lines", F.col("line_no"))), symbol), "")
-    return lines.select("form", F.decode(F.unhex(symbols), "UTF-32").alias("spelling")).distinct()
+def _spellings(docs: DataFrame, forms: DataFrame) -> DataFrame:
+    """The given forms, spelled with one character for each word, and their outlines."""
+    digits = F.array_join(F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol), 8, "0")), "")
+    spelling = F.decode(F.unhex(digits), "UTF-32").alias("spelling")
+    return _first_symbols(docs, forms).select("form", spelling, outline().alias("outline")).distinct()
 
 
 def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The candidate pairs (form, other) that pass the tests of bits and of edit similarity."""
-    near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
-    pairs = candidates.where(near & (F.col("form") != F.col("other")))
+    """The candidate pairs (form, other) that pass the test of edit similarity."""
+    pairs, spellings = candidates.where(F.col("form") != F.col("other")), spellings.select("form", "spelling")
     pairs = pairs.select(F.greatest("form", "other").alias("form"), F.least("form", "other").alias("other")).distinct()
     spelled = pairs.join(spellings, "form").join(spellings.toDF("other", "other_spelling"), "other")
     similar = _edit_similar(F.col("spelling"), F.col("other_spelling"), similarity.percent)

@@ -43,19 +43,12 @@ def brute_force(rows, rule):
         for place, line in enumerate(text.split("\n"))
     }
 
-    def features(words):
-        worded = [word for word in words if not word[0].isdigit()]
-        return worded if 100 * len(worded) >= rule.percent * len(words) else words
-
-    prints = {place: simhash(features(form)) for place, form in forms.items() if form}
+    worded = [place for place, form in forms.items() if form]
 
     def similar(a, b):
-        differing = [bit for bit in range(BITS) if (prints[a] ^ prints[b]) >> bit & 1]
-        if len(differing) > rule.max_bits or len({bit % rule.blocks for bit in differing}) > rule.sure_bits:
-            return False
         return 100 * levenshtein(forms[a], forms[b]) <= (100 - rule.percent) * max(len(forms[a]), len(forms[b]))
 
-    first = smallest_reachable(forms, [pair for pair in combinations(prints, 2) if similar(*pair)])
+    first = smallest_reachable(forms, [pair for pair in combinations(worded, 2) if similar(*pair)])
     return [
         (doc_id, "\n".join(line for at, line in enumerate(text.split("\n")) if first[doc_id, at] == (doc_id, at)))
         for doc_id, text in rows
@@ -84,6 +77,24 @@ def test_the_result_equals_that_of_comparing_all_pairs(spark):
     assert len(after) < len(before) - 20
 
 
+@pytest.mark.parametrize("percent", [80, 60, 45])
+def test_lines_at_the_threshold_are_linked_wherever_their_edits_lie(spark, percent):
+    generator, lines = random.Random(percent), []
+    for size in (3, 4, 5, 6, 9, 10, 11, 15, 24, 40):
+        allowed = size * (100 - percent) // 100
+        for edits in (allowed, allowed + 1):
+            for taken, added in ((1, 1), (1, 0), (0, 1)):
+                base = random_words(generator, size)
+                changed = list(base)
+                for number in reversed(range(edits)):
+                    place = (2 * number + 1) * size // (2 * edits)
+                    changed[place : place + taken] = random_words(generator, added)
+                lines += [base, changed]
+    lines += [generator.choices(["on", "off", "up"], k=generator.randint(4, 12)) for _ in range(60)]
+    rows, rule = list(enumerate(map(" ".join, lines))), LineSimilarity(percent=percent)
+    assert_same_rows(deduplicate_lines(documents(spark, rows), rule).select("doc_id", "text"), brute_force(rows, rule))
+
+
 def test_other_parameters_and_shuffle_joins(spark, without_broadcasts):
     rows, rule = corpus(2), LineSimilarity(percent=92, sure_bits=4, max_bits=12, blocks=5)
     assert_same_rows(deduplicate_lines(documents(spark, rows), rule).select("doc_id", "text"), brute_force(rows, rule))
