@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.tables import SCHEMAS, read_corpus_table
 from tallyhouse.sources.scratch import materialize
-from tests.llm.support import table, with_clashing_columns, write_corpus
+from tests.llm.support import edited, random_words, table, with_clashing_columns, write_corpus
 from tests.support import rows_of
 
 
@@ -46,6 +46,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_root):
     assert before.where("doc_id = 4").select("text", "n_chars").first() == (wrapped(second), len(wrapped(second)))
 
 
+def test_a_near_copy_with_edits_in_every_line_leaves_no_remnant(spark, tmp_path):
+    # Both texts are made up for the test.
+    generator, stages = random.Random(2), dict(corpus_pipeline.STAGES)
+    lines = [random_words(generator, 30) for _ in range(40)]
+    original = "\n".join(map(" ".join, lines))
+    copy = "\n".join(" ".join(edited(generator, line, 3)) for line in lines)
+    docs = table(spark, [(1, original), (2, copy)], SCHEMAS["documents"])
+    for name in ("line_dedup", "near_duplicates"):
+        docs = materialize(stages[name](spark, docs, str(tmp_path)))
+    assert rows_of(docs.select("doc_id", "text")) == [(1, original)]
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
