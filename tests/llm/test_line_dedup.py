@@ -123,6 +123,20 @@ def test_a_changing_number_makes_no_new_line_but_rows_of_figures_stay(spark):
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_numbers_count_as_words_in_the_edit_test(spark):
+    # These lines are made up for the test.
+    cases = [
+        (1, "Posted on 2024-01-05 by the site admin", []),
+        (2, "Posted on 2024-01-06 by the site admin", [0]),
+        (3, "Posted on 2023-11-30 by the site admin", []),
+        (4, "Page 1 of 9", []),
+        (5, "Page 2 of 9", []),
+        (6, "Page 2 of 9 pages", [0]),
+    ]
+    found = deduplicate_lines(documents(spark, cases)).select("doc_id", "removed_lines")
+    assert_same_rows(found, [(doc_id, removed) for doc_id, _, removed in cases])
+
+
 def test_fingerprints_around_the_limit_of_the_packed_counters(spark):
     rows = [(size, [f"w{number}" for number in range(size)]) for size in (1, 2, 3, 510, 511, 512, 513, 2000)]
     found = fingerprints(table(spark, rows, "id int, words array<string>"), "words")
