@@ -79,17 +79,24 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ordered.of(staff, ["empid"]).add(filled_deptid=last_known("deptid"), filled_comm=last_known("comm")).rows
 
 
-def employees_by_ids(spark: SparkSession, data_dir: str, ids: tuple[int, ...] = (8, 3, 5, 0, 3)) -> DataFrame:
-    """The employees with the given ids, one row for each `position` in the list.
+def employees_by_ids(spark: SparkSession, data_dir: str, ids: tuple[int, ...] | str | None = None) -> DataFrame:
+    """The employees with the given ids, or else all managers, one row for each `position` in the list.
 
-    An id that belongs to nobody keeps its row, so the caller sees what was not `found`. The list is also tested in
+    Without `ids`, the list is every distinct manager id in ascending order. An id that belongs to nobody keeps its
+    row, so the caller sees what was not `found`. Given `ids`, which may be comma-separated text, are also tested in
     the file scan, which lets it skip most of a table that is stored by id.
     """
-    wanted = [int(number) for number in ids]
-    asked = spark.range(1).select(F.posexplode(F.lit(wanted).cast("array<bigint>")).alias("index", "empid"))
-    staff = read_table(spark, data_dir, "employees").where(F.col("empid").isin(wanted)).withColumn("found", F.lit(True))
-    return asked.join(staff, "empid", "left").selectExpr(
-        "index + 1 AS position", "empid", "found IS NOT NULL AS found", "fullname", "job", "salary"
+    staff = read_table(spark, data_dir, "employees")
+    if ids is None:
+        managers = staff.select(F.col("mgrid").alias("empid")).dropna().distinct()
+        asked = number_rows(managers, "position", ["empid"])
+    else:
+        wanted = [int(number) for number in (ids.split(",") if isinstance(ids, str) else ids)]
+        listed = spark.range(1).select(F.posexplode(F.lit(wanted).cast("array<bigint>")).alias("index", "empid"))
+        asked = listed.selectExpr("index + 1L AS position", "empid")
+        staff = staff.where(F.col("empid").isin(wanted))
+    return asked.join(staff.withColumn("found", F.lit(True)), "empid", "left").selectExpr(
+        "position", "empid", "found IS NOT NULL AS found", "fullname", "job", "salary"
     )
 
 

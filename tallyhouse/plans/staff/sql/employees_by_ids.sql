@@ -1,3 +1,4 @@
-SELECT position, id::BIGINT AS empid, employees.empid IS NOT NULL AS found, fullname, job, salary
-FROM (VALUES (1, 8), (2, 3), (3, 5), (4, 0), (5, 3)) AS asked(position, id)
+SELECT row_number() OVER (ORDER BY id) AS position, id AS empid, employees.empid IS NOT NULL AS found,
+    fullname, job, salary
+FROM (SELECT DISTINCT mgrid AS id FROM employees WHERE mgrid IS NOT NULL) AS asked
 LEFT JOIN employees ON employees.empid = id

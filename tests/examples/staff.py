@@ -121,6 +121,11 @@ EXAMPLES = [
         "position empid found fullname",
         parameters={"ids": ("5", "4", "27", "5")},
     ),
+    Example("employees_by_ids", FIRM, [(1, 27), (2, 4)], "position empid", parameters={"ids": "27,4"}),
+    Example("employees_by_ids", FIRM, [], parameters={"ids": ()}),
+    Example(
+        "employees_by_ids", FIRM, [(1, 1, True), (2, 3, True), (3, 27, True), (4, 99, False)], "position empid found"
+    ),
     Example("salary_summary", FIRM, [(6, 5, 232_875, 46_575, 20_000, 59_000, 39_000)]),
     Example(
         "department_payroll_rollup",
