@@ -18,6 +18,7 @@ from tallyhouse.operators.quality import NOT_AVAILABLE
 from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.plans.warehouse import silver
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import BROADCAST_ROWS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 
@@ -26,6 +27,7 @@ DIM_PRODUCTS = "gold_dim_products"
 FACT_SALES = "gold_fact_sales"
 # Each dimension's surrogate key and the natural key that it stands for.
 KEY_COLUMNS = {DIM_CUSTOMERS: ("customer_key", "customer_id"), DIM_PRODUCTS: ("product_key", "product_number")}
+LINES_PER_FILE = 500_000
 
 CUSTOMER_COLUMNS = """customer_key customer_id customer_number first_name last_name country marital_status gender
     birthdate create_date""".split()
@@ -138,15 +140,18 @@ def product_dimension(versions: DataFrame, categories: DataFrame) -> DataFrame:
 def sales_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every silver order line with both surrogate keys, which are null for an unknown product or customer.
 
-    The dimensions come from files, so Spark knows their size and broadcasts them while they are small. Beyond
-    that, adaptive execution splits the lines of a best seller or a dominant customer over many tasks. Each
-    task's lines are put in date order, so that a report on one period can skip most of every stored file.
+    The lines stream through both joins unsorted, and adaptive execution splits those of a best seller or a dominant
+    customer over many tasks. They are then dealt out by their number, so that no task sorts much more than
+    `LINES_PER_FILE`. Each task's lines are put in date order, so that a report on one period can skip most of every
+    stored file.
     """
+    files = max(sales.sparkSession.sparkContext.defaultParallelism, 1 + sales.count() // LINES_PER_FILE)
     return (
         business_lines(sales)
-        .join(products.select("product_number", "product_key"), "product_number", "left")
-        .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+        .join(_hashed(products.select("product_number", "product_key")), "product_number", "left")
+        .join(_hashed(customers.select("customer_id", "customer_key")), "customer_id", "left")
         .select(*FACT_COLUMNS)
+        .repartition(files, *FACT_COLUMNS)
         .sortWithinPartitions("order_date")
     )
 
@@ -244,6 +249,11 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, store_dir: str | None =
     return TableStore(spark, store_dir).publish(FACT_SALES, sales_fact(sales, products, customers), change_id)
 
 
+def _hashed(keys: DataFrame) -> DataFrame:
+    """A dimension's keys as the hash table of a join: whole in each task while they are few, else a share in each."""
+    return keys.hint("broadcast" if keys.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def _key_signature(dimension: str, rows: DataFrame) -> str:
     """A digest of which surrogate key stands for which natural key."""
     digest = rows.agg(F.bit_xor(F.xxhash64(*KEY_COLUMNS[dimension]))).first()[0] or 0

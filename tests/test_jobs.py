@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import jobs, plain_sql
 from tallyhouse.plans.imports.people import append_people
+from tallyhouse.plans.warehouse import gold
 from tallyhouse.plans.warehouse.gold import current_products
-from tallyhouse.plans.warehouse.silver import clean_products, newest_products
+from tallyhouse.plans.warehouse.silver import clean_products, clean_sales, newest_products
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.tables import BRONZE_SCHEMAS, read_table
 from tests.awkward_tables import awkward_tables
@@ -153,6 +155,23 @@ def test_each_file_of_the_fact_is_in_date_order(gold_dir):
         assert days == sorted(days)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_no_task_sorts_more_of_the_fact_than_one_file(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(gold, "LINES_PER_FILE", 500, raising=False)
+    monkeypatch.setattr(gold, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    line = {"sls_prd_key": "Oar", "sls_order_dt": 20240105}
+    lines = [{**line, "sls_ord_num": f"N{number}", "sls_cust_id": number % 2} for number in range(10_000)]
+    sales = clean_sales(read_table(spark, write_tables(tmp_path, crm_sales_details=lines), "crm_sales_details"))
+    products = spark.sql("SELECT 'Oar' AS product_number, 3L AS product_key")
+    customers = spark.sql("SELECT 1L AS customer_id, 4L AS customer_key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = gold.sales_fact(sales, products, customers)
+        assert max(size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()) < 600
+        assert "SortMergeJoin" not in physical_plan(fact)
+        found = rows_of(fact.select("order_number", "product_key", "customer_key"))
+    assert found == sorted((f"N{number}", 3, 4 if number % 2 else None) for number in range(10_000))
+
+
 @pytest.mark.parametrize(
     "name",
     [
