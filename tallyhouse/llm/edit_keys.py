@@ -2,98 +2,160 @@
 
 A line is the column `symbols`: one positive integer for each word. A gram is a word with its neighbours. One edit
 spoils at most as many grams as a gram has words, which limits how many grams of a line a similar line can lack.
-With all grams in one order, the first that two similar lines have in common is therefore among the first of both.
-Any order gives the same links. Rare grams are put first, so that few lines meet by chance.
+Each line is keyed by its lightest grams, some more than that. Of two similar lines, take the one whose heaviest key
+is lighter: its unspoilt keys are keys of the other too. Any weights give the same links. Rare grams are made light,
+so that few lines meet by chance, and hardly any under several keys.
 """
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM_WORDS = 3
-WEIGHT_SLOTS = 2**14
-MAX_WEIGHT = 20
-# A gram is its hash, above that the weights of its words, and above those a mark if it is common.
+WEIGHT_SLOTS = 2**16
+# A word that is twice as frequent is so much heavier.
+WEIGHT_STEP = 4
+# A gram's weight is the sum of its symbols, above that the sum of its words' weights, and above those a mark if it
+# is a stock phrase. Such a phrase is frequent even if its words are rare.
+SYMBOL_BITS = 22
+PHRASE_SHIFT = 32
+# The sample's most frequent grams get that mark, if so many of its lines hold them. They are kept in a bit table.
+PHRASES = 30_000
+PHRASE_LINES = 2
+PHRASE_SLOTS = 2**20
+# A line has so many keys more than edits can spoil, and one further for every so many words.
+SPARE_KEYS = 2
+WORDS_PER_SPARE_KEY = 16
+# A key is the hash of a gram, and above that a mark if it is common.
 HASH_BITS = 40
-COMMON = 1 << (HASH_BITS + 7)
-# The sample's most frequent grams get that mark, if so many of its lines hold them.
-COMMON_GRAMS = 4_000
-COMMON_LINES = 5
-MASKS = 4
+COMMON = 1 << HASH_BITS
+# The sample's most frequent keys get that mark, if it holds them so often.
+COMMON_KEYS = 4_000
+COMMON_TIMES = 5
+MASKS = [f"mask{number}" for number in range(8)]
 
 
 @dataclass(frozen=True)
 class GramKeys:
-    """Keys, at least one of which two different lines share if their edits leave `percent` of the longer one."""
+    """Keys, several of which two different lines share if their edits leave `percent` of the longer one."""
 
     percent: int
     weights: tuple[int, ...]
+    phrases: tuple[int, ...] = ()
     common: tuple[int, ...] = ()
 
     @classmethod
     def fit(cls, sample: DataFrame, percent: int) -> "GramKeys":
-        """Learn from some lines which words and grams are frequent."""
+        """Learn from some lines which words and keys are frequent."""
         slots = sample.select(F.explode("symbols").alias("symbol")).groupBy(F.col("symbol") % WEIGHT_SLOTS)
         counts = dict(slots.count().collect())
         # Slot 0 also stands for the ends of a line, which every line has.
-        weights = (MAX_WEIGHT, *(min(counts.get(slot, 0).bit_length(), MAX_WEIGHT) for slot in range(1, WEIGHT_SLOTS)))
-        keys = cls(percent, weights)
-        lines = keys._with_grams(sample).select(F.explode_outer("grams").alias("gram")).groupBy("gram").count()
-        common = lines.where(F.col("count") >= COMMON_LINES).orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS)
-        return replace(keys, common=tuple(row.gram for row in common.collect()))
+        counts[0] = max(counts.values(), default=0)
+        weights = (int(WEIGHT_STEP * math.log2(counts.get(slot, 0) + 1)) for slot in range(WEIGHT_SLOTS))
+        keys = cls(percent, tuple(weights))
+        grams = keys._weighed(sample).select(F.explode(F.array_distinct("weights")))
+        keys = replace(keys, phrases=_most_frequent(grams, PHRASES, PHRASE_LINES))
+        return replace(keys, common=_most_frequent(keys.under_keys(sample).select("key"), COMMON_KEYS, COMMON_TIMES))
 
     def under_keys(self, lines: DataFrame) -> DataFrame:
-        """Each line once for each `key`, in place of its `symbols`. A line too short for any edit has none."""
-        size, slack = F.size("symbols").cast("long"), 100 - self.percent
-        needed = F.when((size + 1) * slack >= 100, F.floor(size * slack * self._width / 100) + 1).otherwise(0)
-        first = F.slice(F.sort_array("grams"), 1, needed.cast("int"))
-        return self._with_grams(lines).withColumn("key", F.explode(first)).drop("symbols", "grams")
+        """Each line once for each place that gives a `key`, without its `symbols`. One too short to edit has none.
+
+        Array functions only weigh the grams. Choosing and hashing them runs as generated code, which is faster.
+        """
+        size = F.size("weights").cast("long")
+        last = (self._spoilable(size) + self._spare(size) - 1).cast("int")
+        editable = (size + 1) * (100 - self.percent) >= 100
+        # If this could be null, the optimizer would filter on it first, and weigh all words anew for each gram.
+        heaviest = F.coalesce(F.when(editable, F.get(F.sort_array("weights"), last)), F.lit(-1))
+        others = [name for name in lines.columns if name != "symbols"]
+        weighed = self._weighed(lines).withColumn("heaviest", heaviest)
+        grams = weighed.select(*others, "padded", "heaviest", F.posexplode_outer("weights").alias("start", "weight"))
+        words = [F.get("padded", F.col("start") + step) for step in range(self._width)]
+        key = F.shiftrightunsigned(F.xxhash64(*words), 64 - HASH_BITS)
+        keyed = grams.where(F.col("weight") <= F.col("heaviest")).select(*others, key.alias("key"))
+        if not self.common:
+            return keyed
+        listed = ", ".join(f"{key}L" for key in self.common)
+        return keyed.withColumn("key", F.expr(f"IF(key IN ({listed}), key | {COMMON}L, key)"))
+
+    def least_shared(self, size: Column) -> Column:
+        """At how many places a line of `size` words has a key of any one line that is similar to it."""
+        return self._spare(F.ceil(size.cast("long") * self.percent / 100))
 
     @property
     def _width(self) -> int:
         """The words of a gram: so few that the allowed edits cannot spoil all grams of a line."""
         return min(GRAM_WORDS, 99 // max(100 - self.percent, 1))
 
-    def _with_grams(self, lines: DataFrame) -> DataFrame:
-        # Long lists are handed over as text, as each literal of its own would cost a call to the JVM.
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<bigint>")
+    def _spoilable(self, size: Column) -> Column:
+        return F.floor(size * (100 - self.percent) * self._width / 100)
 
-        def gram(_: Column, start: Column) -> Column:
-            words = [F.get("padded", start + step) for step in range(self._width)]
-            weight = F.coalesce(sum(F.get(weights, word.bitwiseAND(WEIGHT_SLOTS - 1)) for word in words), F.lit(0))
-            return F.shiftleft(weight, HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 64 - HASH_BITS))
+    def _spare(self, size: Column) -> Column:
+        return F.least(SPARE_KEYS + F.floor(size / WORDS_PER_SPARE_KEY), size - self._spoilable(size))
 
-        end = F.array(F.lit(0))
-        padded = lines.withColumn("padded", F.concat(*[end] * ((self._width - 1) // 2), "symbols", end))
-        grams = padded.withColumn("grams", F.array_distinct(F.transform("symbols", gram))).drop("padded")
-        if not self.common:
-            return grams
-        listed = ", ".join(f"{gram}L" for gram in self.common)
-        return grams.withColumn("grams", F.expr(f"transform(grams, g -> IF(g IN ({listed}), g | {COMMON}L, g))"))
+    def _weighed(self, lines: DataFrame) -> DataFrame:
+        """Add the symbols `padded` at their ends, and the `weights` of the grams."""
+        table = _integers(self.weights)
+
+        def word_weight(symbol: Column) -> Column:
+            weight = F.get(table, symbol.bitwiseAND(WEIGHT_SLOTS - 1))
+            return F.shiftleft(weight, SYMBOL_BITS).bitwiseOR(symbol)
 
+        def gram_weight(_: Column, start: Column) -> Column:
+            further = (F.get("word_weights", start + step) for step in range(1, self._width))
+            return sum(further, F.get("word_weights", start))
 
-def outline() -> Column:
-    """A line's number of words, and masks in which each of its words sets one bit."""
+        marks = [0] * (PHRASE_SLOTS // 32)
+        for phrase in self.phrases:
+            marks[phrase % PHRASE_SLOTS // 32] |= 1 << phrase % 32
 
-    def mask(number: int) -> Column:
-        def with_word(bits: Column, symbol: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), symbol % 64)
-            return F.when(F.shiftright(symbol, 6) % MASKS == number, bits.bitwiseOR(bit)).otherwise(bits)
+        def marked(weight: Column) -> Column:
+            bits = F.get(_integers(marks), F.shiftright(weight.bitwiseAND(PHRASE_SLOTS - 1), 5).cast("int"))
+            mark = F.getbit(bits, weight.bitwiseAND(31).cast("int")).cast("long")
+            # An array that cannot hold nulls is sorted without boxing.
+            return F.coalesce(F.shiftleft(mark, PHRASE_SHIFT).bitwiseOR(weight), F.lit(0))
 
-        return F.aggregate("symbols", F.lit(0).cast("long"), with_word).alias(f"mask{number}")
+        end = F.array(F.lit(0))
+        return (
+            lines.withColumn("padded", F.concat(*[end] * ((self._width - 1) // 2), "symbols", end))
+            .withColumn("word_weights", F.transform("padded", word_weight))
+            .withColumn("weights", F.transform(F.transform("symbols", gram_weight), marked))
+        )
 
-    return F.struct(F.size("symbols").cast("long").alias("size"), *map(mask, range(MASKS)))
 
+def outlines(lines: DataFrame) -> DataFrame:
+    """Replace `symbols` by `outline`: their number, and masks in which each sets one bit. The rest must be a key."""
+    others, symbol = [name for name in lines.columns if name != "symbols"], F.col("symbol")
+    bit, mask = F.call_function("shiftleft", F.lit(1).cast("long"), symbol % 64), F.shiftright(symbol, 6) % len(MASKS)
+    masks = [F.bit_or(F.when(mask == number, bit).otherwise(0)).alias(name) for number, name in enumerate(MASKS)]
+    outline = F.struct(F.count("*").alias("shortest"), F.count("*").alias("longest"), *masks)
+    return lines.select(*others, F.explode("symbols").alias("symbol")).groupBy(*others).agg(outline.alias("outline"))
 
-def may_be_similar(one: Column, other: Column, percent: int) -> Column:
-    """False only if two outlines prove that less than `percent` of the longer line can stand.
 
-    Each bit that only one line sets is a word of that line which cannot stand.
+def joint_outline(outline: Column) -> Column:
+    """Aggregate: one outline for several lines."""
+    sizes = F.min(outline["shortest"]).alias("shortest"), F.max(outline["longest"]).alias("longest")
+    return F.struct(*sizes, *[F.bit_or(outline[name]).alias(name) for name in MASKS])
+
+
+def may_stand(line: Column, others: Column, percent: int) -> Column:
+    """False only if a line's outline proves that it is similar to none of the lines that have the outline `others`.
+
+    Each bit that only the line sets is a word of it which cannot stand.
     """
+    lost = sum(F.bit_count(line[name].bitwiseAND(F.bitwise_not(others[name]))) for name in MASKS)
+    standing = F.least(line["longest"] - lost, others["longest"])
+    return standing * 100 >= F.greatest(line["shortest"], others["shortest"]) * percent
+
+
+def _most_frequent(values: DataFrame, limit: int, least: int) -> tuple[int, ...]:
+    counted = values.toDF("value").groupBy("value").count().where(F.col("count") >= least)
+    return tuple(row.value for row in counted.orderBy(F.desc("count"), "value").limit(limit).collect())
 
-    def standing(line: Column, beside: Column) -> Column:
-        names = (f"mask{number}" for number in range(MASKS))
-        return line["size"] - sum(F.bit_count(line[name].bitwiseAND(F.bitwise_not(beside[name]))) for name in names)
 
-    return F.least(standing(one, other), standing(other, one)) * 100 >= F.greatest(one["size"], other["size"]) * percent
+def _integers(values: Iterable[int]) -> Column:
+    """A constant array. It is handed over as text, as each literal of its own would cost a call to the JVM."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

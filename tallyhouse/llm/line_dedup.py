@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, private_name, with_findings
 from tallyhouse.llm.components import connected_components, merge_components, with_component
-from tallyhouse.llm.edit_keys import COMMON, GramKeys, may_be_similar, outline
+from tallyhouse.llm.edit_keys import COMMON, GramKeys, joint_outline, may_stand, outlines
 from tallyhouse.llm.simhash import Pigeonholes, distance, fingerprints
 from tallyhouse.llm.staging import Stored, store
 from tallyhouse.sources.scratch import frees_scratch, materialize
@@ -26,6 +26,8 @@ BUSY_SHARE = 1 / 20_000
 BUSY_COUNT_STEP = 50
 # The order of grams is fitted on about so many forms. It affects only speed.
 SAMPLE_FORMS = 20_000
+# For a broadcast, a row with an outline counts as so many.
+OUTLINE_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,11 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     get one result; other ties on the id are broken by a hash of the text, and a null id comes first. Other columns
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
-    lines = _lines(docs)
-    occurrences = materialize(_occurrences(lines, similarity))
-    by_form = occurrences.groupBy("form", "fingerprint")
+    texts = _distinct_texts(docs)
+    occurrences = materialize(_occurrences(_lines(texts), similarity))
+    by_form = occurrences.groupBy("form", "size", "fingerprint")
     forms = store(by_form.agg(F.min("place").alias("first"), F.count("*").alias("times")))
-    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(docs, lines, forms, similarity))
+    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(texts, forms, similarity))
     by_doc = removed.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     findings = store(by_doc, row_size=1 + F.shiftright(F.size("removed_lines"), 3)).lookup()
     return _without_removed_lines(with_findings(docs, findings, {"removed_lines": F.array().cast("array<int>")}))
@@ -102,9 +104,9 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return single.union(tied.distinct())
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
     """The place, the hash of the normal form and the words of every line that has words."""
-    keyed = _distinct_texts(docs).select(document_key().alias("doc"), "text").select("doc.*", "text")
+    keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
     lines = keyed.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line")))
     return split.select("id", "text_hash", "line_no", F.xxhash64("words").alias("form"), "words")
@@ -115,46 +117,38 @@ def _place() -> Column:
 
 
 def _occurrences(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The place, the hash of the normal form and the fingerprint of every line."""
-    named = lines.withColumn("words", _features(similarity))
-    return fingerprints(named, "words").select(_place().alias("place"), "form", "fingerprint")
+    """The place, the hash of the normal form, the number of words and the fingerprint of every line."""
+    named = lines.withColumn("size", F.size("words")).withColumn("words", _features(similarity))
+    return fingerprints(named, "words").select(_place().alias("place"), "form", "size", "fingerprint")
 
 
-def _similar_forms(docs: DataFrame, lines: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
+def _similar_forms(texts: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
     """The connected groups of distinct normal forms.
 
-    Each form is first tried against one leader per key of its fingerprint and of its grams, which connects a large
-    family in linear work. After that, only the forms outside their gram key's largest group are tried against the
-    rest. Similar forms always share a gram key, so no link is missed.
+    Each form is first tried against the leaders of the keys of its fingerprint and of its grams, which connects a
+    large family in linear work. After that, a form is tried only against the other groups with which it shares
+    enough gram keys. Similar forms always share enough, so no link is missed.
     """
     near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
     alike = _key_members(forms, similarity).where(near).select("form", "other")
-    members = _gram_members(docs, lines, forms, similarity)
-    led = materialize(alike.union(members.select("form", "other")).distinct())
-    wanted = store(led.select("form").distinct())
-    spellings = store(_spellings(docs, forms.rows.join(wanted.lookup(), "form", "left_semi")))
-    groups = connected_components(_verified(led, spellings.rows, similarity))
-
-    outlines = spellings.lookup().select("form", "outline")
-    undecided = members.where(F.col("count") > 2).select("key", "form").join(outlines, "form")
-    crowded = store(with_component(undecided, "form", groups))
-    largest = crowded.lookup_within(_largest_groups(crowded.rows))
-    outsiders = store(crowded.rows.join(largest, ["key", "component"], "left_anti"), row_size=F.lit(2))
-    if not outsiders.size:
-        return groups
-    others = outsiders.lookup().select("key", "form", "outline", "component")
-    rest = crowded.rows.join(others.toDF("key", "other", "other_outline", "other_component"), "key")
-    apart = rest.where(F.col("component") != F.col("other_component"))
-    possible = apart.where(may_be_similar(F.col("outline"), F.col("other_outline"), similarity.percent))
-    return merge_components(groups, _verified(possible, spellings.rows, similarity))
-
-
-def _gram_members(docs: DataFrame, lines: DataFrame, forms: Stored, similarity: LineSimilarity) -> DataFrame:
-    """Each form under each gram `key` that it shares, with the key's `count` and its leader as `other`."""
+
     sampled = forms.rows.where(F.col("form") % (1 + forms.size // SAMPLE_FORMS) == 0)
-    keys = GramKeys.fit(materialize(_first_symbols(docs, sampled)), similarity.percent)
-    repeated = store(forms.rows.where(F.col("times") > 1).select("form", "first"))
-    firsts = lines.join(repeated.lookup(), "form", "left").where(F.isnull("first") | (F.col("first") == _place()))
+    keys = GramKeys.fit(materialize(_first_symbols(texts, sampled)), similarity.percent)
+    needs = forms.rows.select("form", "first", keys.least_shared(F.col("size")).alias("needed"))
+    members = _gram_members(_without_lone_grams(texts, forms, keys), needs)
+    wanted = _first_symbols(texts, needs.join(_sharing_enough(members), "form", "left_semi"))
+    spelled = materialize(wanted.withColumn("spelling", _spelling()))
+
+    led = _sharing_enough(members, "other").select("form", "other")
+    groups = connected_components(_verified(alike.union(led), spelled, similarity))
+    possible = _pairs_across_groups(members, spelled, groups, similarity)
+    return merge_components(groups, _verified(possible.rows, spelled, similarity)) if possible.size else groups
+
+
+def _without_lone_grams(texts: DataFrame, forms: Stored, keys: GramKeys) -> DataFrame:
+    """Rows of (key, form, times) for all shared gram keys, and few others."""
+    repeated = store(forms.rows.where(F.col("times") > 1).select("form", "first")).lookup()
+    firsts = _lines(texts).join(repeated, "form", "left").where(F.isnull("first") | (F.col("first") == _place()))
     keyed = keys.under_keys(firsts.select("form", _symbols("words").alias("symbols")))
 
     # The forms of a common key would pile up in one task. They are spread instead, and all kept.
@@ -162,9 +156,55 @@ def _gram_members(docs: DataFrame, lines: DataFrame, forms: Stored, similarity:
     route = F.when(common, F.col("form")).otherwise(F.col("key"))
     dealt = keyed.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route).withColumn("route", route)
     counted = dealt.withColumn("shared", F.count("*").over(Window.partitionBy("route")) > 1)
-    members = store(counted.where(common | F.col("shared")).select("key", "form"))
-    leaders = members.rows.groupBy("key").agg(F.count("*").alias("count"), F.min("form").alias("other"))
-    return materialize(members.rows.join(members.lookup_within(leaders.where(F.col("count") > 1)), "key"))
+    kept = counted.where(common | F.col("shared")).groupBy("route", "key", "form")
+    return materialize(kept.agg(F.count("*").alias("times")).drop("route"))
+
+
+def _gram_members(keyed: DataFrame, needs: DataFrame) -> DataFrame:
+    """The forms that share as many keys as `needed`, once for each `other` form that leads `times` of these keys.
+
+    Forms with a key in common have its leader in common. Lines that resemble one another share dozens of keys, but
+    those have only a few leaders.
+    """
+    totals = keyed.groupBy("form").agg(F.sum("times").alias("shared")).join(needs, "form")
+    promising = store(totals.where(F.col("shared") >= F.col("needed")).select("form", "needed"))
+    members = materialize(keyed.join(promising.lookup(), "form"))
+    by_key = members.groupBy("key").agg(F.count("*").alias("count"), F.min("form").alias("other"))
+    led = members.join(store(by_key.where(F.col("count") > 1).drop("count")).lookup(), "key")
+    return materialize(led.groupBy("form", "needed", "other").agg(F.sum("times").alias("times")))
+
+
+def _sharing_enough(members: DataFrame, *partner: str) -> DataFrame:
+    """The forms, or the pairs of a form and a `partner`, whose rows add up to as many keys as `needed`."""
+    totals = members.groupBy("form", "needed", *partner).agg(F.sum("times").alias("shared"))
+    return totals.where(F.col("shared") >= F.col("needed")).select("form", *partner)
+
+
+def _pairs_across_groups(members: DataFrame, spelled: DataFrame, groups: Stored, similarity: LineSimilarity) -> Stored:
+    """Once each, all pairs (form, other) from different groups that may be similar.
+
+    Under a leader, a group is one row however many of its forms stand there. Only the forms of the smaller of two
+    groups are held against that row, and only those that pass with enough keys meet the larger group's forms.
+    """
+    outline, other_outline, percent = F.col("outline"), F.col("other_outline"), similarity.percent
+    sizes = groups.lookup_within(groups.rows.groupBy("component").agg(F.count("*").alias("rank")))
+    labelled = with_component(outlines(spelled.select("form", "symbols")), "form", groups)
+    outlined = store(labelled.join(sizes, "component", "left").fillna({"rank": 0}), F.lit(OUTLINE_ROWS))
+    placed = materialize(members.withColumnRenamed("other", "leader").join(outlined.lookup(), "form"))
+
+    hosts = placed.groupBy("leader", F.col("rank").alias("host_rank"), F.col("component").alias("host"))
+    joint = hosts.agg(joint_outline(outline).alias("other_outline"), F.max("times").alias("most"))
+    smaller = F.array("rank", "component") < F.array("host_rank", "host")
+    met = placed.join(store(joint, F.lit(OUTLINE_ROWS)).lookup(), "leader")
+    passed = met.where(may_stand(outline, other_outline, percent) & smaller)
+    visits = store(_sharing_enough(passed.withColumn("times", F.least("times", "most")), "host"))
+    if not visits.size:
+        return Stored(visits.rows.toDF("form", "other"), 0)
+
+    visitors = store(outlined.rows.select("form", "outline").join(visits.lookup(), "form"), F.lit(OUTLINE_ROWS))
+    residents = outlined.rows.select("form", "outline", "component").toDF("other", "other_outline", "host")
+    possible = may_stand(outline, other_outline, percent) & may_stand(other_outline, outline, percent)
+    return store(residents.join(visitors.lookup(), "host").where(possible).select("form", "other"))
 
 
 def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
@@ -197,25 +237,19 @@ def _without_lone_keys(forms: Stored, holes: Pigeonholes) -> DataFrame:
     return holes.under_keys(crowded).unionByName(shared.drop("route", "shared"))
 
 
-def _largest_groups(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("key", "component").count()
-    return sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
-
-
-def _first_symbols(docs: DataFrame, forms: DataFrame) -> DataFrame:
+def _first_symbols(texts: DataFrame, forms: DataFrame) -> DataFrame:
     """The given forms with their `symbols`, read from their first occurrences."""
     by_doc = forms.groupBy("first.doc").agg(F.collect_list(F.struct("form", "first.line_no")).alias("wanted"))
     wanted = store(by_doc, row_size=F.size("wanted")).lookup()
-    found = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
+    found = texts.select(document_key().alias("doc"), "text").join(wanted, "doc")
     lines = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return lines.select("form", _symbols(_words(F.get("lines", F.col("line_no")))).alias("symbols"))
 
 
-def _spellings(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """The given forms, spelled with one character for each word, and their outlines."""
+def _spelling() -> Column:
+    """A line's `symbols` as a text with one character for each word."""
     digits = F.array_join(F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol), 8, "0")), "")
-    spelling = F.decode(F.unhex(digits), "UTF-32").alias("spelling")
-    return _first_symbols(docs, forms).select("form", spelling, outline().alias("outline")).distinct()
+    return F.decode(F.unhex(digits), "UTF-32")
 
 
 def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -108,6 +108,35 @@ def test_busy_routes_and_many_tasks_change_no_result(spark, monkeypatch):
     assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+@pytest.fixture
+def edit_tests(monkeypatch):
+    """For each pass of the edit test, the pairs that were proposed and the number of lines that were fetched."""
+    passes, verified = [], line_dedup._verified
+
+    def recording(candidates, spellings, similarity):
+        passes.append((candidates.select("form", "other").collect(), spellings.count()))
+        return verified(candidates, spellings, similarity)
+
+    monkeypatch.setattr(line_dedup, "_verified", recording)
+    return passes
+
+
+def assert_equals_brute_force(spark, lines):
+    rows = list(enumerate(map(" ".join, lines)))
+    found = deduplicate_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(found, brute_force(rows, LineSimilarity()))
+
+
+def test_lines_that_meet_by_chance_are_neither_fetched_nor_compared(spark, edit_tests):
+    generator, lines = random.Random(5), []
+    frequent = random_words(generator, 200)
+    for _ in range(40):
+        rare = random_words(generator, 3)
+        lines += [[*generator.sample(frequent, 20), *rare, *generator.sample(frequent, 20)] for _ in range(2)]
+    assert_equals_brute_force(spark, [*lines, edited(generator, lines[0], 8)])
+    assert [fetched for _, fetched in edit_tests] == [2]
+
+
 @pytest.mark.parametrize("blocks", range(1, 11))
 def test_every_key_lies_on_one_route_that_it_contains(blocks):
     for sure_bits in range(blocks):
