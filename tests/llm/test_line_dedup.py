@@ -137,6 +137,16 @@ def test_lines_that_meet_by_chance_are_neither_fetched_nor_compared(spark, edit_
     assert [fetched for _, fetched in edit_tests] == [2]
 
 
+def test_a_line_just_outside_a_family_meets_each_member_at_most_once(spark, edit_tests):
+    generator = random.Random(6)
+    base = random_words(generator, 60)
+    family = [edited(generator, base, 1) for _ in range(50)]
+    rotated = [base[cut:] + base[:cut] for cut in (15, 30, 45)]
+    assert_equals_brute_force(spark, family + rotated)
+    _, (pairs, _) = edit_tests
+    assert len(pairs) == len(set(map(frozenset, pairs))) <= len(rotated) * (len(family) + 1)
+
+
 @pytest.mark.parametrize("blocks", range(1, 11))
 def test_every_key_lies_on_one_route_that_it_contains(blocks):
     for sure_bits in range(blocks):
