@@ -29,9 +29,10 @@ PHRASE_SLOTS = 2**20
 # A line has so many keys more than edits can spoil, and one further for every so many words.
 SPARE_KEYS = 2
 WORDS_PER_SPARE_KEY = 16
-# A key is the hash of a gram, and above that a mark if it is common.
+# A key is the top bits of a gram's hash, and below those a mark if it is common. Followed by a serial number, such a
+# key compresses well.
 HASH_BITS = 40
-COMMON = 1 << HASH_BITS
+COMMON = 1
 # The sample's most frequent keys get that mark, if it holds them so often.
 COMMON_KEYS = 4_000
 COMMON_TIMES = 5
@@ -74,7 +75,7 @@ class GramKeys:
         weighed = self._weighed(lines).withColumn("heaviest", heaviest)
         grams = weighed.select(*others, "padded", "heaviest", F.posexplode_outer("weights").alias("start", "weight"))
         words = [F.get("padded", F.col("start") + step) for step in range(self._width)]
-        key = F.shiftrightunsigned(F.xxhash64(*words), 64 - HASH_BITS)
+        key = F.xxhash64(*words).bitwiseAND(-1 << (64 - HASH_BITS))
         keyed = grams.where(F.col("weight") <= F.col("heaviest")).select(*others, key.alias("key"))
         if not self.common:
             return keyed

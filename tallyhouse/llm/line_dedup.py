@@ -64,11 +64,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     get one result; other ties on the id are broken by a hash of the text, and a null id comes first. Other columns
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
-    texts = _distinct_texts(docs)
-    occurrences = materialize(_occurrences(_lines(texts), similarity))
-    by_form = occurrences.groupBy("form", "size", "fingerprint")
-    forms = store(by_form.agg(F.min("place").alias("first"), F.count("*").alias("times")))
-    removed = _later_occurrences(occurrences, forms.rows, _similar_forms(texts, forms, similarity))
+    lines = _lines(_distinct_texts(docs))
+    forms = _forms(lines)
+    removed = lines.join(_first_places(forms.rows, _similar_forms(forms, similarity)), "place", "left_anti")
     by_doc = removed.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     findings = store(by_doc, row_size=1 + F.shiftright(F.size("removed_lines"), 3)).lookup()
     return _without_removed_lines(with_findings(docs, findings, {"removed_lines": F.array().cast("array<int>")}))
@@ -83,14 +81,12 @@ def _symbols(words: Column | str) -> Column:
 
 
 def _features(similarity: LineSimilarity) -> Column:
-    """The distinct `words`, without the numbers if those are so few that they could all change.
+    """The distinct `symbols`, without the `numbers` if those are so few that they could all change.
 
     Lines that differ only in a date or a counter then have the same fingerprint, but rows of figures do not.
     """
-    # Only words that begin with a digit sort before the colon.
-    worded = F.filter("words", lambda word: word > ":")
-    few_numbers = (F.array_min("words") < ":") & (F.size(worded) * 100.0 >= F.size("words") * float(similarity.percent))
-    return F.array_distinct(F.when(few_numbers, worded).otherwise(F.col("words")))
+    few_numbers = F.array_size("numbers") * 100.0 <= F.col("size") * float(100 - similarity.percent)
+    return F.when(few_numbers, F.array_except("symbols", "numbers")).otherwise(F.array_distinct("symbols"))
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -105,24 +101,30 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The place, the hash of the normal form and the words of every line that has words."""
+    """Every `line` that has words, with its `place`."""
     keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
     lines = keyed.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    split = lines.where(F.col("line").rlike(WORD)).withColumn("words", _words(F.col("line")))
-    return split.select("id", "text_hash", "line_no", F.xxhash64("words").alias("form"), "words")
-
+    place = F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
+    return lines.where(F.col("line").rlike(WORD)).select(place.alias("place"), "line")
 
-def _place() -> Column:
-    return F.struct(F.struct("id", "text_hash").alias("doc"), "line_no")
 
+def _forms(lines: DataFrame) -> Stored:
+    """Each distinct normal form with its `first` place, its `size`, its `symbols` and those of its `numbers`, if any.
 
-def _occurrences(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The place, the hash of the normal form, the number of words and the fingerprint of every line."""
-    named = lines.withColumn("size", F.size("words")).withColumn("words", _features(similarity))
-    return fingerprints(named, "words").select(_place().alias("place"), "form", "size", "fingerprint")
+    Only this step cuts lines into words. A `form` is a serial number, which holds because it is stored. It takes
+    less room than a hash in the shuffles that follow.
+    """
+    # Only words that begin with a digit sort before the colon.
+    numbers = F.when(F.array_min("words") < ":", _symbols(F.filter("words", lambda word: word < ":")))
+    coded = lines.withColumn("words", _words(F.col("line"))).select(
+        "place", F.xxhash64("words").alias("digest"), _symbols("words").alias("symbols"), numbers.alias("numbers")
+    )
+    shared = [F.any_value(name).alias(name) for name in ("symbols", "numbers")]
+    distinct = coded.groupBy("digest").agg(F.min("place").alias("first"), *shared).drop("digest")
+    return store(distinct.withColumns({"form": F.monotonically_increasing_id(), "size": F.size("symbols")}))
 
 
-def _similar_forms(texts: DataFrame, forms: Stored, similarity: LineSimilarity) -> Stored:
+def _similar_forms(forms: Stored, similarity: LineSimilarity) -> Stored:
     """The connected groups of distinct normal forms.
 
     Each form is first tried against the leaders of the keys of its fingerprint and of its grams, which connects a
@@ -133,10 +135,10 @@ def _similar_forms(texts: DataFrame, forms: Stored, similarity: LineSimilarity)
     alike = _key_members(forms, similarity).where(near).select("form", "other")
 
     sampled = forms.rows.where(F.col("form") % (1 + forms.size // SAMPLE_FORMS) == 0)
-    keys = GramKeys.fit(materialize(_first_symbols(texts, sampled)), similarity.percent)
-    needs = forms.rows.select("form", "first", keys.least_shared(F.col("size")).alias("needed"))
-    members = _gram_members(_without_lone_grams(texts, forms, keys), needs)
-    wanted = _first_symbols(texts, needs.join(_sharing_enough(members), "form", "left_semi"))
+    keys = GramKeys.fit(materialize(sampled.select("form", "symbols")), similarity.percent)
+    needs = forms.rows.select("form", keys.least_shared(F.col("size")).alias("needed"))
+    members = _gram_members(_without_lone_grams(forms, keys), needs)
+    wanted = forms.rows.select("form", "symbols").join(store(_sharing_enough(members)).lookup(), "form", "left_semi")
     spelled = materialize(wanted.withColumn("spelling", _spelling()))
 
     led = _sharing_enough(members, "other").select("form", "other")
@@ -145,14 +147,12 @@ def _similar_forms(texts: DataFrame, forms: Stored, similarity: LineSimilarity)
     return merge_components(groups, _verified(possible.rows, spelled, similarity)) if possible.size else groups
 
 
-def _without_lone_grams(texts: DataFrame, forms: Stored, keys: GramKeys) -> DataFrame:
+def _without_lone_grams(forms: Stored, keys: GramKeys) -> DataFrame:
     """Rows of (key, form, times) for all shared gram keys, and few others."""
-    repeated = store(forms.rows.where(F.col("times") > 1).select("form", "first")).lookup()
-    firsts = _lines(texts).join(repeated, "form", "left").where(F.isnull("first") | (F.col("first") == _place()))
-    keyed = keys.under_keys(firsts.select("form", _symbols("words").alias("symbols")))
+    keyed = keys.under_keys(forms.rows.select("form", "symbols")).select("key", "form")
 
     # The forms of a common key would pile up in one task. They are spread instead, and all kept.
-    common = F.col("key") >= COMMON
+    common = F.col("key").bitwiseAND(COMMON) != 0
     route = F.when(common, F.col("form")).otherwise(F.col("key"))
     dealt = keyed.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route).withColumn("route", route)
     counted = dealt.withColumn("shared", F.count("*").over(Window.partitionBy("route")) > 1)
@@ -160,6 +160,7 @@ def _without_lone_grams(texts: DataFrame, forms: Stored, keys: GramKeys) -> Data
     return materialize(kept.agg(F.count("*").alias("times")).drop("route"))
 
 
+@frees_scratch
 def _gram_members(keyed: DataFrame, needs: DataFrame) -> DataFrame:
     """The forms that share as many keys as `needed`, once for each `other` form that leads `times` of these keys.
 
@@ -209,7 +210,8 @@ def _pairs_across_groups(members: DataFrame, spelled: DataFrame, groups: Stored,
 
 def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
     """Each form under each pigeonhole `key` that it shares, with the key's `count` and its leader as `other`."""
-    members = store(_without_lone_keys(forms, Pigeonholes(similarity.blocks, similarity.sure_bits)))
+    printed = store(fingerprints(forms.rows.select("form", _features(similarity).alias("features")), "features"))
+    members = store(_without_lone_keys(printed, Pigeonholes(similarity.blocks, similarity.sure_bits)))
     # Most keys that are shared by chance have just two forms, which are far apart.
     count, close = F.count("*"), F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits
     promising = ((count > 2) | ((count == 2) & close)).alias("promising")
@@ -237,15 +239,6 @@ def _without_lone_keys(forms: Stored, holes: Pigeonholes) -> DataFrame:
     return holes.under_keys(crowded).unionByName(shared.drop("route", "shared"))
 
 
-def _first_symbols(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The given forms with their `symbols`, read from their first occurrences."""
-    by_doc = forms.groupBy("first.doc").agg(F.collect_list(F.struct("form", "first.line_no")).alias("wanted"))
-    wanted = store(by_doc, row_size=F.size("wanted")).lookup()
-    found = texts.select(document_key().alias("doc"), "text").join(wanted, "doc")
-    lines = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    return lines.select("form", _symbols(_words(F.get("lines", F.col("line_no")))).alias("symbols"))
-
-
 def _spelling() -> Column:
     """A line's `symbols` as a text with one character for each word."""
     digits = F.array_join(F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol), 8, "0")), "")
@@ -278,14 +271,12 @@ def _edit_similar(one: Column, other: Column, percent: int) -> Column:
     return F.when((longer > 4 * STRETCH) & (by_stretches <= allowed), True).otherwise(exactly)
 
 
-def _later_occurrences(occurrences: DataFrame, forms: DataFrame, groups: Stored) -> DataFrame:
-    """All occurrences but the first of each group."""
+def _first_places(forms: DataFrame, groups: Stored) -> DataFrame:
+    """The first `place` of each group, and of each form that is in none."""
+    places = forms.select(F.col("form").alias("node"), F.col("first").alias("place"))
     linked = groups.lookup_within(groups.rows.union(groups.rows.select("component", "component").distinct()))
-    has_company = (F.col("times") > 1) | F.isnotnull("group")
-    grouped = forms.join(linked.toDF("form", "group"), "form", "left").where(has_company)
-    repeated = store(grouped.select("form", F.coalesce("group", "form").alias("group"), "first"))
-    kept = repeated.lookup_within(repeated.rows.groupBy("group").agg(F.min("first").alias("place")).drop("group"))
-    return occurrences.join(repeated.lookup().select("form"), "form", "left_semi").join(kept, "place", "left_anti")
+    of_groups = places.join(linked, "node").groupBy("component").agg(F.min("place").alias("place"))
+    return places.join(linked, "node", "left_anti").select("place").union(of_groups.select("place"))
 
 
 def _without_removed_lines(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ COUNTER_ONES = sum(1 << bit for bit in range(0, BITS, COUNTER_BITS))
 
 
 def fingerprints(rows: DataFrame, features: str) -> DataFrame:
-    """Replace the column `features`, a non-empty array of strings, by `fingerprint`. The rest must be a unique key.
+    """Replace the column `features`, a non-empty array, by `fingerprint`. The rest must be a unique key.
 
     Each bit is the majority of that bit among the features' hashes, and 0 on a tie. The votes are summed by an
     aggregate, which runs as generated code and several times faster than array functions. Only a row with more
@@ -21,7 +21,7 @@ def fingerprints(rows: DataFrame, features: str) -> DataFrame:
     keys = [name for name in rows.columns if name != features]
     is_long = F.size(features) >= 2**COUNTER_BITS
     hashed = rows.withColumn("hashes", F.when(is_long, F.transform(features, lambda feature: F.xxhash64(feature))))
-    ballots = F.when(is_long, F.array(F.lit(""))).otherwise(F.col(features))
+    ballots = F.when(is_long, F.slice(features, 1, 1)).otherwise(F.col(features))
     decided = hashed.select(*keys, F.when(is_long, _majority("hashes")).alias("decided"), ballots.alias(features))
     votes = decided.withColumn(features, F.explode_outer(features)).select(
         *keys, F.coalesce("decided", F.xxhash64(features)).alias("vote")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
@@ -147,6 +148,22 @@ def test_a_line_just_outside_a_family_meets_each_member_at_most_once(spark, edit
     assert len(pairs) == len(set(map(frozenset, pairs))) <= len(rotated) * (len(family) + 1)
 
 
+def test_lines_are_cut_into_words_once_even_if_nothing_is_broadcast(spark, without_broadcasts, monkeypatch):
+    seen, words = spark.sparkContext.accumulator(0), line_dedup._words
+
+    @F.udf("string", useArrow=False)
+    def counted(line):
+        seen.add(1)
+        return line
+
+    monkeypatch.setattr(line_dedup, "_words", lambda line: words(counted(line)))
+    generator = random.Random(7)
+    lines = [random_words(generator, 20) for _ in range(10)]
+    lines += [lines[0], lines[0], edited(generator, lines[1], 2)]
+    assert_equals_brute_force(spark, lines)
+    assert seen.value == len(lines)
+
+
 @pytest.mark.parametrize("blocks", range(1, 11))
 def test_every_key_lies_on_one_route_that_it_contains(blocks):
     for sure_bits in range(blocks):
