@@ -10,6 +10,7 @@ so that few lines meet by chance, and hardly any under several keys.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ WEIGHT_SLOTS = 2**16
 # A word that is twice as frequent is so much heavier.
 WEIGHT_STEP = 4
 # A gram's weight is the sum of its symbols, above that the sum of its words' weights, and above those a mark if it
-# is a stock phrase. Such a phrase is frequent even if its words are rare.
+# is a stock phrase. Such a phrase is frequent even if its words are rare. All three fit into a 32-bit integer.
 SYMBOL_BITS = 22
-PHRASE_SHIFT = 32
+PHRASE_MARK = 2**30
+HEAVIEST_WORD = ((PHRASE_MARK >> SYMBOL_BITS) - 1) // GRAM_WORDS
 # The sample's most frequent grams get that mark, if so many of its lines hold them. They are kept in a bit table.
 PHRASES = 30_000
 PHRASE_LINES = 2
@@ -98,32 +100,36 @@ class GramKeys:
         return F.least(SPARE_KEYS + F.floor(size / WORDS_PER_SPARE_KEY), size - self._spoilable(size))
 
     def _weighed(self, lines: DataFrame) -> DataFrame:
-        """Add the symbols `padded` at their ends, and the `weights` of the grams."""
-        table = _integers(self.weights)
+        """Add the symbols `padded` at their ends, and the `weights` of the grams.
+
+        Array functions are interpreted step by step for every word, so these have few steps and no casts.
+        """
+        table = _integers(min(weight, HEAVIEST_WORD) for weight in self.weights)
 
         def word_weight(symbol: Column) -> Column:
             weight = F.get(table, symbol.bitwiseAND(WEIGHT_SLOTS - 1))
             return F.shiftleft(weight, SYMBOL_BITS).bitwiseOR(symbol)
 
-        def gram_weight(_: Column, start: Column) -> Column:
-            further = (F.get("word_weights", start + step) for step in range(1, self._width))
-            return sum(further, F.get("word_weights", start))
+        def added(sums: Column, further: Column) -> Column:
+            return F.zip_with(sums, further, lambda one, other: one + other)
 
         marks = [0] * (PHRASE_SLOTS // 32)
         for phrase in self.phrases:
-            marks[phrase % PHRASE_SLOTS // 32] |= 1 << phrase % 32
+            marks[phrase % PHRASE_SLOTS // 32] |= 2**31 >> phrase % 32
 
         def marked(weight: Column) -> Column:
-            bits = F.get(_integers(marks), F.shiftright(weight.bitwiseAND(PHRASE_SLOTS - 1), 5).cast("int"))
-            mark = F.getbit(bits, weight.bitwiseAND(31).cast("int")).cast("long")
+            bits = F.get(_integers(marks), F.shiftright(weight.bitwiseAND(PHRASE_SLOTS - 1), 5))
+            # A shift heeds only the weight's last five bits, and so moves the gram's bit into the sign.
+            is_phrase = F.call_function("shiftleft", bits, weight) < 0
             # An array that cannot hold nulls is sorted without boxing.
-            return F.coalesce(F.shiftleft(mark, PHRASE_SHIFT).bitwiseOR(weight), F.lit(0))
+            return F.coalesce(F.call_function("if", is_phrase, weight.bitwiseOR(PHRASE_MARK), weight), F.lit(0))
 
         end = F.array(F.lit(0))
+        by_place = (F.slice("word_weights", place + 1, F.size("symbols")) for place in range(self._width))
         return (
             lines.withColumn("padded", F.concat(*[end] * ((self._width - 1) // 2), "symbols", end))
             .withColumn("word_weights", F.transform("padded", word_weight))
-            .withColumn("weights", F.transform(F.transform("symbols", gram_weight), marked))
+            .withColumn("weights", F.transform(reduce(added, by_place), marked))
         )
 
 
@@ -158,5 +164,6 @@ def _most_frequent(values: DataFrame, limit: int, least: int) -> tuple[int, ...]
 
 
 def _integers(values: Iterable[int]) -> Column:
-    """A constant array. It is handed over as text, as each literal of its own would cost a call to the JVM."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    """A constant array of 32-bit patterns. It is handed over as text, as each literal would cost a call to the JVM."""
+    signed = (value - 2**32 if value >= 2**31 else value for value in values)
+    return F.split(F.lit(",".join(map(str, signed))), ",").cast("array<int>")

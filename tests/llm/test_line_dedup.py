@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup
+from tallyhouse.llm.edit_keys import HEAVIEST_WORD, PHRASE_MARK, SYMBOL_BITS, WEIGHT_SLOTS, GramKeys
 from tallyhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tallyhouse.llm.simhash import BITS, Pigeonholes, fingerprints
 from tests.llm.support import (
@@ -164,6 +165,19 @@ def test_lines_are_cut_into_words_once_even_if_nothing_is_broadcast(spark, witho
     assert seen.value == len(lines)
 
 
+@pytest.mark.parametrize(("percent", "before", "after"), [(80, 1, 1), (60, 0, 1), (45, 0, 0)])
+def test_grams_are_weighed_in_32_bits_however_frequent_their_words(spark, percent, before, after):
+    generator = random.Random(8)
+    weights = (*generator.choices(range(60), k=WEIGHT_SLOTS - 1), 200)
+    symbols = [*generator.sample(line_dedup.WORD_SYMBOLS, 400), *[line_dedup.WORD_SYMBOLS[-1]] * 4]
+    words = [min(weights[symbol % WEIGHT_SLOTS], HEAVIEST_WORD) << SYMBOL_BITS | symbol for symbol in (0, *symbols, 0)]
+    grams = [sum(words[place - before : place + after + 1]) for place in range(1, len(words) - 1)]
+    phrases = tuple(grams[::2])
+    weighed = GramKeys(percent, weights, phrases)._weighed(table(spark, [(symbols,)], "symbols array<int>"))
+    assert dict(weighed.dtypes)["weights"] == "array<int>"
+    assert weighed.first().weights == [gram + PHRASE_MARK * (gram in phrases) for gram in grams]
+
+
 @pytest.mark.parametrize("blocks", range(1, 11))
 def test_every_key_lies_on_one_route_that_it_contains(blocks):
     for sure_bits in range(blocks):
