@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 BROADCAST_SIZE = 500_000
@@ -33,4 +34,5 @@ class Stored:
 def store(df: DataFrame, row_size: Column | None = None) -> Stored:
     """Write `df` out and count its rows. Where rows are wide, `row_size` says how many rows each counts as."""
     rows, measures = materialize_measured(df, size=F.count("*") if row_size is None else F.sum(row_size))
+    release_freed_memory(df.sparkSession)
     return Stored(rows, measures["size"] or 0)
