@@ -27,7 +27,7 @@ HEAVIEST_WORD = ((PHRASE_MARK >> SYMBOL_BITS) - 1) // GRAM_WORDS
 # The sample's most frequent grams get that mark, if so many of its lines hold them. They are kept in a bit table.
 PHRASES = 30_000
 PHRASE_LINES = 2
-PHRASE_SLOTS = 2**20
+MARK_SLOTS = 2**20
 # A line has so many keys more than edits can spoil, and one further for every so many words.
 SPARE_KEYS = 2
 WORDS_PER_SPARE_KEY = 16
@@ -35,7 +35,7 @@ WORDS_PER_SPARE_KEY = 16
 # key compresses well.
 HASH_BITS = 40
 COMMON = 1
-# The sample's most frequent keys get that mark, if it holds them so often.
+# The sample's most frequent keys get that mark, if it holds them so often. They are kept in a bit table too.
 COMMON_KEYS = 4_000
 COMMON_TIMES = 5
 MASKS = [f"mask{number}" for number in range(8)]
@@ -81,8 +81,10 @@ class GramKeys:
         keyed = grams.where(F.col("weight") <= F.col("heaviest")).select(*others, key.alias("key"))
         if not self.common:
             return keyed
-        listed = ", ".join(f"{key}L" for key in self.common)
-        return keyed.withColumn("key", F.expr(f"IF(key IN ({listed}), key | {COMMON}L, key)"))
+        unused = 64 - HASH_BITS
+        slot = F.shiftright("key", unused).bitwiseAND(MARK_SLOTS - 1).cast("int")
+        is_common = _is_marked(slot, (key >> unused for key in self.common))
+        return keyed.withColumn("key", F.when(is_common, F.col("key").bitwiseOR(COMMON)).otherwise(F.col("key")))
 
     def least_shared(self, size: Column) -> Column:
         """At how many places a line of `size` words has a key of any one line that is similar to it."""
@@ -113,14 +115,8 @@ class GramKeys:
         def added(sums: Column, further: Column) -> Column:
             return F.zip_with(sums, further, lambda one, other: one + other)
 
-        marks = [0] * (PHRASE_SLOTS // 32)
-        for phrase in self.phrases:
-            marks[phrase % PHRASE_SLOTS // 32] |= 2**31 >> phrase % 32
-
         def marked(weight: Column) -> Column:
-            bits = F.get(_integers(marks), F.shiftright(weight.bitwiseAND(PHRASE_SLOTS - 1), 5))
-            # A shift heeds only the weight's last five bits, and so moves the gram's bit into the sign.
-            is_phrase = F.call_function("shiftleft", bits, weight) < 0
+            is_phrase = _is_marked(weight, self.phrases)
             # An array that cannot hold nulls is sorted without boxing.
             return F.coalesce(F.call_function("if", is_phrase, weight.bitwiseOR(PHRASE_MARK), weight), F.lit(0))
 
@@ -163,6 +159,16 @@ def _most_frequent(values: DataFrame, limit: int, least: int) -> tuple[int, ...]
     return tuple(row.value for row in counted.orderBy(F.desc("count"), "value").limit(limit).collect())
 
 
+def _is_marked(value: Column, marked: Iterable[int]) -> Column:
+    """Whether a 32-bit `value` has the same slot in a bit table as one of the `marked`."""
+    marks = [0] * (MARK_SLOTS // 32)
+    for each in marked:
+        marks[each % MARK_SLOTS // 32] |= 2**31 >> each % 32
+    bits = F.get(_integers(marks), F.shiftright(value.bitwiseAND(MARK_SLOTS - 1), 5))
+    # A shift heeds only the value's last five bits, and so moves its bit into the sign.
+    return F.call_function("shiftleft", bits, value) < 0
+
+
 def _integers(values: Iterable[int]) -> Column:
     """A constant array of 32-bit patterns. It is handed over as text, as each literal would cost a call to the JVM."""
     signed = (value - 2**32 if value >= 2**31 else value for value in values)

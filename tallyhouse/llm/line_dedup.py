@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, private_name, with_findings
 from tallyhouse.llm.components import connected_components, merge_components, with_component
-from tallyhouse.llm.edit_keys import COMMON, GramKeys, joint_outline, may_stand, outlines
+from tallyhouse.llm.edit_keys import COMMON, HASH_BITS, GramKeys, joint_outline, may_stand, outlines
 from tallyhouse.llm.simhash import Pigeonholes, distance, fingerprints
 from tallyhouse.llm.staging import Stored, store
-from tallyhouse.sources.scratch import frees_scratch, materialize
+from tallyhouse.sources.scratch import frees_scratch, materialize, materialize_measured
 
 # Letters, marks and digits. Naming a-z first spares most characters the lookup of their category.
 WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # The code points beyond the basic plane. Each word is spelled as one of them, chosen by its hash.
 WORD_SYMBOLS = range(0x10000, 0x110000)
 STRETCH = 500
-# Each form gives many keys. With so few forms, a task sorts its keys in memory.
+# Each form gives many keys. With so few forms, and so few words in them, a task sorts its keys in memory.
 FORMS_PER_TASK = 25_000
+WORDS_PER_TASK = 1_500_000
 MAX_TASKS = 200_000
+# A task's gram keys are sorted as about so many arrays. Spark would sort the rows first to collect over 128.
+BUCKETS_PER_TASK = 64
+# So many low bits of `monotonically_increasing_id` count the rows of a task.
+ROW_BITS = 33
 # A route is busy if it has more than so many forms and more than this share of all. One form in so many is counted.
 BUSY_FORMS = 1_000
 BUSY_SHARE = 1 / 20_000
@@ -64,9 +69,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     get one result; other ties on the id are broken by a hash of the text, and a null id comes first. Other columns
     pass through, except one called `removed_lines`. An empty table gives no rows.
     """
-    lines = _lines(_distinct_texts(docs))
-    forms = _forms(lines)
-    removed = lines.join(_first_places(forms.rows, _similar_forms(forms, similarity)), "place", "left_anti")
+    lines = _coded(_lines(_distinct_texts(docs)))
+    forms, copies = _forms_and_copies(lines)
+    removed = copies.select("place").union(_later_places(lines.rows, _similar_forms(lines, forms, similarity)))
     by_doc = removed.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     findings = store(by_doc, row_size=1 + F.shiftright(F.size("removed_lines"), 3)).lookup()
     return _without_removed_lines(with_findings(docs, findings, {"removed_lines": F.array().cast("array<int>")}))
@@ -77,7 +82,7 @@ def _words(line: Column) -> Column:
 
 
 def _symbols(words: Column | str) -> Column:
-    return F.transform(words, lambda word: WORD_SYMBOLS.start + F.pmod(F.hash(word), F.lit(len(WORD_SYMBOLS))))
+    return F.transform(words, lambda word: WORD_SYMBOLS.start + F.hash(word).bitwiseAND(len(WORD_SYMBOLS) - 1))
 
 
 def _features(similarity: LineSimilarity) -> Column:
@@ -108,56 +113,80 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD)).select(place.alias("place"), "line")
 
 
-def _forms(lines: DataFrame) -> Stored:
-    """Each distinct normal form with its `first` place, its `size`, its `symbols` and those of its `numbers`, if any.
+def _coded(lines: DataFrame) -> Stored:
+    """Each line's `place`, and its normal form's `digest`, `size`, `symbols` and those of its `numbers`, if any.
 
-    Only this step cuts lines into words. A `form` is a serial number, which holds because it is stored. It takes
-    less room than a hash in the shuffles that follow.
+    Only this step cuts lines into words. A `form` is a serial number with few gaps, which holds because it is stored.
+    It takes less room than a hash in the shuffles that follow.
     """
     # Only words that begin with a digit sort before the colon.
     numbers = F.when(F.array_min("words") < ":", _symbols(F.filter("words", lambda word: word < ":")))
     coded = lines.withColumn("words", _words(F.col("line"))).select(
         "place", F.xxhash64("words").alias("digest"), _symbols("words").alias("symbols"), numbers.alias("numbers")
     )
-    shared = [F.any_value(name).alias(name) for name in ("symbols", "numbers")]
-    distinct = coded.groupBy("digest").agg(F.min("place").alias("first"), *shared).drop("digest")
-    return store(distinct.withColumns({"form": F.monotonically_increasing_id(), "size": F.size("symbols")}))
+    numbered = coded.withColumns({"form": F.monotonically_increasing_id(), "size": F.size("symbols")})
+    task, row = F.shiftright("form", ROW_BITS), F.col("form").bitwiseAND(2**ROW_BITS - 1)
+    rows, measures = materialize_measured(numbered, size=F.count("*"), most_in_task=F.max(row + 1))
+    return Stored(rows.withColumn("form", task * (measures["most_in_task"] or 0) + row), measures["size"] or 0)
 
 
-def _similar_forms(forms: Stored, similarity: LineSimilarity) -> Stored:
+def _forms_and_copies(lines: Stored) -> tuple[DataFrame, DataFrame]:
+    """The first line of each normal form, and all other lines."""
+    by_digest = lines.rows.groupBy(F.col("digest").alias("repeated"))
+    counted = by_digest.agg(F.min_by("form", "place").alias("first"), F.count("*").alias("count"))
+    firsts = store(counted.where(F.col("count") > 1).drop("count")).lookup()
+    is_copy = (F.col("digest") == F.col("repeated")) & (F.col("form") != F.col("first"))
+    return lines.rows.join(firsts, is_copy, "left_anti"), lines.rows.join(firsts, is_copy, "left_semi")
+
+
+def _similar_forms(lines: Stored, forms: DataFrame, similarity: LineSimilarity) -> Stored:
     """The connected groups of distinct normal forms.
 
     Each form is first tried against the leaders of the keys of its fingerprint and of its grams, which connects a
     large family in linear work. After that, a form is tried only against the other groups with which it shares
-    enough gram keys. Similar forms always share enough, so no link is missed.
+    enough gram keys. Similar forms always share enough, so no link is missed, and a form that shares too few needs
+    no fingerprint.
     """
-    near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
-    alike = _key_members(forms, similarity).where(near).select("form", "other")
-
-    sampled = forms.rows.where(F.col("form") % (1 + forms.size // SAMPLE_FORMS) == 0)
+    sampled = forms.where(F.col("form") % (1 + lines.size // SAMPLE_FORMS) == 0)
     keys = GramKeys.fit(materialize(sampled.select("form", "symbols")), similarity.percent)
-    needs = forms.rows.select("form", keys.least_shared(F.col("size")).alias("needed"))
-    members = _gram_members(_without_lone_grams(forms, keys), needs)
-    wanted = forms.rows.select("form", "symbols").join(store(_sharing_enough(members)).lookup(), "form", "left_semi")
+    needs = lines.rows.select("form", keys.least_shared(F.col("size")).alias("needed"))
+    members = _gram_members(_without_lone_grams(keys.under_keys(forms.select("form", "symbols")), lines), needs)
+    wanted = lines.rows.drop("place", "digest").join(store(_sharing_enough(members)).lookup(), "form", "left_semi")
     spelled = materialize(wanted.withColumn("spelling", _spelling()))
 
+    near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
+    alike = _key_members(spelled, similarity).where(near).select("form", "other")
     led = _sharing_enough(members, "other").select("form", "other")
     groups = connected_components(_verified(alike.union(led), spelled, similarity))
     possible = _pairs_across_groups(members, spelled, groups, similarity)
     return merge_components(groups, _verified(possible.rows, spelled, similarity)) if possible.size else groups
 
 
-def _without_lone_grams(forms: Stored, keys: GramKeys) -> DataFrame:
-    """Rows of (key, form, times) for all shared gram keys, and few others."""
-    keyed = keys.under_keys(forms.rows.select("form", "symbols")).select("key", "form")
+def _without_lone_grams(keyed: DataFrame, lines: Stored) -> DataFrame:
+    """Rows of (key, form, times) for all shared gram keys, and few others. Keys with one smallest form become one.
+
+    Most keys are lone, and a window would spend much time on each. So a key and its form are packed into one integer,
+    a bucket of these is sorted as an array, and only those with the key of a neighbour go on. Keys that become equal
+    by packing only propose more pairs.
+    """
+    words, last = (value or 0 for value in lines.rows.agg(F.sum("size"), F.max("form")).first())
+    tasks, form_bits = 1 + max(lines.size // FORMS_PER_TASK, words // WORDS_PER_TASK), last.bit_length()
+    key, form, mark = F.col("key"), F.col("form"), F.col("key").bitwiseAND(COMMON)
 
     # The forms of a common key would pile up in one task. They are spread instead, and all kept.
-    common = F.col("key").bitwiseAND(COMMON) != 0
-    route = F.when(common, F.col("form")).otherwise(F.col("key"))
-    dealt = keyed.repartition(min(1 + forms.size // FORMS_PER_TASK, MAX_TASKS), route).withColumn("route", route)
-    counted = dealt.withColumn("shared", F.count("*").over(Window.partitionBy("route")) > 1)
-    kept = counted.where(common | F.col("shared")).groupBy("route", "key", "form")
-    return materialize(kept.agg(F.count("*").alias("times")).drop("route"))
+    route = F.when(mark != 0, form).otherwise(F.shiftrightunsigned(key, 64 - HASH_BITS))
+    bucket = route % (tasks * BUCKETS_PER_TASK)
+    dealt = keyed.select("key", "form").repartition(min(tasks, MAX_TASKS), bucket).withColumn("bucket", bucket)
+    packed = F.shiftleft(F.shiftright(key, form_bits).bitwiseAND(~COMMON).bitwiseOR(mark), form_bits).bitwiseOR(form)
+    buckets = dealt.groupBy("bucket").agg(F.sort_array(F.collect_list(packed)).alias("entries"))
+
+    entries = buckets.select("bucket", "entries", F.posexplode_outer("entries").alias("at", "entry"))
+    parts = {"key": F.shiftright("entry", form_bits), "form": F.col("entry").bitwiseAND(2**form_bits - 1)}
+    before, after = (F.shiftright(F.get("entries", F.col("at") + step), form_bits) for step in (-1, 1))
+    kept = entries.withColumns(parts).where((mark != 0) | (key == before) | (key == after)).select("bucket", *parts)
+    led = kept.withColumn("leader", F.min("form").over(Window.partitionBy("bucket", "key")))
+    merged = led.groupBy(F.when(mark != 0, key).otherwise(F.col("leader")).alias("key"), "form")
+    return materialize(merged.agg(F.count("*").alias("times")))
 
 
 @frees_scratch
@@ -208,9 +237,9 @@ def _pairs_across_groups(members: DataFrame, spelled: DataFrame, groups: Stored,
     return store(residents.join(visitors.lookup(), "host").where(possible).select("form", "other"))
 
 
-def _key_members(forms: Stored, similarity: LineSimilarity) -> DataFrame:
+def _key_members(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each form under each pigeonhole `key` that it shares, with the key's `count` and its leader as `other`."""
-    printed = store(fingerprints(forms.rows.select("form", _features(similarity).alias("features")), "features"))
+    printed = store(fingerprints(forms.select("form", _features(similarity).alias("features")), "features"))
     members = store(_without_lone_keys(printed, Pigeonholes(similarity.blocks, similarity.sure_bits)))
     # Most keys that are shared by chance have just two forms, which are far apart.
     count, close = F.count("*"), F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits
@@ -271,12 +300,12 @@ def _edit_similar(one: Column, other: Column, percent: int) -> Column:
     return F.when((longer > 4 * STRETCH) & (by_stretches <= allowed), True).otherwise(exactly)
 
 
-def _first_places(forms: DataFrame, groups: Stored) -> DataFrame:
-    """The first `place` of each group, and of each form that is in none."""
-    places = forms.select(F.col("form").alias("node"), F.col("first").alias("place"))
+def _later_places(lines: DataFrame, groups: Stored) -> DataFrame:
+    """The `place` of each form that is in a group, but not its first."""
     linked = groups.lookup_within(groups.rows.union(groups.rows.select("component", "component").distinct()))
-    of_groups = places.join(linked, "node").groupBy("component").agg(F.min("place").alias("place"))
-    return places.join(linked, "node", "left_anti").select("place").union(of_groups.select("place"))
+    places = materialize(lines.select(F.col("form").alias("node"), "place").join(linked, "node"))
+    firsts = places.groupBy("component").agg(F.min_by("node", "place").alias("node")).select("node")
+    return places.join(groups.lookup_within(firsts), "node", "left_anti").select("place")
 
 
 def _without_removed_lines(docs: DataFrame) -> DataFrame:

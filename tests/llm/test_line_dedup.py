@@ -9,9 +9,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup
-from tallyhouse.llm.edit_keys import HEAVIEST_WORD, PHRASE_MARK, SYMBOL_BITS, WEIGHT_SLOTS, GramKeys
+from tallyhouse.llm.edit_keys import COMMON, HASH_BITS, HEAVIEST_WORD, PHRASE_MARK, SYMBOL_BITS, WEIGHT_SLOTS, GramKeys
 from tallyhouse.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tallyhouse.llm.simhash import BITS, Pigeonholes, fingerprints
+from tallyhouse.llm.staging import Stored
 from tests.llm.support import (
     assert_passed_through,
     documents,
@@ -165,6 +166,41 @@ def test_lines_are_cut_into_words_once_even_if_nothing_is_broadcast(spark, witho
     assert seen.value == len(lines)
 
 
+def test_lines_are_listed_once_and_only_those_with_a_likely_partner_are_fingerprinted(spark, monkeypatch):
+    listed, printed, list_lines = spark.sparkContext.accumulator(0), [], line_dedup._lines
+
+    @F.udf("boolean", useArrow=False)
+    def counted():
+        listed.add(1)
+        return True
+
+    def recording(rows, features):
+        printed.append(rows.count())
+        return fingerprints(rows, features)
+
+    monkeypatch.setattr(line_dedup, "_lines", lambda texts: list_lines(texts).where(counted.asNondeterministic()()))
+    monkeypatch.setattr(line_dedup, "fingerprints", recording)
+    generator = random.Random(9)
+    lines = [random_words(generator, 20) for _ in range(30)]
+    lines += [lines[0], edited(generator, lines[1], 2)]
+    assert_equals_brute_force(spark, lines)
+    assert (listed.value, printed) == (len(lines), [2])
+
+
+@pytest.mark.parametrize("first", [0, 2**40])
+def test_lone_keys_go_and_keys_with_one_smallest_form_become_one(spark, first):
+    generator, (one, two, three, four) = random.Random(10), range(first, first + 4)
+    keys = [generator.randrange(-(2**63), 2**63, 2 ** (64 - HASH_BITS)) for _ in range(1000)]
+    common = keys[0] | COMMON
+    held = {one: keys[1:300], two: keys[200:500], three: keys[290:310], four: [common, *keys[500:]]}
+    keyed = table(spark, [(key, form) for form in held for key in held[form]], "key long, form long")
+    lines = Stored(table(spark, [(form, 600) for form in held], "form long, size int"), len(held))
+    found = line_dedup._without_lone_grams(keyed, lines)
+    expected = [(one, one, 100), (one, two, 100), (one, three, 10), (two, two, 10), (two, three, 10)]
+    assert_same_rows(found.where(F.col("form") != four), expected)
+    assert_same_rows(found.where(F.col("form") == four).select("times"), [(1,)])
+
+
 @pytest.mark.parametrize(("percent", "before", "after"), [(80, 1, 1), (60, 0, 1), (45, 0, 0)])
 def test_grams_are_weighed_in_32_bits_however_frequent_their_words(spark, percent, before, after):
     generator = random.Random(8)
