@@ -149,17 +149,18 @@ def _similar_forms(lines: Stored, forms: DataFrame, similarity: LineSimilarity)
     """
     sampled = forms.where(F.col("form") % (1 + lines.size // SAMPLE_FORMS) == 0)
     keys = GramKeys.fit(materialize(sampled.select("form", "symbols")), similarity.percent)
-    needs = lines.rows.select("form", keys.least_shared(F.col("size")).alias("needed"))
-    members = _gram_members(_without_lone_grams(keys.under_keys(forms.select("form", "symbols")), lines), needs)
+    needs = lines.rows.select("form", "size", keys.least_shared(F.col("size")).alias("needed"))
+    shared = _without_lone_grams(keys.under_keys(forms.select("form", "symbols")), lines)
+    members = _gram_members(shared, needs, similarity.percent)
     wanted = lines.rows.drop("place", "digest").join(store(_sharing_enough(members)).lookup(), "form", "left_semi")
-    spelled = materialize(wanted.withColumn("spelling", _spelling()))
+    fetched = materialize(wanted)
 
     near = distance(F.col("fingerprint"), F.col("other_fingerprint")) <= similarity.max_bits
-    alike = _key_members(spelled, similarity).where(near).select("form", "other")
-    led = _sharing_enough(members, "other").select("form", "other")
-    groups = connected_components(_verified(alike.union(led), spelled, similarity))
-    possible = _pairs_across_groups(members, spelled, groups, similarity)
-    return merge_components(groups, _verified(possible.rows, spelled, similarity)) if possible.size else groups
+    alike = _key_members(fetched, similarity).where(near).select("form", "other")
+    led = members.where(F.col("fits_other") & (F.col("times") >= F.col("needed"))).select("form", "other")
+    groups = connected_components(_verified(alike.union(led), fetched, similarity))
+    possible = _pairs_across_groups(members.drop("fits_other"), fetched, groups, similarity)
+    return merge_components(groups, _verified(possible.rows, fetched, similarity)) if possible.size else groups
 
 
 def _without_lone_grams(keyed: DataFrame, lines: Stored) -> DataFrame:
@@ -190,18 +191,36 @@ def _without_lone_grams(keyed: DataFrame, lines: Stored) -> DataFrame:
 
 
 @frees_scratch
-def _gram_members(keyed: DataFrame, needs: DataFrame) -> DataFrame:
+def _gram_members(keyed: DataFrame, needs: DataFrame, percent: int) -> DataFrame:
     """The forms that share as many keys as `needed`, once for each `other` form that leads `times` of these keys.
 
     Forms with a key in common have its leader in common. Lines that resemble one another share dozens of keys, but
-    those have only a few leaders.
+    those have only a few leaders. A form leaves a leader under which no second form has a fitting size, and
+    `fits_other` says whether the leader itself has.
     """
     totals = keyed.groupBy("form").agg(F.sum("times").alias("shared")).join(needs, "form")
-    promising = store(totals.where(F.col("shared") >= F.col("needed")).select("form", "needed"))
+    promising = store(totals.where(F.col("shared") >= F.col("needed")).drop("shared"))
     members = materialize(keyed.join(promising.lookup(), "form"))
-    by_key = members.groupBy("key").agg(F.count("*").alias("count"), F.min("form").alias("other"))
+    leader = [F.min("form").alias("other"), F.min_by("size", "form").alias("other_size")]
+    by_key = members.groupBy("key").agg(F.count("*").alias("count"), *leader)
     led = members.join(store(by_key.where(F.col("count") > 1).drop("count")).lookup(), "key")
-    return materialize(led.groupBy("form", "needed", "other").agg(F.sum("times").alias("times")))
+    fits = _sizes_fit(F.col("size"), F.col("other_size"), percent).alias("fits_other")
+    summed = materialize(led.groupBy("form", "needed", "size", "other", fits).agg(F.sum("times").alias("times")))
+    lone = store(_lone_sizes(summed, percent))
+    return materialize(summed.join(lone.lookup(), ["other", "size"], "left_anti").drop("size"))
+
+
+def _lone_sizes(members: DataFrame, percent: int) -> DataFrame:
+    """The (other, size) of each member whose size fits no second one. The window sees each size of a leader once."""
+    size, by_size = F.col("size"), Window.partitionBy("other").orderBy("size")
+    below, above = (_sizes_fit(size, beside(size, 1, 0).over(by_size), percent) for beside in (F.lag, F.lead))
+    counted = members.groupBy("other", "size").count()
+    return counted.withColumn("lone", (F.col("count") == 1) & ~below & ~above).where("lone").select("other", "size")
+
+
+def _sizes_fit(one: Column, other: Column, percent: int) -> Column:
+    """Whether the shorter of two lines has `percent` of the longer one's words, as similar lines do."""
+    return F.least(one, other).cast("long") * 100 >= F.greatest(one, other).cast("long") * percent
 
 
 def _sharing_enough(members: DataFrame, *partner: str) -> DataFrame:
@@ -210,7 +229,7 @@ def _sharing_enough(members: DataFrame, *partner: str) -> DataFrame:
     return totals.where(F.col("shared") >= F.col("needed")).select("form", *partner)
 
 
-def _pairs_across_groups(members: DataFrame, spelled: DataFrame, groups: Stored, similarity: LineSimilarity) -> Stored:
+def _pairs_across_groups(members: DataFrame, fetched: DataFrame, groups: Stored, similarity: LineSimilarity) -> Stored:
     """Once each, all pairs (form, other) from different groups that may be similar.
 
     Under a leader, a group is one row however many of its forms stand there. Only the forms of the smaller of two
@@ -218,7 +237,7 @@ def _pairs_across_groups(members: DataFrame, spelled: DataFrame, groups: Stored,
     """
     outline, other_outline, percent = F.col("outline"), F.col("other_outline"), similarity.percent
     sizes = groups.lookup_within(groups.rows.groupBy("component").agg(F.count("*").alias("rank")))
-    labelled = with_component(outlines(spelled.select("form", "symbols")), "form", groups)
+    labelled = with_component(outlines(fetched.select("form", "symbols")), "form", groups)
     outlined = store(labelled.join(sizes, "component", "left").fillna({"rank": 0}), F.lit(OUTLINE_ROWS))
     placed = materialize(members.withColumnRenamed("other", "leader").join(outlined.lookup(), "form"))
 
@@ -274,11 +293,13 @@ def _spelling() -> Column:
     return F.decode(F.unhex(digits), "UTF-32")
 
 
-def _verified(candidates: DataFrame, spellings: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The candidate pairs (form, other) that pass the test of edit similarity."""
-    pairs, spellings = candidates.where(F.col("form") != F.col("other")), spellings.select("form", "spelling")
-    pairs = pairs.select(F.greatest("form", "other").alias("form"), F.least("form", "other").alias("other")).distinct()
-    spelled = pairs.join(spellings, "form").join(spellings.toDF("other", "other_spelling"), "other")
+def _verified(candidates: DataFrame, fetched: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The candidate pairs (form, other) that pass the test of edit similarity. Only their lines are shuffled."""
+    ends = F.greatest("form", "other").alias("form"), F.least("form", "other").alias("other")
+    pairs = store(candidates.where(F.col("form") != F.col("other")).select(*ends).distinct())
+    paired = pairs.lookup_within(pairs.rows.select(F.explode(F.array("form", "other")).alias("form")).distinct())
+    spellings = materialize(fetched.join(paired, "form", "left_semi").select("form", _spelling().alias("spelling")))
+    spelled = pairs.rows.join(spellings, "form").join(spellings.toDF("other", "other_spelling"), "other")
     similar = _edit_similar(F.col("spelling"), F.col("other_spelling"), similarity.percent)
     return spelled.where(similar).select("form", "other")
 

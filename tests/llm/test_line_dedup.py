@@ -150,6 +150,31 @@ def test_a_line_just_outside_a_family_meets_each_member_at_most_once(spark, edit
     assert len(pairs) == len(set(map(frozenset, pairs))) <= len(rotated) * (len(family) + 1)
 
 
+def test_a_passage_and_a_much_longer_line_that_holds_it_are_not_fetched(spark, edit_tests):
+    generator, lines = random.Random(11), []
+    for added in (10, 11, 12, 40, 200):
+        passage = random_words(generator, 40)
+        lines += [passage, passage + random_words(generator, added)]
+    assert_equals_brute_force(spark, lines)
+    assert [fetched for _, fetched in edit_tests] == [2]
+
+
+def test_the_edit_test_spells_only_the_lines_of_its_pairs_and_each_once(spark, without_broadcasts, monkeypatch):
+    seen, spelling = spark.sparkContext.accumulator(0), line_dedup._spelling
+
+    @F.udf("string", useArrow=False)
+    def counted(text):
+        seen.add(1)
+        return text
+
+    monkeypatch.setattr(line_dedup, "_spelling", lambda: counted(spelling()))
+    rows = [(form, list(line_dedup.WORD_SYMBOLS[form : form + 20])) for form in range(50)]
+    pairs = table(spark, [(0, 1), (1, 0), (0, 2), (0, 3), (9, 9)], "form long, other long")
+    found = line_dedup._verified(pairs, table(spark, rows, "form long, symbols array<int>"), LineSimilarity())
+    assert_same_rows(found, [(1, 0), (2, 0)])
+    assert seen.value == 4
+
+
 def test_lines_are_cut_into_words_once_even_if_nothing_is_broadcast(spark, without_broadcasts, monkeypatch):
     seen, words = spark.sparkContext.accumulator(0), line_dedup._words
 
